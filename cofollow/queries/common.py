@@ -1,0 +1,71 @@
+"""The date at which the queries read an archive, and the parsed inputs that many of them start from."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cofollow.functions.calendar import day_before, day_range, days_ending, midnight
+from cofollow.operators import parsing
+from cofollow.operators.ratings import LOOKBACK_DAYS
+from cofollow.operators.roles import audience_edges
+from cofollow.plans.weekly import WeeklyRun
+from cofollow.sources.archive import Archive
+
+RUN_DATE = date(2024, 1, 31)
+RUN = WeeklyRun(RUN_DATE)
+RUN_START = midnight(RUN_DATE)
+SINCE_MS = RUN.week.since_ms
+YESTERDAY = day_before(RUN_DATE)
+LAST_30_DAYS = days_ending(YESTERDAY, LOOKBACK_DAYS)
+# The days whose logs have not been merged into the archived users.
+UNMERGED_DAYS = day_range(RUN.week.end, YESTERDAY)
+# The weeks whose list files are archived.
+OLDER_LIST_WEEK = date(2024, 1, 8)
+NEWER_LIST_WEEK = date(2024, 1, 15)
+
+
+def users_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived users."""
+    return Archive(spark, folder).table("graph_users")
+
+
+def follows_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived edges."""
+    return Archive(spark, folder).table("graph_follows")
+
+
+def graph_of(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The archived users and edges."""
+    return Archive(spark, folder).graph()
+
+
+def audience_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The edges from the week's active users to its seeds."""
+    return audience_edges(*graph_of(spark, folder), SINCE_MS)
+
+
+def events_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The follows and unfollows on the archived topic."""
+    return parsing.parse_follow_events(Archive(spark, folder).table("follow_messages").drop("msg_key"))
+
+
+def activity_of(spark: SparkSession, folder: str, details: bool = False) -> DataFrame:
+    """The valid activity lines of all days."""
+    return parsing.parse_activity(Archive(spark, folder).table("activity_lines"), details=details)
+
+
+def levels_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid lines of all level dumps."""
+    return parsing.parse_levels(Archive(spark, folder).table("level_lines"))
+
+
+def ratings_of(spark: SparkSession, folder: str, details: bool = False) -> DataFrame:
+    """The distinct ratings of all days."""
+    return parsing.distinct_ratings(Archive(spark, folder).table("rating_lines"), details=details)
+
+
+def recent_ratings_of(spark: SparkSession, folder: str, details: bool = False) -> DataFrame:
+    """The distinct ratings in the 30 folders before the run date."""
+    lines = Archive(spark, folder).table("rating_lines").where(F.col("log_day").between(LAST_30_DAYS[0], YESTERDAY))
+    return parsing.distinct_ratings(lines, details=details)

@@ -1,0 +1,111 @@
+"""An archive: the service's raw input and stored state at one date, as nine Parquet tables in a folder."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cofollow import schemas
+from cofollow.scaling.scratch import scratch_path
+from cofollow.sources.graph import GraphStore
+from cofollow.sources.list_stores import TableListStore
+from cofollow.sources.logs import write_daily
+from cofollow.sources.quarantine import Quarantine
+from cofollow.sources.shards import write_work_files
+from cofollow.sources.topic import read_follow_stream
+
+TABLES = {
+    "graph_users": schemas.USERS,
+    "graph_follows": schemas.FOLLOWS,
+    "follow_messages": schemas.MESSAGES,
+    "activity_lines": schemas.DAILY_LINES,
+    "rating_lines": schemas.DAILY_LINES,
+    "level_lines": schemas.DAILY_LINES,
+    "shard_lines": schemas.SHARD_LINES,
+    "list_lines": schemas.LIST_LINES,
+    "served_lists": schemas.SERVED_LISTS,
+}
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Reads the tables, and restores them to the files and stores that the jobs run on.
+
+    Everything is restored to new scratch folders. The archive itself is never written to.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        """One of the ``TABLES``, read with its declared schema."""
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def graph(self) -> tuple[DataFrame, DataFrame]:
+        """The stored users and follows."""
+        return self.table("graph_users"), self.table("graph_follows")
+
+    def message_stream(self) -> DataFrame:
+        """The event topic as a stream."""
+        return read_follow_stream(self.spark, "parquet", {"path": self._glob("follow_messages")})
+
+    def line_stream(self, name: str) -> DataFrame:
+        """One of the daily logs as a stream."""
+        return self.spark.readStream.schema(TABLES[name]).parquet(self._glob(name))
+
+    def scratch(self, purpose: str) -> str:
+        """An unused folder for a job's output or progress."""
+        return scratch_path(self.spark, purpose)
+
+    def quarantine(self) -> Quarantine:
+        """An empty quarantine."""
+        return Quarantine(self.spark, self.scratch("quarantine"))
+
+    def restore_logs(self, name: str, days: Sequence[date] = (), keep_gaps: bool = False) -> str:
+        """Write a daily log, or just ``days`` of it, as day folders and return their root.
+
+        Any of ``days`` without lines gets an empty folder, or with ``keep_gaps`` none.
+        """
+        lines, root = self.table(name), self.scratch(name)
+        if days:
+            lines = lines.where(F.col("log_day").between(min(days), max(days)))
+        write_daily(lines, root, () if keep_gaps else days)
+        return root
+
+    def restore_users(self) -> GraphStore:
+        """A graph store that holds the users, for jobs that touch no edge."""
+        store = GraphStore(self.spark, self.scratch("graph"))
+        store.users.replace(self.table("graph_users"))
+        return store
+
+    def restore_graph(self) -> GraphStore:
+        """A graph store that holds the users and the edges."""
+        store = GraphStore(self.spark, self.scratch("graph"))
+        store.load(*self.graph())
+        return store
+
+    def restore_list_store(self) -> TableListStore:
+        """A list store that holds the served lists."""
+        store = TableListStore(self.spark, self.scratch("served"))
+        store.table.replace(self.table("served_lists"))
+        return store
+
+    def restore_work_files(self) -> str:
+        """Write the work files of seeds and return their folder."""
+        folder = self.scratch("work-files")
+        write_work_files(self.table("shard_lines"), folder)
+        return folder
+
+    def restore_list_files(self, week_start: date | None = None) -> str:
+        """Gather all shards' list lines, or one week's, into files whose names keep the reading order."""
+        lines, folder = self.table("list_lines"), self.scratch("list-files")
+        if week_start is not None:
+            lines = lines.where(F.col("week_start") == week_start)
+        lines.orderBy("line_no").select("raw_line").write.text(folder)
+        return folder
+
+    def _glob(self, name: str) -> str:
+        # A file stream needs a folder or a pattern, and a table may be a single file.
+        return f"{self.folder}/{{{name}.parquet}}"

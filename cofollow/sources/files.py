@@ -1,0 +1,73 @@
+"""Folder operations through Hadoop, so that they work wherever Spark can read."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on the local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not path:
+            raise ValueError("a folder must be given")
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _entry(self, name: str = ""):
+        return self._hadoop_path(self.child(name))
+
+    def child(self, name: str) -> str:
+        """The path of an entry of this folder."""
+        return f"{self.path}/{name}"
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the entry, by default the folder itself, exists."""
+        return self._system.exists(self._entry(name))
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._system.listStatus(self._entry()))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def make(self, name: str = "") -> None:
+        """Create a subfolder, by default the folder itself, unless it exists."""
+        self._system.mkdirs(self._entry(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken."""
+        if self.exists(new_name) or not self._system.rename(self._entry(name), self._entry(new_name)):
+            raise OSError(f"cannot rename {self.child(name)} to {new_name}")
+
+    def write_note(self, name: str, text: str) -> None:
+        """Create a small text file, which appears whole or not at all."""
+        draft = f"{name}.draft"
+        stream = self._system.create(self._entry(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def read_note(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._system.open(self._entry(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a subfolder with a new random name, and remove it when the block ends."""
+        name = f"temporary-{uuid4().hex}"
+        self.make(name)
+        try:
+            yield self.child(name)
+        finally:
+            self._system.delete(self._entry(name), True)

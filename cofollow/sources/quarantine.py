@@ -1,0 +1,41 @@
+"""Where malformed input is kept for inspection instead of failing a job."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cofollow import schemas
+from cofollow.sources.files import Folder
+from cofollow.sources.tables import empty_rows
+from cofollow.sources.versions import Versions
+
+
+@dataclass(frozen=True)
+class Quarantine:
+    """A table of rejected rows, divided by source and by the run that found them. A rerun replaces its own."""
+
+    spark: SparkSession
+    root: str
+    run: str = "manual"
+
+    def for_run(self, run: str) -> "Quarantine":
+        """The same quarantine, filing rows under another run."""
+        return replace(self, run=run)
+
+    def set_aside(self, rejects: DataFrame, source: str) -> None:
+        """Store ``raw_text, reason`` as all that this run rejected from the source."""
+        with Versions(self.spark, f"{self.root}/source={source}/run={self.run}").writing() as version:
+            rejects.select("raw_text", "reason").write.parquet(version.path)
+
+    def read(self) -> DataFrame:
+        """``source, run, raw_text, reason`` of all runs."""
+        newest = [
+            Versions(self.spark, f"{self.root}/{source}/{run}").newest()
+            for source in Folder(self.spark, self.root).names("source=")
+            for run in Folder(self.spark, f"{self.root}/{source}").names("run=")
+        ]
+        folders = [version.path for version in newest if version]
+        if not folders:
+            return empty_rows(self.spark, schemas.REJECTS)
+        rows = self.spark.read.schema(schemas.REJECTS).option("basePath", self.root).parquet(*folders)
+        return rows.select("source", "run", "raw_text", "reason")

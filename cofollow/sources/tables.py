@@ -1,0 +1,168 @@
+"""Stored tables that can be changed by key or by partition, on top of versioned folders."""
+
+from collections.abc import Iterable, Sequence
+from itertools import dropwhile, islice
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cofollow.scaling.skew import top_k
+from cofollow.sources.files import Folder
+from cofollow.sources.versions import Version, Versions
+
+# Change sets that may pile up on a full copy before they are merged into a new one.
+MAX_CHANGE_SETS = 24
+# Days that a lookup pushes into the scan. With more, it scans the whole table.
+MAX_PUSHED_DAYS = 200
+
+
+def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from joins and unions."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
+
+
+class KeyedTable:
+    """A Parquet table with one row per key: a full copy followed by sets of changed rows.
+
+    An upsert writes only what changed, and reading lays the changes over the full copy. A write with
+    a ``label`` happens at most once, which makes a retried day or micro-batch harmless.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+        self.spark = spark
+        self.versions = Versions(spark, root)
+        self._schema = schema
+        self._keys = list(keys)
+        self._empty = empty_rows(spark, schema)
+
+    def exists(self) -> bool:
+        """Whether anything has been written."""
+        return self.versions.newest() is not None
+
+    def read(self, before: str = "") -> DataFrame:
+        """The current rows or, if the write labelled ``before`` has happened, the rows that it found."""
+        full, change_sets = self._live_versions(before)
+        rows = self.spark.read.schema(self._schema).parquet(full.path) if full else self._empty
+        if not change_sets:
+            return rows
+        changes = (
+            self.spark.read.schema(f"{self._schema}, _removed boolean, version string")
+            .option("basePath", self.versions.root)
+            .parquet(*(version.path for version in change_sets))
+        )
+        untouched = rows.join(changes.select(self._keys), self._keys, "left_anti")
+        if len(change_sets) > 1:
+            changes = top_k(changes, self._keys, [F.desc("version"), "_removed"], 1, "_age")
+        return self._conform(untouched).unionByName(self._conform(changes.where("NOT _removed")))
+
+    def lookup(self, wanted: DataFrame, before: str = "") -> DataFrame:
+        """The rows that agree with some row of ``wanted`` in all of its columns.
+
+        Full copies are merged in key order. So if the first key is a ``day`` and few days are wanted,
+        Parquet's statistics let the scan skip the rest of the table's history.
+        """
+        if self._live_versions(before) == (None, []):
+            return self._empty
+        rows = self.read(before)
+        if self._keys[0] == "day":
+            days = [row.day for row in wanted.select("day").distinct().take(MAX_PUSHED_DAYS + 1)]
+            if len(days) <= MAX_PUSHED_DAYS:
+                rows = rows.where(F.col("day").isin(days))
+        return self._conform(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole table. They may be computed from its current content."""
+        if label and self.versions.has(label):
+            return
+        with self.versions.writing(label) as version:
+            self._conform(rows).write.parquet(version.path)
+            version.notes["full"] = True
+
+    def upsert(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> None:
+        """As one change, delete the keys in ``remove`` and then insert or overwrite ``rows`` by key."""
+        changes = rows.withColumn("_removed", F.lit(False))
+        if remove is not None:
+            changes = changes.unionByName(remove.selectExpr(*self._keys, "true AS _removed"), allowMissingColumns=True)
+        self.merge(changes, F.col("_removed"), label)
+
+    def merge(self, rows: DataFrame, remove_if: Column, label: str = "", rows_per_file: int = 0) -> None:
+        """As one change, delete the keys of the rows that meet ``remove_if`` and upsert the other rows."""
+        if label and self.versions.has(label):
+            return
+        changes = rows.select(*self._empty.columns, remove_if.alias("_removed"))
+        with self.versions.writing(label) as version:
+            changes.write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
+            version.notes["full"] = False
+        if len(self._live_versions()[1]) > MAX_CHANGE_SETS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the change sets into a new full copy, in key order."""
+        self.replace(self.read().orderBy(self._keys))
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self._empty.columns)
+
+    def _live_versions(self, before: str = "") -> tuple[Version | None, list[Version]]:
+        versions = self.versions.newest_first()
+        if before and self.versions.has(before):
+            versions = islice(dropwhile(lambda version: version.label != before, versions), 1, None)
+        change_sets = []
+        for version in versions:
+            if version.notes["full"]:
+                return version, change_sets
+            change_sets.append(version)
+        return None, change_sets
+
+
+class PartitionedTable:
+    """A table divided by one column, whose partitions are replaced independently of each other.
+
+    The marker of each write names the partitions that it finished. Partition values are days, numbers
+    or plain words.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, column: str, file_format: str = "parquet"):
+        self.spark = spark
+        self.versions = Versions(spark, root)
+        self._schema = schema
+        self._column = column
+        self._format = file_format
+        self._empty = empty_rows(spark, schema)
+
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each finished partition, by its value as text."""
+        folders: dict[str, str] = {}
+        for version in self.versions.newest_first():
+            for value in version.notes["partitions"]:
+                folders.setdefault(value, f"{version.path}/{self._column}={value}")
+        return folders
+
+    def read(self) -> DataFrame:
+        """The rows of all finished partitions."""
+        folders = sorted(self.partitions().values())
+        if not folders:
+            return self._empty
+        reader = self.spark.read.format(self._format).schema(f"{self._schema}, version string")
+        return reader.option("basePath", self.versions.root).load(folders).select(self._empty.columns)
+
+    def replace(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and empty those of ``values`` that get no row."""
+        prefix = f"{self._column}="
+        with self.versions.writing() as version:
+            rows.select(self._empty.columns).write.format(self._format).partitionBy(self._column).save(version.path)
+            folder = Folder(self.spark, version.path)
+            filled = {name.removeprefix(prefix) for name in folder.names(prefix)}
+            emptied = set(map(str, values)) - filled
+            for value in emptied:
+                folder.make(prefix + value)
+            version.notes["partitions"] = sorted(filled | emptied)
+
+
+def store_table(rows: DataFrame, root: str) -> DataFrame:
+    """Save a result as the newest version of a Parquet table, and return the saved copy."""
+    spark = rows.sparkSession
+    with Versions(spark, root).writing() as version:
+        rows.write.parquet(version.path)
+        version.notes["full"] = True
+    return spark.read.schema(rows.schema).parquet(version.path)

@@ -1,0 +1,89 @@
+"""Outputs that are replaced by writing a newer version beside the old one.
+
+Plain files offer no transactions, and a job cannot overwrite what it is reading. So every write goes
+to a new numbered folder, which counts once a marker is put in it. A failed write leaves the earlier
+output readable, and nothing is ever deleted.
+"""
+
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from cofollow.sources.files import Folder
+
+_PREFIX = "version="
+_MARKER = "_FINISHED"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job finished a version while this one was writing. Run this one again."""
+
+
+@dataclass
+class Version:
+    """One write: its folder, what the writer called it, and the notes kept in its marker."""
+
+    path: str
+    label: str
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
+class Versions:
+    """The numbered folders ``version=<number>-<label>`` under a root, written by one job at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
+
+    def names(self) -> list[str]:
+        """All version folders, finished or not, oldest first."""
+        return self._folder.names(_PREFIX)
+
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. Markers are read only as far back as the caller goes."""
+        for name in reversed(self.names()):
+            if self._is_finished(name):
+                notes = json.loads(self._folder.read_note(f"{name}/{_MARKER}"))
+                yield Version(self._folder.child(name), _label(name), notes)
+
+    def newest(self) -> Version | None:
+        """The version that readers see, if there is one."""
+        return next(self.newest_first(), None)
+
+    def current_path(self) -> str:
+        """The folder of the newest finished version, which must exist."""
+        version = self.newest()
+        if version is None:
+            raise FileNotFoundError(f"no finished version under {self.root}")
+        return version.path
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return any(_label(name) == label and self._is_finished(name) for name in self.names())
+
+    @contextmanager
+    def writing(self, label: str = "") -> Iterator[Version]:
+        """Hand out the next version, and mark it finished if the block succeeds."""
+        number = max(map(_number, self.names()), default=0) + 1
+        name = f"{_PREFIX}{number:09d}-{label}"
+        started_from = self.newest()
+        version = Version(self._folder.child(name), label)
+        yield version
+        if self.newest() != started_from:
+            raise ConcurrentWriteError(f"{self.root} changed while {name} was being written")
+        self._folder.write_note(f"{name}/{_MARKER}", json.dumps(version.notes))
+
+    def _is_finished(self, name: str) -> bool:
+        return self._folder.exists(f"{name}/{_MARKER}")
+
+
+def _number(name: str) -> int:
+    return int(name.removeprefix(_PREFIX).partition("-")[0])
+
+
+def _label(name: str) -> str:
+    return name.partition("-")[2]
