@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cofollow.functions.calendar import day_before, day_key, day_range, midnight_ms, today
+from cofollow.functions.calendar import day_key, day_range, midnight_ms
 from cofollow.operators.parsing import parse_activity, parse_levels
 from cofollow.operators.users import changed_levels, upsert_activity, upsert_levels
 from cofollow.scaling.parallel import in_parallel
@@ -30,18 +30,14 @@ def refresh_levels(
     return upsert_levels(users, changed_levels(parse_levels(lines.select("raw_line"), tz, quarantine), since_ms))
 
 
-def run_activity_refresh(graph: GraphStore, logs: str, quarantine: Quarantine, day: date | None = None) -> None:
-    """Merge one day's activity folder, by default yesterday's, into the stored users."""
-    day = day or day_before(today())
+def run_activity_refresh(graph: GraphStore, logs: str, quarantine: Quarantine, day: date) -> None:
+    """Merge one day's activity folder into the stored users."""
     lines = read_daily(graph.spark, logs, day)
     graph.users.replace(refresh_activity(graph.users.read(), lines, _for_day(quarantine, day)))
 
 
-def run_level_refresh(
-    graph: GraphStore, dumps: str, quarantine: Quarantine, day: date | None = None, tz: str = "UTC"
-) -> None:
+def run_level_refresh(graph: GraphStore, dumps: str, quarantine: Quarantine, day: date, tz: str = "UTC") -> None:
     """Merge the levels that changed since the day's midnight in ``tz`` into the stored users."""
-    day = day or day_before(today(tz))
     lines = read_daily(graph.spark, dumps, day)
     graph.users.replace(refresh_levels(graph.users.read(), lines, midnight_ms(day, tz), tz, _for_day(quarantine, day)))
 

@@ -14,6 +14,7 @@ from cofollow.queries import (
     graph_measures,
     ingest,
     list_reports,
+    models,
     other_lists,
     publishing,
     streams,
@@ -39,6 +40,7 @@ _MODULES = (
     streams,
     graph_measures,
     estimates,
+    models,
 )
 
 QUERIES: dict[str, Query] = {

@@ -69,6 +69,6 @@ def write_graph(users: DataFrame, follows: DataFrame, path: str, label: str = ""
 
 def read_graph(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The users and follows of the newest complete snapshot."""
-    snapshot = Versions(spark, path).current_path()
+    snapshot = Versions(spark, path).current().path
     users = spark.read.schema(schemas.USERS).parquet(f"{snapshot}/users")
     return users, spark.read.schema(schemas.FOLLOWS).parquet(f"{snapshot}/follows")

@@ -74,7 +74,22 @@ def send_entries(entries: Iterator[Row], client_factory: Callable[[], Any], batc
         client.close()
 
 
+def open_list_store(spark: SparkSession, location: str) -> ListStore:
+    """The Redis store at a ``redis://`` or ``rediss://`` URL, or else the table in a folder."""
+    if location.startswith(("redis://", "rediss://")):
+        return RedisListStore(partial(_connect_to_redis, location))
+    return TableListStore(spark, location)
+
+
 def publish_lists(serving: DataFrame, store: ListStore, at: datetime) -> None:
     """Store ``cache_key, rec_uids, ttl_s``. Expiry counts from ``at``, so a retry sets the same one."""
     expires_at = F.timestamp_micros(F.unix_micros(F.lit(at)) + F.col("ttl_s").cast("bigint") * 1_000_000)
     store.write(serving.select("cache_key", "rec_uids", expires_at.alias("expires_at")))
+
+
+def _connect_to_redis(url: str) -> Any:
+    try:
+        import redis
+    except ImportError as missing:
+        raise RuntimeError("publishing to Redis needs the redis package on every executor") from missing
+    return redis.Redis.from_url(url)

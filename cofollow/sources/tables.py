@@ -1,5 +1,6 @@
 """Stored tables that can be changed by key or by partition, on top of versioned folders."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import dropwhile, islice
 
@@ -166,3 +167,21 @@ def store_table(rows: DataFrame, root: str) -> DataFrame:
         rows.write.parquet(version.path)
         version.notes["full"] = True
     return spark.read.schema(rows.schema).parquet(version.path)
+
+
+def superseded_versions(spark: SparkSession, root: str) -> list[str]:
+    """The finished folders under a root whose content has been replaced twice, and which may be removed.
+
+    The generation just before the current one is kept for running readers and for retried batches.
+    """
+    full_copies, copies_of, superseded = 0, Counter(), []
+    for version in Versions(spark, root).newest_first():
+        if "partitions" in version.notes:
+            is_needed = any(copies_of[value] < 2 for value in version.notes["partitions"])
+            copies_of.update(version.notes["partitions"])
+        else:
+            is_needed = full_copies < 2
+            full_copies += version.notes.get("full", True)
+        if not is_needed:
+            superseded.append(version.path)
+    return superseded

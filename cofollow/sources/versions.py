@@ -54,12 +54,12 @@ class Versions:
         """The version that readers see, if there is one."""
         return next(self.newest_first(), None)
 
-    def current_path(self) -> str:
-        """The folder of the newest finished version, which must exist."""
+    def current(self) -> Version:
+        """The newest finished version, which must exist."""
         version = self.newest()
         if version is None:
             raise FileNotFoundError(f"no finished version under {self.root}")
-        return version.path
+        return version
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has finished."""
