@@ -22,9 +22,10 @@ def learn_streamer_embeddings(
     the dot product a cosine; a streamer without fans gets zeros.
     """
     streamers = users.where(F.col("user_level") >= min_level).select("uid")
-    edges = follows.selectExpr("src AS fan", "dst AS uid").join(streamers, "uid", "left_semi")
-    sizes = materialize(audience_sizes(edges))
-    sized = attach(edges.join(sizes, "uid"), edges.groupBy("fan").count(), "fan")
+    all_edges = follows.selectExpr("src AS fan", "dst AS uid")
+    sizes = materialize(audience_sizes(all_edges).join(streamers, "uid", "left_semi"))
+    edges = all_edges.join(sizes, "uid")
+    sized = attach(edges, edges.groupBy("fan").count(), "fan")
     damped = materialize(sized.selectExpr("fan", "uid", "1 / sqrt(double(n_fans) * count) AS weight"))
 
     axes = [f"x{axis}" for axis in range(dimensions)]

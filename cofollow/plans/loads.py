@@ -69,7 +69,7 @@ def load_ratings(spark: SparkSession, reports: str, output: str, quarantine: Qua
     days = list_days(spark, reports)
     ratings = parse_ratings(distinct_lines(read_days(spark, reports, days)), quarantine.for_run("load"), details=True)
     typed = ratings.select("first_day", "copies", "video_id", "uid", "nickname", "area", "rating", "rated_s", *FIGURES)
-    return _store_by_day(typed, output, "first_day", days)
+    return _store_by_day(typed.hint("rebalance", "first_day"), output, "first_day", days)
 
 
 def compact_follow_log(messages: DataFrame, output: str) -> DataFrame:
@@ -85,7 +85,7 @@ def collect_rejects(inputs: Mapping[str, DataFrame], quarantine: Quarantine) ->
 def _store_by_day(rows: DataFrame, output: str, day_column: str, days: Sequence[date] = ()) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
     table = PartitionedTable(rows.sparkSession, output, schema, day_column)
-    table.replace(rows.hint("rebalance", day_column), days)
+    table.replace(rows, days)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cofollow import schemas
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.parsing import parse_follow_events
-from cofollow.operators.roles import MIN_LEVEL, audience_edges
+from cofollow.operators.roles import MIN_LEVEL, audience_edges, fan_edges, streamer_roles
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.sources.graph import EdgeTable
@@ -26,7 +26,7 @@ def overlap_changes(old_edges: DataFrame, changed_edges: DataFrame) -> DataFrame
     A fan's paths change by (changed seeds x new candidates) + (old seeds x changed candidates), so
     only paths through a changed edge are walked. The two products are kept apart by a prefix on the fan.
     """
-    old = old_edges.join(changed_edges.select("fan").distinct(), "fan", "left_semi").withColumn("change", F.lit(1))
+    old = old_edges.withColumn("change", F.lit(1))
 
     def product(edges: DataFrame, prefix: str, is_seed: str, is_candidate: str) -> DataFrame:
         return edges.selectExpr(
@@ -67,8 +67,10 @@ class OverlapStore:
         delivery; after a failure, repeat it under the same one. Messages already applied change nothing.
         """
         changed_follows = self._edges.apply(parse_follow_events(messages), label).where("change != 0")
-        changed_edges = materialize(self._audience(changed_follows))
-        changes = materialize(overlap_changes(self._audience(self._edges.follows(before=label)), changed_edges))
+        changed_edges = materialize(audience_edges(self._users, changed_follows, self._since_ms, self._min_level))
+        roles = streamer_roles(self._users, self._since_ms, self._min_level)
+        old_edges = fan_edges(self._edges.follows(before=label), changed_edges.selectExpr("fan AS uid"), roles)
+        changes = materialize(overlap_changes(old_edges, changed_edges))
         stored = self.overlaps.lookup(changes.select(_PAIR), before=label)
         moved = materialize(
             changes.join(stored, _PAIR, "left").selectExpr(
@@ -77,6 +79,3 @@ class OverlapStore:
         )
         self.overlaps.merge(moved.withColumnRenamed("new_overlap", "overlap"), F.expr("overlap = 0"), label)
         return moved
-
-    def _audience(self, follows: DataFrame) -> DataFrame:
-        return audience_edges(self._users, follows, self._since_ms, self._min_level)

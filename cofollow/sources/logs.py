@@ -81,7 +81,7 @@ def stream_daily(spark: SparkSession, root: str, files_per_batch: int = 1000) ->
 def write_daily(lines: DataFrame, root: str, days: Iterable[date] = ()) -> None:
     """Lay ``log_day, raw_line`` out as day folders under a new root. Each of ``days`` gets a folder, even if empty."""
     keyed = lines.select(F.date_format("log_day", DAY_KEY).alias("day"), "raw_line")
-    keyed.hint("rebalance", "day").write.partitionBy("day").text(root)
+    keyed.write.partitionBy("day").text(root)
     folder = Folder(lines.sparkSession, root)
     for name in folder.names("day="):
         folder.rename(name, name.removeprefix("day="))

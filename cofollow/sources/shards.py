@@ -65,9 +65,10 @@ def read_rec_lists(spark: SparkSession, path: str, quarantine: Quarantine | None
     ``position`` sorts in reading order: by file name, then by place in the file.
     """
     table = _shard_files(spark, path)
-    folders = list(table.partitions().values()) if table.versions.names() else [path]
-    if not folders:
+    is_versioned = bool(table.versions.names())
+    if is_versioned and table.versions.newest() is None:
         raise FileNotFoundError(f"no finished lists under {path}")
+    folders = table.folders() if is_versioned else [path]
     lines = spark.read.schema("raw_line string").option("recursiveFileLookup", True).text(folders)
     position = F.expr("struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)")
     return parse_lists(lines.select(position.alias("position"), "raw_line"), quarantine)

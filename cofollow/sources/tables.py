@@ -7,7 +7,7 @@ from itertools import dropwhile, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow.scaling.skew import top_k
+from cofollow.scaling.skew import attach, top_k
 from cofollow.sources.files import Folder
 from cofollow.sources.versions import Version, Versions
 
@@ -69,7 +69,7 @@ class KeyedTable:
             days = [row.day for row in wanted.select("day").distinct().take(MAX_PUSHED_DAYS + 1)]
             if len(days) <= MAX_PUSHED_DAYS:
                 rows = rows.where(F.col("day").isin(days))
-        return self._conform(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        return self._conform(attach(rows, wanted.distinct(), wanted.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from its current content."""
@@ -131,17 +131,21 @@ class PartitionedTable:
         self._format = file_format
         self._empty = empty_rows(spark, schema)
 
-    def partitions(self) -> dict[str, str]:
-        """The current folder of each finished partition, by its value as text."""
-        folders: dict[str, str] = {}
+    def partitions(self) -> dict[str, str | None]:
+        """The finished partitions by their value as text, each with its current folder or, if it is empty, none."""
+        folders: dict[str, str | None] = {}
         for version in self.versions.newest_first():
-            for value in version.notes["partitions"]:
-                folders.setdefault(value, f"{version.path}/{self._column}={value}")
+            for value, has_rows in version.notes["partitions"].items():
+                folders.setdefault(value, f"{version.path}/{self._column}={value}" if has_rows else None)
         return folders
 
+    def folders(self) -> list[str]:
+        """The folders that hold the table's current rows."""
+        return sorted(filter(None, self.partitions().values()))
+
     def read(self) -> DataFrame:
         """The rows of all finished partitions."""
-        folders = sorted(self.partitions().values())
+        folders = self.folders()
         if not folders:
             return self._empty
         reader = self.spark.read.format(self._format).schema(f"{self._schema}, version string")
@@ -157,7 +161,7 @@ class PartitionedTable:
             emptied = set(map(str, values)) - filled
             for value in emptied:
                 folder.make(prefix + value)
-            version.notes["partitions"] = sorted(filled | emptied)
+            version.notes["partitions"] = {value: value in filled for value in sorted(filled | emptied)}
 
 
 def store_table(rows: DataFrame, root: str) -> DataFrame:

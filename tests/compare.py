@@ -1,7 +1,5 @@
 """Comparing Spark results with DuckDB's, regardless of row order."""
 
-from datetime import datetime
-
 import duckdb
 import pyarrow as pa
 import pytest
@@ -10,27 +8,32 @@ from pyspark.sql import DataFrame
 from cofollow.sources.archive import TABLES
 
 
-def open_archive(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each table of the archive."""
-    connection = duckdb.connect()
-    connection.sql("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-    return connection
+def run_sql(folder: str, sql: str) -> pa.Table:
+    """The result of a statement in an in-process DuckDB that has a view for each table of the archive."""
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for name in TABLES:
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()
+
 
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    """The rows as tuples, sorted with nulls first."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [(False, 0) if value is None else (True, value) for value in row])
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """The rows as sorted tuples."""
-    return _sorted_rows(frame.toArrow())
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The sorted rows of a statement."""
+    return rows_of(run_sql(folder, sql))
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
+
+def assert_matches_sql(actual: pa.Table, folder: str, sql: str) -> None:
     """Check that names, types and rows are those of the statement. Doubles may differ in their last digits."""
-    with open_archive(folder) as connection:
-        expected = connection.sql(sql).to_arrow_table()
-    actual = frame.toArrow()
+    expected = run_sql(folder, sql)
     assert _columns(actual) == _columns(expected)
-    got, wanted = _sorted_rows(actual), _sorted_rows(expected)
+    got, wanted = rows_of(actual), rows_of(expected)
     assert len(got) == len(wanted)
     for got_row, wanted_row in zip(got, wanted, strict=True):
         assert got_row == wanted_row or got_row == tuple(map(_loosely, wanted_row))
@@ -48,14 +51,3 @@ def _kind(arrow_type: pa.DataType) -> str:
     if pa.types.is_list(arrow_type):
         return f"list of {_kind(arrow_type.value_type)}"
     return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
-
-
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
-    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
-
-
-def _sort_key(value) -> tuple:
-    if isinstance(value, datetime):
-        return (1, value.timestamp())
-    return (0, 0) if value is None else (1, value)
