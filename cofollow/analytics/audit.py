@@ -10,7 +10,9 @@ from cofollow.functions.text import integer, with_json
 from cofollow.functions.times import DAY_MS, DAY_S
 
 
-def audit_daily_folders(activity_lines: DataFrame, rating_lines: DataFrame, first_day: date, last_day: date) -> DataFrame:
+def audit_daily_folders(
+    activity_lines: DataFrame, rating_lines: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
     """For each log and day: whether it is ``missing``, and its numbers of lines, valid, late and repeated lines.
 
     A line is valid with an id and an integer time, and late if that time is before its folder's day.
@@ -19,7 +21,9 @@ def audit_daily_folders(activity_lines: DataFrame, rating_lines: DataFrame, firs
     return activity.unionByName(_audit(rating_lines, "rating_lines", "timestamp", DAY_S, first_day, last_day))
 
 
-def _audit(lines: DataFrame, source: str, time_field: str, day_length: int, first_day: date, last_day: date) -> DataFrame:
+def _audit(
+    lines: DataFrame, source: str, time_field: str, day_length: int, first_day: date, last_day: date
+) -> DataFrame:
     texts = lines.where(F.col("log_day").between(first_day, last_day)).groupBy("log_day", "raw_line").count()
     valid_time = F.when(F.expr("is_object AND json.uid != ''"), integer(F.col("json")[time_field]))
     figures = (
@@ -34,5 +38,7 @@ def _audit(lines: DataFrame, source: str, time_field: str, day_length: int, firs
         )
     )
     days = day_grid(lines.sparkSession, "log_day", first_day, last_day).join(figures, "log_day", "left")
-    report = days.select(F.lit(source).alias("source"), "log_day", F.isnull("n_lines").alias("missing"), *figures.columns[1:])
+    report = days.select(
+        F.lit(source).alias("source"), "log_day", F.isnull("n_lines").alias("missing"), *figures.columns[1:]
+    )
     return report.fillna(0)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cofollow.functions.times import DAY_S, HOUR_S, period_start, utc_day
 from cofollow.operators.follows import BY_ARRIVAL, BY_EVENT_TIME, PAIR, first_follows, timed_events
-from cofollow.scaling.ordering import range_sliced, with_previous, with_running_sums
+from cofollow.scaling.ordering import sliced_if_needed, with_previous, with_running_sums
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach, with_match
 
@@ -16,7 +16,7 @@ def follower_growth_daily(events: DataFrame, follows: DataFrame) -> DataFrame:
     Events apply to ``follows`` in arrival order, and only those that change an edge count.
     """
     dated = events.select(*PAIR, "seq", "is_follow", utc_day(F.unix_millis("arrived_at")).alias("arrival_day"))
-    ordered = with_previous(range_sliced(dated, PAIR, BY_ARRIVAL), PAIR, BY_ARRIVAL, "is_follow", "was_following")
+    ordered = with_previous(sliced_if_needed(dated, PAIR, BY_ARRIVAL), PAIR, BY_ARRIVAL, "is_follow", "was_following")
     effective = with_match(ordered, follows, "is_stored").where("is_follow != coalesce(was_following, is_stored)")
     daily = effective.groupBy("dst", "arrival_day").agg(
         F.expr("count_if(is_follow) AS n_gained"), F.expr("count_if(NOT is_follow) AS n_lost")
@@ -35,9 +35,9 @@ def follow_spells(events: DataFrame) -> DataFrame:
 
     Every pair starts as not following. ``end_s`` is null while the spell is open.
     """
-    timed = range_sliced(timed_events(events).select(*PAIR, *BY_EVENT_TIME, "is_follow"), PAIR, BY_EVENT_TIME)
+    timed = sliced_if_needed(timed_events(events).select(*PAIR, *BY_EVENT_TIME, "is_follow"), PAIR, BY_EVENT_TIME)
     ordered = with_previous(timed, PAIR, BY_EVENT_TIME, "is_follow", "was_following")
-    switches = materialize(ordered.where("is_follow != coalesce(was_following, false)"))
+    switches = ordered.where("is_follow != coalesce(was_following, false)")
     numbered = with_running_sums(switches, PAIR, BY_EVENT_TIME, spell_no=F.col("is_follow").cast("int"))
     return numbered.groupBy(*PAIR, "spell_no").agg(
         F.min("event_s").alias("start_s"), F.expr("max(IF(is_follow, NULL, event_s)) AS end_s")
@@ -66,7 +66,9 @@ def follow_churn_accounts(events: DataFrame, min_followed: int = 10, within_s: i
 def _peak_hours(firsts: DataFrame) -> DataFrame:
     # Any 3,600 seconds fit in two neighbouring clock hours, so no task sorts more than 7,200 counts.
     hour_s = period_start(F.col("followed_s"), HOUR_S)
-    seconds = firsts.groupBy("src", "followed_s").count().withColumn("block", F.explode(F.array(hour_s, hour_s + HOUR_S)))
+    seconds = firsts.groupBy("src", "followed_s").count().withColumn(
+        "block", F.explode(F.array(hour_s, hour_s + HOUR_S))
+    )
     past_hour = Window.partitionBy("src", "block").orderBy("followed_s").rangeBetween(1 - HOUR_S, 0)
     in_hour = seconds.withColumn("n_follows", F.sum("count").over(past_hour))
     return in_hour.groupBy("src").agg(F.max("n_follows").alias("peak_hour"))

@@ -25,7 +25,9 @@ def level_history(levels: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_levels(users: DataFrame, levels: DataFrame, first_day: date, last_day: date, tz: str = "UTC") -> DataFrame:
+def reconcile_levels(
+    users: DataFrame, levels: DataFrame, first_day: date, last_day: date, tz: str = "UTC"
+) -> DataFrame:
     """``uid, merged_level, dump_level`` where merging only each day's changed rows disagrees with the last dump."""
     daily = winning_levels(levels.where(F.col("log_day").between(first_day, last_day)), ["uid", "log_day"])
     merged_on = F.when(F.col("updated_ms") >= wall_clock_ms(F.col("log_day"), tz), F.col("log_day"))

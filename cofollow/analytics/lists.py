@@ -21,8 +21,11 @@ def list_turnover(lists: DataFrame, old_week: date, new_week: date) -> DataFrame
         return last_usable_lists(lists.where(F.col("week_start") == week), "line_no").toDF("uid", name)
 
     both = of_week(old_week, "old").join(of_week(new_week, "new"), "uid", "full")
-    status = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' WHEN old = new THEN 'same' ELSE 'changed' END"
-    compared = both.selectExpr("uid", f"{status} AS status", "coalesce(old, array()) AS old", "coalesce(new, array()) AS new")
+    status = """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped'
+                     WHEN old = new THEN 'same' ELSE 'changed' END"""
+    compared = both.selectExpr(
+        "uid", f"{status} AS status", "coalesce(old, array()) AS old", "coalesce(new, array()) AS new"
+    )
     return compared.selectExpr(
         "uid",
         "status",
@@ -76,3 +79,13 @@ def evaluate_lists(ranked: DataFrame, targets: DataFrame, cutoffs: Sequence[int]
     )
     report = grid(targets.sparkSession, ["k"], [[k] for k in cutoffs])
     return report.join(means, "k", "left").fillna(0, ["n_users", "n_hits"])
+
+
+def flag_changes(users: DataFrame, refreshed: DataFrame, served: DataFrame) -> DataFrame:
+    """``uid, change, n_served_lists``: who has "gained" or "lost" the flag, and how many served lists hold them."""
+    before = users.selectExpr("uid", "flag <=> 1 AS was_flagged")
+    changed = before.join(refreshed, "uid").where("was_flagged != (flag <=> 1)")
+    appearances = list_items(owned_lists(served)).groupBy(F.col("rec_uid").alias("uid")).count()
+    return changed.join(appearances, "uid", "left").selectExpr(
+        "uid", "IF(was_flagged, 'lost', 'gained') AS change", "coalesce(count, 0) AS n_served_lists"
+    )

@@ -13,7 +13,7 @@ from cofollow.scaling.scratch import scratch_space
 from cofollow.session import build_session
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.list_stores import open_list_store
-from cofollow.sources.quarantine import Quarantine
+from cofollow.storage.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 

@@ -15,12 +15,12 @@ from cofollow.queries.catalog import QUERIES
 from cofollow.sources.graph import GraphStore, read_graph, write_graph
 from cofollow.sources.list_stores import ListStore, TableListStore
 from cofollow.sources.logs import LogFolders, stream_daily
-from cofollow.sources.quarantine import Quarantine
 from cofollow.sources.shards import SHARDS
-from cofollow.sources.tables import superseded_versions
 from cofollow.sources.topic import read_follow_stream
+from cofollow.storage.quarantine import Quarantine
+from cofollow.storage.tables import superseded_versions
 from cofollow.streaming.follow_graph import FollowerCounts, LiveRecommendations, maintain_follow_graph
-from cofollow.streaming.follow_signals import FollowBacks, TrendingStreamers
+from cofollow.streaming.follow_signals import FollowBacks, FollowBursts, TrendingStreamers
 from cofollow.streaming.logs import ActivitySessions, RatingVerdicts, UserProperties, activity_and_levels
 from cofollow.streaming.messages import FollowSuggestions, TopicHealth
 
@@ -36,7 +36,7 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 @command
 def import_graph(spark: SparkSession, users: str, follows: str, graph: GraphStore) -> None:
     """Fill the live graph from Parquet exports of users and edges."""
-    edges = spark.read.schema(schemas.FOLLOWS).parquet(follows).dropna().distinct()
+    edges = spark.read.schema(schemas.FOLLOWS).parquet(follows).dropna()
     graph.load(spark.read.schema(schemas.USERS).parquet(users), edges)
 
 
@@ -352,6 +352,14 @@ def stream_follow_backs(
     FollowBacks(spark, state).start(_topic(spark, source), checkpoint, interval).awaitTermination()
 
 
+@command
+def stream_bursts(
+    spark: SparkSession, source: Sequence[str], state: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Record the accounts that send ten or more follows in one hour."""
+    FollowBursts(spark, state).start(_topic(spark, source), checkpoint, interval).awaitTermination()
+
+
 @command
 def stream_suggestions(
     spark: SparkSession,

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from cofollow.functions.text import trimmed
 from cofollow.graph.routes import Routes
 from cofollow.graph.structure import both_ways, friend_counts
-from cofollow.operators.overlap import CoFollows
+from cofollow.operators.overlap import CoFollows, with_jaccard
 from cofollow.operators.recommend import MIN_OVERLAP, filter_overlap
 from cofollow.operators.roles import seeds_as_candidates
-from cofollow.recommenders.rescoring import with_jaccard
 from cofollow.scaling.scratch import materialize, materialize_with
 from cofollow.scaling.skew import attach
 
@@ -35,7 +34,9 @@ def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame
         leaders = materialize(drawn.groupBy("uid").agg(F.expr("min(lot).node AS leader")))
         merges.append(leaders)
         moved = pairs.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x != y")
-        pairs, left = materialize_with(moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), size="count(*)")
+        pairs, left = materialize_with(
+            moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), size="count(*)"
+        )
 
     roots = pairs.toDF("uid", "root").limit(0)
     for leaders in reversed(merges):
@@ -80,7 +81,8 @@ def similar_audience_pairs(edges: DataFrame, min_overlap: int = MIN_OVERLAP, min
     """``a, b`` of the seeds whose shared fans exceed ``min_overlap`` and are ``min_share`` of all their fans."""
     co_follows = CoFollows.of(seeds_as_candidates(edges))
     pairs = filter_overlap(co_follows.narrowed(min_overlap).overlaps().where("uid < rec_uid"), min_overlap)
-    return with_jaccard(pairs, co_follows.edges).where(F.col("score") >= min_share).selectExpr("uid AS a", "rec_uid AS b")
+    similar = with_jaccard(pairs, co_follows.edges).where(F.col("score") >= min_share)
+    return similar.selectExpr("uid AS a", "rec_uid AS b")
 
 
 def label_communities(pairs: DataFrame, iterations: int = 10) -> DataFrame:

@@ -5,8 +5,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_EDGES_PER_TASK = 20_000
-MAX_EDGES_PER_TASK = 5_000_000
+from cofollow.scaling.skew import task_count
+
+# The fewest and the most edges that are worth a task.
+EDGES_PER_TASK = (20_000, 5_000_000)
 # A sender is a hub if its edges alone would fill this share of a task.
 HUB_SHARE = 0.25
 
@@ -20,10 +22,9 @@ class Routes:
 
     def __init__(self, edges: DataFrame, sender: str, receiver: str):
         n_edges = edges.count()
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        self._tasks = max(1, math.ceil(n_edges / MAX_EDGES_PER_TASK), min(cores, n_edges // MIN_EDGES_PER_TASK))
+        self._tasks = task_count(edges.sparkSession, n_edges, *EDGES_PER_TASK)
         hubs = edges.groupBy(sender).count().where(F.col("count") > HUB_SHARE * n_edges / self._tasks)
-        is_hub = F.col("sender").isin([row[sender] for row in hubs.collect()] if self._tasks > 1 else [])
+        is_hub = F.col("sender").isin([row[sender] for row in hubs.collect()])
         self._pieces = F.when(is_hub, math.ceil(self._tasks / HUB_SHARE)).otherwise(1)
 
         named = edges.withColumnRenamed(sender, "sender").withColumnRenamed(receiver, "uid")

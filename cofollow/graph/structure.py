@@ -28,7 +28,7 @@ def friend_counts(pairs: DataFrame) -> DataFrame:
 
 
 def account_degrees(users: DataFrame, follows: DataFrame, since_ms: int) -> DataFrame:
-    """Every account's numbers of fans, active fans, followed accounts and friends, and whether it is a ``known`` user."""
+    """Every account's numbers of fans, active fans, followed accounts and friends, and whether it is ``known``."""
     marked = follows.join(active_fans(users, since_ms).selectExpr("uid AS src", "true AS is_active"), "src", "left")
     mentions = (
         marked.selectExpr("stack(2, src, 'followed', dst, IF(is_active, 'active_fan', 'idle_fan')) AS (uid, kind)")

@@ -20,7 +20,9 @@ def triangles(pairs: DataFrame) -> DataFrame:
     forward = "(n_a < n_b OR n_a = n_b AND a < b)"
     arrows = sized.selectExpr(f"IF({forward}, a, b) AS a", f"IF({forward}, b, a) AS b")
     targets = materialize(arrows.groupBy("a").agg(F.collect_list("b").alias("from_a")))
-    sides = targets.where("size(from_a) > 1").withColumn("b", F.explode("from_a")).join(targets.toDF("b", "from_b"), "b")
+    sides = targets.where("size(from_a) > 1").withColumn("b", F.explode("from_a")).join(
+        targets.toDF("b", "from_b"), "b"
+    )
     return sides.selectExpr("a", "b", "explode(array_intersect(from_a, from_b)) AS c")
 
 

@@ -9,13 +9,15 @@ from cofollow.learning.fitting import Learned, feature_vector, fit_classifier, s
 from cofollow.operators.parsing import FIGURES
 from cofollow.operators.ratings import GRADES, grade
 from cofollow.scaling.scratch import materialize, materialize_with
-from cofollow.sources.tables import store_table
-from cofollow.sources.versions import Versions
+from cofollow.storage.tables import store_table
+from cofollow.storage.versions import Versions
 
 SEGMENTS = 8
 
 # On logarithms a linear model can weigh ratios, such as watch time per viewer.
-GRADE_FEATURES = {name: f"log1p({name})" for name in FIGURES} | {f"no_{name}": f"log1p({name}) IS NULL" for name in FIGURES}
+GRADE_FEATURES = {name: f"log1p({name})" for name in FIGURES} | {
+    f"no_{name}": f"log1p({name}) IS NULL" for name in FIGURES
+}
 
 _PROFILE_MEANS = ("length", "watchnumuv", "gold", "follower")
 
@@ -25,11 +27,15 @@ def learn_broadcast_grade(ratings: DataFrame, cutoff_s: int, folder: str) -> Lea
 
     Predictions are ``video_id, uid, rated_s, grade, predicted_grade``. The report counts true against predicted grades.
     """
-    reports = materialize(ratings.select("video_id", "uid", "rated_s", "rating", grade(F.col("rating")).alias("grade"), *FIGURES))
+    reports = materialize(
+        ratings.select("video_id", "uid", "rated_s", "rating", grade(F.col("rating")).alias("grade"), *FIGURES)
+    )
     is_example = F.col("grade").isNotNull() & (F.col("rated_s") < cutoff_s)
     fit_classifier(reports.where(is_example), GRADE_FEATURES, GRADE_INDEX, folder, len(GRADES))
 
-    likeliest = F.element_at(F.lit(list(GRADES)), F.expr("int(array_position(probabilities, array_max(probabilities)))"))
+    likeliest = F.element_at(
+        F.lit(list(GRADES)), F.expr("int(array_position(probabilities, array_max(probabilities)))")
+    )
     graded = with_probabilities(reports.where(~is_example), folder)
     predictions = store_table(
         graded.select("video_id", "uid", "rated_s", "grade", likeliest.alias("predicted_grade")), f"{folder}/scores"
@@ -39,7 +45,7 @@ def learn_broadcast_grade(ratings: DataFrame, cutoff_s: int, folder: str) -> Lea
 
 
 def streamer_profiles(ratings: DataFrame) -> DataFrame:
-    """Each streamer's number of ratings and mean length, viewers, gold and new fans. Missing and negative values are 0."""
+    """Each streamer's number of ratings and mean length, viewers, gold and new fans. Missing or negative is 0."""
     means = (F.expr(f"avg(greatest({name}, 0)) AS {name}") for name in _PROFILE_MEANS)
     return ratings.groupBy("uid").agg(F.count("*").alias("n_ratings"), *means)
 
@@ -58,10 +64,11 @@ def learn_streamer_segments(ratings: DataFrame, folder: str, segments: int = SEG
     )
     if not spread["n_streamers"]:
         return profiles.selectExpr("uid", "n_ratings", "0 AS segment")
-    features = {
-        name: f"try_divide(log1p({name}) - {spread[f'mean_{name}']!r}D, {spread[f'deviation_{name}']!r}D)" for name in names
-    }
-    model = KMeans(k=segments, maxIter=30, tol=1e-2, seed=1, predictionCol="segment").fit(profiles.select(feature_vector(features)))
+    scaling = {name: (spread[f"mean_{name}"], spread[f"deviation_{name}"]) for name in names}
+    features = {name: f"try_divide(log1p({name}) - {mean}D, {unit}D)" for name, (mean, unit) in scaling.items()}
+    model = KMeans(k=segments, maxIter=30, tol=1e-2, seed=1, predictionCol="segment").fit(
+        profiles.select(feature_vector(features))
+    )
     with Versions(ratings.sparkSession, f"{folder}/model").writing() as version:
         model.save(version.path)
         version.notes["features"] = features

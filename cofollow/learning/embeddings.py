@@ -8,7 +8,7 @@ from cofollow.graph.routes import Routes
 from cofollow.operators.roles import MIN_LEVEL, audience_sizes
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 
 def learn_streamer_embeddings(
@@ -33,13 +33,19 @@ def learn_streamer_embeddings(
     with Routes(damped, "uid", "fan") as to_fans, Routes(damped, "fan", "uid") as to_streamers:
         for _ in range(passes):
             for routes in (to_fans, to_streamers) * 2:
-                vectors = routes.send(vectors).groupBy("uid").agg(*(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes))
+                vectors = routes.send(vectors).groupBy("uid").agg(
+                    *(F.expr(f"sum(weight * {axis}) AS {axis}") for axis in axes)
+                )
             vectors = _orthonormal(materialize(vectors), axes)
 
-    measured = materialize(vectors).selectExpr("*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length")
+    measured = materialize(vectors).selectExpr(
+        "*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    )
     unit = ", ".join(f"float(coalesce(try_divide({axis}, length), 0))" for axis in axes)
     everyone = streamers.join(sizes, "uid", "left").join(measured, "uid", "left")
-    return store_table(everyone.selectExpr("uid", "coalesce(n_fans, 0) AS n_fans", f"array({unit}) AS embedding"), folder)
+    return store_table(
+        everyone.selectExpr("uid", "coalesce(n_fans, 0) AS n_fans", f"array({unit}) AS embedding"), folder
+    )
 
 
 def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
@@ -52,5 +58,8 @@ def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:
     # A graph with fewer independent audiences than dimensions leaves the last ones at zero.
     is_real = strengths > 1e-12 * strengths[0]
     rotation = directions * np.divide(1, np.sqrt(strengths), out=np.zeros_like(strengths), where=is_real)
-    mixes = (" + ".join(f"{factor:.17e} * {axis}" for factor, axis in zip(column, axes, strict=True)) for column in rotation.T)
+    mixes = (
+        " + ".join(f"{factor:.17e} * {axis}" for factor, axis in zip(column, axes, strict=True))
+        for column in rotation.T
+    )
     return vectors.selectExpr("uid", *(f"{mix} AS {axis}" for mix, axis in zip(mixes, axes, strict=True)))

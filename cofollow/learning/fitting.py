@@ -9,8 +9,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cofollow.sources.tables import store_table
-from cofollow.sources.versions import Versions
+from cofollow.scaling.scratch import materialize
+from cofollow.storage.tables import store_table
+from cofollow.storage.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,7 @@ class Learned:
 
 def feature_vector(features: Mapping[str, str]) -> Column:
     """``features``: a vector of the named SQL expressions, with 0 for null."""
-    values = ", ".join(f"coalesce(double({expression}), 0)" for expression in features.values())
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+    return array_to_vector(_feature_values(features)).alias("features")
 
 
 def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str, folder: str, classes: int = 2) -> None:
@@ -40,10 +40,13 @@ def fit_classifier(examples: DataFrame, features: Mapping[str, str], label: str,
     ``label`` is a SQL expression for the class, from 0.
     """
     spark = examples.sparkSession
-    seen = examples.select(feature_vector(features), F.expr(f"double({label}) AS label"), F.expr("1D AS weight"))
-    blank = feature_vector(dict.fromkeys(features, "0"))
+    # Equal examples become one of greater weight, which the many passes of the solver then read once.
+    seen = examples.groupBy(_feature_values(features), F.expr(f"double({label})")).count()
+    blank = _feature_values(dict.fromkeys(features, "0"))
     prior = spark.range(classes, numPartitions=1).select(blank, F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT))
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, tol=1e-4).fit(seen.union(prior))
+    weighted = materialize(seen.union(prior).toDF("values", "label", "weight"))
+    solver = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=40, tol=1e-4)
+    model = solver.fit(weighted.withColumn("features", array_to_vector("values")))
     with Versions(spark, f"{folder}/model").writing() as version:
         model.save(version.path)
         version.notes["features"] = dict(features)
@@ -86,3 +89,8 @@ def store_report(report: DataFrame, folder: str) -> DataFrame:
     if log.isEnabledFor(logging.INFO):
         log.info("report of %s: %s", folder, [row.asDict() for row in stored.collect()])
     return stored
+
+
+def _feature_values(features: Mapping[str, str]) -> Column:
+    values = ", ".join(f"coalesce(double({expression}), 0)" for expression in features.values())
+    return F.expr(f"array({values})")

@@ -11,7 +11,7 @@ from cofollow.operators.follows import PAIR, first_follows, timed_events
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach, with_match
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 UNFOLLOW_FEATURES = {
     **STREAMER_FEATURES,
@@ -43,7 +43,8 @@ def learn_unfollow_risk(
     """
     before = f"event_s < {cutoff_s:d}"
     by_pair = timed_events(events).groupBy(PAIR)
-    earlier_activity = dated_activity(activity).where(F.col("epoch_ms") < cutoff_s * 1000).groupBy(F.col("uid").alias("src"))
+    earlier_activity = dated_activity(activity).where(F.col("epoch_ms") < cutoff_s * 1000)
+    by_fan = earlier_activity.groupBy(F.col("uid").alias("src"))
     outcomes, accounts, habits = in_parallel(
         lambda: materialize(
             by_pair.agg(
@@ -53,17 +54,21 @@ def learn_unfollow_risk(
             )
         ),
         lambda: materialize(account_facts(users, follows, ratings, cutoff_s)),
-        lambda: materialize(earlier_activity.agg(F.count_distinct("day").alias("n_days_active"))),
+        lambda: materialize(by_fan.agg(F.count_distinct("day").alias("n_days_active"))),
     )
     recent_follows = outcomes.groupBy("src").agg(F.count_if("followed_before").alias("n_recent_follows"))
-    fans = accounts.selectExpr("uid AS src", "n_followed").join(habits, "src", "left").join(recent_follows, "src", "left")
+    fans = accounts.selectExpr("uid AS src", "n_followed").join(habits, "src", "left").join(
+        recent_follows, "src", "left"
+    )
     streamers = accounts.drop("n_followed").withColumnRenamed("uid", "dst")
-    labelled = follows.join(outcomes.drop("followed_before"), PAIR, "left").fillna(False)
+    labelled = follows.distinct().join(outcomes.drop("followed_before"), PAIR, "left").fillna(False)
     edges = materialize(attach(labelled, fans, "src").join(streamers, "dst"))
 
     fit_classifier(edges, UNFOLLOW_FEATURES, "unfollowed_before", folder)
     scored = with_probabilities(edges.where("NOT unfollowed_before"), folder)
-    predictions = store_table(scored.selectExpr(*PAIR, "unfollowed", "probabilities[1] AS probability"), f"{folder}/scores")
+    predictions = store_table(
+        scored.selectExpr(*PAIR, "unfollowed", "probabilities[1] AS probability"), f"{folder}/scores"
+    )
     return Learned(predictions, store_report(ranking_quality(predictions, "unfollowed", model="probability"), folder))
 
 

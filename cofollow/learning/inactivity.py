@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cofollow.analytics.activity import dated_activity
 from cofollow.learning.fitting import Learned, fit_classifier, ranking_quality, store_report, with_probabilities
 from cofollow.scaling.scratch import materialize
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 HORIZON_DAYS = 7
 RECENT_DAYS = 14
@@ -29,13 +29,17 @@ def learn_inactivity(activity: DataFrame, cutoff: date, folder: str) -> Learned:
     Predictions are ``uid, went_silent, probability``; only ``went_silent`` looks past the cutoff.
     """
     week_earlier = cutoff - timedelta(days=HORIZON_DAYS)
-    in_reach = F.col("day").between(week_earlier - timedelta(days=HISTORY_DAYS), cutoff + timedelta(days=HORIZON_DAYS - 1))
+    in_reach = F.col("day").between(
+        week_earlier - timedelta(days=HISTORY_DAYS), cutoff + timedelta(days=HORIZON_DAYS - 1)
+    )
     by_day = dated_activity(activity).where(in_reach).groupBy("uid", "day")
     days = materialize(by_day.agg(F.count_distinct("epoch_ms").alias("n_times")))
 
     fit_classifier(_as_of(days, week_earlier), FEATURES, "went_silent", folder)
     scored = with_probabilities(_as_of(days, cutoff), folder)
-    predictions = store_table(scored.selectExpr("uid", "went_silent", "probabilities[1] AS probability"), f"{folder}/scores")
+    predictions = store_table(
+        scored.selectExpr("uid", "went_silent", "probabilities[1] AS probability"), f"{folder}/scores"
+    )
     return Learned(predictions, store_report(ranking_quality(predictions, "went_silent", model="probability"), folder))
 
 

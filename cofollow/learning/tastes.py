@@ -13,8 +13,8 @@ from cofollow.scaling.ordering import with_rank
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach, with_match
-from cofollow.sources.tables import store_table
-from cofollow.sources.versions import Versions
+from cofollow.storage.tables import store_table
+from cofollow.storage.versions import Versions
 
 SUGGESTIONS = 10
 NEIGHBOURS = 20
@@ -29,7 +29,9 @@ def fit_tastes(users: DataFrame, follows: DataFrame, since_ms: int, folder: str,
     edges = follows.selectExpr("src AS fan", "dst AS uid").join(streamer_roles(users, since_ms), "uid")
     weights = edges.groupBy("fan").agg(F.expr(f"{FAN_WEIGHT} DIV count(*) AS weight"))
     co_follows = CoFollows.of(attach(edges, weights, "fan"))
-    audiences = co_follows.edges.groupBy("uid", "is_candidate").agg(F.count("*").alias("n_fans"), F.sum("weight").alias("mass"))
+    audiences = co_follows.edges.groupBy("uid", "is_candidate").agg(
+        F.count("*").alias("n_fans"), F.sum("weight").alias("mass")
+    )
 
     def save_neighbours(path: str) -> None:
         closest = top_candidates(co_follows.weighted_overlaps(0, neighbours), neighbours, by="score")
@@ -68,15 +70,21 @@ def learn_viewer_recommendations(
     followed = made_by(follows, active_fans(users, since_ms))
     popular = materialize(_most_popular(followed, eligible_candidates(users, since_ms), chart, k))
 
-    by_taste = followed.join(neighbours.withColumnRenamed("uid", "dst"), "dst").selectExpr("src AS uid", "rec_uid", "affinity")
+    by_taste = followed.join(neighbours.withColumnRenamed("uid", "dst"), "dst").selectExpr(
+        "src AS uid", "rec_uid", "affinity"
+    )
     offers = by_taste.unionByName(popular.drop("rank"), allowMissingColumns=True).groupBy("uid", "rec_uid")
     scored = offers.agg(F.expr("coalesce(sum(affinity) / 1e6, max(score)) AS score"))
-    suggested = top_candidates(not_yet_followed(scored, followed), k, by="score").select("uid", "rank", "rec_uid", "score")
+    suggested = top_candidates(not_yet_followed(scored, followed), k, by="score").select(
+        "uid", "rank", "rec_uid", "score"
+    )
     predictions = store_table(with_match(suggested, later, "followed_later"), f"{folder}/scores")
 
     hits = ("count(*) AS n_suggestions", "count_if(followed_later) AS n_hits")
     baseline = with_match(popular, later, "followed_later").selectExpr("'popularity' AS ranked_by", *hits)
-    return Learned(predictions, store_report(predictions.selectExpr("'model' AS ranked_by", *hits).union(baseline), folder))
+    return Learned(
+        predictions, store_report(predictions.selectExpr("'model' AS ranked_by", *hits).union(baseline), folder)
+    )
 
 
 def _most_popular(followed: DataFrame, candidates: DataFrame, chart: DataFrame, k: int) -> DataFrame:
@@ -84,4 +92,6 @@ def _most_popular(followed: DataFrame, candidates: DataFrame, chart: DataFrame,
     marked = with_match(followed, candidates.toDF("dst"), "is_candidate").groupBy(F.col("src").alias("uid"))
     depths = marked.agg((F.count_if("is_candidate") + k + 1).alias("depth"))
     offers = depths.selectExpr("uid", "explode(sequence(1L, depth)) AS place").join(chart, "place")
-    return top_candidates(not_yet_followed(offers.selectExpr("uid", "rec_uid", "double(-place) AS score"), followed), k, by="score")
+    return top_candidates(
+        not_yet_followed(offers.selectExpr("uid", "rec_uid", "double(-place) AS score"), followed), k, by="score"
+    )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cofollow.functions.times import DATE_TIME, DAY_KEY, format_ms, mixed_epoch_ms, wall_clock_ms
 
 
-def with_epoch_ms(rows: DataFrame, column: str, fmt: str = DATE_TIME, tz: str = "UTC", name: str = "epoch_ms") -> DataFrame:
+def with_epoch_ms(
+    rows: DataFrame, column: str, fmt: str = DATE_TIME, tz: str = "UTC", name: str = "epoch_ms"
+) -> DataFrame:
     """Add the epoch milliseconds of date-time text in ``fmt`` and ``tz``; null if it is unreadable or impossible."""
     wall_clock = F.from_csv(F.col(column), "value timestamp_ntz", {"timestampNTZFormat": fmt, "sep": "\t"})["value"]
     return rows.withColumn(name, wall_clock_ms(wall_clock, tz))
@@ -32,12 +34,16 @@ def with_month_bounds(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumns({"month_start": F.trunc(column, "month"), "month_end": F.last_day(column)})
 
 
-def with_shifted_day(rows: DataFrame, column: str, days: int, fmt: str = DAY_KEY, name: str = "shifted_key") -> DataFrame:
+def with_shifted_day(
+    rows: DataFrame, column: str, days: int, fmt: str = DAY_KEY, name: str = "shifted_key"
+) -> DataFrame:
     """Add as text the date ``days`` later, or earlier if negative."""
     return rows.withColumn(name, F.date_format(F.date_add(column, days), fmt))
 
 
-def with_run_time(rows: DataFrame, fmt: str = "yyyyMMddHHmm", as_of: datetime | None = None, tz: str = "UTC") -> DataFrame:
+def with_run_time(
+    rows: DataFrame, fmt: str = "yyyyMMddHHmm", as_of: datetime | None = None, tz: str = "UTC"
+) -> DataFrame:
     """Stamp every row with ``run_stamp`` and ``run_ms``: the instant ``as_of``, by default now."""
     run_ms = F.unix_millis(F.current_timestamp() if as_of is None else F.lit(as_of))
     return rows.withColumns({"run_stamp": format_ms(run_ms, fmt, tz), "run_ms": run_ms})

@@ -16,16 +16,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.operators.roles import fan_edges, given_roles
+from cofollow.operators.roles import audience_sizes, fan_edges, given_roles
 from cofollow.scaling.scratch import materialize, observed
-from cofollow.scaling.skew import top_k
+from cofollow.scaling.skew import attach, task_count, top_k
 
 # Seeds, and candidates, along one side of a tile.
 TILE = 128
-# Paths from which a fan is a giant. The widest of them are kept, one for each bit of a bigint mask.
-GIANT_PATHS = 1_000_000
+# The giants are the widest of the wide fans, one for each bit of a bigint mask. Folding them costs a
+# pass over the edges, so it is done only if they hold this many paths and this share of all paths.
 MAX_GIANTS = 63
-PATHS_PER_TASK = 10_000_000
+FOLD_FROM_PATHS = 2_000_000
+FOLD_FROM_SHARE = 0.1
+# The fewest and the most paths that are worth a task.
+PATHS_PER_TASK = (100_000, 5_000_000)
 
 _ROLE = ["uid", "is_seed", "is_candidate"]
 _TILE_KEY = ["fan", "seed_block", "candidate_block"]
@@ -38,7 +41,6 @@ class CoFollows:
     edges: DataFrame
     wide_fans: DataFrame
     n_paths: int
-    widest: int
     giants: Sequence[str] = ()
 
     @classmethod
@@ -48,9 +50,9 @@ class CoFollows:
         widths = edges.groupBy("fan").agg(
             F.expr("count_if(is_seed) AS n_seeds"), F.expr("count_if(is_candidate) AS n_candidates")
         )
-        widths, seen = observed(widths, n_paths="sum(n_seeds * n_candidates)", widest="max(n_seeds * n_candidates)")
+        widths, seen = observed(widths, n_paths="sum(n_seeds * n_candidates)")
         wide_fans = materialize(widths.where(f"greatest(n_seeds, n_candidates) > {TILE}"))
-        return cls(edges, wide_fans, seen.get["n_paths"] or 0, seen.get["widest"] or 0)
+        return cls(edges, wide_fans, seen.get["n_paths"] or 0)
 
     def paths(self, seeds: DataFrame | None = None) -> DataFrame:
         """``fan, uid, rec_uid`` for each path, optionally from ``seeds`` only.
@@ -74,11 +76,9 @@ class CoFollows:
         giants follow the same account. Among candidates with the same mask such pairs tie, and the
         ``k`` + 1 smallest ids win, one of which may be the seed.
         """
-        if self.widest < GIANT_PATHS:
+        giants = self._giants_worth_folding()
+        if not giants:
             return self
-        n_paths = F.expr("n_seeds * n_candidates")
-        widest_first = self.wide_fans.where(n_paths >= GIANT_PATHS).orderBy(n_paths.desc(), "fan")
-        giants = [row.fan for row in reversed(widest_first.take(MAX_GIANTS))]
         edges = self.edges.withColumn("bit", _bit_of(giants))
 
         masks = edges.where("bit IS NOT NULL").groupBy(*_ROLE, *within).agg(F.expr("bit_or(1L << bit) AS mask"))
@@ -121,6 +121,16 @@ class CoFollows:
             F.expr("max(mask & rec_mask) AS shared"),
         ).selectExpr("uid", "rec_uid", "overlap", f"of_ordinary + {of_giants} AS score")
 
+    def _giants_worth_folding(self) -> list[str]:
+        """The giants with the widest last, so that those are the first to be dropped from the paths."""
+        if self.n_paths < FOLD_FROM_PATHS:
+            return []
+        widths = self.wide_fans.selectExpr("fan", "n_seeds * n_candidates AS n_paths")
+        widest = widths.orderBy(F.desc("n_paths"), "fan").take(MAX_GIANTS)
+        if sum(row.n_paths for row in widest) < max(FOLD_FROM_PATHS, FOLD_FROM_SHARE * self.n_paths):
+            return []
+        return [row.fan for row in reversed(widest)]
+
     def _tiled(self, edges: DataFrame, role: str, other: str, columns: list[str]) -> DataFrame:
         """Put each edge of one role into one block, and copy it to every block of the other role."""
         blocks = {name: f"greatest(int(ceil(n_{name}s / {TILE})), 1)" for name in (role, other)}
@@ -135,8 +145,7 @@ class CoFollows:
             )
         )
         # The join's input is small next to its output, so the number of tasks is set from the output.
-        cores = edges.sparkSession.sparkContext.defaultParallelism
-        return tiles.repartition(max(cores, self.n_paths // PATHS_PER_TASK), *_TILE_KEY)
+        return tiles.repartition(task_count(edges.sparkSession, self.n_paths, *PATHS_PER_TASK), *_TILE_KEY)
 
 
 _FOLDED_OVERLAP = "count_if(is_ordinary) + bit_count(max(mask & rec_mask))"
@@ -160,3 +169,10 @@ def co_follow_paths(follows: DataFrame, seeds: DataFrame, fans: DataFrame, candi
 def overlap_counts(paths: DataFrame) -> DataFrame:
     """``uid, rec_uid, overlap``: the number of paths between each pair."""
     return paths.groupBy("uid", "rec_uid").agg(F.count("*").alias("overlap"))
+
+
+def with_jaccard(pairs: DataFrame, edges: DataFrame, name: str = "score") -> DataFrame:
+    """Add the overlap divided by the number of fans in ``edges`` who follow either account."""
+    sizes = audience_sizes(edges)
+    sized = attach(attach(pairs, sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
+    return sized.selectExpr(*pairs.columns, f"overlap / (n_fans + rec_n_fans - overlap) AS {name}")

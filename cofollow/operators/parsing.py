@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cofollow.functions.text import integer, is_empty, trimmed, with_json
 from cofollow.functions.times import leading_date_time_ms
 from cofollow.scaling.scratch import materialize
-from cofollow.sources.quarantine import Quarantine
+from cofollow.storage.quarantine import Quarantine
 
 # The two message types that change the graph.
 FOLLOW = "user_relation_follow"

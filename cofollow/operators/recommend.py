@@ -6,14 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.operators.overlap import CoFollows
-from cofollow.operators.roles import (
-    MIN_LEVEL,
-    active_fans,
-    audience_edges,
-    eligible_candidates,
-    fan_edges,
-    given_roles,
-)
+from cofollow.operators.roles import MIN_LEVEL, active_fans, audience_edges, eligible_candidates, fan_edges, given_roles
 from cofollow.scaling.skew import top_k
 
 MIN_OVERLAP = 2

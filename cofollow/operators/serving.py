@@ -9,7 +9,9 @@ MIN_ITEMS = 2
 TTL_S = 2_592_000
 
 
-def serving_rows(lists: DataFrame, prefix: str = KEY_PREFIX, min_items: int = MIN_ITEMS, ttl_s: int = TTL_S) -> DataFrame:
+def serving_rows(
+    lists: DataFrame, prefix: str = KEY_PREFIX, min_items: int = MIN_ITEMS, ttl_s: int = TTL_S
+) -> DataFrame:
     """``cache_key, rec_uids, ttl_s`` of the lists that are long enough to show."""
     return lists.where(F.size("rec_uids") >= min_items).select(
         F.concat(F.lit(prefix), "uid").alias("cache_key"), "rec_uids", F.lit(ttl_s).alias("ttl_s")

@@ -6,16 +6,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from cofollow.files import Folder
 from cofollow.functions.calendar import day_before, day_key
 from cofollow.plans.daily import run_catch_up
 from cofollow.plans.flags import run_flag_refresh
 from cofollow.plans.publish import run_publish
 from cofollow.plans.weekly import WeeklyRun, run_recommend
-from cofollow.sources.files import Folder
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.list_stores import ListStore
 from cofollow.sources.logs import LogFolders
-from cofollow.sources.quarantine import Quarantine
+from cofollow.storage.quarantine import Quarantine
 from cofollow.streaming.follow_graph import FollowGraph
 
 log = logging.getLogger(__name__)

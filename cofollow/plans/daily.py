@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from cofollow.operators.users import changed_levels, upsert_activity, upsert_lev
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import missing_days, read_daily, read_days
-from cofollow.sources.quarantine import Quarantine
+from cofollow.storage.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +34,14 @@ def refresh_levels(
 def run_activity_refresh(graph: GraphStore, logs: str, quarantine: Quarantine, day: date) -> None:
     """Merge one day's activity folder into the stored users."""
     lines = read_daily(graph.spark, logs, day)
-    graph.users.replace(refresh_activity(graph.users.read(), lines, _for_day(quarantine, day)))
+    graph.users.rewrite(lambda users: refresh_activity(users, lines, _for_day(quarantine, day)))
 
 
 def run_level_refresh(graph: GraphStore, dumps: str, quarantine: Quarantine, day: date, tz: str = "UTC") -> None:
     """Merge the levels that changed since the day's midnight in ``tz`` into the stored users."""
     lines = read_daily(graph.spark, dumps, day)
-    graph.users.replace(refresh_levels(graph.users.read(), lines, midnight_ms(day, tz), tz, _for_day(quarantine, day)))
+    rejects = _for_day(quarantine, day)
+    graph.users.rewrite(lambda users: refresh_levels(users, lines, midnight_ms(day, tz), tz, rejects))
 
 
 def run_activity_backfill(
@@ -49,7 +51,7 @@ def run_activity_backfill(
     days = day_range(first_day, last_day)
     lines = read_days(graph.spark, logs, days, skip_missing=True)
     rejects = quarantine.for_run(f"backfill-{day_key(first_day)}-{day_key(last_day)}")
-    graph.users.replace(refresh_activity(graph.users.read(), lines, rejects, monotonic=True))
+    graph.users.rewrite(lambda users: refresh_activity(users, lines, rejects, monotonic=True))
     return missing_days(graph.spark, logs, days)
 
 
@@ -60,20 +62,18 @@ def run_catch_up(
 
     A day's result and the record that it is done are one write, so a restart resumes at the right day.
     """
+
+    def merge_day(users: DataFrame, day: date) -> DataFrame:
+        rejects = _for_day(quarantine, day)
+        activity, levels = in_parallel(
+            lambda: parse_activity(read_daily(graph.spark, logs, day).select("raw_line"), rejects),
+            lambda: parse_levels(read_daily(graph.spark, dumps, day).select("raw_line"), tz, rejects),
+        )
+        return upsert_levels(upsert_activity(users, activity), changed_levels(levels, midnight_ms(day, tz)))
+
     for day in day_range(first_day, last_day):
-        label = f"caught-up-{day_key(day)}"
-        if graph.users.versions.has(label):
-            log.info("%s is done already", day)
-        else:
-            graph.users.replace(_after_day(graph, logs, dumps, _for_day(quarantine, day), day, tz), label)
-
-
-def _after_day(graph: GraphStore, logs: str, dumps: str, quarantine: Quarantine, day: date, tz: str) -> DataFrame:
-    activity, levels = in_parallel(
-        lambda: parse_activity(read_daily(graph.spark, logs, day).select("raw_line"), quarantine),
-        lambda: parse_levels(read_daily(graph.spark, dumps, day).select("raw_line"), tz, quarantine),
-    )
-    return upsert_levels(upsert_activity(graph.users.read(), activity), changed_levels(levels, midnight_ms(day, tz)))
+        graph.users.rewrite(partial(merge_day, day=day), label=f"caught-up-{day_key(day)}")
+        log.info("%s is merged", day)
 
 
 def _for_day(quarantine: Quarantine, day: date) -> Quarantine:

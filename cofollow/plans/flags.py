@@ -10,7 +10,7 @@ from cofollow.operators.ratings import LOOKBACK_DAYS, latest_ratings, rule_verdi
 from cofollow.operators.users import count_flagged, reset_flags, set_flags
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import read_daily
-from cofollow.sources.quarantine import Quarantine
+from cofollow.storage.quarantine import Quarantine
 
 
 def add_flags(users: DataFrame, lines: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
@@ -33,18 +33,19 @@ def run_flag_refresh(
     stops the job before anything changes.
     """
     lines = read_daily(graph.spark, reports, day_before(run_date), LOOKBACK_DAYS, skip_missing)
-    graph.users.replace(refresh_flags(graph.users.read(), lines, quarantine.for_run(f"flags-{day_key(run_date)}")))
+    rejects = quarantine.for_run(f"flags-{day_key(run_date)}")
+    graph.users.rewrite(lambda users: refresh_flags(users, lines, rejects))
 
 
 def run_one_day_flags(graph: GraphStore, reports: str, quarantine: Quarantine, day: date) -> None:
     """Add the flags that one day's reports earn, without clearing any."""
     lines = read_daily(graph.spark, reports, day)
-    graph.users.replace(add_flags(graph.users.read(), lines, quarantine.for_run(f"daily-{day_key(day)}")))
+    graph.users.rewrite(lambda users: add_flags(users, lines, quarantine.for_run(f"daily-{day_key(day)}")))
 
 
 def run_flag_reset(graph: GraphStore) -> None:
     """Clear every flag, and fail unless the written table has none left."""
-    graph.users.replace(reset_flags(graph.users.read()))
+    graph.users.rewrite(reset_flags)
     left = count_flagged(graph.users.read()).first().n_flagged
     if left:
         raise RuntimeError(f"{left} users are still flagged after the reset")

@@ -24,8 +24,8 @@ from cofollow.operators.parsing import (
 )
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources.logs import list_days, read_days
-from cofollow.sources.quarantine import Quarantine
-from cofollow.sources.tables import PartitionedTable, store_table
+from cofollow.storage.quarantine import Quarantine
+from cofollow.storage.tables import PartitionedTable, store_table
 
 
 def load_follow_events(messages: DataFrame, output: str, quarantine: Quarantine) -> DataFrame:

@@ -10,7 +10,7 @@ from cofollow.operators.roles import MIN_LEVEL, audience_edges, fan_edges, strea
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.sources.graph import EdgeTable
-from cofollow.sources.tables import KeyedTable
+from cofollow.storage.tables import KeyedTable
 
 _PAIR = ["uid", "rec_uid"]
 

@@ -10,8 +10,8 @@ from cofollow.operators.roles import MIN_LEVEL, eligible_candidates
 from cofollow.operators.serving import last_usable_lists, prune_lists, serving_rows
 from cofollow.scaling.scratch import materialize_with
 from cofollow.sources.list_stores import ListStore, publish_lists
-from cofollow.sources.quarantine import Quarantine
 from cofollow.sources.shards import read_rec_lists
+from cofollow.storage.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,9 @@ def run_publish(spark: SparkSession, list_files: str, store: ListStore, quaranti
     publish_lists(serving_rows(last_usable_lists(lists, "position")), store, at)
 
 
-def run_prune(served: DataFrame, users: DataFrame, store: ListStore, since_ms: int, min_level: int = MIN_LEVEL) -> DataFrame:
+def run_prune(
+    served: DataFrame, users: DataFrame, store: ListStore, since_ms: int, min_level: int = MIN_LEVEL
+) -> DataFrame:
     """Take the streamers who are no longer candidates out of ``served``, the store's live entries.
 
     Only the lists that change are written. They keep their expiry, or go if too short to show.

@@ -12,13 +12,13 @@ from cofollow.operators.users import ensure_users, set_flags, upsert_activity, u
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import LogFolders, read_all_days, read_daily
-from cofollow.sources.quarantine import Quarantine
-from cofollow.sources.tables import empty_rows
+from cofollow.storage.quarantine import Quarantine
+from cofollow.storage.tables import empty_rows
 
 
 def run_ensure_users(graph: GraphStore, messages: DataFrame) -> None:
     """Add every account that a follow names to the stored users."""
-    graph.users.replace(ensure_users(graph.users.read(), parse_follow_events(messages)))
+    graph.users.rewrite(lambda users: ensure_users(users, parse_follow_events(messages)))
 
 
 def run_user_rebuild(

@@ -22,7 +22,7 @@ from cofollow.sources.shards import (
     write_seed_shards,
     write_shard_lists,
 )
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +64,9 @@ class WeeklyRun:
         return Recommender(users, follows, self.week.since_ms, self.min_level, self.min_overlap, self.k, seeds)
 
 
-def run_recommend(users: DataFrame, follows: DataFrame, output: str, run: WeeklyRun, files: int | None = None) -> DataFrame:
+def run_recommend(
+    users: DataFrame, follows: DataFrame, output: str, run: WeeklyRun, files: int | None = None
+) -> DataFrame:
     """Store the ranked pairs under the week's ``ranked`` and their text lines under its ``lists``."""
     ranked = store_table(run.recommender(users, follows).ranked(), run.folder(output, "ranked"))
     write_rec_lists(collect_rec_lists(ranked), run.folder(output, "lists"), files)

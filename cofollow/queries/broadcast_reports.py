@@ -47,7 +47,8 @@ GRADE_TRANSITIONS_SQL = f"""
 WITH {sql.RATINGS},
 steps AS (
     SELECT IF(rating IN ('S', 'A', 'B', 'C', 'D'), rating, 'other') AS from_grade,
-           lead(from_grade) OVER (PARTITION BY uid ORDER BY rated_s, video_id NULLS FIRST, rating NULLS FIRST) AS to_grade
+           lead(from_grade) OVER (PARTITION BY uid ORDER BY rated_s, video_id NULLS FIRST, rating NULLS FIRST)
+               AS to_grade
     FROM ratings)
 SELECT from_grade, to_grade, count(*) AS n_transitions, count(*) / sum(count(*)) OVER (PARTITION BY from_grade) AS share
 FROM steps WHERE to_grade IS NOT NULL GROUP BY from_grade, to_grade"""
@@ -82,5 +83,6 @@ FOLLOWS_DURING_BROADCASTS_SQL = f"""
 WITH {sql.RATINGS}, {sql.EVENTS}
 SELECT uid, start_s, end_s, count(*) FILTER (is_follow) AS n_follows, count(*) FILTER (NOT is_follow) AS n_unfollows
 FROM (SELECT DISTINCT uid, rated_s - length AS start_s, rated_s AS end_s FROM ratings WHERE length >= 0)
-LEFT JOIN (SELECT DISTINCT src, dst, is_follow, event_s FROM timed_events) ON dst = uid AND event_s BETWEEN start_s AND end_s
+LEFT JOIN (SELECT DISTINCT src, dst, is_follow, event_s FROM timed_events)
+    ON dst = uid AND event_s BETWEEN start_s AND end_s
 GROUP BY uid, start_s, end_s"""

@@ -12,7 +12,9 @@ from cofollow.queries import shared_sql as sql
 from cofollow.queries.common import RUN_START, activity_of, ratings_of, users_of
 from cofollow.sources.archive import Archive
 
-_ACTIVE_DAYS = f"WITH {sql.ACTIVITY}, days AS (SELECT DISTINCT uid, active_day FROM activity WHERE active_day IS NOT NULL)"
+_ACTIVE_DAYS = f"""
+WITH {sql.ACTIVITY},
+days AS (SELECT DISTINCT uid, active_day FROM activity WHERE active_day IS NOT NULL)"""
 _FORMATTED = "strftime(epoch_ms(IF(time_ms BETWEEN 0 AND 253402300799999, time_ms, NULL)), '{}')"
 
 
@@ -104,7 +106,8 @@ def label_rating_days(spark: SparkSession, folder: str) -> DataFrame:
 
 LABEL_RATING_DAYS_SQL = f"""
 WITH {sql.RATINGS},
-days AS (SELECT uid, {sql.utc_day("rated_s::HUGEINT * 1000")} AS rated_day, count(*) AS n_ratings FROM ratings GROUP BY ALL)
+days AS (
+    SELECT uid, {sql.utc_day("rated_s::HUGEINT * 1000")} AS rated_day, count(*) AS n_ratings FROM ratings GROUP BY ALL)
 SELECT *, strftime(rated_day - 1, '%Y%m%d') AS previous_key, strftime(rated_day + 1, '%Y%m%d') AS next_key,
        strftime(rated_day - 30, '%Y%m%d') AS lookback_key, {_REPORTING_WEEK.format("rated_day")}
 FROM days WHERE rated_day IS NOT NULL"""

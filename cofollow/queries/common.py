@@ -65,7 +65,11 @@ def ratings_of(spark: SparkSession, folder: str, details: bool = False) -> DataF
     return parsing.distinct_ratings(Archive(spark, folder).table("rating_lines"), details=details)
 
 
+def recent_rating_lines_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw broadcast reports in the 30 folders before the run date."""
+    return Archive(spark, folder).table("rating_lines").where(F.col("log_day").between(LAST_30_DAYS[0], YESTERDAY))
+
+
 def recent_ratings_of(spark: SparkSession, folder: str, details: bool = False) -> DataFrame:
-    """The distinct ratings in the 30 folders before the run date."""
-    lines = Archive(spark, folder).table("rating_lines").where(F.col("log_day").between(LAST_30_DAYS[0], YESTERDAY))
-    return parsing.distinct_ratings(lines, details=details)
+    """The distinct ratings in those folders."""
+    return parsing.distinct_ratings(recent_rating_lines_of(spark, folder), details=details)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cofollow.queries.common import activity_of, audience_of, events_of, follows_of, ratings_of
 from cofollow.sketches import audiences, counting
 from cofollow.sources.archive import Archive
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 
 def approx_recommend(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,22 @@
 """The rating rules and the jobs that turn them into flags."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cofollow.analytics.lists import flag_changes
 from cofollow.operators import ratings, users
+from cofollow.operators.serving import is_live
 from cofollow.plans import flags
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import LAST_30_DAYS, RUN_DATE, YESTERDAY, recent_ratings_of, users_of
+from cofollow.queries.common import (
+    LAST_30_DAYS,
+    RUN_DATE,
+    RUN_START,
+    YESTERDAY,
+    recent_rating_lines_of,
+    recent_ratings_of,
+    users_of,
+)
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources.archive import Archive
 
@@ -98,3 +109,19 @@ FLAG_FROM_ONE_DAY_SQL = f"""
 WITH {sql.RATINGS},
 one_day AS (SELECT DISTINCT * FROM rating_copies WHERE {sql.YESTERDAY}), {sql.verdicts("one_day")}
 {_ADDED_FLAGS}"""
+
+
+def preview_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Before the weekly refresh: who would gain or lose the flag, and how many live lists show them now."""
+    archive = Archive(spark, folder)
+    stored = archive.table("graph_users")
+    live = archive.table("served_lists").where(is_live(F.lit(RUN_START)))
+    return flag_changes(stored, flags.refresh_flags(stored, recent_rating_lines_of(spark, folder)), live)
+
+
+PREVIEW_FLAG_CHANGES_SQL = f"""{_VERDICTS}, {sql.SERVED}
+SELECT uid, IF(flag = 1, 'lost', 'gained') AS change,
+       (SELECT count(*) FROM served_items
+        WHERE rec_uid = uid AND (expires_at IS NULL OR expires_at > {sql.RUN_START})) AS n_served_lists
+FROM graph_users LEFT JOIN verdicts USING (uid)
+WHERE coalesce(flag = 1, false) <> coalesce(user_level >= min_level, false)"""

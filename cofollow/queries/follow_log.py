@@ -73,7 +73,8 @@ WITH {sql.EVENTS},
 switches AS (
     SELECT * FROM timed_events
     QUALIFY is_follow <> lag(is_follow, 1, false) OVER (PARTITION BY src, dst ORDER BY event_s, seq))
-SELECT src, dst, (row_number() OVER in_order + 1) // 2 AS spell_no, event_s AS start_s, lead(event_s) OVER in_order AS end_s
+SELECT src, dst, (row_number() OVER in_order + 1) // 2 AS spell_no,
+       event_s AS start_s, lead(event_s) OVER in_order AS end_s
 FROM switches WINDOW in_order AS (PARTITION BY src, dst ORDER BY event_s, seq) QUALIFY is_follow"""
 
 

@@ -70,7 +70,8 @@ scores_{after} AS MATERIALIZED (
     SELECT uid, (0.15 + 0.85 * (SELECT coalesce(sum(score), 0) FROM scores_{before} ANTI JOIN shares ON src = uid))
                 / (SELECT count(*) FROM accounts) + 0.85 * coalesce(received, 0) AS score
     FROM accounts LEFT JOIN (
-        SELECT dst, sum(score * share) AS received FROM shares JOIN scores_{before} ON uid = src GROUP BY dst) ON dst = uid)"""
+        SELECT dst, sum(score * share) AS received FROM shares JOIN scores_{before} ON uid = src GROUP BY dst
+    ) ON dst = uid)"""
 
 FOLLOW_PAGERANK_SQL = f"""
 WITH {_ACCOUNTS},
@@ -98,7 +99,8 @@ HUBS_AND_AUTHORITIES_SQL = f"""
 WITH {sql.RANKING},
 hubs_0 AS (SELECT DISTINCT src AS uid, 1::DOUBLE AS hub FROM fan_edges)
 {"".join(_HUBS_STEP.format(before=step, after=step + 1) for step in range(10))}
-SELECT uid, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority FROM hubs_10 FULL JOIN authorities_10 USING (uid)"""
+SELECT uid, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority
+FROM hubs_10 FULL JOIN authorities_10 USING (uid)"""
 
 
 def hops_from_candidates(spark: SparkSession, folder: str) -> DataFrame:

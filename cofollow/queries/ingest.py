@@ -114,7 +114,8 @@ def load_activity(spark: SparkSession, folder: str) -> DataFrame:
 LOAD_ACTIVITY_SQL = f"""
 WITH {sql.ACTIVITY}
 SELECT log_day, uid, active_ms, mcc, country_code, app_version,
-       [{sql.trimmed("item")} FOR item IN string_split(coalesce(ip, ''), ',') IF {sql.trimmed("item")} <> ''] AS addresses
+       [{sql.trimmed("item")} FOR item IN string_split(coalesce(ip, ''), ',')
+        IF {sql.trimmed("item")} <> ''] AS addresses
 FROM activity"""
 
 
@@ -166,7 +167,8 @@ checked (source, raw_text, fault) AS (
     UNION ALL
     SELECT 'list_lines', raw_line, CASE WHEN len(string_split(raw_line, chr(9))) <> 2 THEN 'malformed' END
     FROM list_lines)
-SELECT source, raw_text, IF(coalesce(raw_text, '') = '', 'empty', fault) AS reason FROM checked WHERE fault IS NOT NULL"""
+SELECT source, raw_text, IF(coalesce(raw_text, '') = '', 'empty', fault) AS reason
+FROM checked WHERE fault IS NOT NULL"""
 
 
 def audit_daily_folders(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +185,8 @@ logged (source, log_day, raw_line, valid_ms) AS (
     UNION ALL
     SELECT 'rating_lines', log_day, raw_line, IF(uid <> '', rated_s::HUGEINT * 1000, NULL) FROM rating_fields),
 folders AS (
-    SELECT unnest(['activity_lines', 'rating_lines']) AS source, DATE '2024-01-01' + range::INT AS log_day FROM range(30))
+    SELECT unnest(['activity_lines', 'rating_lines']) AS source, DATE '2024-01-01' + range::INT AS log_day
+    FROM range(30))
 SELECT source, log_day, count(raw_line) = 0 AS missing, count(raw_line) AS n_lines, count(valid_ms) AS n_valid,
        count(*) FILTER (valid_ms < epoch_ms(log_day::TIMESTAMP)) AS n_late,
        count(raw_line) - count(DISTINCT raw_line) AS n_repeats

@@ -46,7 +46,8 @@ lengths AS (
     FROM settings JOIN ungated ON rec_level >= min_level AND overlap > min_overlap GROUP BY ALL),
 gated AS (SELECT * FROM settings LEFT JOIN active ON user_level >= min_level)
 SELECT min_level, min_overlap, count(uid) AS n_seeds, count(*) FILTER (flag = 1) AS n_candidates, count(n) AS n_lists,
-       count(*) FILTER (n >= 2) AS n_publishable, count(*) FILTER (n = 30) AS n_full, coalesce(sum(n), 0)::BIGINT AS n_items
+       count(*) FILTER (n >= 2) AS n_publishable, count(*) FILTER (n = 30) AS n_full,
+       coalesce(sum(n), 0)::BIGINT AS n_items
 FROM gated LEFT JOIN lengths USING (min_level, min_overlap, uid) GROUP BY min_level, min_overlap"""
 
 
@@ -85,7 +86,9 @@ FROM cutoffs LEFT JOIN per_user USING (k) GROUP BY k"""
 
 def list_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Two weeks' list files compared owner by owner, to see what a publication would change."""
-    return lists.list_turnover(parse_lists(Archive(spark, folder).table("list_lines")), OLDER_LIST_WEEK, NEWER_LIST_WEEK)
+    return lists.list_turnover(
+        parse_lists(Archive(spark, folder).table("list_lines")), OLDER_LIST_WEEK, NEWER_LIST_WEEK
+    )
 
 
 LIST_TURNOVER_SQL = f"""

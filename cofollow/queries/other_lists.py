@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.analytics.activity import last_countries
+from cofollow.graph.groups import shared_address_rings
 from cofollow.queries import shared_sql as sql
 from cofollow.queries.common import SINCE_MS, activity_of, graph_of
+from cofollow.queries.graph_measures import SHARED_ADDRESS_RINGS_SQL
 from cofollow.recommenders import enrichment, random_walk, rescoring, rules, viewers
 
 
@@ -35,6 +37,24 @@ SELECT uid, rec_uid, count(*) AS overlap, sum(weight)::BIGINT AS score,
 FROM paths JOIN weights USING (fan) GROUP BY uid, rec_uid HAVING overlap > 2 QUALIFY rank <= 30"""
 
 
+def recommend_one_vote_per_ring(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists in which all accounts that log in from the same addresses count as one fan."""
+    rings = shared_address_rings(activity_of(spark, folder, details=True))
+    return rescoring.recommend_one_vote_per_ring(*graph_of(spark, folder), rings, SINCE_MS)
+
+
+RECOMMEND_ONE_VOTE_PER_RING_SQL = f"""
+WITH {sql.RANKING},
+votes AS (
+    SELECT DISTINCT coalesce(ring, src) AS voter, dst
+    FROM fan_edges LEFT JOIN ({SHARED_ADDRESS_RINGS_SQL}) ON uid = src)
+SELECT a.dst AS uid, c.dst AS rec_uid, count(*) AS overlap,
+       row_number() OVER (PARTITION BY a.dst ORDER BY overlap DESC, c.dst) AS rank
+FROM votes a JOIN votes c USING (voter)
+WHERE a.dst <> c.dst AND a.dst IN (SELECT uid FROM seeds) AND c.dst IN (SELECT uid FROM candidates)
+GROUP BY a.dst, c.dst HAVING overlap > 2 QUALIFY rank <= 30"""
+
+
 def recommend_for_viewers(spark: SparkSession, folder: str) -> DataFrame:
     """A personal list for every active viewer, merged from the lists of the streamers they follow."""
     return viewers.recommend_for_viewers(*graph_of(spark, folder), SINCE_MS)

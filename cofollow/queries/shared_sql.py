@@ -99,7 +99,8 @@ file_lists AS (
     SELECT line_no, week_start, shard, cells[1] AS uid, string_split(cells[2], ',') AS rec_uids
     FROM (SELECT *, string_split(raw_line, chr(9)) AS cells FROM list_lines) WHERE len(cells) = 2),
 usable_lists AS (
-    SELECT week_start, uid, arg_max(rec_uids, line_no) AS rec_uids FROM file_lists WHERE len(rec_uids) >= 2 GROUP BY ALL)"""
+    SELECT week_start, uid, arg_max(rec_uids, line_no) AS rec_uids
+    FROM file_lists WHERE len(rec_uids) >= 2 GROUP BY ALL)"""
 
 SERVED = f"""
 owned_lists AS (
@@ -112,7 +113,7 @@ served_items AS (
 
 
 def ranking(users: str = "graph_users", follows: str = "graph_follows", seeds: str = "seeds") -> str:
-    """``active``, ``seeds``, ``candidates``, ``fan_edges``, ``paths``, ``pairs``, ``ranked`` and ``lists`` of a graph."""
+    """The steps of the weekly job on a graph, from ``active`` users through ``pairs`` to ``ranked`` and ``lists``."""
     return f"""
 active AS (SELECT * FROM {users} WHERE last_active_ms >= 1705881600000),
 seeds AS (SELECT * FROM active WHERE user_level >= 4),
@@ -138,7 +139,8 @@ offered AS (
     WHERE e.src <> rec_uid AND NOT EXISTS (FROM graph_follows f WHERE f.src = e.src AND f.dst = rec_uid)
     GROUP BY e.src, rec_uid),
 viewer_lists AS (
-    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, rec_uid) AS rank FROM offered QUALIFY rank <= 30)"""
+    SELECT *, row_number() OVER (PARTITION BY uid ORDER BY score DESC, rec_uid) AS rank
+    FROM offered QUALIFY rank <= 30)"""
 
 
 def verdicts(ratings: str = "recent_ratings", keys: str = "uid") -> str:

@@ -6,7 +6,7 @@ from cofollow.queries import shared_sql as sql
 from cofollow.queries.common import SINCE_MS
 from cofollow.sources.archive import Archive
 from cofollow.streaming.follow_graph import FollowerCounts, FollowGraph, LiveRecommendations
-from cofollow.streaming.follow_signals import FollowBacks, TrendingStreamers
+from cofollow.streaming.follow_signals import FollowBacks, FollowBursts, TrendingStreamers
 from cofollow.streaming.logs import ActivitySessions, RatingVerdicts, UserProperties, activity_and_levels
 from cofollow.streaming.messages import FollowSuggestions, TopicHealth
 
@@ -76,6 +76,19 @@ FROM timed_events a JOIN timed_events b ON a.src = b.dst AND a.dst = b.src
 WHERE a.is_follow AND b.is_follow AND a.src <> a.dst AND b.event_s - a.event_s BETWEEN 1 AND 86400"""
 
 
+def stream_follow_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The accounts that send ten or more follows in one hour, as an early sign of a bot."""
+    archive = Archive(spark, folder)
+    job = FollowBursts(spark, archive.scratch("state"))
+    return job.catch_up(archive.message_stream(), archive.scratch("progress"))
+
+
+STREAM_FOLLOW_BURSTS_SQL = f"""
+WITH {sql.EVENTS}
+SELECT to_timestamp(floor(epoch(arrived_at) / 3600) * 3600) AS hour_start, src AS uid, count(*) AS n_follows
+FROM follow_events WHERE is_follow GROUP BY ALL HAVING n_follows >= 10"""
+
+
 def stream_follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each follow: the followed streamer's served list, less what the fan follows already."""
     archive = Archive(spark, folder)
@@ -154,4 +167,5 @@ def stream_rating_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_RATING_FLAGS_SQL = f"""
 WITH {sql.RATINGS}, {sql.verdicts("ratings")}
-SELECT uid, latest_s, coalesce(user_level >= min_level, false) AS qualifies FROM verdicts JOIN graph_users USING (uid)"""
+SELECT uid, latest_s, coalesce(user_level >= min_level, false) AS qualifies
+FROM verdicts JOIN graph_users USING (uid)"""

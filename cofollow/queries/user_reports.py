@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.analytics import activity, levels
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import LAST_30_DAYS, UNMERGED_DAYS, YESTERDAY, activity_of, audience_of, levels_of, users_of
+from cofollow.queries.common import (
+    LAST_30_DAYS,
+    UNMERGED_DAYS,
+    YESTERDAY,
+    activity_of,
+    audience_of,
+    levels_of,
+    users_of,
+)
 from cofollow.sources.archive import Archive
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 
 def active_users_by_week_and_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +54,11 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 
 RETENTION_COHORTS_SQL = f"""
 WITH {sql.ACTIVITY},
-weeks AS (SELECT DISTINCT uid, date_trunc('week', active_day)::DATE AS monday FROM activity WHERE active_day IS NOT NULL),
+weeks AS (
+    SELECT DISTINCT uid, date_trunc('week', active_day)::DATE AS monday FROM activity WHERE active_day IS NOT NULL),
 cohorts AS (
-    SELECT uid, min(monday) AS cohort_week, count(*) OVER (PARTITION BY min(monday)) AS cohort_size FROM weeks GROUP BY uid)
+    SELECT uid, min(monday) AS cohort_week, count(*) OVER (PARTITION BY min(monday)) AS cohort_size
+    FROM weeks GROUP BY uid)
 SELECT cohort_week, ((monday - cohort_week) // 7)::INT AS weeks_later, count(*) AS n_users, cohort_size,
        count(*) / cohort_size AS retention
 FROM weeks JOIN cohorts USING (uid) GROUP BY cohort_week, monday, cohort_size"""

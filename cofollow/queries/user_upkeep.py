@@ -30,7 +30,8 @@ def upsert_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 UPSERT_LEVELS_SQL = f"""
 WITH {sql.LEVELS},
-winners AS (SELECT uid, first(user_level ORDER BY updated_ms DESC, user_level DESC) AS new_level FROM levels GROUP BY uid)
+winners AS (
+    SELECT uid, first(user_level ORDER BY updated_ms DESC, user_level DESC) AS new_level FROM levels GROUP BY uid)
 SELECT uid, last_active_ms, coalesce(new_level, user_level) AS user_level, flag
 FROM graph_users FULL JOIN winners USING (uid)"""
 
@@ -108,7 +109,8 @@ def ensure_users(spark: SparkSession, folder: str) -> DataFrame:
 
 ENSURE_USERS_SQL = f"""
 WITH {sql.EVENTS}
-SELECT uid, last_active_ms, user_level, flag, u.uid IS NULL AS inserted FROM graph_users u FULL JOIN follow_ends USING (uid)"""
+SELECT uid, last_active_ms, user_level, flag, u.uid IS NULL AS inserted
+FROM graph_users u FULL JOIN follow_ends USING (uid)"""
 
 
 def rebuild_users_from_logs(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +122,9 @@ def rebuild_users_from_logs(spark: SparkSession, folder: str) -> DataFrame:
         lambda: archive.restore_logs("rating_lines", LAST_30_DAYS),
     )
     graph = GraphStore(spark, archive.scratch("graph"))
-    rebuild.run_user_rebuild(graph, archive.table("follow_messages"), LogFolders(*roots), archive.quarantine(), RUN_DATE)
+    rebuild.run_user_rebuild(
+        graph, archive.table("follow_messages"), LogFolders(*roots), archive.quarantine(), RUN_DATE
+    )
     return graph.users.read()
 
 

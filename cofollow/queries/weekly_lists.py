@@ -12,7 +12,7 @@ from cofollow.queries.common import RUN, RUN_START, SINCE_MS, audience_of, follo
 from cofollow.sources import shards
 from cofollow.sources.archive import Archive
 from cofollow.sources.list_stores import TableListStore
-from cofollow.sources.tables import store_table
+from cofollow.storage.tables import store_table
 
 
 def select_seeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +151,9 @@ def recommend_sharded(spark: SparkSession, folder: str) -> DataFrame:
     store = TableListStore(spark, archive.scratch("served"))
     lists = weekly.run_sharded_week(*archive.graph(), archive.scratch("weeks"), store, RUN, RUN_START)
     ttl_s = (F.unix_seconds("expires_at") - F.unix_seconds(F.lit(RUN_START))).cast("int")
-    served = serving.owned_lists(store.read(RUN_START)).select(F.col("owner").alias("uid"), "cache_key", ttl_s.alias("ttl_s"))
+    served = serving.owned_lists(store.read(RUN_START)).select(
+        F.col("owner").alias("uid"), "cache_key", ttl_s.alias("ttl_s")
+    )
     return lists.select("uid", F.lit(RUN.week.key).alias("week_key"), "rec_uids").join(served, "uid", "left")
 
 

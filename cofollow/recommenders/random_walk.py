@@ -11,6 +11,8 @@ from cofollow.operators.roles import audience_edges, eligible_candidates
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach
 
+_FLOOR_GROWTH = 1.4
+
 
 def random_walk_recommendations(
     users: DataFrame, follows: DataFrame, since_ms: int, tolerance: float = 0.02, k: int = LIST_LENGTH
@@ -22,21 +24,30 @@ def random_walk_recommendations(
     randomize", 2006). Chances below a floor are dropped, so no account holds more than 1 / floor of
     them. Every ``score`` is at most the true chance and within ``tolerance`` of it.
     """
-    moves = math.ceil(math.log2(2 / tolerance))
-    # Longer walks weigh 2 ** -moves. Flooring loses at most two floors a move, halved by each later move.
-    floor = (tolerance - 2**-moves) / 3
-
     edges = materialize(audience_edges(users, follows, since_ms).select("fan", "uid"))
     stops = eligible_candidates(users, since_ms).selectExpr("uid", "uid AS rec_uid", "1D AS score")
     with _averaging(edges, "uid", "fan") as to_fans, _averaging(edges, "fan", "uid") as to_seeds:
         from_seeds = stops.limit(0)
-        for _ in range(moves):
-            on_arrival = from_seeds.where(F.col("score") >= floor).unionByName(stops)
-            on_arrival = materialize(on_arrival.withColumn("score", F.col("score") / 2))
-            from_seeds = _mean_chances(to_seeds, _mean_chances(to_fans, on_arrival).where(F.col("score") >= floor))
+        for floor in _floors(tolerance):
+            is_kept = F.col("score") >= floor
+            on_arrival = from_seeds.unionByName(stops).withColumn("score", F.col("score") / 2)
+            from_fans = _mean_chances(to_fans, materialize(on_arrival.where(is_kept)))
+            from_seeds = _mean_chances(to_seeds, from_fans.where(is_kept))
         return materialize(top_candidates(from_seeds.where("uid != rec_uid"), k, by="score"))
 
 
+def _floors(tolerance: float) -> list[float]:
+    """A floor for each move, such that all that is lost stays within the tolerance.
+
+    Walks of more moves weigh 2 ** -moves. Each move drops less than two floors, and every later move
+    halves that loss, so the early moves can afford higher floors.
+    """
+    moves = math.ceil(math.log2(2 / tolerance))
+    loss_per_unit = sum(2 * (_FLOOR_GROWTH / 2) ** later for later in range(moves))
+    unit = (tolerance - 2**-moves) / loss_per_unit
+    return [unit * _FLOOR_GROWTH**later for later in reversed(range(moves))]
+
+
 def _averaging(edges: DataFrame, sender: str, receiver: str) -> Routes:
     shares = edges.groupBy(receiver).agg(F.expr("1 / count(*) AS share"))
     return Routes(materialize(attach(edges, shares, receiver)), sender, receiver)

@@ -4,22 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.operators.follows import not_yet_followed
-from cofollow.operators.overlap import CoFollows
+from cofollow.operators.overlap import CoFollows, with_jaccard
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, filter_overlap, top_candidates
-from cofollow.operators.roles import audience_edges, audience_sizes, candidate_follows
+from cofollow.operators.roles import audience_edges, candidate_follows
 from cofollow.scaling.skew import attach
 
 # What each fan has to give, split evenly among all the accounts that they follow.
 FAN_WEIGHT = 1_000_000
 
 
-def with_jaccard(pairs: DataFrame, edges: DataFrame, name: str = "score") -> DataFrame:
-    """Add the overlap divided by the number of fans in ``edges`` who follow either account."""
-    sizes = audience_sizes(edges)
-    sized = attach(attach(pairs, sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
-    return sized.selectExpr(*pairs.columns, f"overlap / (n_fans + rec_n_fans - overlap) AS {name}")
-
-
 def recommend_by_jaccard(
     users: DataFrame, follows: DataFrame, since_ms: int, min_overlap: int = MIN_OVERLAP, k: int = LIST_LENGTH
 ) -> DataFrame:
@@ -37,3 +30,20 @@ def recommend_weighted_fans(
     weights = follows.groupBy(F.col("src").alias("fan")).agg(F.expr(f"{FAN_WEIGHT} DIV count(*) AS weight"))
     co_follows = CoFollows.of(attach(audience_edges(users, follows, since_ms), weights, "fan"))
     return top_candidates(filter_overlap(co_follows.weighted_overlaps(min_overlap, k), min_overlap), k, by="score")
+
+
+def recommend_one_vote_per_ring(
+    users: DataFrame,
+    follows: DataFrame,
+    rings: DataFrame,
+    since_ms: int,
+    min_overlap: int = MIN_OVERLAP,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """The weekly lists with each of ``rings`` counted as a single fan, so that a fan farm cannot buy a place.
+
+    A ring follows whatever any of its active members follows.
+    """
+    edges = attach(audience_edges(users, follows, since_ms), rings.selectExpr("uid AS fan", "ring"), "fan", "left")
+    votes = CoFollows.of(edges.withColumn("fan", F.coalesce("ring", "fan")).drop("ring").distinct())
+    return top_candidates(filter_overlap(votes.narrowed(min_overlap, k).overlaps(), min_overlap), k)

@@ -2,7 +2,8 @@
 
 An ordinary window sorts a whole group in one task. Here rows carry a ``slice`` column that cuts
 their group into consecutive pieces: it never falls as the order rises. The pieces are processed in
-parallel, and only one row per piece is gathered by group.
+parallel, and only one row per piece is gathered by group. Rows without that column are known to
+have only small groups, and get the ordinary window.
 """
 
 from collections.abc import Sequence
@@ -15,21 +16,27 @@ from cofollow.scaling.skew import attach
 
 Order = Sequence[Column | str]
 
+MAX_GROUP_ROWS = 20_000
+
 _SLICES_PER_E_FOLD = 16
 
 
-def range_sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add a ``slice`` of about equal row counts, for orders that have no natural one such as the hour.
+def sliced_if_needed(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows, stored, with a ``slice`` of about equal row counts if any group is large.
 
-    The input is stored first because sampling for the boundaries reads it a second time, and the
-    output because another evaluation could draw other boundaries.
+    This is for orders that have no natural slice such as the hour. The slices are stored too, because
+    their boundaries are sampled and another evaluation could draw others.
     """
-    spread = materialize(rows).repartitionByRange(*keys, *order)
-    return materialize(spread.withColumn("slice", F.spark_partition_id()))
+    rows = materialize(rows)
+    if rows.groupBy(F.xxhash64(*keys)).count().where(f"count > {MAX_GROUP_ROWS}").isEmpty():
+        return rows
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id()))
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
     """Add the value that ``column`` has in the group's preceding row; null in its first."""
+    if "slice" not in rows.columns:
+        return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = rows.withColumns(
@@ -49,18 +56,22 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Order, **amou
 
     Keys must not be null.
     """
+    piece = [*keys, "slice"] if "slice" in rows.columns else keys
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    if "slice" not in rows.columns:
+        return local
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = rows.groupBy(*keys, "slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    totals = rows.groupBy(*piece).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     carried = F.struct(*(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts))
-    offsets = totals.select(*keys, "slice", carried.alias("_carried"))
-    sums = {name: F.col("_carried")[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return rows.join(offsets, [*keys, "slice"]).withColumns(sums).drop("_carried")
+    offsets = totals.select(*piece, carried.alias("_carried"))
+    sums = {name: F.col(name) + F.col("_carried")[name] for name in amounts}
+    return local.join(offsets, piece).withColumns(sums).drop("_carried")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
     """Number all rows of each group from 1."""
-    return with_running_sums(range_sliced(rows, keys, order), keys, order, **{name: F.lit(1)}).drop("slice")
+    return with_running_sums(sliced_if_needed(rows, keys, order), keys, order, **{name: F.lit(1)}).drop("slice")
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow.sources.files import Folder
+from cofollow.files import Folder
 
 _current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 

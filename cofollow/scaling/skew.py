@@ -1,8 +1,9 @@
 """Joins and rankings that tolerate hot keys."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -10,10 +11,13 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     """Join rows whose key may be hot to a summary that was grouped by that key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle. A grouped side needs none, which would leave the hot key in one task; rebalancing it
-    first restores the shuffle. A summary that turns out to be small is still broadcast.
+    shuffle. A grouped side needs none, which would leave the hot key in one task. Passing its keys
+    through an identity that the planner cannot see through brings the shuffle back, unless the summary
+    is small enough to be broadcast.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    columns = (f"greatest({name}, {name}) AS {name}" if name in keys else name for name in summary.columns)
+    return rows.join(summary.selectExpr(*columns), keys, how)
 
 
 def with_match(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
@@ -31,3 +35,8 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, position).where(f"{name} <= {k:d}").withColumn(name, F.expr(f"bigint({name})"))
+
+
+def task_count(spark: SparkSession, n_rows: int, smallest: int, largest: int) -> int:
+    """How many tasks, at least two, to cut work into: one per core, unless they get too small or too large."""
+    return max(2, math.ceil(n_rows / largest), min(spark.sparkContext.defaultParallelism, n_rows // smallest))

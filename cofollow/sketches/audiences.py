@@ -43,7 +43,9 @@ def approx_recommend(
     return top_candidates(filter_overlap(estimates, min_overlap), k).withColumnRenamed("overlap", "overlap_estimate")
 
 
-def similar_audiences(edges: DataFrame, min_fans: int = 5, min_similarity: float = 0.2, sample: int = 1024) -> DataFrame:
+def similar_audiences(
+    edges: DataFrame, min_fans: int = 5, min_similarity: float = 0.2, sample: int = 1024
+) -> DataFrame:
     """``uid_a, uid_b, similarity`` of nearly all pairs of seeds whose fans have a Jaccard index of ``min_similarity``.
 
     Each seed is represented by about ``sample`` of its fans. All seeds choose by the same hash, so a
@@ -60,7 +62,9 @@ def similar_audiences(edges: DataFrame, min_fans: int = 5, min_similarity: float
     both = attach(attach(pairs, samples, "uid"), samples.toDF("rec_uid", "b"), "rec_uid")
     scaled = both.selectExpr("*", "greatest(a, b).n_fans / greatest(a, b).n_drawn AS scale")
     shared = scaled.selectExpr("*", "least(overlap * scale, a.n_fans, b.n_fans) AS shared")
-    estimated = shared.selectExpr("uid AS uid_a", "rec_uid AS uid_b", "shared / (a.n_fans + b.n_fans - shared) AS similarity", "scale")
+    estimated = shared.selectExpr(
+        "uid AS uid_a", "rec_uid AS uid_b", "shared / (a.n_fans + b.n_fans - shared) AS similarity", "scale"
+    )
     # An estimate is given three standard errors of slack, so that chance does not hide a true pair.
     slack = F.when(F.col("scale") > 1, 1.5 / math.sqrt(sample)).otherwise(0.0)
     return estimated.where(F.col("similarity") >= min_similarity - slack).drop("scale")
@@ -77,4 +81,5 @@ def _sampled_hits(pairs: DataFrame, prolific: DataFrame, sample: int) -> DataFra
         "uid AS smaller", "fan", f"greatest(n_fans / {sample:d}, 1) AS part"
     )
     probes = attach(sides, drawn, "smaller")
-    return probes.join(prolific.selectExpr("fan", "uid AS larger"), ["fan", "larger"], "left_semi").select(*_PAIR, "part")
+    hits = probes.join(prolific.selectExpr("fan", "uid AS larger"), ["fan", "larger"], "left_semi")
+    return hits.select(*_PAIR, "part")

@@ -15,6 +15,7 @@ _ACTIVE_USERS_LG_K = 14
 _REACH_LG_K = 12
 # A KLL sketch of this size misplaces a rank by about 0.1%.
 _QUANTILE_K = 2000
+_MERGE_BRANCHES = 256
 
 BROADCAST_METRICS = ("length", "watchnumuv", "looktime", "gold")
 
@@ -47,7 +48,9 @@ def two_hop_reach(follows: DataFrame) -> DataFrame:
     # Every account is put in its own sketch, so exactly one has to be taken off the estimate.
     members = edges.selectExpr("dst", "explode(array(xxhash64(src), xxhash64(dst))) AS member")
     audiences = materialize(
-        members.groupBy("dst").agg(F.expr("count(*) DIV 2 AS n_fans"), F.hll_sketch_agg("member", _REACH_LG_K).alias("sketch"))
+        members.groupBy("dst").agg(
+            F.expr("count(*) DIV 2 AS n_fans"), F.hll_sketch_agg("member", _REACH_LG_K).alias("sketch")
+        )
     )
     through_fans = edges.join(audiences.selectExpr("dst AS src", "sketch"), "src").drop("src")
     merged = audiences.unionByName(through_fans, allowMissingColumns=True).groupBy(F.col("dst").alias("uid"))
@@ -58,13 +61,15 @@ def two_hop_reach(follows: DataFrame) -> DataFrame:
 
 
 def broadcast_quantiles(ratings: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """``n_values`` and percentiles of each metric's non-negative values by area and grade. Each is a value that occurs."""
+    """``n_values`` and percentiles of each metric's non-negative values by area and grade."""
     labelled = ratings.withColumns({"area": or_unknown(F.col("area")), "grade": grade(F.col("rating"), "other")})
     values = labelled.unpivot(["area", "grade"], list(BROADCAST_METRICS), "metric", "value").where("value >= 0")
     sketches = values.groupBy("area", "grade", "metric").agg(
         F.count("*").alias("n_values"), F.kll_sketch_agg_bigint("value", _QUANTILE_K).alias("sketch")
     )
-    quantiles = {f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)) for percent in percents}
+    quantiles = {
+        f"p{percent}": F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)) for percent in percents
+    }
     return sketches.withColumns(quantiles).drop("sketch")
 
 
@@ -74,11 +79,17 @@ def hot_accounts(events: DataFrame, min_share: float = 0.005, tolerance: float =
     Estimates are off by less than half of ``tolerance`` of all events, so every such account is reported,
     and none that falls short by more than ``tolerance``. Memory depends on ``tolerance`` alone.
     """
-    threshold = min_share - tolerance / 2
     # A frequent-items sketch that tracks m items errs by at most 3.5 / m of the stream.
-    leaders = f"{int(1 / (min_share - tolerance)) + 1}, {int(7 / tolerance)}"
-    summary = events.selectExpr(
-        "count(*) AS n_events", f"approx_top_k(src, {leaders}) AS src", f"approx_top_k(dst, {leaders}) AS dst"
+    tracked, most = int(7 / tolerance), int(1 / (min_share - tolerance)) + 1
+    named = events.unpivot([], ["src", "dst"], "side", "uid")
+    # The tasks' sketches are merged in two steps, so that no single task receives them all.
+    partial = named.groupBy("side", F.spark_partition_id() % _MERGE_BRANCHES).agg(
+        F.count("*").alias("n_events"), F.expr(f"approx_top_k_accumulate(uid, {tracked}) AS sketch")
     )
-    sides = summary.unpivot("n_events", ["src", "dst"], "side", "leaders").selectExpr("side", "n_events", "inline(leaders)")
-    return sides.where(F.col("count") >= threshold * F.col("n_events")).selectExpr("side", "item AS uid", "count AS count_estimate")
+    merged = partial.groupBy("side").agg(
+        F.sum("n_events").alias("n_events"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
+    leaders = merged.selectExpr(
+        "side", "n_events", f"inline(approx_top_k_estimate(sketch, {most})) AS (uid, count_estimate)"
+    )
+    return leaders.where(F.col("count_estimate") >= (min_share - tolerance / 2) * F.col("n_events")).drop("n_events")

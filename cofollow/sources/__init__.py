@@ -1 +1 @@
-"""Readers and writers: log folders, the event topic, stored tables and the serving store."""
+"""The service's inputs and outputs: log folders, the event topic, the graph, list files and the serving store."""

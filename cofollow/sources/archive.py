@@ -12,9 +12,9 @@ from cofollow.scaling.scratch import scratch_path
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.list_stores import TableListStore
 from cofollow.sources.logs import write_daily
-from cofollow.sources.quarantine import Quarantine
-from cofollow.sources.shards import write_work_files
+from cofollow.sources.shards import SHARDS, write_work_files
 from cofollow.sources.topic import read_follow_stream
+from cofollow.storage.quarantine import Quarantine
 
 TABLES = {
     "graph_users": schemas.USERS,
@@ -53,7 +53,7 @@ class Archive:
 
     def line_stream(self, name: str) -> DataFrame:
         """One of the daily logs as a stream."""
-        return self.spark.readStream.schema(TABLES[name]).parquet(self._glob(name))
+        return self.spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", 1000).parquet(self._glob(name))
 
     def scratch(self, purpose: str) -> str:
         """An unused folder for a job's output or progress."""
@@ -95,7 +95,7 @@ class Archive:
     def restore_work_files(self) -> str:
         """Write the work files of seeds and return their folder."""
         folder = self.scratch("work-files")
-        write_work_files(self.table("shard_lines"), folder)
+        write_work_files(self.table("shard_lines"), folder, range(SHARDS))
         return folder
 
     def restore_list_files(self, week_start: date | None = None) -> str:

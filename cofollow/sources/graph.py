@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofollow import schemas
 from cofollow.operators.follows import PAIR, edge_changes, edge_states
+from cofollow.operators.users import new_users
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
-from cofollow.sources.tables import KeyedTable
-from cofollow.sources.versions import Versions
+from cofollow.storage.tables import KeyedTable
+from cofollow.storage.versions import Versions
 
 
 class EdgeTable(KeyedTable):
@@ -39,23 +40,39 @@ class EdgeTable(KeyedTable):
 
 
 class GraphStore:
-    """The live graph under one folder: a table of users and a table of edges."""
+    """The live graph under one folder.
+
+    The batch jobs write ``users``. The follow stream writes ``edges`` and ``newcomers``, the users whom a
+    follow named before any log did. They share no table, so the stream need not stop for the batch jobs.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.users = KeyedTable(spark, f"{root}/users", schemas.USERS, ["uid"])
+        self.newcomers = KeyedTable(spark, f"{root}/newcomers", "uid string", ["uid"])
         self.edges = EdgeTable(spark, f"{root}/edges")
 
     def load(self, users: DataFrame, follows: DataFrame) -> None:
-        """Replace the whole graph."""
-        in_parallel(lambda: self.users.replace(users), lambda: self.edges.load(follows))
+        """Replace the whole graph. Every job counts on a pair being stored once, so repeats are dropped here."""
+        in_parallel(lambda: self.users.replace(users), lambda: self.edges.load(follows.distinct()))
+        if self.newcomers.exists():
+            self.newcomers.replace(users.limit(0))
+
+    def all_users(self) -> DataFrame:
+        """The users, newcomers included. A filter on any property removes the newcomers from the plan."""
+        users = self.users.read()
+        return users.unionByName(new_users(users, self.newcomers.read()))
+
+    def add_users(self, ids: DataFrame, label: str) -> None:
+        """Create, without properties, those of the distinct ``ids`` that are no users yet."""
+        self.newcomers.upsert(new_users(self.users.lookup(ids), ids), label)
 
     def read(self) -> tuple[DataFrame, DataFrame]:
-        """The current users and follows. Both tables must have been written."""
+        """All current users and follows. Both must have been written."""
         for table in (self.users, self.edges):
             if not table.exists():
                 raise FileNotFoundError(f"no table under {table.versions.root}")
-        return self.users.read(), self.edges.follows()
+        return self.all_users(), self.edges.follows()
 
 
 def write_graph(users: DataFrame, follows: DataFrame, path: str, label: str = "") -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.operators.serving import is_live
-from cofollow.sources.tables import KeyedTable
+from cofollow.storage.tables import KeyedTable
 
 BATCH_KEYS = 5_000
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow import schemas
+from cofollow.files import Folder
 from cofollow.functions.calendar import day_key, days_ending
 from cofollow.functions.times import DAY_KEY
-from cofollow.sources.files import Folder
-from cofollow.sources.tables import empty_rows
+from cofollow.storage.tables import empty_rows
 
 log = logging.getLogger(__name__)
 

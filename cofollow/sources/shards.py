@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.operators.parsing import parse_lists
-from cofollow.sources.quarantine import Quarantine
-from cofollow.sources.tables import PartitionedTable
+from cofollow.storage.quarantine import Quarantine
+from cofollow.storage.tables import PartitionedTable
 
 SHARDS = 20
 
@@ -33,7 +33,7 @@ def write_seed_shards(seeds: DataFrame, path: str, shards: int = SHARDS) -> None
 def read_seed_shards(spark: SparkSession, path: str, shards: Collection[int] | None = None) -> DataFrame:
     """``shard, uid`` of every line in the work files of ``shards``, by default all. Other folders are not read."""
     table = _shard_files(spark, path)
-    if table.versions.newest() is None:
+    if not table.partitions():
         raise FileNotFoundError(f"no work files under {path}")
     seeds = table.read().withColumnRenamed("raw_line", "uid")
     if shards is None:

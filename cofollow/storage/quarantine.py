@@ -5,9 +5,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cofollow import schemas
-from cofollow.sources.files import Folder
-from cofollow.sources.tables import empty_rows
-from cofollow.sources.versions import Versions
+from cofollow.files import Folder
+from cofollow.storage.tables import empty_rows
+from cofollow.storage.versions import Versions
 
 
 @dataclass(frozen=True)

@@ -1,20 +1,21 @@
 """Stored tables that can be changed by key or by partition, on top of versioned folders."""
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import dropwhile, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow.files import Folder
 from cofollow.scaling.skew import attach, top_k
-from cofollow.sources.files import Folder
-from cofollow.sources.versions import Version, Versions
+from cofollow.storage.versions import ConcurrentWriteError, Version, Versions
 
 # Change sets that may pile up on a full copy before they are merged into a new one.
 MAX_CHANGE_SETS = 24
 # Days that a lookup pushes into the scan. With more, it scans the whole table.
 MAX_PUSHED_DAYS = 200
+REWRITE_ATTEMPTS = 3
 
 
 def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -69,15 +70,27 @@ class KeyedTable:
             days = [row.day for row in wanted.select("day").distinct().take(MAX_PUSHED_DAYS + 1)]
             if len(days) <= MAX_PUSHED_DAYS:
                 rows = rows.where(F.col("day").isin(days))
+        if set(wanted.columns) >= set(self._keys):
+            return self._conform(rows.join(wanted, wanted.columns, "left_semi"))
         return self._conform(attach(rows, wanted.distinct(), wanted.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table. They may be computed from its current content."""
-        if label and self.versions.has(label):
-            return
-        with self.versions.writing(label) as version:
-            self._conform(rows).write.parquet(version.path)
-            version.notes["full"] = True
+        """Make ``rows`` the whole table."""
+        self.rewrite(lambda _: rows, label)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Replace the table by a function of its rows. If another job writes meanwhile, start over from its result."""
+        for attempt in range(1, REWRITE_ATTEMPTS + 1):
+            if label and self.versions.has(label):
+                return
+            try:
+                with self.versions.writing(label) as version:
+                    self._conform(change(self.read())).write.parquet(version.path)
+                    version.notes["full"] = True
+                return
+            except ConcurrentWriteError:
+                if attempt == REWRITE_ATTEMPTS:
+                    raise
 
     def upsert(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> None:
         """As one change, delete the keys in ``remove`` and then insert or overwrite ``rows`` by key."""
@@ -99,7 +112,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Merge the change sets into a new full copy, in key order."""
-        self.replace(self.read().orderBy(self._keys))
+        self.rewrite(lambda rows: rows.orderBy(self._keys))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(self._empty.columns)
@@ -120,7 +133,7 @@ class PartitionedTable:
     """A table divided by one column, whose partitions are replaced independently of each other.
 
     The marker of each write names the partitions that it finished. Partition values are days, numbers
-    or plain words.
+    or plain words. A folder without versions, such as one made by hand, is read as it is.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, column: str, file_format: str = "parquet"):
@@ -133,6 +146,8 @@ class PartitionedTable:
 
     def partitions(self) -> dict[str, str | None]:
         """The finished partitions by their value as text, each with its current folder or, if it is empty, none."""
+        if not self.versions.names():
+            return self._subfolders(self.versions.root)
         folders: dict[str, str | None] = {}
         for version in self.versions.newest_first():
             for value, has_rows in version.notes["partitions"].items():
@@ -148,21 +163,23 @@ class PartitionedTable:
         folders = self.folders()
         if not folders:
             return self._empty
-        reader = self.spark.read.format(self._format).schema(f"{self._schema}, version string")
+        reader = self.spark.read.format(self._format).schema(self._schema)
         return reader.option("basePath", self.versions.root).load(folders).select(self._empty.columns)
 
     def replace(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``values`` that get no row."""
-        prefix = f"{self._column}="
         with self.versions.writing() as version:
             rows.select(self._empty.columns).write.format(self._format).partitionBy(self._column).save(version.path)
-            folder = Folder(self.spark, version.path)
-            filled = {name.removeprefix(prefix) for name in folder.names(prefix)}
+            filled = self._subfolders(version.path).keys()
             emptied = set(map(str, values)) - filled
             for value in emptied:
-                folder.make(prefix + value)
+                Folder(self.spark, version.path).make(f"{self._column}={value}")
             version.notes["partitions"] = {value: value in filled for value in sorted(filled | emptied)}
 
+    def _subfolders(self, path: str) -> dict[str, str | None]:
+        folder, prefix = Folder(self.spark, path), f"{self._column}="
+        return {name.removeprefix(prefix): folder.child(name) for name in folder.names(prefix)}
+
 
 def store_table(rows: DataFrame, root: str) -> DataFrame:
     """Save a result as the newest version of a Parquet table, and return the saved copy."""

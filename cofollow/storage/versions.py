@@ -10,10 +10,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from cofollow.sources.files import Folder
+from cofollow.files import Folder
 
 _PREFIX = "version="
 _MARKER = "_FINISHED"
@@ -33,7 +34,7 @@ class Version:
 
 
 class Versions:
-    """The numbered folders ``version=<number>-<label>`` under a root, written by one job at a time."""
+    """The numbered folders ``version=<number>-<writer>-<label>`` under a root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, root)
@@ -67,9 +68,9 @@ class Versions:
 
     @contextmanager
     def writing(self, label: str = "") -> Iterator[Version]:
-        """Hand out the next version, and mark it finished if the block succeeds."""
+        """Hand out the next version, and mark it finished if the block succeeds and no other write got in first."""
         number = max(map(_number, self.names()), default=0) + 1
-        name = f"{_PREFIX}{number:09d}-{label}"
+        name = f"{_PREFIX}{number:09d}-{uuid4().hex[:8]}-{label}"
         started_from = self.newest()
         version = Version(self._folder.child(name), label)
         yield version
@@ -86,4 +87,4 @@ def _number(name: str) -> int:
 
 
 def _label(name: str) -> str:
-    return name.partition("-")[2]
+    return name.split("-", 2)[2]

@@ -8,12 +8,12 @@ from cofollow.operators.follows import edge_changes, edge_states
 from cofollow.operators.parsing import parse_follow_events
 from cofollow.operators.recommend import recommend
 from cofollow.operators.roles import audience_edges, made_by, select_seeds
-from cofollow.operators.users import follow_ends, new_users
+from cofollow.operators.users import follow_ends
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize, materialize_with
 from cofollow.sources.graph import EdgeTable, GraphStore
-from cofollow.sources.quarantine import Quarantine
-from cofollow.sources.tables import KeyedTable
+from cofollow.storage.quarantine import Quarantine
+from cofollow.storage.tables import KeyedTable
 from cofollow.streaming.job import START, StreamJob
 
 
@@ -26,20 +26,19 @@ class FollowGraph(StreamJob):
 
     def merge(self, batch: DataFrame, label: str) -> None:
         events = parse_follow_events(batch.select("seq", "payload"), self._quarantine.for_run(label))
-        in_parallel(lambda: self._add_users(events, label), lambda: self._update_edges(events, label))
+        in_parallel(
+            lambda: self._graph.add_users(follow_ends(events), label),
+            lambda: self._update_edges(events, label),
+        )
 
     def result(self) -> DataFrame:
         return self._graph.edges.follows()
 
-    def _add_users(self, events: DataFrame, label: str) -> None:
-        ends = follow_ends(events)
-        self._graph.users.upsert(new_users(self._graph.users.lookup(ends), ends), label)
-
     def _update_edges(self, events: DataFrame, label: str) -> None:
-        states, batch = materialize_with(edge_states(events), first_seq="min(seq)")
+        first_seq = events.agg(F.min("seq")).first()[0]
         # Only stored rows at least as new as the batch can overrule it. Normally the scan skips every file.
-        as_new = self._graph.edges.read().where(F.col("seq") >= batch["first_seq"])
-        self._graph.edges.upsert(edge_changes(states, as_new), label)
+        as_new = self._graph.edges.read().where(F.col("seq") >= first_seq)
+        self._graph.edges.upsert(edge_changes(edge_states(events), as_new), label)
 
 
 def maintain_follow_graph(

@@ -1,4 +1,4 @@
-"""Continuous jobs on when follows happen: who is trending, and who follows back."""
+"""Continuous jobs on when follows happen: who is trending, who follows back and who follows in bursts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from cofollow.operators.parsing import parse_follow_events
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import top_k
-from cofollow.sources.tables import KeyedTable
+from cofollow.storage.tables import KeyedTable
 from cofollow.streaming.job import StreamJob, day_of
 
 QUARTER_HOUR_S = 900
@@ -32,7 +32,9 @@ class TrendingStreamers(StreamJob):
         self._k = k
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        follows = parse_follow_events(batch).where("is_follow").where(utc_day(seconds_to_ms(F.col("event_s"))).isNotNull())
+        follows = parse_follow_events(batch).where("is_follow").where(
+            utc_day(seconds_to_ms(F.col("event_s"))).isNotNull()
+        )
         quarters = follows.select("src", "dst", period_start(F.col("event_s"), QUARTER_HOUR_S).alias("quarter_s"))
         windows = quarters.distinct().selectExpr(
             f"explode(sequence(quarter_s - {HOUR_S - QUARTER_HOUR_S}, quarter_s, {QUARTER_HOUR_S})) AS window_s",
@@ -81,9 +83,8 @@ class FollowBacks(StreamJob):
         return self._matches.read()
 
     def _new_matches(self, fresh: DataFrame, label: str) -> DataFrame:
-        sought = fresh.selectExpr(
-            f"explode(array(day - {DAY_S}, day, day + {DAY_S})) AS day", "dst AS src", "src AS dst", "event_s AS fresh_s"
-        )
+        nearby_days = f"explode(array(day - {DAY_S}, day, day + {DAY_S})) AS day"
+        sought = fresh.selectExpr(nearby_days, "dst AS src", "src AS dst", "event_s AS fresh_s")
         known = self._follows.lookup(sought.drop("fresh_s"), before=label)
         opposite = known.withColumn("is_known", F.lit(True)).unionByName(fresh.withColumn("is_known", F.lit(False)))
         near = opposite.join(sought, ["day", *PAIR]).where(f"abs(fresh_s - event_s) BETWEEN 1 AND {DAY_S}")
@@ -94,3 +95,31 @@ class FollowBacks(StreamJob):
             "least(event_s, fresh_s) AS followed_s",
             "greatest(event_s, fresh_s) AS returned_s",
         )
+
+
+class FollowBursts(StreamJob):
+    """Records the accounts that send at least ``min_follows`` follows within one clock hour of arrival.
+
+    Arrival time, unlike event time, only moves forward. So this job can leave its counting to Spark's own
+    state, which a watermark releases once an hour is ``max_delay`` old. The source must not deliver
+    messages further out of their order of arrival than that.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, min_follows: int = 10, max_delay: str = "1 hour"):
+        schema = "hour_start timestamp, uid string, n_follows bigint"
+        self._bursts = KeyedTable(spark, f"{root}/bursts", schema, ["hour_start", "uid"])
+        self._min_follows = min_follows
+        self._max_delay = max_delay
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        follows = parse_follow_events(stream).where("is_follow").withWatermark("arrived_at", self._max_delay)
+        counts = follows.groupBy(F.window("arrived_at", "1 hour"), "src").count()
+        bursts = counts.where(F.col("count") >= self._min_follows)
+        return bursts.selectExpr("window.start AS hour_start", "src AS uid", "count AS n_follows")
+
+    def merge(self, batch: DataFrame, label: str) -> None:
+        # Spark saves its state only while the batch is read, so a retry must read it even if the write is done.
+        self._bursts.upsert(materialize(batch), label)
+
+    def result(self) -> DataFrame:
+        return self._bursts.read()

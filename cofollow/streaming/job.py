@@ -1,7 +1,7 @@
-"""The shape shared by all continuous jobs: a stateless stream whose batches are merged into stored tables.
+"""The shape shared by all continuous jobs: a stream whose batches are merged into stored tables.
 
-Late input counts however late it is, so no watermark could ever release state. The state therefore
-lives in Parquet tables, where it is cheap to keep and open to batch jobs, not in the executors.
+Where input counts however late it is, no watermark could ever release state. Such state lives in
+Parquet tables, where it is cheap to keep and open to batch jobs, and not in the executors.
 """
 
 from abc import ABC, abstractmethod
@@ -23,6 +23,10 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Write the tables' starting content unless it is there. Most jobs start from nothing."""
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The stream whose new and updated rows reach ``merge``. Most jobs take the source as it is."""
+        return stream
+
     @abstractmethod
     def merge(self, batch: DataFrame, label: str) -> None:
         """Bring the tables up to date with one batch.
@@ -42,8 +46,8 @@ class StreamJob(ABC):
         """
         self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self._on_batch).option("checkpointLocation", checkpoint)
-        return writer.trigger(**trigger).start()
+        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> DataFrame:
         """Process everything that has arrived and return the result."""

@@ -10,8 +10,8 @@ from cofollow.operators.users import upsert_activity, upsert_levels
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.sources.graph import GraphStore
-from cofollow.sources.quarantine import Quarantine
-from cofollow.sources.tables import KeyedTable
+from cofollow.storage.quarantine import Quarantine
+from cofollow.storage.tables import KeyedTable
 from cofollow.streaming.job import StreamJob, day_of, digest
 
 SESSION_GAP_MS = 1_800_000
@@ -19,7 +19,9 @@ SESSION_GAP_MS = 1_800_000
 
 def activity_and_levels(activity_lines: DataFrame, level_lines: DataFrame) -> DataFrame:
     """Both logs as the one stream that ``UserProperties`` reads, so that the user table has a single writer."""
-    return activity_lines.withColumn("is_level", F.lit(False)).unionByName(level_lines.withColumn("is_level", F.lit(True)))
+    return activity_lines.withColumn("is_level", F.lit(False)).unionByName(
+        level_lines.withColumn("is_level", F.lit(True))
+    )
 
 
 class UserProperties(StreamJob):
@@ -96,13 +98,15 @@ class ActivitySessions(StreamJob):
 
 
 class RatingVerdicts(StreamJob):
-    """Keeps whether each rated user in ``users`` qualifies for the flag. Three ratings per streamer are all its state."""
+    """Keeps whether each rated user in ``users`` qualifies for the flag. Its state is three ratings each."""
 
     def __init__(self, root: str, users: DataFrame):
         spark = users.sparkSession
         ratings = "uid string, rn bigint, digest binary, video_id string, rating string, rated_s bigint"
         self._latest = KeyedTable(spark, f"{root}/latest", ratings, ["uid", "rn"])
-        self._verdicts = KeyedTable(spark, f"{root}/verdicts", "uid string, latest_s bigint, qualifies boolean", ["uid"])
+        self._verdicts = KeyedTable(
+            spark, f"{root}/verdicts", "uid string, latest_s bigint, qualifies boolean", ["uid"]
+        )
         self._users = users
 
     def merge(self, batch: DataFrame, label: str) -> None:

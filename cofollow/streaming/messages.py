@@ -11,7 +11,7 @@ from cofollow.operators.serving import is_live, owned_lists
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach, top_k
-from cofollow.sources.tables import KeyedTable
+from cofollow.storage.tables import KeyedTable
 from cofollow.streaming.job import StreamJob, day_of, digest
 
 LATE_AFTER_S = 600
@@ -39,7 +39,9 @@ class FollowSuggestions(StreamJob):
 
     def merge(self, batch: DataFrame, label: str) -> None:
         events = parse_follow_events(batch.select("seq", "arrived_at", "payload", digest("payload")))
-        arrived = materialize(events.where("is_follow").select(day_of(F.col("event_s")), "digest", "seq", "arrived_at", *PAIR))
+        arrived = materialize(
+            events.where("is_follow").select(day_of(F.col("event_s")), "digest", "seq", "arrived_at", *PAIR)
+        )
         asked = _earliest_copies(arrived, self._answers, label).drop("displaced")
         shown = attach(asked.join(self._lists, "dst", "left"), self._followed_items(asked), PAIR, "left")
         remaining = F.expr("array_except(served, array(src, dst) || coalesce(followed, array()))")

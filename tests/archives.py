@@ -98,7 +98,9 @@ def odd_tables() -> dict[str, list]:
     times = [SINCE_MS, SINCE_MS + 1, SINCE_MS + 2] * 5 + [SINCE_MS - 1, None]
     users = [(uid, SINCE_MS, 15, 1) for uid in streamers[:5]] + [(uid, SINCE_MS, None, None) for uid in bots]
     for uid in streamers[5:]:
-        users.append((uid, rng.choice(times), rng.choice([4, 10, 15] * 6 + [3, None]), rng.choice([1] * 15 + [0, 2, None])))
+        users.append(
+            (uid, rng.choice(times), rng.choice([4, 10, 15] * 6 + [3, None]), rng.choice([1] * 15 + [0, 2, None]))
+        )
     users += [(uid, rng.choice(times), rng.choice([None, 1]), rng.choice([None, None, 1])) for uid in viewers]
 
     follows = {(fan, streamer()) for fan in everyone for _ in range(6)} | {("hot", uid) for uid in everyone}
@@ -127,12 +129,20 @@ def _odd_messages(rng, anyone, streamer, streamers) -> list[tuple]:
         return rng.choice([usual] * 12 + [str(usual), None, "soon", 0, -5, 1.5, 10**17, 10**19])
 
     texts = [payload(anyone(), streamer(), when(), rng.random() < 0.7) for _ in range(450)]
-    texts += [payload("bot0", uid, START_S + 400 * n + end, not end) for n, uid in enumerate(streamers) for end in (0, 60)]
+    texts += [
+        payload("bot0", uid, START_S + 400 * n + end, not end) for n, uid in enumerate(streamers) for end in (0, 60)
+    ]
     texts += [payload("v1", "hot", START_S, n % 3 > 0) for n in range(120)] + rng.choices(texts, k=60)
     texts += [payload(0, 10, START_S), payload("", "9", START_S), payload("9", None, START_S), None, "{}", *NOT_OBJECTS]
-    texts += [payload("new", "newer", START_S), payload("never", "9", START_S, False), payload("9", "10", type="gift_sent")]
+    texts += [
+        payload("new", "newer", START_S),
+        payload("never", "9", START_S, False),
+        payload("9", "10", type="gift_sent"),
+    ]
     rng.shuffle(texts)
-    return messages(texts)
+    rows = messages(texts)
+    last_seq, _, last_arrival, _ = rows[-1]
+    return rows + [(last_seq + n, None, last_arrival, payload("bot1", uid)) for n, uid in enumerate(streamers[:20], 1)]
 
 
 def _odd_activity(rng, anyone) -> list[tuple]:
@@ -158,8 +168,14 @@ def _odd_ratings(rng, streamer) -> list[tuple]:
     for _ in range(450):
         rated_s = START_S + 43_200 * rng.randrange(-70, 15) + rng.choice([0, 900, 3600])
         rating = rng.choice([*"SSAAAABBCD", "b", "A+", "A,C", "", None, "0", 0])
-        details = {name: rng.choice([rng.randrange(5000), rng.randrange(9), 900, "7", -1, None, "n/a"]) for name in FIGURES}
-        details |= {"id": rng.choice(["1", "2", None]), "area": rng.choice(["A_XA", "A_XB", "", None]), "nickname": "é\t猫"}
+        details = {
+            name: rng.choice([rng.randrange(5000), rng.randrange(9), 900, "7", -1, None, "n/a"]) for name in FIGURES
+        }
+        details |= {
+            "id": rng.choice(["1", "2", None]),
+            "area": rng.choice(["A_XA", "A_XB", "", None]),
+            "nickname": "é\t猫",
+        }
         day = datetime.fromtimestamp(rated_s, UTC).date() + timedelta(days=rng.choice([0, 0, 2]))
         rows.append((day, rating_line(streamer(), rating, rng.choice([rated_s] * 9 + [str(rated_s), None]), **details)))
     rows += [(day + timedelta(days=rng.choice([0, 20])), line) for day, line in rng.choices(rows, k=80)]
@@ -174,7 +190,9 @@ def _odd_levels(rng, anyone) -> list[tuple]:
     rows = []
     for _ in range(400):
         uid = rng.choice([anyone()] * 9 + [f" {anyone()}\x01", " "])
-        line = level_line(uid, rng.choice([3, 4, 15] * 4 + [" 9 ", "-1", "", "\\N", "4.0", "1234567890"]), *rng.sample(updates, 2))
+        line = level_line(
+            uid, rng.choice([3, 4, 15] * 4 + [" 9 ", "-1", "", "\\N", "4.0", "1234567890"]), *rng.sample(updates, 2)
+        )
         damaged = rng.choice([line] * 12 + [line + "\t\t", line + "\t1", line[:-1], line[:-2], ""])
         rows.append((YESTERDAY - timedelta(days=rng.randrange(4)), damaged))
     return rows + rng.choices(rows, k=30)
@@ -189,7 +207,9 @@ def _odd_lists(rng, streamers) -> dict[str, list]:
     run_start = datetime(2024, 1, 31, tzinfo=UTC)
     expiries = [None, run_start, run_start + timedelta(microseconds=1), run_start - timedelta(days=4)]
     keys = [KEY_PREFIX + uid for uid in streamers[1:40]] + ["cache:other:9", KEY_PREFIX]
-    served = [(key, items(), rng.choice(expiries)) for key in keys] + [(KEY_PREFIX + "hot", ["9", "hot", "10", "9"], None)]
+    served = [(key, items(), rng.choice(expiries)) for key in keys] + [
+        (KEY_PREFIX + "hot", ["9", "hot", "10", "9"], None)
+    ]
     weeks = [OLDER_LIST_WEEK, NEWER_LIST_WEEK]
     return {
         "list_lines": [(7 * n, rng.choice(weeks), rng.randrange(20), line) for n, line in enumerate(lines)],

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, Phase, settings
 from cofollow.operators import overlap
 from cofollow.session import build_session
 from cofollow.sources.graph import GraphStore
-from cofollow.sources.quarantine import Quarantine
+from cofollow.storage.quarantine import Quarantine
 from tests.archives import odd_tables, write_archive
 
 settings.register_profile(
@@ -77,7 +77,7 @@ def quarantine(spark, tmp_path):
 def tiny_limits(monkeypatch):
     """Limits under which a fan of a few accounts is wide, and one of a few more a giant."""
     monkeypatch.setattr(overlap, "TILE", 3)
-    monkeypatch.setattr(overlap, "GIANT_PATHS", 25)
+    monkeypatch.setattr(overlap, "FOLD_FROM_PATHS", 25)
     monkeypatch.setattr(overlap, "MAX_GIANTS", 5)
 
 

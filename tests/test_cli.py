@@ -27,8 +27,9 @@ def test_a_week_run_command_by_command_equals_the_cycle(spark, run, small_archiv
     activity, levels = (archive.restore_logs(name, UNMERGED_DAYS) for name in ("activity_lines", "level_lines"))
     graph, rejects, day = f"--graph {tmp_path}/graph", f"--quarantine {tmp_path}/rejects", "--run-date 2024-01-31"
     topic, week = f"--source format=parquet path={small_archive}/follow_messages.*", f"{tmp_path}/20240122"
+    exports = f"--users {small_archive}/graph_users.parquet --follows {small_archive}/graph_follows.parquet"
     for line in (
-        f"import-graph {graph} --users {small_archive}/graph_users.parquet --follows {small_archive}/graph_follows.parquet",
+        f"import-graph {graph} {exports}",
         f"follow-graph {graph} {rejects} {topic} --checkpoint {tmp_path}/progress",
         f"catch-up {graph} {rejects} --activity {activity} --levels {levels} --first-day 20240128 --last-day 20240129",
         f"refresh-activity {graph} {rejects} --activity {activity} --day 2024-01-30",

@@ -20,7 +20,8 @@ def test_date_time_text_to_epoch(spark):
     wanted = {"2024-01-22 00:00:00": MONDAY_MS, "2024-02-30 00:00:00": None, "2024-01-22": None, "": None, None: None}
     wanted.update([SKIPPED_HOUR])
     assert dict(rows_of(dates.with_epoch_ms(texts(spark, *wanted), "text"))) == wanted
-    assert dates.with_epoch_ms(texts(spark, "2024012208"), "text", "yyyyMMddHH", "Asia/Shanghai").first()[1] == MONDAY_MS
+    in_zone = dates.with_epoch_ms(texts(spark, "2024012208"), "text", "yyyyMMddHH", "Asia/Shanghai")
+    assert in_zone.first()[1] == MONDAY_MS
     assert dates.with_epoch_ms(texts(spark, "20240122"), "text", "yyyyMMdd").first()[1] == MONDAY_MS
 
 
@@ -43,7 +44,13 @@ def test_epochs_in_either_unit_to_text(spark):
 def test_sunday_ends_its_week_and_leap_day_its_month(spark):
     day = frame(spark, [(date(2024, 2, 4),)], "day date")
     labelled = dates.with_shifted_day(dates.with_month_bounds(dates.with_week_bounds(day, "day"), "day"), "day", -35)
-    assert labelled.first()[1:] == (date(2024, 1, 29), date(2024, 2, 4), date(2024, 2, 1), date(2024, 2, 29), "20231231")
+    assert labelled.first()[1:] == (
+        date(2024, 1, 29),
+        date(2024, 2, 4),
+        date(2024, 2, 1),
+        date(2024, 2, 29),
+        "20231231",
+    )
 
 
 @pytest.mark.parametrize(("day", "monday"), [(27, 15), (28, 22), (29, 22), (31, 22)])

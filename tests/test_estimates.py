@@ -48,9 +48,13 @@ def ranked_lists(rows):
 def check_lists(rows, edges):
     fans, candidates = fans_by_account(edges), {uid for _, uid, _, is_candidate in edges if is_candidate}
     found = {(uid, other): estimate for uid, items in ranked_lists(rows).items() for other, estimate in items}
-    assert all(estimate > 2 and other in candidates and fans[uid] & fans[other] for (uid, other), estimate in found.items())
+    assert all(
+        estimate > 2 and other in candidates and fans[uid] & fans[other] for (uid, other), estimate in found.items()
+    )
     assert share_within([(estimate, len(fans[a] & fans[b])) for (a, b), estimate in found.items()], 0.2, 2) >= 0.95
-    exact = {uid: sorted((-len(fans[uid] & fans[other]), other) for other in candidates - {uid})[:30] for uid in list(fans)}
+    exact = {
+        uid: sorted((-len(fans[uid] & fans[other]), other) for other in candidates - {uid})[:30] for uid in list(fans)
+    }
     assert np.mean([(uid, other) in found for uid, items in exact.items() for n, other in items if -n >= 5]) >= 0.9
 
 
@@ -140,7 +144,8 @@ def test_broadcast_quantiles(spark, folder):
         assert row[:4] == (*key, len(values))
         for share, value in zip((0.5, 0.9, 0.99), row[4:], strict=True):
             assert value in values
-            assert bisect_left(values, value) / len(values) - 0.01 <= share <= bisect_right(values, value) / len(values) + 0.01
+            assert bisect_left(values, value) / len(values) <= share + 0.01
+            assert bisect_right(values, value) / len(values) >= share - 0.01
 
 
 def test_quantiles_of_many_huge_values(spark):

@@ -39,7 +39,9 @@ def flags_of(users):
 
 def test_rules(spark):
     users = frame(spark, [(name, 1, level, 1) for name, (_, level, _) in CASES.items()], schemas.USERS)
-    lines = [(DAY, line) for name, (ratings, _, _) in CASES.items() for line in streak(name, ratings) + streak("stranger")]
+    lines = [
+        (DAY, line) for name, (ratings, _, _) in CASES.items() for line in streak(name, ratings) + streak("stranger")
+    ]
     refreshed = flags.refresh_flags(users, frame(spark, lines, schemas.DAILY_LINES))
     assert flags_of(refreshed) == {name: int(flagged) for name, (_, _, flagged) in CASES.items()}
 

@@ -75,12 +75,14 @@ def test_each_triangle_is_found_once(spark, mixed_pairs):
 def test_hops_have_no_limit(spark):
     chain = [f"n{n:02d}" for n in range(20)]
     users = frame(spark, [("alone", None, None, None)], schemas.USERS)
-    hops = influence.hops_from(frame(spark, [("n00",)], "uid string"), users, frame(spark, pairwise(chain), schemas.FOLLOWS))
+    hops = influence.hops_from(
+        frame(spark, [("n00",)], "uid string"), users, frame(spark, pairwise(chain), schemas.FOLLOWS)
+    )
     assert rows_of(hops) == [("alone", None, None), *((uid, n, "n00") for n, uid in enumerate(chain))]
 
 
 def test_hub_is_spread_over_tasks(spark, monkeypatch, no_broadcast):
-    monkeypatch.setattr(routes, "MAX_EDGES_PER_TASK", 400)
+    monkeypatch.setattr(routes, "EDGES_PER_TASK", (400, 400))
     edges = frame(spark, [("hub" if n % 3 else f"s{n}", f"r{n}") for n in range(3000)], PAIRS)
     with Routes(edges, "a", "b") as spread:
         arrivals = spread.send(edges.selectExpr("a AS uid").distinct())
@@ -89,6 +91,6 @@ def test_hub_is_spread_over_tasks(spark, monkeypatch, no_broadcast):
 
 
 def test_spreading_hubs_changes_no_score(spark, odd_archive, monkeypatch):
-    monkeypatch.setattr(routes, "MAX_EDGES_PER_TASK", 100)
+    monkeypatch.setattr(routes, "EDGES_PER_TASK", (100, 100))
     scores = graph_measures.hubs_and_authorities(spark, odd_archive)
     assert_matches_sql(scores.toArrow(), odd_archive, graph_measures.HUBS_AND_AUTHORITIES_SQL)

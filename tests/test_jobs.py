@@ -76,7 +76,9 @@ def test_seed_shards_of_other_weeks_are_left_alone(spark, small_archive, tmp_pat
     this_week = weekly.run_seed_selection(users, str(tmp_path), RUN)
     weekly.run_seed_selection(users, str(tmp_path), weekly.WeeklyRun(RUN.run_date + timedelta(days=7)))
     assert Path(this_week).parent.name == "20240122"
-    assert rows_of(shards.read_seed_shards(spark, this_week).select("uid")) == sql_rows(small_archive, sql_of("select_seeds"))
+    assert rows_of(shards.read_seed_shards(spark, this_week).select("uid")) == sql_rows(
+        small_archive, sql_of("select_seeds")
+    )
 
 
 def test_failed_shard_blocks_publication_and_is_all_that_a_restart_redoes(spark, small_archive, tmp_path, monkeypatch):

@@ -47,7 +47,9 @@ def test_inactivity(spark, medium_archive, tmp_path):
     check_scores(learned, expected, 0.66)
     assert np.mean(probabilities(learned)) == pytest.approx(np.mean([silent for _, silent in expected]), abs=0.1)
 
-    blind = inactivity.learn_inactivity(dated_activity(activity).where(F.col("day") < LOG_CUTOFF), LOG_CUTOFF, str(tmp_path))
+    blind = inactivity.learn_inactivity(
+        dated_activity(activity).where(F.col("day") < LOG_CUTOFF), LOG_CUTOFF, str(tmp_path)
+    )
     assert probabilities(blind, "uid") == pytest.approx(probabilities(learned, "uid"))
 
 
@@ -56,7 +58,8 @@ def test_unfollow_risk(spark, medium_archive, tmp_path):
     events, ratings, activity = (read(spark, medium_archive) for read in (events_of, ratings_of, activity_of))
     learned = follows.learn_unfollow_risk(*graph, events, ratings, activity, cutoff_s, str(tmp_path))
     statement = f"""
-    WITH {sql.EVENTS}, undone AS (SELECT src, dst, min(event_s) AS first_s FROM timed_events WHERE NOT is_follow GROUP BY ALL)
+    WITH {sql.EVENTS},
+    undone AS (SELECT src, dst, min(event_s) AS first_s FROM timed_events WHERE NOT is_follow GROUP BY ALL)
     SELECT src, dst, first_s IS NOT NULL FROM graph_follows LEFT JOIN undone USING (src, dst)
     WHERE first_s IS NULL OR first_s >= {cutoff_s}"""
     check_scores(learned, sql_rows(medium_archive, statement), 0.68)
@@ -73,7 +76,9 @@ def test_unfollow_risk(spark, medium_archive, tmp_path):
 def test_list_reranking(spark, medium_archive, tmp_path):
     cutoff_s = midnight_s(RERANKING_CUTOFF)
     inputs = *graph_of(spark, medium_archive), events_of(spark, medium_archive), ratings_of(spark, medium_archive)
-    learned = follows.learn_list_reranking(*inputs, Archive(spark, medium_archive).table("served_lists"), cutoff_s, str(tmp_path))
+    learned = follows.learn_list_reranking(
+        *inputs, Archive(spark, medium_archive).table("served_lists"), cutoff_s, str(tmp_path)
+    )
     statement = f"""
     WITH {sql.EVENTS}, {sql.SERVED}
     SELECT f.src, f.dst, rec_uid, coalesce(later.followed_s - f.followed_s BETWEEN 1 AND 3600, false)
@@ -121,7 +126,9 @@ def test_streamer_segments(spark, medium_archive, tmp_path):
 @pytest.mark.parametrize("archive", ["medium_archive", "odd_archive"])
 def test_viewer_recommendations(request, spark, tmp_path, archive):
     folder = request.getfixturevalue(archive)
-    learned = tastes.learn_viewer_recommendations(*graph_of(spark, folder), events_of(spark, folder), SINCE_MS, str(tmp_path))
+    learned = tastes.learn_viewer_recommendations(
+        *graph_of(spark, folder), events_of(spark, folder), SINCE_MS, str(tmp_path)
+    )
     edges = set(sql_rows(folder, "FROM graph_follows"))
     later = set(sql_rows(folder, f"WITH {sql.EVENTS} SELECT src, dst FROM follow_events WHERE is_follow"))
     n_fans = Counter(dst for _, dst in edges)

@@ -35,7 +35,10 @@ def test_activity(spark):
 
 
 def test_levels(spark):
-    good = [level_line(" a\x01", " 7 ", "1970-1-1 0:0:9.5", "NULL") + "\t\t", level_line("b", -1, *["1970-01-02 00:00:00"] * 2)]
+    good = [
+        level_line(" a\x01", " 7 ", "1970-1-1 0:0:9.5", "NULL") + "\t\t",
+        level_line("b", -1, *["1970-01-02 00:00:00"] * 2),
+    ]
     bad = {
         level_line("a", 1)[:-1]: "malformed",
         level_line("a", 1)[:-2]: "malformed",
@@ -66,7 +69,12 @@ def test_rating_zero_is_skipped_but_not_rejected(spark):
 
 
 def test_other_message_types_are_skipped_but_not_rejected(spark):
-    texts = [payload(0, "b ", "7"), payload("a", "b", "soon", False), payload("a", "b", type="USER_RELATION_FOLLOW"), "{}"]
+    texts = [
+        payload(0, "b ", "7"),
+        payload("a", "b", "soon", False),
+        payload("a", "b", type="USER_RELATION_FOLLOW"),
+        "{}",
+    ]
     topic = frame(spark, messages([*texts, None, "null", payload("a", "")]), schemas.MESSAGES)
     events = parsing.parse_follow_events(topic).select("seq", "src", "dst", "is_follow", "event_s")
     assert rows_of(events) == [(1, "0", "b ", True, 7), (2, "a", "b", False, None)]

@@ -87,7 +87,10 @@ def test_last_usable_line_over_all_shards_wins_and_publishing_twice_changes_noth
     store = TableListStore(spark, str(tmp_path / "served"))
     for _ in range(2):
         run_publish(spark, str(tmp_path / "lists"), store, quarantine, NOW)
-    assert rows_of(store.read(NOW)) == [(KEY_PREFIX + "a", ["5", "6"], IN_30_DAYS), (KEY_PREFIX + "b", ["3", "4"], IN_30_DAYS)]
+    assert rows_of(store.read(NOW)) == [
+        (KEY_PREFIX + "a", ["5", "6"], IN_30_DAYS),
+        (KEY_PREFIX + "b", ["3", "4"], IN_30_DAYS),
+    ]
     assert store.read(IN_30_DAYS).isEmpty()
     assert rows_of(quarantine.read().select("raw_text", "reason")) == [("broken", "malformed")]
 

@@ -113,7 +113,7 @@ def test_bots_that_follow_everyone_cost_linear_work(spark, n_bots, paths_per_see
 
 def test_one_wide_fan_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE", 20)
-    monkeypatch.setattr(overlap, "PATHS_PER_TASK", 10_000)
+    monkeypatch.setattr(overlap, "PATHS_PER_TASK", (10_000, 10_000))
     paths = bots_following_everyone(spark, 1, 300).paths()
     per_task = Counter(task for (task,) in rows_of(paths.selectExpr("spark_partition_id()")))
     assert per_task.total() == 300 * 299

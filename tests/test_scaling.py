@@ -11,13 +11,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cofollow.queries.catalog import QUERIES
+from cofollow.queries.catalog import QUERIES, sql_of
 from cofollow.scaling import ordering
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize, scratch_space, shared_folder
 from cofollow.scaling.skew import attach, with_match
 from tests.archives import frame
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -35,11 +35,25 @@ def grouped_rows():
     return sorted((rng.choice(["hot", "hot", f"g{rng.randrange(60)}"]), at, rng.randrange(50)) for at in range(400))
 
 
-@pytest.mark.parametrize("slicing", ["fixed", "by range"])
-def test_sliced_scans_equal_whole_group_scans(spark, configure, grouped_rows, slicing):
+@pytest.fixture
+def small_groups_only(configure, monkeypatch):
+    """Makes a group of a few rows large, and keeps Spark from merging its slices again."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordering, "MAX_GROUP_ROWS", 3)
+
+
+@pytest.mark.parametrize("name", ["follow_spells", "follower_growth_daily", "streamer_scorecard"])
+def test_slicing_changes_no_report(spark, odd_archive, small_groups_only, name):
+    assert_matches_sql(QUERIES[name](spark, odd_archive).toArrow(), odd_archive, sql_of(name))
+
+
+@pytest.mark.parametrize("slicing", ["fixed", "by range"])
+def test_sliced_scans_equal_whole_group_scans(spark, small_groups_only, grouped_rows, slicing):
     rows = frame(spark, grouped_rows, "key string, at int, value int")
-    sliced = rows.withColumn("slice", F.expr("at DIV 37")) if slicing == "fixed" else ordering.range_sliced(rows, ["key"], ["at"])
+    if slicing == "fixed":
+        sliced = rows.withColumn("slice", F.expr("at DIV 37"))
+    else:
+        sliced = ordering.sliced_if_needed(rows, ["key"], ["at"])
     assert sliced.where("key = 'hot'").select("slice").distinct().count() > 4
     scanned = ordering.with_previous(sliced, ["key"], ["at"], "value", "previous")
     scanned = ordering.with_running_sums(scanned, ["key"], ["at"], total=F.col("value"))
@@ -72,7 +86,8 @@ def test_attach_lets_spark_split_a_hot_key(spark, configure, no_broadcast, plan_
 
 def test_matches_never_multiply_rows(spark):
     others = frame(spark, [("a",), ("a",)], "uid string")
-    assert rows_of(with_match(frame(spark, [("a",), ("b",)], "uid string"), others, "found")) == [("a", True), ("b", False)]
+    rows = frame(spark, [("a",), ("b",)], "uid string")
+    assert rows_of(with_match(rows, others, "found")) == [("a", True), ("b", False)]
 
 
 def test_scratch_space_removes_only_its_own_tables(spark):

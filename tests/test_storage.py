@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cofollow import schemas
-from cofollow.sources import logs, shards, tables
+from cofollow.sources import logs, shards
 from cofollow.sources.graph import read_graph, write_graph
-from cofollow.sources.tables import KeyedTable, PartitionedTable, superseded_versions
-from cofollow.sources.versions import ConcurrentWriteError
+from cofollow.storage import tables
+from cofollow.storage.tables import KeyedTable, PartitionedTable, superseded_versions
+from cofollow.storage.versions import ConcurrentWriteError
 from tests.archives import frame, write_day
 from tests.compare import rows_of
 
@@ -54,8 +55,17 @@ def test_change_sets_are_merged_and_old_ones_listed(spark, table, rows, monkeypa
     for value in range(5):
         table.upsert(rows(**{"a": value, f"k{value}": value}))
     assert rows_of(table.read()) == [("a", 4), *((f"k{value}", value) for value in range(5))]
-    assert [version.notes["full"] for version in table.versions.newest_first()] == [False, True, False, False, True, False, False]
-    assert sorted(Path(path).name for path in superseded_versions(spark, table.versions.root)) == table.versions.names()[:2]
+    assert [version.notes["full"] for version in table.versions.newest_first()] == [
+        False,
+        True,
+        False,
+        False,
+        True,
+        False,
+        False,
+    ]
+    superseded = superseded_versions(spark, table.versions.root)
+    assert sorted(Path(path).name for path in superseded) == table.versions.names()[:2]
 
 
 def test_failed_write_leaves_the_table_readable(table, rows):
@@ -73,6 +83,32 @@ def test_overlapping_write_is_refused(table, rows):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_rewrite_starts_over_instead_of_losing_another_jobs_write(table, rows):
+    def doubled_while_another_job_writes(current):
+        table.upsert(rows(b=5), "other job")
+        return current.withColumn("value", F.col("value") * 2)
+
+    table.replace(rows(a=1))
+    table.rewrite(doubled_while_another_job_writes)
+    assert rows_of(table.read()) == [("a", 2), ("b", 10)]
+
+
+def test_stream_and_batch_job_can_add_the_same_user_at_once(spark, graph):
+    def merged_while_the_stream_runs(users):
+        graph.add_users(frame(spark, [("both",), ("followed",)], "uid string"), "batch")
+        return users.union(frame(spark, [("both", 5, None, None)], schemas.USERS))
+
+    graph.users.rewrite(merged_while_the_stream_runs)
+    assert rows_of(graph.all_users()) == [("both", 5, None, None), ("followed", None, None, None)]
+    assert not any("newcomers" in file for file in graph.all_users().where("last_active_ms > 0").inputFiles())
+
+
+def test_work_files_made_by_hand_are_read(spark, tmp_path):
+    (tmp_path / "shard=7").mkdir()
+    (tmp_path / "shard=7" / "ids.txt").write_text("a\n b\n")
+    assert rows_of(shards.read_seed_shards(spark, str(tmp_path))) == [(7, " b"), (7, "a")]
+
+
 def test_partitions_are_replaced_and_emptied_one_by_one(spark, tmp_path, rows):
     table = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, "value")
     table.replace(rows(a=1, b=2, c=3))

@@ -1,4 +1,4 @@
-"""Each continuous job must end with the batch answer, however its input is cut up, ordered, interrupted and replayed."""
+"""Each continuous job must end with the batch answer, however its input is cut up, ordered and replayed."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -15,7 +15,7 @@ from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import stream_daily
 from cofollow.sources.topic import read_follow_stream
 from cofollow.streaming.follow_graph import FollowerCounts, FollowGraph, LiveRecommendations, maintain_follow_graph
-from cofollow.streaming.follow_signals import FollowBacks, TrendingStreamers
+from cofollow.streaming.follow_signals import FollowBacks, FollowBursts, TrendingStreamers
 from cofollow.streaming.logs import ActivitySessions, RatingVerdicts, UserProperties, activity_and_levels
 from cofollow.streaming.messages import FollowSuggestions, TopicHealth
 from tests.archives import arrow_table, frame, messages, odd_tables, payload, write_day
@@ -54,7 +54,7 @@ def stored_graph(archive, root):
 
 
 def deliver(spark, landing: Path, name: str, delivery: int):
-    """Land a third of the job's input, whose rows are in random order, and return the stream over all that has landed."""
+    """Land a third of the job's input, in random order, and return the stream over all that has landed."""
     tables = {table: rows[delivery::DELIVERIES] for table, rows in odd_tables().items()}
     if name not in LOGS_READ:
         return land_messages(spark, landing, tables["follow_messages"], delivery)
@@ -115,18 +115,33 @@ def test_graph_stream_adds_users_sets_rejects_aside_and_survives_a_lost_checkpoi
     for delivery, (rows, attempt) in enumerate([(first, "one"), (second, "one"), (first, "two")]):
         stream = land_messages(spark, tmp_path / f"landing-{attempt}", rows, delivery)
         maintain_follow_graph(stream, graph, str(tmp_path / f"progress-{attempt}"), quarantine).awaitTermination()
-    users, follows = graph.read()
-    assert rows_of(follows) == [("a", "0")]
-    assert rows_of(users) == [(uid, None, None, None) for uid in ("0", "a", "b")]
+    assert rows_of(graph.edges.follows()) == [("a", "0")]
+    assert rows_of(graph.all_users()) == [(uid, None, None, None) for uid in ("0", "a", "b")]
     assert set(rows_of(quarantine.read().select("raw_text", "reason"))) == {("not json", "malformed")}
 
 
 def test_emptied_list_is_removed_and_unaffected_ones_are_not_rewritten(spark, tmp_path):
     users = [(uid, 1, 4, 1) for uid in "abcd"] + [(fan, 1, None, None) for fan in "123456"]
     follows = [(fan, uid) for fan in "123" for uid in "ab"] + [(fan, uid) for fan in "456" for uid in "cd"]
-    job = LiveRecommendations(str(tmp_path), frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS), 1)
+    job = LiveRecommendations(
+        str(tmp_path), frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS), 1
+    )
     job.prepare()
     job.merge(frame(spark, messages([payload("1", "b", follow=False)]), schemas.MESSAGES), "batch")
     assert rows_of(job.result()) == [("c", "d", 3, 1), ("d", "c", 3, 1)]
     (written,) = (tmp_path / "lists").glob("*-batch")
     assert rows_of(spark.read.parquet(str(written)).select("uid")) == [("a",), ("b",)]
+
+
+def test_bursts_are_counted_across_batches_and_old_hours_are_released(spark, odd_archive, tmp_path):
+    in_order = sorted(odd_tables()["follow_messages"])
+    state, checkpoint = tmp_path / "state", str(tmp_path / "progress")
+    for delivery, rows in enumerate([in_order[:-14], in_order[-14:-7], in_order[-7:]]):
+        stream = land_messages(spark, tmp_path / "landing", rows, delivery)
+        if delivery == 1:
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                crash_during_next_batch(FollowBursts(spark, str(state)), state / "bursts").catch_up(stream, checkpoint)
+        query = FollowBursts(spark, str(state)).start(stream, checkpoint)
+        query.awaitTermination()
+    assert_matches_sql(FollowBursts(spark, str(state)).result().toArrow(), odd_archive, sql_of("stream_follow_bursts"))
+    assert query.lastProgress.stateOperators[0].numRowsTotal < 20

@@ -39,7 +39,12 @@ def test_late_follow_loses_by_event_time_and_wins_by_arrival(spark):
     assert rows_of(follows.fold_follow_events(events, follows.BY_ARRIVAL)) == [("a", "b", True, 20, 3, False)]
 
 
-@given(st.lists(st.tuples(st.sampled_from("ab"), st.sampled_from("abc"), st.booleans(), st.none() | st.integers(0, 3)), min_size=15))
+@given(
+    st.lists(
+        st.tuples(st.sampled_from("ab"), st.sampled_from("abc"), st.booleans(), st.none() | st.integers(0, 3)),
+        min_size=15,
+    )
+)
 def test_folding_equals_replaying_one_by_one(spark, log):
     rows = [(*event, seq) for seq, event in enumerate(log)]
     by_arrival = {(src, dst): is_follow for src, dst, is_follow, _, _ in rows}
