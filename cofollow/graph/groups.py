@@ -1,11 +1,11 @@
-"""Groups of accounts: connected components, dense cores, address rings and communities."""
+"""Groups of accounts: connected components, address rings and communities."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.functions.text import trimmed
-from cofollow.graph.routes import Routes
-from cofollow.graph.structure import both_ways, friend_counts
+from cofollow.graph.routes import STEPS_PER_PLAN, Routes
+from cofollow.graph.structure import both_ways
 from cofollow.operators.overlap import CoFollows, with_jaccard
 from cofollow.operators.recommend import MIN_OVERLAP, filter_overlap
 from cofollow.operators.roles import seeds_as_candidates
@@ -14,8 +14,6 @@ from cofollow.scaling.skew import attach
 
 # An address used by more accounts than this is a public gateway.
 MAX_SHARING = 20
-# Steps of an iteration that run as one plan before their result is stored.
-_STEPS_PER_PLAN = 4
 
 
 def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame:
@@ -25,7 +23,7 @@ def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame
     connected component analysis", 2020). The graph shrinks by a constant factor each time, so even
     a long chain takes only logarithmically many steps.
     """
-    pairs, left = materialize_with(pairs, size="count(*)")
+    pairs, left = materialize_with(pairs.select("a", "b"), size="count(*)")
     merges = []
     while left["size"]:
         drawn = both_ways(pairs).selectExpr(
@@ -47,27 +45,6 @@ def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame
     return attach(roots, components, "root").drop("root")
 
 
-def core_numbers(pairs: DataFrame) -> DataFrame:
-    """``uid, n_friends, core``: the largest k such that the account is in a set whose members all have k friends in it.
-
-    Estimates start at the number of friends and fall to the largest k that k friends reach, until none
-    moves (Montresor et al., "Distributed k-core decomposition", 2013).
-    """
-    pairs = materialize(pairs)
-    degrees, now = materialize_with(friend_counts(pairs), total="sum(n_friends)")
-    cores, before = degrees.toDF("uid", "core"), None
-    # Friends are counted by estimate first, so a hub's window holds distinct estimates, not friends.
-    at_least = F.sum("count").over(Window.partitionBy("uid").orderBy(F.desc("core")))
-    with Routes(both_ways(pairs), "a", "b") as routes:
-        while now != before:
-            for _ in range(_STEPS_PER_PLAN):
-                support = routes.send(cores).groupBy("uid", "core").count().withColumn("n_reaching", at_least)
-                cores = support.groupBy("uid").agg(F.expr("max(least(core, n_reaching)) AS core"))
-            before = now
-            cores, now = materialize_with(cores, total="sum(core)")
-    return degrees.join(cores, "uid").withColumn("core", F.col("core").cast("int"))
-
-
 def shared_address_rings(activity: DataFrame, max_sharing: int = MAX_SHARING) -> DataFrame:
     """``uid, ring, ring_size`` of the accounts that chains of shared client addresses connect."""
     address = trimmed(F.substring_index("ip", ",", 1))
@@ -96,7 +73,7 @@ def label_communities(pairs: DataFrame, iterations: int = 10) -> DataFrame:
         for step in range(1, iterations + 1):
             votes = routes.send(labels).groupBy("uid", "community").count()
             labels = votes.groupBy("uid").agg(F.expr("min(struct(-count, community)).community AS community"))
-            if step % _STEPS_PER_PLAN == 0 or step == iterations:
+            if step % STEPS_PER_PLAN == 0 or step == iterations:
                 labels = materialize(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return attach(labels, sizes, "community").select("uid", "community", "community_size")

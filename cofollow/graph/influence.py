@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.graph.routes import Routes
+from cofollow.graph.routes import STEPS_PER_PLAN, Routes
 from cofollow.graph.structure import all_accounts
 from cofollow.scaling.scratch import materialize, materialize_with
 
 # Frontiers of a search that are read as separate tables before they are merged into one.
 _MAX_FRONTIERS = 16
-# Iterations that run as one plan before their result is stored.
-_ITERATIONS_PER_PLAN = 3
 
 
 def pagerank(users: DataFrame, follows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -47,10 +45,10 @@ def hubs_and_authorities(follows: DataFrame, iterations: int = 10) -> DataFrame:
     follows = materialize(follows)
     with Routes(follows, "src", "dst") as to_followed, Routes(follows, "dst", "src") as to_fans:
         authorities = follows.groupBy(F.col("dst").alias("uid")).agg(F.expr("double(count(*)) AS score"))
-        for done in range(1, iterations):
-            if done % _ITERATIONS_PER_PLAN == 1 and done > 1:
-                authorities = _scaled(authorities)
+        for step in range(2, iterations + 1):
             authorities = _summed(to_followed, _summed(to_fans, authorities))
+            if step % STEPS_PER_PLAN == 0 and step < iterations:
+                authorities = _scaled(authorities)
         authorities = _scaled(authorities)
         hubs = _scaled(_summed(to_fans, authorities))
     return hubs.toDF("uid", "hub").join(authorities.toDF("uid", "authority"), "uid", "full").fillna(0.0)

@@ -11,6 +11,8 @@ from cofollow.scaling.skew import task_count
 EDGES_PER_TASK = (20_000, 5_000_000)
 # A sender is a hub if its edges alone would fill this share of a task.
 HUB_SHARE = 0.25
+# Steps of an iteration that run as one plan before their result is stored.
+STEPS_PER_PLAN = 4
 
 
 class Routes:

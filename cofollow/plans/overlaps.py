@@ -77,5 +77,5 @@ class OverlapStore:
                 *_PAIR, "coalesce(overlap, 0) AS old_overlap", "coalesce(overlap, 0) + change AS new_overlap"
             )
         )
-        self.overlaps.merge(moved.withColumnRenamed("new_overlap", "overlap"), F.expr("overlap = 0"), label)
+        self.overlaps.upsert(moved.withColumnRenamed("new_overlap", "overlap"), label, remove_if="overlap = 0")
         return moved

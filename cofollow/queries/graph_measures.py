@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.functions.calendar import day_key
 from cofollow.graph import groups, influence
+from cofollow.graph.cores import core_numbers
 from cofollow.graph.structure import account_degrees, friendships
 from cofollow.graph.triangles import triangle_counts
 from cofollow.operators.dates import with_run_time
@@ -146,7 +147,7 @@ SELECT uid, label AS component, count(*) OVER (PARTITION BY label) AS component_
 
 def mutual_follow_cores(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's core number among mutual follows, which exposes dense follow-for-follow rings."""
-    return groups.core_numbers(friendships(follows_of(spark, folder)))
+    return core_numbers(friendships(follows_of(spark, folder)))
 
 
 def shared_address_rings(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ class TableListStore:
 
     def write(self, entries: DataFrame) -> None:
         """Replace or remove the entries' keys and leave all others alone."""
-        self.table.merge(entries, F.size("rec_uids") == 0, rows_per_file=self._batch)
+        self.table.upsert(entries, remove_if="size(rec_uids) = 0", rows_per_file=self._batch)
 
     def read(self, at: datetime) -> DataFrame:
         """The entries that have not expired by ``at``."""

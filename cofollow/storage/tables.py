@@ -2,16 +2,17 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
-from itertools import dropwhile, islice
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.files import Folder
-from cofollow.scaling.skew import attach, top_k
+from cofollow.scaling.scratch import materialize
+from cofollow.scaling.skew import top_k
 from cofollow.storage.versions import ConcurrentWriteError, Version, Versions
 
-# Change sets that may pile up on a full copy before they are merged into a new one.
+# This many change sets are merged into one, and this many merged sets into a new full copy.
 MAX_CHANGE_SETS = 24
 # Days that a lookup pushes into the scan. With more, it scans the whole table.
 MAX_PUSHED_DAYS = 200
@@ -23,11 +24,36 @@ def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
 
 
+@dataclass(frozen=True)
+class _Layers:
+    """The folders that make up one state of a keyed table, oldest first."""
+
+    full: str | None = None
+    merged: Sequence[str] = ()
+    recent: Sequence[str] = ()
+
+    @classmethod
+    def under(cls, version: Version) -> "_Layers":
+        return cls(**version.notes["under"])
+
+    @classmethod
+    def up_to(cls, version: Version | None) -> "_Layers":
+        if version is None:
+            return cls()
+        if version.notes["kind"] == "full":
+            return cls(version.name)
+        under = cls.under(version)
+        if version.notes["kind"] == "merged":
+            return cls(under.full, [*under.merged, version.name])
+        return cls(under.full, under.merged, [*under.recent, version.name])
+
+
 class KeyedTable:
     """A Parquet table with one row per key: a full copy followed by sets of changed rows.
 
-    An upsert writes only what changed, and reading lays the changes over the full copy. A write with
-    a ``label`` happens at most once, which makes a retried day or micro-batch harmless.
+    An upsert writes only what changed, and reading lays the changes over the full copy, which is
+    rewritten only once in several hundred upserts. A write with a ``label`` happens at most once, which
+    makes a retried day or micro-batch harmless.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
@@ -36,6 +62,7 @@ class KeyedTable:
         self._schema = schema
         self._keys = list(keys)
         self._empty = empty_rows(spark, schema)
+        self._columns = self._empty.columns
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -43,36 +70,21 @@ class KeyedTable:
 
     def read(self, before: str = "") -> DataFrame:
         """The current rows or, if the write labelled ``before`` has happened, the rows that it found."""
-        full, change_sets = self._live_versions(before)
-        rows = self.spark.read.schema(self._schema).parquet(full.path) if full else self._empty
-        if not change_sets:
-            return rows
-        changes = (
-            self.spark.read.schema(f"{self._schema}, _removed boolean, version string")
-            .option("basePath", self.versions.root)
-            .parquet(*(version.path for version in change_sets))
-        )
-        untouched = rows.join(changes.select(self._keys), self._keys, "left_anti")
-        if len(change_sets) > 1:
-            changes = top_k(changes, self._keys, [F.desc("version"), "_removed"], 1, "_age")
-        return self._conform(untouched).unionByName(self._conform(changes.where("NOT _removed")))
+        return self._overlay(self._layers(before))
 
     def lookup(self, wanted: DataFrame, before: str = "") -> DataFrame:
-        """The rows that agree with some row of ``wanted`` in all of its columns.
+        """The rows that agree with some row of ``wanted``, whose columns are some or all of the keys.
 
-        Full copies are merged in key order. So if the first key is a ``day`` and few days are wanted,
+        Merged data is kept in key order. So if the first key is a ``day`` and few days are wanted,
         Parquet's statistics let the scan skip the rest of the table's history.
         """
-        if self._live_versions(before) == (None, []):
+        layers = self._layers(before)
+        if not (layers.full or layers.merged or layers.recent):
             return self._empty
-        rows = self.read(before)
-        if self._keys[0] == "day":
-            days = [row.day for row in wanted.select("day").distinct().take(MAX_PUSHED_DAYS + 1)]
-            if len(days) <= MAX_PUSHED_DAYS:
-                rows = rows.where(F.col("day").isin(days))
-        if set(wanted.columns) >= set(self._keys):
-            return self._conform(rows.join(wanted, wanted.columns, "left_semi"))
-        return self._conform(attach(rows, wanted.distinct(), wanted.columns, "left_semi"))
+        is_in_reach = _on_days_of(wanted) if self._keys[0] == "day" else F.lit(True)
+        if len(wanted.columns) < len(self._keys):
+            wanted = materialize(wanted.distinct())
+        return self._overlay(layers, lambda rows: rows.where(is_in_reach).join(wanted, wanted.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
@@ -81,52 +93,60 @@ class KeyedTable:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
         """Replace the table by a function of its rows. If another job writes meanwhile, start over from its result."""
         for attempt in range(1, REWRITE_ATTEMPTS + 1):
-            if label and self.versions.has(label):
-                return
             try:
-                with self.versions.writing(label) as version:
-                    self._conform(change(self.read())).write.parquet(version.path)
-                    version.notes["full"] = True
+                self._write("full", lambda layers: change(self._overlay(layers)).select(self._columns), label)
                 return
             except ConcurrentWriteError:
                 if attempt == REWRITE_ATTEMPTS:
                     raise
 
-    def upsert(self, rows: DataFrame, label: str = "", remove: DataFrame | None = None) -> None:
-        """As one change, delete the keys in ``remove`` and then insert or overwrite ``rows`` by key."""
-        changes = rows.withColumn("_removed", F.lit(False))
-        if remove is not None:
-            changes = changes.unionByName(remove.selectExpr(*self._keys, "true AS _removed"), allowMissingColumns=True)
-        self.merge(changes, F.col("_removed"), label)
-
-    def merge(self, rows: DataFrame, remove_if: Column, label: str = "", rows_per_file: int = 0) -> None:
-        """As one change, delete the keys of the rows that meet ``remove_if`` and upsert the other rows."""
-        if label and self.versions.has(label):
-            return
-        changes = rows.select(*self._empty.columns, remove_if.alias("_removed"))
-        with self.versions.writing(label) as version:
-            changes.write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
-            version.notes["full"] = False
-        if len(self._live_versions()[1]) > MAX_CHANGE_SETS:
+    def upsert(self, rows: DataFrame, label: str = "", remove_if: str = "false", rows_per_file: int = 0) -> None:
+        """As one change, insert or overwrite rows with distinct keys. One that meets ``remove_if`` is deleted."""
+        changes = rows.selectExpr(*self._columns, f"{remove_if} AS _removed")
+        self._write("changes", lambda _: changes, label, rows_per_file)
+        layers = self._layers()
+        if len(layers.merged) >= MAX_CHANGE_SETS:
             self.compact()
+        elif len(layers.recent) >= MAX_CHANGE_SETS:
+            self._write("merged", lambda layers: self._latest(self._changes(layers.recent)).orderBy(self._keys))
 
     def compact(self) -> None:
-        """Merge the change sets into a new full copy, in key order."""
+        """Merge everything into a new full copy."""
         self.rewrite(lambda rows: rows.orderBy(self._keys))
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self._empty.columns)
+    def _write(self, kind: str, rows: Callable[[_Layers], DataFrame], label: str = "", rows_per_file: int = 0) -> None:
+        if self.versions.labelled(label):
+            return
+        with self.versions.writing(label) as version:
+            layers = self._layers()
+            rows(layers).write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
+            version.notes.update(kind=kind, under=asdict(layers))
+
+    def _layers(self, before: str = "") -> _Layers:
+        labelled = self.versions.labelled(before)
+        return _Layers.under(labelled) if labelled else _Layers.up_to(self.versions.newest())
+
+    def _overlay(self, layers: _Layers, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows of the layers. Narrowing each side first keeps the join between them as small as the result."""
+        rows, change_sets = self._empty, [*layers.merged, *layers.recent]
+        if layers.full:
+            rows = narrow(self.spark.read.schema(self._schema).parquet(f"{self.versions.root}/{layers.full}"))
+        if change_sets:
+            changes = narrow(self._changes(change_sets))
+            latest = self._latest(changes) if len(change_sets) > 1 else changes
+            rows = rows.join(changes, self._keys, "left_anti").unionByName(
+                latest.where("NOT _removed").select(self._columns)
+            )
+        return rows.select(self._columns)
+
+    def _changes(self, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self._schema}, _removed boolean, version string")
+        return reader.option("basePath", self.versions.root).parquet(
+            *(f"{self.versions.root}/{name}" for name in names)
+        )
 
-    def _live_versions(self, before: str = "") -> tuple[Version | None, list[Version]]:
-        versions = self.versions.newest_first()
-        if before and self.versions.has(before):
-            versions = islice(dropwhile(lambda version: version.label != before, versions), 1, None)
-        change_sets = []
-        for version in versions:
-            if version.notes["full"]:
-                return version, change_sets
-            change_sets.append(version)
-        return None, change_sets
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return top_k(changes, self._keys, [F.desc("version")], 1, "_age").drop("version", "_age")
 
 
 class PartitionedTable:
@@ -186,7 +206,7 @@ def store_table(rows: DataFrame, root: str) -> DataFrame:
     spark = rows.sparkSession
     with Versions(spark, root).writing() as version:
         rows.write.parquet(version.path)
-        version.notes["full"] = True
+        version.notes["kind"] = "full"
     return spark.read.schema(rows.schema).parquet(version.path)
 
 
@@ -202,7 +222,12 @@ def superseded_versions(spark: SparkSession, root: str) -> list[str]:
             copies_of.update(version.notes["partitions"])
         else:
             is_needed = full_copies < 2
-            full_copies += version.notes.get("full", True)
+            full_copies += version.notes.get("kind", "full") == "full"
         if not is_needed:
             superseded.append(version.path)
     return superseded
+
+
+def _on_days_of(wanted: DataFrame) -> Column:
+    days = [row.day for row in wanted.select("day").distinct().take(MAX_PUSHED_DAYS + 1)]
+    return F.col("day").isin(days) if len(days) <= MAX_PUSHED_DAYS else F.lit(True)

@@ -6,7 +6,7 @@ output readable, and nothing is ever deleted.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -26,10 +26,10 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class Version:
-    """One write: its folder, what the writer called it, and the notes kept in its marker."""
+    """One write: its folder's name and path, and the notes kept in its marker."""
 
+    name: str
     path: str
-    label: str
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -46,10 +46,7 @@ class Versions:
 
     def newest_first(self) -> Iterator[Version]:
         """The finished versions. Markers are read only as far back as the caller goes."""
-        for name in reversed(self.names()):
-            if self._is_finished(name):
-                notes = json.loads(self._folder.read_note(f"{name}/{_MARKER}"))
-                yield Version(self._folder.child(name), _label(name), notes)
+        return self._finished(reversed(self.names()))
 
     def newest(self) -> Version | None:
         """The version that readers see, if there is one."""
@@ -62,9 +59,11 @@ class Versions:
             raise FileNotFoundError(f"no finished version under {self.root}")
         return version
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(_label(name) == label and self._is_finished(name) for name in self.names())
+    def labelled(self, label: str) -> Version | None:
+        """The finished write with this label, if there is one. The empty label names no write."""
+        if not label:
+            return None
+        return next(self._finished(name for name in self.names() if _label(name) == label), None)
 
     @contextmanager
     def writing(self, label: str = "") -> Iterator[Version]:
@@ -72,14 +71,17 @@ class Versions:
         number = max(map(_number, self.names()), default=0) + 1
         name = f"{_PREFIX}{number:09d}-{uuid4().hex[:8]}-{label}"
         started_from = self.newest()
-        version = Version(self._folder.child(name), label)
+        version = Version(name, self._folder.child(name))
         yield version
         if self.newest() != started_from:
             raise ConcurrentWriteError(f"{self.root} changed while {name} was being written")
         self._folder.write_note(f"{name}/{_MARKER}", json.dumps(version.notes))
 
-    def _is_finished(self, name: str) -> bool:
-        return self._folder.exists(f"{name}/{_MARKER}")
+    def _finished(self, names: Iterable[str]) -> Iterator[Version]:
+        for name in names:
+            marker = f"{name}/{_MARKER}"
+            if self._folder.exists(marker):
+                yield Version(name, self._folder.child(name), json.loads(self._folder.read_note(marker)))
 
 
 def _number(name: str) -> int:

@@ -103,7 +103,7 @@ class LiveRecommendations(StreamJob):
             return
         their_fans = follows.join(seeds.selectExpr("uid AS dst"), "dst", "left_semi").selectExpr("src AS uid")
         lists = self._ranked(made_by(follows, materialize(their_fans.distinct())), seeds)
-        self._lists.merge(seeds.join(lists, "uid", "left"), F.col("entries").isNull(), label)
+        self._lists.upsert(seeds.join(lists, "uid", "left"), label, remove_if="entries IS NULL")
 
     def result(self) -> DataFrame:
         return self._lists.read().selectExpr("uid", "inline(entries)").select("uid", "rec_uid", "overlap", "rank")

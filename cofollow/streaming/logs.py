@@ -93,8 +93,9 @@ class ActivitySessions(StreamJob):
         sessions = placed.groupBy("uid", F.col("session_ms").alias("start_ms")).agg(
             F.max("end_ms").alias("end_ms"), F.sum("n_times").alias("n_times"), F.count("cell").alias("n_new_cells")
         )
-        absorbed = placed.where("cell IS NULL AND start_ms != session_ms")
-        self._sessions.upsert(sessions.where("n_new_cells > 0"), label, remove=absorbed)
+        absorbed = placed.where("cell IS NULL AND start_ms != session_ms").select("uid", "start_ms")
+        changes = sessions.where("n_new_cells > 0").unionByName(absorbed, allowMissingColumns=True)
+        self._sessions.upsert(changes, label, remove_if="end_ms IS NULL")
 
 
 class RatingVerdicts(StreamJob):

@@ -28,7 +28,10 @@ def _earliest_copies(rows: DataFrame, seen: KeyedTable, label: str) -> DataFrame
 
 
 class FollowSuggestions(StreamJob):
-    """Answers each follow with the followed streamer's served list, less what the fan follows in ``follows``."""
+    """Answers each follow with the followed streamer's served list, less what the fan follows in ``follows``.
+
+    Both stay as they were given, so restart the job after a publication.
+    """
 
     _SCHEMA = "day bigint, digest binary, seq bigint, src string, dst string, rec_uids array<string>"
 

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from cofollow import schemas
-from cofollow.graph import groups, influence, routes
+from cofollow.graph import cores, groups, influence, routes
 from cofollow.graph.routes import Routes
 from cofollow.graph.triangles import triangles
 from cofollow.queries import graph_measures
@@ -57,7 +57,13 @@ def test_long_chain_is_one_component(spark):
 
 
 def test_cores_equal_peeling(spark, mixed_pairs):
-    assert rows_of(groups.core_numbers(frame(spark, mixed_pairs, PAIRS))) == peeled_cores(mixed_pairs)
+    assert rows_of(cores.core_numbers(frame(spark, mixed_pairs, PAIRS))) == peeled_cores(mixed_pairs)
+
+
+def test_long_tail_falls_at_once_while_a_long_cycle_stands(spark, mixed_pairs):
+    tail, cycle = ([f"{name}{n}" for n in range(400)] for name in ("tail", "cycle"))
+    pairs = [*mixed_pairs, *pairwise([cycle[-1], *cycle, *tail])]
+    assert rows_of(cores.core_numbers(frame(spark, pairs, PAIRS))) == peeled_cores(pairs)
 
 
 def test_cores_of_mutual_follows(spark, odd_archive):

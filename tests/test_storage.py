@@ -35,8 +35,8 @@ def failing(rows):
 def test_changes_are_laid_over_the_full_copy(table, rows):
     assert rows_of(table.read()) == []
     table.replace(rows(a=1, b=1, c=1))
-    table.upsert(rows(b=2, d=2), remove=rows(c=0))
-    table.upsert(rows(c=3, d=3), remove=rows(a=0, d=0))
+    table.upsert(rows(b=2, c=0, d=2), remove_if="value = 0")
+    table.upsert(rows(a=0, c=3, d=3), remove_if="value = 0")
     assert rows_of(table.read()) == [("b", 2), ("c", 3), ("d", 3)]
     assert rows_of(table.lookup(rows(a=0, b=0).select("key"))) == [("b", 2)]
 
@@ -50,22 +50,19 @@ def test_labelled_write_happens_once_and_can_be_read_from_before(table, rows):
     assert rows_of(table.read(before="second")) == [("a", 1)]
 
 
-def test_change_sets_are_merged_and_old_ones_listed(spark, table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 1)
-    for value in range(5):
-        table.upsert(rows(**{"a": value, f"k{value}": value}))
-    assert rows_of(table.read()) == [("a", 4), *((f"k{value}", value) for value in range(5))]
-    assert [version.notes["full"] for version in table.versions.newest_first()] == [
-        False,
-        True,
-        False,
-        False,
-        True,
-        False,
-        False,
-    ]
+def test_change_sets_are_merged_before_the_table_is_rewritten(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    table.replace(rows(k0=9, untouched=9))
+    for step in range(1, 6):
+        table.upsert(rows(**{"a": step, f"k{step}": step, f"k{step - 1}": 0}), remove_if="value = 0")
+        assert rows_of(table.read()) == [("a", step), (f"k{step}", step), ("untouched", 9)]
+    kinds = [version.notes["kind"] for version in table.versions.newest_first()][::-1]
+    assert kinds == ["full", *["changes", "changes", "merged"] * 2, "changes", "full"]
+
+    assert superseded_versions(spark, table.versions.root) == []
+    table.compact()
     superseded = superseded_versions(spark, table.versions.root)
-    assert sorted(Path(path).name for path in superseded) == table.versions.names()[:2]
+    assert sorted(Path(path).name for path in superseded) == table.versions.names()[:-2]
 
 
 def test_failed_write_leaves_the_table_readable(table, rows):
