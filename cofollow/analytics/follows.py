@@ -17,7 +17,8 @@ def follower_growth_daily(events: DataFrame, follows: DataFrame) -> DataFrame:
     """
     dated = events.select(*PAIR, "seq", "is_follow", utc_day(F.unix_millis("arrived_at")).alias("arrival_day"))
     ordered = with_previous(sliced_if_needed(dated, PAIR, BY_ARRIVAL), PAIR, BY_ARRIVAL, "is_follow", "was_following")
-    effective = with_match(ordered, follows, "is_stored").where("is_follow != coalesce(was_following, is_stored)")
+    firsts = with_match(ordered.where("was_following IS NULL").drop("was_following"), follows, "was_following")
+    effective = ordered.unionByName(firsts).where("is_follow != was_following")
     daily = effective.groupBy("dst", "arrival_day").agg(
         F.expr("count_if(is_follow) AS n_gained"), F.expr("count_if(NOT is_follow) AS n_lost")
     )

@@ -15,8 +15,9 @@ from cofollow.storage.versions import Versions
 SEGMENTS = 8
 
 # On logarithms a linear model can weigh ratios, such as watch time per viewer.
-GRADE_FEATURES = {name: f"log1p({name})" for name in FIGURES} | {
-    f"no_{name}": f"log1p({name}) IS NULL" for name in FIGURES
+GRADE_FEATURES = {
+    **{name: f"log1p({name})" for name in FIGURES},
+    **{f"no_{name}": f"log1p({name}) IS NULL" for name in FIGURES},
 }
 
 _PROFILE_MEANS = ("length", "watchnumuv", "gold", "follower")
@@ -66,9 +67,8 @@ def learn_streamer_segments(ratings: DataFrame, folder: str, segments: int = SEG
         return profiles.selectExpr("uid", "n_ratings", "0 AS segment")
     scaling = {name: (spread[f"mean_{name}"], spread[f"deviation_{name}"]) for name in names}
     features = {name: f"try_divide(log1p({name}) - {mean}D, {unit}D)" for name, (mean, unit) in scaling.items()}
-    model = KMeans(k=segments, maxIter=30, tol=1e-2, seed=1, predictionCol="segment").fit(
-        profiles.select(feature_vector(features))
-    )
+    k_means = KMeans(k=segments, maxIter=30, tol=1e-2, seed=1, predictionCol="segment")
+    model = k_means.fit(profiles.select(feature_vector(features)))
     with Versions(ratings.sparkSession, f"{folder}/model").writing() as version:
         model.save(version.path)
         version.notes["features"] = features

@@ -38,14 +38,11 @@ def learn_streamer_embeddings(
                 )
             vectors = _orthonormal(materialize(vectors), axes)
 
-    measured = materialize(vectors).selectExpr(
-        "*", f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
-    )
+    length = F.sqrt(F.expr(" + ".join(f"{axis} * {axis}" for axis in axes)))
+    everyone = streamers.join(sizes, "uid", "left").join(vectors, "uid", "left").withColumn("length", length)
     unit = ", ".join(f"float(coalesce(try_divide({axis}, length), 0))" for axis in axes)
-    everyone = streamers.join(sizes, "uid", "left").join(measured, "uid", "left")
-    return store_table(
-        everyone.selectExpr("uid", "coalesce(n_fans, 0) AS n_fans", f"array({unit}) AS embedding"), folder
-    )
+    embeddings = everyone.selectExpr("uid", "coalesce(n_fans, 0) AS n_fans", f"array({unit}) AS embedding")
+    return store_table(embeddings, folder)
 
 
 def _orthonormal(vectors: DataFrame, axes: list[str]) -> DataFrame:

@@ -75,23 +75,20 @@ def learn_viewer_recommendations(
     )
     offers = by_taste.unionByName(popular.drop("rank"), allowMissingColumns=True).groupBy("uid", "rec_uid")
     scored = offers.agg(F.expr("coalesce(sum(affinity) / 1e6, max(score)) AS score"))
-    suggested = top_candidates(not_yet_followed(scored, followed), k, by="score").select(
-        "uid", "rank", "rec_uid", "score"
-    )
-    predictions = store_table(with_match(suggested, later, "followed_later"), f"{folder}/scores")
+    ranked = top_candidates(not_yet_followed(scored, followed), k, by="score")
+    suggested = with_match(ranked.select("uid", "rank", "rec_uid", "score"), later, "followed_later")
+    predictions = store_table(suggested, f"{folder}/scores")
 
     hits = ("count(*) AS n_suggestions", "count_if(followed_later) AS n_hits")
     baseline = with_match(popular, later, "followed_later").selectExpr("'popularity' AS ranked_by", *hits)
-    return Learned(
-        predictions, store_report(predictions.selectExpr("'model' AS ranked_by", *hits).union(baseline), folder)
-    )
+    report = predictions.selectExpr("'model' AS ranked_by", *hits).union(baseline)
+    return Learned(predictions, store_report(report, folder))
 
 
 def _most_popular(followed: DataFrame, candidates: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     # A viewer passes over themselves and the candidates they follow, which bounds how far down they look.
-    marked = with_match(followed, candidates.toDF("dst"), "is_candidate").groupBy(F.col("src").alias("uid"))
-    depths = marked.agg((F.count_if("is_candidate") + k + 1).alias("depth"))
-    offers = depths.selectExpr("uid", "explode(sequence(1L, depth)) AS place").join(chart, "place")
-    return top_candidates(
-        not_yet_followed(offers.selectExpr("uid", "rec_uid", "double(-place) AS score"), followed), k, by="score"
-    )
+    marked = followed.join(candidates.selectExpr("uid AS dst", "true AS is_candidate"), "dst", "left")
+    depths = marked.groupBy(F.col("src").alias("uid")).agg((F.count("is_candidate") + k + 1).alias("depth"))
+    places = depths.selectExpr("uid", "explode(sequence(1L, depth)) AS place")
+    offers = places.join(chart, "place").selectExpr("uid", "rec_uid", "double(-place) AS score")
+    return top_candidates(not_yet_followed(offers, followed), k, by="score")

@@ -32,6 +32,7 @@ PATHS_PER_TASK = (100_000, 5_000_000)
 
 _ROLE = ["uid", "is_seed", "is_candidate"]
 _TILE_KEY = ["fan", "seed_block", "candidate_block"]
+_FOLDED_OVERLAP = "count_if(is_ordinary) + bit_count(max(mask & rec_mask))"
 
 
 @dataclass(frozen=True)
@@ -73,30 +74,25 @@ class CoFollows:
 
         A pair with an ordinary fan in common is found through that fan. A pair that shares only giants
         is found through the first of them, so a giant's edge must stay only if ``min_overlap`` later
-        giants follow the same account. Among candidates with the same mask such pairs tie, and the
-        ``k`` + 1 smallest ids win, one of which may be the seed.
+        giants follow the same account. Candidates with the same later giants tie in such pairs, so only
+        the ``k`` + 1 smallest ids among them can win, one of which may be the seed.
         """
         giants = self._giants_worth_folding()
         if not giants:
             return self
         edges = self.edges.withColumn("bit", _bit_of(giants))
+        masks = edges.where("bit IS NOT NULL").groupBy(_ROLE).agg(F.expr("bit_or(1L << bit) AS mask"))
+        masked = edges.join(materialize(masks), _ROLE, "left").fillna(0, ["mask"])
 
-        masks = edges.where("bit IS NOT NULL").groupBy(*_ROLE, *within).agg(F.expr("bit_or(1L << bit) AS mask"))
-        winners = masks.where("is_candidate")
+        may_be_first = masked.where(f"bit_count(mask >> bit) > {min_overlap:d}")
+        seed_side = may_be_first.where("is_seed").withColumn("is_candidate", F.lit(False))
+        candidate_side = may_be_first.where("is_candidate").withColumn("is_seed", F.lit(False))
         if k is not None:
-            winners = top_k(winners, ["mask", *within], ["uid"], k + 1)
-        masks = materialize(masks.drop(*within).join(winners.selectExpr(*_ROLE, "true AS wins_tie"), _ROLE, "left"))
-
-        may_be_first = f"bit_count(mask >> bit) > {min_overlap:d}"
-        kept = edges.join(masks, _ROLE, "left").where(f"bit IS NULL OR {may_be_first}")
-        folded = kept.withColumns(
-            {
-                "is_candidate": F.expr("is_candidate AND (bit IS NULL OR wins_tie <=> true)"),
-                "is_ordinary": F.expr("bit IS NULL"),
-                "mask": F.expr("coalesce(mask, 0)"),
-            }
-        )
-        return replace(CoFollows.of(folded.drop("bit", "wins_tie")), giants=giants)
+            tied = candidate_side.withColumn("later", F.expr("mask >> bit"))
+            candidate_side = top_k(tied, ["bit", "later", *within], ["uid"], k + 1).select(masked.columns)
+
+        kept = masked.where("bit IS NULL").unionByName(seed_side).unionByName(candidate_side)
+        return replace(CoFollows.of(kept.withColumn("is_ordinary", F.isnull("bit")).drop("bit")), giants=giants)
 
     def overlaps(self, seeds: DataFrame | None = None) -> DataFrame:
         """``uid, rec_uid, overlap`` for each pair with a path."""
@@ -148,9 +144,6 @@ class CoFollows:
         return tiles.repartition(task_count(edges.sparkSession, self.n_paths, *PATHS_PER_TASK), *_TILE_KEY)
 
 
-_FOLDED_OVERLAP = "count_if(is_ordinary) + bit_count(max(mask & rec_mask))"
-
-
 def _bit_of(giants: Sequence[str]) -> Column:
     """The bit that stands for an edge's fan, or null for an ordinary fan."""
     fan = F.col("fan")
@@ -171,8 +164,8 @@ def overlap_counts(paths: DataFrame) -> DataFrame:
     return paths.groupBy("uid", "rec_uid").agg(F.count("*").alias("overlap"))
 
 
-def with_jaccard(pairs: DataFrame, edges: DataFrame, name: str = "score") -> DataFrame:
-    """Add the overlap divided by the number of fans in ``edges`` who follow either account."""
+def with_jaccard(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``score``: the overlap divided by the number of fans in ``edges`` who follow either account."""
     sizes = audience_sizes(edges)
     sized = attach(attach(pairs, sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
-    return sized.selectExpr(*pairs.columns, f"overlap / (n_fans + rec_n_fans - overlap) AS {name}")
+    return sized.selectExpr(*pairs.columns, "overlap / (n_fans + rec_n_fans - overlap) AS score")

@@ -1,6 +1,7 @@
 """The follow graph as two tables: the live store that jobs update, and snapshots of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.operators.follows import PAIR, edge_changes, edge_states
@@ -28,6 +29,16 @@ class EdgeTable(KeyedTable):
         """``src, dst`` of the edges that exist now, or existed before the labelled write."""
         return self.read(before).where("is_following").select(PAIR)
 
+    def record(self, events: DataFrame, label: str) -> None:
+        """Store the events' effect, at a cost that does not depend on the size of the graph.
+
+        Only stored rows at least as new as the events can overrule them. Unless messages are delivered
+        again or out of order there are none, and Parquet's statistics skip every file.
+        """
+        first_seq = events.agg(F.min("seq")).first()[0]
+        as_new = self._overlay(self._layers(), lambda rows: rows.where(F.col("seq") >= first_seq))
+        self.upsert(edge_changes(edge_states(events), as_new), label)
+
     def apply(self, events: DataFrame, label: str) -> DataFrame:
         """Store the events' effect and return ``src, dst, change``: 1 if the edge came, -1 if it went, else 0.
 

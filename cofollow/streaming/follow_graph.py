@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cofollow.operators.follows import edge_changes, edge_states
 from cofollow.operators.parsing import parse_follow_events
 from cofollow.operators.recommend import recommend
 from cofollow.operators.roles import audience_edges, made_by, select_seeds
@@ -28,18 +27,12 @@ class FollowGraph(StreamJob):
         events = parse_follow_events(batch.select("seq", "payload"), self._quarantine.for_run(label))
         in_parallel(
             lambda: self._graph.add_users(follow_ends(events), label),
-            lambda: self._update_edges(events, label),
+            lambda: self._graph.edges.record(events, label),
         )
 
     def result(self) -> DataFrame:
         return self._graph.edges.follows()
 
-    def _update_edges(self, events: DataFrame, label: str) -> None:
-        first_seq = events.agg(F.min("seq")).first()[0]
-        # Only stored rows at least as new as the batch can overrule it. Normally the scan skips every file.
-        as_new = self._graph.edges.read().where(F.col("seq") >= first_seq)
-        self._graph.edges.upsert(edge_changes(edge_states(events), as_new), label)
-
 
 def maintain_follow_graph(
     messages: DataFrame, graph: GraphStore, checkpoint: str, quarantine: Quarantine, interval: str | None = None

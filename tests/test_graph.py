@@ -96,6 +96,13 @@ def test_hub_is_spread_over_tasks(spark, monkeypatch, no_broadcast):
     assert sum(per_task.values()) == 3000 and max(per_task.values()) < 1000
 
 
+def test_edges_are_not_shuffled_again(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(routes, "EDGES_PER_TASK", (100, 100))
+    edges = spark.range(1300).selectExpr("string(id) AS a", "string(-id) AS b")
+    with Routes(edges, "a", "b") as spread:
+        assert spread.send(edges.selectExpr("a AS uid")).rdd.getNumPartitions() == 13
+
+
 def test_spreading_hubs_changes_no_score(spark, odd_archive, monkeypatch):
     monkeypatch.setattr(routes, "EDGES_PER_TASK", (100, 100))
     scores = graph_measures.hubs_and_authorities(spark, odd_archive)

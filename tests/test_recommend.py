@@ -111,6 +111,16 @@ def test_bots_that_follow_everyone_cost_linear_work(spark, n_bots, paths_per_see
     assert co_follows.narrowed(min_overlap=2, k=30).n_paths == paths_per_seed * 5000
 
 
+def test_other_giants_do_not_break_the_ties_of_the_widest(spark):
+    streamers = spark.range(4000).selectExpr("id", "string(id) AS uid", "true AS is_seed", "true AS is_candidate")
+    picked = streamers.selectExpr("*", "explode(sequence(0, 40)) AS bot").where(
+        "bot = 0 OR pmod(hash(id, bot), 25) = 0"
+    )
+    co_follows = CoFollows.of(picked.selectExpr("string(bot) AS fan", "uid", "is_seed", "is_candidate"))
+    of_the_others = co_follows.n_paths - 4000 * 4000
+    assert co_follows.narrowed(min_overlap=0, k=30).n_paths <= of_the_others + 31 * 4000
+
+
 def test_one_wide_fan_is_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE", 20)
     monkeypatch.setattr(overlap, "PATHS_PER_TASK", (10_000, 10_000))
