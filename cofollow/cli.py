@@ -34,7 +34,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "day": {"type": date.fromisoformat, "help": "the day to process (default: yesterday)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to load (default: all)"},
     "files": {"type": int, "help": "number of list files (default: one per task)"},
-    "first_day": {"type": date.fromisoformat, "help": "first day of the range"},
+    "first_day": {"type": date.fromisoformat, "help": "first day to merge (default, if optional: the latest Sunday)"},
     "follows": {"help": "Parquet table of src, dst"},
     "graph": {"help": "folder of the live graph"},
     "interval": {"help": "time between batches, such as '1 minute' (default: stop once caught up)"},
@@ -44,7 +44,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "messages": {"help": "Parquet table of the topic's messages"},
     "min_level": {"type": int, "help": "lowest level of a seed or candidate"},
     "min_overlap": {"type": int, "help": "shared fans that a pair must exceed"},
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
     "only_shards": {"type": int, "nargs": "+", "help": "the shards to make (default: all)"},
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for malformed input"},
@@ -74,6 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         _add_options(subparsers.add_parser(name, help=command.__doc__, description=command.__doc__), command)
+    query = subparsers.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

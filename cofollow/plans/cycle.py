@@ -37,12 +37,10 @@ class Deployment:
 def run_weekly_cycle(site: Deployment, run: WeeklyRun, published_at: datetime, first_day: date | None = None) -> None:
     """Drain the topic, merge the days from ``first_day`` on, refresh the flags, make the lists and publish them.
 
-    ``first_day`` is by default the Sunday that ends the reporting week, or yesterday if that is earlier.
     A failed job stops the cycle. Each finished job leaves a note, and a restart on the same run date skips it.
     """
     graph, logs, quarantine = site.graph, site.logs, site.quarantine
-    last_day = day_before(run.run_date)
-    first_day = first_day or min(run.week.end, last_day)
+    first_day, last_day = first_day or run.first_unmerged_day, day_before(run.run_date)
     list_files = run.folder(site.output, "lists")
     jobs = {
         "follows": lambda: FollowGraph(graph, quarantine).catch_up(site.messages, site.checkpoint),

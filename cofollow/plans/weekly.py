@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.functions.calendar import ReportingWeek, reporting_week
+from cofollow.functions.calendar import ReportingWeek, day_before, reporting_week
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, Recommender, collect_rec_lists
 from cofollow.operators.roles import MIN_LEVEL, select_seeds
 from cofollow.operators.serving import serving_rows
@@ -53,6 +53,11 @@ class WeeklyRun:
         """The reporting week, which gives the activity cutoff and the name of the output folder."""
         return reporting_week(self.run_date, self.tz)
 
+    @property
+    def first_unmerged_day(self) -> date:
+        """Where the run's daily merges begin by default: the Sunday that ends the week, or yesterday if earlier."""
+        return min(self.week.end, day_before(self.run_date))
+
     def folder(self, output: str, name: str) -> str:
         """One of the week's folders under the output root."""
         if not output:

@@ -2,5 +2,5 @@
 
 A job runs for real, on files and stores restored from the archive into scratch folders, and the query
 returns what it stored. Where a result is fixed, the ``..._SQL`` constant beside the query states it in
-plain DuckDB SQL over the same tables, and the tests compare the two.
+plain DuckDB SQL over the same tables, for the default run date, and the tests compare the two.
 """

@@ -1,18 +1,15 @@
 """Reports on broadcasts and their ratings."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.analytics import broadcasts
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import RUN_DATE, events_of, ratings_of, recent_ratings_of, users_of
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
 
 
 def rating_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamer's latest three ratings, the rule that they pass and the level needed for a flag."""
-    return broadcasts.rating_verdicts(recent_ratings_of(spark, folder))
+    return broadcasts.rating_verdicts(Archive(spark, folder).recent_ratings())
 
 
 RATING_RULE_VERDICTS_SQL = f"""
@@ -23,7 +20,7 @@ FROM verdicts JOIN (SELECT uid, count(*) AS n_ratings FROM recent_ratings GROUP
 
 def streamer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamer's last 30 days summed up, and ranked by gift income within the area."""
-    return broadcasts.streamer_scorecard(recent_ratings_of(spark, folder, details=True))
+    return broadcasts.streamer_scorecard(Archive(spark, folder).recent_ratings(details=True))
 
 
 STREAMER_SCORECARD_SQL = f"""
@@ -40,7 +37,7 @@ FROM merged GROUP BY area, uid"""
 
 def grade_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How a streamer's grade predicts their next one, which is what the latest-three rules rely on."""
-    return broadcasts.grade_transitions(ratings_of(spark, folder))
+    return broadcasts.grade_transitions(Archive(spark, folder).ratings())
 
 
 GRADE_TRANSITIONS_SQL = f"""
@@ -56,8 +53,9 @@ FROM steps WHERE to_grade IS NOT NULL GROUP BY from_grade, to_grade"""
 
 def backtest_rating_rules(spark: SparkSession, folder: str) -> DataFrame:
     """How often streamers would have gained and lost their flag over the last 15 run dates."""
-    lines = Archive(spark, folder).table("rating_lines")
-    return broadcasts.backtest_rating_rules(users_of(spark, folder), lines, RUN_DATE - timedelta(days=14), RUN_DATE)
+    archive = Archive(spark, folder)
+    lines = archive.table("rating_lines")
+    return broadcasts.backtest_rating_rules(archive.users(), lines, archive.days_back(14), archive.run_date)
 
 
 BACKTEST_RATING_RULES_SQL = f"""
@@ -76,7 +74,8 @@ FROM outcomes GROUP BY uid HAVING n_days > 0"""
 
 def follows_during_broadcasts(spark: SparkSession, folder: str) -> DataFrame:
     """The follows and unfollows that each streamer got while on air."""
-    return broadcasts.follows_during_broadcasts(ratings_of(spark, folder, details=True), events_of(spark, folder))
+    archive = Archive(spark, folder)
+    return broadcasts.follows_during_broadcasts(archive.ratings(details=True), archive.events())
 
 
 FOLLOWS_DURING_BROADCASTS_SQL = f"""

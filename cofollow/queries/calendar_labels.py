@@ -9,8 +9,7 @@ from cofollow.analytics import broadcasts
 from cofollow.analytics.activity import dated_activity, normalised_times
 from cofollow.operators import dates
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import RUN_START, activity_of, ratings_of, users_of
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
 
 _ACTIVE_DAYS = f"""
 WITH {sql.ACTIVITY},
@@ -34,7 +33,7 @@ FROM level_lines"""
 
 def with_formatted_time(spark: SparkSession, folder: str) -> DataFrame:
     """Every activity time as readable text, whether it was logged in seconds or milliseconds."""
-    return dates.with_formatted_time(activity_of(spark, folder).select("uid", "raw_time"), "raw_time")
+    return dates.with_formatted_time(Archive(spark, folder).activity().select("uid", "raw_time"), "raw_time")
 
 
 WITH_FORMATTED_TIME_SQL = f"""
@@ -44,7 +43,7 @@ SELECT uid, raw_time, {_FORMATTED.format("%Y-%m-%d %H:%M:%S")} AS time_text FROM
 
 def format_mixed_epochs(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's distinct activity times in one unit, as text and as an hourly key."""
-    return normalised_times(activity_of(spark, folder))
+    return normalised_times(Archive(spark, folder).activity())
 
 
 FORMAT_MIXED_EPOCHS_SQL = f"""
@@ -82,7 +81,8 @@ WITH_SHIFTED_DAY_SQL = f"{_ACTIVE_DAYS} SELECT *, strftime(active_day - 1, '%Y%m
 
 def with_run_time(spark: SparkSession, folder: str) -> DataFrame:
     """The users stamped with a run time of six in the morning."""
-    return dates.with_run_time(users_of(spark, folder), as_of=RUN_START + timedelta(hours=6))
+    archive = Archive(spark, folder)
+    return dates.with_run_time(archive.users(), as_of=archive.run_start + timedelta(hours=6))
 
 
 WITH_RUN_TIME_SQL = "SELECT *, '202401310600' AS run_stamp, 1706680800000 AS run_ms FROM graph_users"
@@ -101,7 +101,7 @@ WITH_REPORTING_WEEK_SQL = f"{_ACTIVE_DAYS} SELECT *, {_REPORTING_WEEK.format('ac
 
 def label_rating_days(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamer's broadcast days with the folder keys and reporting week of a run on that day."""
-    return broadcasts.label_rating_days(ratings_of(spark, folder))
+    return broadcasts.label_rating_days(Archive(spark, folder).ratings())
 
 
 LABEL_RATING_DAYS_SQL = f"""
@@ -114,4 +114,4 @@ FROM days WHERE rated_day IS NOT NULL"""
 
 
 def _active_days(spark: SparkSession, folder: str) -> DataFrame:
-    return dated_activity(activity_of(spark, folder)).selectExpr("uid", "day AS active_day").distinct()
+    return dated_activity(Archive(spark, folder).activity()).selectExpr("uid", "day AS active_day").distinct()

@@ -2,38 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cofollow.queries.common import activity_of, audience_of, events_of, follows_of, ratings_of
+from cofollow.queries.archive import Archive
 from cofollow.sketches import audiences, counting
-from cofollow.sources.archive import Archive
 from cofollow.storage.tables import store_table
 
 
 def approx_recommend(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly lists, approximately, without walking the paths of fans who follow very many accounts."""
-    return audiences.approx_recommend(audience_of(spark, folder))
+    return audiences.approx_recommend(Archive(spark, folder).audience())
 
 
 def approx_similar_audiences(spark: SparkSession, folder: str) -> DataFrame:
     """Nearly all pairs of streamers with much the same fans, such as second accounts."""
-    return audiences.similar_audiences(audience_of(spark, folder))
+    return audiences.similar_audiences(Archive(spark, folder).audience())
 
 
 def approx_two_hop_reach(spark: SparkSession, folder: str) -> DataFrame:
     """About how many people each account reaches through its fans and their fans."""
-    return counting.two_hop_reach(follows_of(spark, folder))
+    return counting.two_hop_reach(Archive(spark, folder).follows())
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Daily, weekly and monthly active users per country, merged from stored daily sketches."""
-    sketches = counting.daily_user_sketches(activity_of(spark, folder, details=True))
-    return counting.estimate_active_users(store_table(sketches, Archive(spark, folder).scratch("sketches")))
+    archive = Archive(spark, folder)
+    sketches = counting.daily_user_sketches(archive.activity(details=True))
+    return counting.estimate_active_users(store_table(sketches, archive.scratch("sketches")))
 
 
 def approx_broadcast_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of length, viewers, watch time and gift income for each area and grade."""
-    return counting.broadcast_quantiles(ratings_of(spark, folder, details=True))
+    return counting.broadcast_quantiles(Archive(spark, folder).ratings(details=True))
 
 
 def approx_hot_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that send or receive at least half a percent of all follows and unfollows."""
-    return counting.hot_accounts(events_of(spark, folder))
+    return counting.hot_accounts(Archive(spark, folder).events())

@@ -8,24 +8,15 @@ from cofollow.operators import ratings, users
 from cofollow.operators.serving import is_live
 from cofollow.plans import flags
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import (
-    LAST_30_DAYS,
-    RUN_DATE,
-    RUN_START,
-    YESTERDAY,
-    recent_rating_lines_of,
-    recent_ratings_of,
-    users_of,
-)
+from cofollow.queries.archive import Archive
 from cofollow.scaling.parallel import in_parallel
-from cofollow.sources.archive import Archive
 
 _VERDICTS = f"WITH {sql.RATINGS}, {sql.verdicts()}"
 
 
 def latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamer's newest three ratings of the last 30 days."""
-    return ratings.latest_ratings(recent_ratings_of(spark, folder))
+    return ratings.latest_ratings(Archive(spark, folder).recent_ratings())
 
 
 LATEST_RATINGS_SQL = f"{_VERDICTS} SELECT video_id, uid, rating, rated_s, rn FROM newest"
@@ -58,7 +49,7 @@ QUALIFIED_USERS_SQL = f"{_VERDICTS} SELECT uid, min_level FROM verdicts WHERE th
 
 def set_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The users with the flags that the last 30 days earn added to the stored ones."""
-    return users.set_flags(users_of(spark, folder), ratings.rule_verdicts(latest_ratings(spark, folder)))
+    return users.set_flags(Archive(spark, folder).users(), ratings.rule_verdicts(latest_ratings(spark, folder)))
 
 
 _ADDED_FLAGS = """
@@ -70,7 +61,7 @@ SET_FLAGS_SQL = f"{_VERDICTS} {_ADDED_FLAGS}"
 
 def count_flagged(spark: SparkSession, folder: str) -> DataFrame:
     """The number of stored users with flag 1."""
-    return users.count_flagged(users_of(spark, folder))
+    return users.count_flagged(Archive(spark, folder).users())
 
 
 COUNT_FLAGGED_SQL = "SELECT count(*) AS n_flagged FROM graph_users WHERE flag = 1"
@@ -89,8 +80,10 @@ RESET_FLAGS_SQL = "SELECT uid, last_active_ms, user_level, IF(flag = 1, 0, flag)
 def refresh_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The stored users after the weekly job decided all flags anew from 30 folders of ratings."""
     archive = Archive(spark, folder)
-    graph, reports = in_parallel(archive.restore_users, lambda: archive.restore_logs("rating_lines", LAST_30_DAYS))
-    flags.run_flag_refresh(graph, reports, archive.quarantine(), RUN_DATE)
+    graph, reports = in_parallel(
+        archive.restore_users, lambda: archive.restore_logs("rating_lines", archive.last_30_days)
+    )
+    flags.run_flag_refresh(graph, reports, archive.quarantine(), archive.run_date)
     return graph.users.read()
 
 
@@ -100,8 +93,10 @@ REFRESH_FLAGS_SQL = f"{_VERDICTS}, {sql.reflagged('graph_users')} SELECT * FROM
 def flag_from_one_day(spark: SparkSession, folder: str) -> DataFrame:
     """The stored users after the rules ran on yesterday's ratings alone, clearing nobody."""
     archive = Archive(spark, folder)
-    graph, reports = in_parallel(archive.restore_users, lambda: archive.restore_logs("rating_lines", [YESTERDAY]))
-    flags.run_one_day_flags(graph, reports, archive.quarantine(), YESTERDAY)
+    graph, reports = in_parallel(
+        archive.restore_users, lambda: archive.restore_logs("rating_lines", [archive.yesterday])
+    )
+    flags.run_one_day_flags(graph, reports, archive.quarantine(), archive.yesterday)
     return graph.users.read()
 
 
@@ -114,9 +109,9 @@ one_day AS (SELECT DISTINCT * FROM rating_copies WHERE {sql.YESTERDAY}), {sql.ve
 def preview_flag_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Before the weekly refresh: who would gain or lose the flag, and how many live lists show them now."""
     archive = Archive(spark, folder)
-    stored = archive.table("graph_users")
-    live = archive.table("served_lists").where(is_live(F.lit(RUN_START)))
-    return flag_changes(stored, flags.refresh_flags(stored, recent_rating_lines_of(spark, folder)), live)
+    stored = archive.users()
+    live = archive.table("served_lists").where(is_live(F.lit(archive.run_start)))
+    return flag_changes(stored, flags.refresh_flags(stored, archive.recent_rating_lines()), live)
 
 
 PREVIEW_FLAG_CHANGES_SQL = f"""{_VERDICTS}, {sql.SERVED}

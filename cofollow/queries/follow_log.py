@@ -6,13 +6,13 @@ from cofollow.analytics import follows as history
 from cofollow.operators import follows
 from cofollow.plans.loads import compact_follow_log
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import events_of, follows_of
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
 
 
 def add_follows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored edges plus every pair that the topic shows being followed."""
-    return follows.add_follows(follows_of(spark, folder), events_of(spark, folder).where("is_follow"))
+    archive = Archive(spark, folder)
+    return follows.add_follows(archive.follows(), archive.events().where("is_follow"))
 
 
 ADD_FOLLOWS_SQL = f"""
@@ -22,7 +22,8 @@ SELECT src, dst FROM graph_follows UNION SELECT src, dst FROM follow_events WHER
 
 def remove_follows(spark: SparkSession, folder: str) -> DataFrame:
     """The stored edges without any pair that the topic shows being unfollowed."""
-    return follows.remove_follows(follows_of(spark, folder), events_of(spark, folder).where("NOT is_follow"))
+    archive = Archive(spark, folder)
+    return follows.remove_follows(archive.follows(), archive.events().where("NOT is_follow"))
 
 
 REMOVE_FOLLOWS_SQL = f"""
@@ -46,7 +47,8 @@ QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_s DESC NULLS LAS
 
 def follower_growth_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's real daily gains and losses of fans, and its running fan count."""
-    return history.follower_growth_daily(events_of(spark, folder), follows_of(spark, folder))
+    archive = Archive(spark, folder)
+    return history.follower_growth_daily(archive.events(), archive.follows())
 
 
 FOLLOWER_GROWTH_DAILY_SQL = f"""
@@ -65,7 +67,7 @@ FROM daily"""
 
 def follow_spells(spark: SparkSession, folder: str) -> DataFrame:
     """From when to when each fan followed each account."""
-    return history.follow_spells(events_of(spark, folder))
+    return history.follow_spells(Archive(spark, folder).events())
 
 
 FOLLOW_SPELLS_SQL = f"""
@@ -80,7 +82,7 @@ FROM switches WINDOW in_order AS (PARTITION BY src, dst ORDER BY event_s, seq) Q
 
 def follow_churn_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that follow many and quickly unfollow, which distorts overlaps."""
-    return history.follow_churn_accounts(events_of(spark, folder))
+    return history.follow_churn_accounts(Archive(spark, folder).events())
 
 
 FOLLOW_CHURN_ACCOUNTS_SQL = f"""

@@ -12,9 +12,8 @@ from cofollow.graph.triangles import triangle_counts
 from cofollow.operators.dates import with_run_time
 from cofollow.operators.roles import active_fans, eligible_candidates, made_by
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import RUN_DATE, RUN_START, SINCE_MS, activity_of, audience_of, follows_of, graph_of
+from cofollow.queries.archive import Archive
 from cofollow.sources import graph as snapshots
-from cofollow.sources.archive import Archive
 
 _ACCOUNTS = "accounts AS (SELECT uid FROM graph_users UNION SELECT unnest([src, dst]) FROM graph_follows)"
 _FRIENDS = """
@@ -47,7 +46,10 @@ READ_GRAPH_SQL = "SELECT uid, last_active_ms, user_level, flag FROM graph_users"
 
 def snapshot_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's degrees in a new snapshot, stamped with the run time. Edge ends without a user are marked."""
-    return with_run_time(account_degrees(*_snapshot(spark, folder), SINCE_MS), as_of=RUN_START + timedelta(hours=6))
+    archive = Archive(spark, folder)
+    return with_run_time(
+        account_degrees(*_snapshot(spark, folder), archive.since_ms), as_of=archive.run_start + timedelta(hours=6)
+    )
 
 
 SNAPSHOT_GRAPH_SQL = f"""
@@ -63,7 +65,7 @@ FROM accounts"""
 
 def follow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's PageRank after 20 steps."""
-    return influence.pagerank(*graph_of(spark, folder))
+    return influence.pagerank(*Archive(spark, folder).graph())
 
 
 _PAGERANK_STEP = """,
@@ -84,8 +86,9 @@ SELECT * FROM scores_20"""
 
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Streamers scored by the quality of their active fans, and fans by the quality of the streamers they pick."""
-    users, follows = graph_of(spark, folder)
-    return influence.hubs_and_authorities(made_by(follows, active_fans(users, SINCE_MS)))
+    archive = Archive(spark, folder)
+    users, follows = archive.graph()
+    return influence.hubs_and_authorities(made_by(follows, active_fans(users, archive.since_ms)))
 
 
 _HUBS_STEP = """,
@@ -106,8 +109,9 @@ FROM hubs_10 FULL JOIN authorities_10 USING (uid)"""
 
 def hops_from_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """How many follows separate each account from the nearest recommendable streamer, as a measure of trust."""
-    users, follows = graph_of(spark, folder)
-    return influence.hops_from(eligible_candidates(users, SINCE_MS), users, follows)
+    archive = Archive(spark, folder)
+    users, follows = archive.graph()
+    return influence.hops_from(eligible_candidates(users, archive.since_ms), users, follows)
 
 
 HOPS_FROM_CANDIDATES_SQL = f"""
@@ -122,7 +126,7 @@ SELECT uid, hops, nearest_uid FROM accounts LEFT JOIN reached USING (uid)"""
 
 def mutual_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """The triangles of mutual follows around each account, which tell tight circles from audiences."""
-    return triangle_counts(friendships(follows_of(spark, folder)))
+    return triangle_counts(friendships(Archive(spark, folder).follows()))
 
 
 MUTUAL_TRIANGLES_SQL = f"""
@@ -137,7 +141,7 @@ FROM friends LEFT JOIN closed USING (a) GROUP BY a"""
 
 def mutual_follow_components(spark: SparkSession, folder: str) -> DataFrame:
     """The islands of accounts that mutual follows connect."""
-    return groups.connected_components(friendships(follows_of(spark, folder)))
+    return groups.connected_components(friendships(Archive(spark, folder).follows()))
 
 
 MUTUAL_FOLLOW_COMPONENTS_SQL = f"""
@@ -147,12 +151,12 @@ SELECT uid, label AS component, count(*) OVER (PARTITION BY label) AS component_
 
 def mutual_follow_cores(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's core number among mutual follows, which exposes dense follow-for-follow rings."""
-    return core_numbers(friendships(follows_of(spark, folder)))
+    return core_numbers(friendships(Archive(spark, folder).follows()))
 
 
 def shared_address_rings(spark: SparkSession, folder: str) -> DataFrame:
     """Rings of accounts that log in from the same addresses, which point to fan farms."""
-    return groups.shared_address_rings(activity_of(spark, folder, details=True))
+    return groups.shared_address_rings(Archive(spark, folder).activity(details=True))
 
 
 SHARED_ADDRESS_RINGS_SQL = f"""
@@ -167,7 +171,7 @@ SELECT uid, label AS ring, count(*) OVER (PARTITION BY label) AS ring_size FROM
 
 def streamer_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Streamers with similar audiences, grouped by ten steps of label propagation."""
-    return groups.label_communities(groups.similar_audience_pairs(audience_of(spark, folder)))
+    return groups.label_communities(groups.similar_audience_pairs(Archive(spark, folder).audience()))
 
 
 _VOTING_STEP = """,
@@ -190,5 +194,5 @@ SELECT uid, label AS community, count(*) OVER (PARTITION BY label) AS community_
 def _snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     archive = Archive(spark, folder)
     root = archive.scratch("snapshots")
-    snapshots.write_graph(*archive.graph(), root, day_key(RUN_DATE))
+    snapshots.write_graph(*archive.graph(), root, day_key(archive.run_date))
     return snapshots.read_graph(spark, root)

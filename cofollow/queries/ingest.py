@@ -8,9 +8,8 @@ from cofollow.functions.calendar import day_key, midnight_ms
 from cofollow.operators import parsing, users
 from cofollow.plans import loads
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import LAST_30_DAYS, YESTERDAY, activity_of, events_of, levels_of
+from cofollow.queries.archive import Archive
 from cofollow.sources import logs
-from cofollow.sources.archive import Archive
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,8 +23,9 @@ READ_LINES_SQL = "SELECT raw_line FROM level_lines"
 
 def read_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the 30 rating folders before the run date, out of all that exist."""
-    root = Archive(spark, folder).restore_logs("rating_lines")
-    return logs.read_daily(spark, root, YESTERDAY, len(LAST_30_DAYS), skip_missing=True)
+    archive = Archive(spark, folder)
+    root = archive.restore_logs("rating_lines")
+    return logs.read_daily(spark, root, archive.yesterday, len(archive.last_30_days), skip_missing=True)
 
 
 READ_DAILY_SQL = f"SELECT log_day, raw_line FROM rating_lines WHERE {sql.LAST_30_DAYS}"
@@ -45,7 +45,7 @@ READ_FOLLOW_STREAM_SQL = "SELECT seq, msg_key, arrived_at, payload FROM follow_m
 
 def parse_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The user and time of every valid activity line."""
-    return activity_of(spark, folder).select("log_day", "uid", "active_ms")
+    return Archive(spark, folder).activity().select("log_day", "uid", "active_ms")
 
 
 PARSE_ACTIVITY_SQL = f"WITH {sql.ACTIVITY} SELECT log_day, uid, active_ms FROM activity"
@@ -53,7 +53,7 @@ PARSE_ACTIVITY_SQL = f"WITH {sql.ACTIVITY} SELECT log_day, uid, active_ms FROM a
 
 def parse_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid line of the level dumps, typed."""
-    return levels_of(spark, folder)
+    return Archive(spark, folder).levels()
 
 
 PARSE_LEVELS_SQL = f"WITH {sql.LEVELS} SELECT * EXCLUDE (changed) FROM levels"
@@ -61,7 +61,8 @@ PARSE_LEVELS_SQL = f"WITH {sql.LEVELS} SELECT * EXCLUDE (changed) FROM levels"
 
 def changed_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The dump rows that were updated since the start of the day before the run."""
-    return users.changed_levels(levels_of(spark, folder), midnight_ms(YESTERDAY))
+    archive = Archive(spark, folder)
+    return users.changed_levels(archive.levels(), midnight_ms(archive.yesterday))
 
 
 CHANGED_LEVELS_SQL = f"WITH {sql.LEVELS} SELECT * EXCLUDE (changed) FROM levels WHERE updated_ms >= 1706572800000"
@@ -77,7 +78,7 @@ PARSE_RATINGS_SQL = f"WITH {sql.RATINGS} SELECT log_day, video_id, uid, rating,
 
 def parse_follow_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every follow and unfollow on the topic."""
-    return events_of(spark, folder)
+    return Archive(spark, folder).events()
 
 
 PARSE_FOLLOW_EVENTS_SQL = f"WITH {sql.EVENTS} SELECT seq, arrived_at, src, dst, is_follow, event_s FROM follow_events"
@@ -175,7 +176,7 @@ def audit_daily_folders(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps and invalid, late and repeated lines in each of the last 30 activity and rating folders."""
     archive = Archive(spark, folder)
     activity, ratings = archive.table("activity_lines"), archive.table("rating_lines")
-    return audit.audit_daily_folders(activity, ratings, LAST_30_DAYS[0], YESTERDAY)
+    return audit.audit_daily_folders(activity, ratings, archive.last_30_days[0], archive.yesterday)
 
 
 AUDIT_DAILY_FOLDERS_SQL = f"""

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cofollow.analytics import coverage, lists
 from cofollow.operators.parsing import parse_lists
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import NEWER_LIST_WEEK, OLDER_LIST_WEEK, SINCE_MS, events_of, graph_of
+from cofollow.queries.archive import Archive
 from cofollow.recommenders.viewers import recommend_for_viewers
-from cofollow.sources.archive import Archive
 
 
 def eligibility_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Why each user does or does not get a published list this week."""
-    return coverage.eligibility_funnel(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return coverage.eligibility_funnel(*archive.graph(), archive.since_ms)
 
 
 ELIGIBILITY_FUNNEL_SQL = f"""
@@ -31,7 +31,8 @@ FROM graph_users LEFT JOIN audiences USING (uid) LEFT JOIN best USING (uid)"""
 
 def sweep_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """How the level gate and the overlap threshold change the coverage of the lists."""
-    return coverage.sweep_thresholds(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return coverage.sweep_thresholds(*archive.graph(), archive.since_ms)
 
 
 SWEEP_THRESHOLDS_SQL = f"""
@@ -53,7 +54,8 @@ FROM gated LEFT JOIN lengths USING (min_level, min_overlap, uid) GROUP BY min_le
 
 def candidate_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How the week's list places spread over the candidates, including those who get none."""
-    return coverage.candidate_exposure(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return coverage.candidate_exposure(*archive.graph(), archive.since_ms)
 
 
 CANDIDATE_EXPOSURE_SQL = f"""
@@ -65,9 +67,10 @@ FROM candidates c LEFT JOIN ranked r ON r.rec_uid = c.uid GROUP BY c.uid"""
 
 def evaluate_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The viewers' personal lists scored against the follows that they made afterwards."""
-    users, follows = graph_of(spark, folder)
-    targets = lists.later_follows(users, follows, events_of(spark, folder), SINCE_MS)
-    return lists.evaluate_lists(recommend_for_viewers(users, follows, SINCE_MS), targets)
+    archive = Archive(spark, folder)
+    users, follows = archive.graph()
+    targets = lists.later_follows(users, follows, archive.events(), archive.since_ms)
+    return lists.evaluate_lists(recommend_for_viewers(users, follows, archive.since_ms), targets)
 
 
 EVALUATE_RECOMMENDATIONS_SQL = f"""
@@ -86,8 +89,9 @@ FROM cutoffs LEFT JOIN per_user USING (k) GROUP BY k"""
 
 def list_turnover(spark: SparkSession, folder: str) -> DataFrame:
     """Two weeks' list files compared owner by owner, to see what a publication would change."""
+    archive = Archive(spark, folder)
     return lists.list_turnover(
-        parse_lists(Archive(spark, folder).table("list_lines")), OLDER_LIST_WEEK, NEWER_LIST_WEEK
+        parse_lists(archive.table("list_lines")), archive.weeks_back(2), archive.weeks_back(1)
     )
 
 
@@ -108,7 +112,8 @@ FROM compared"""
 
 def served_list_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """By list position, how often a streamer's new fan goes on to follow the suggestion."""
-    return lists.served_list_conversion(events_of(spark, folder), Archive(spark, folder).table("served_lists"))
+    archive = Archive(spark, folder)
+    return lists.served_list_conversion(archive.events(), archive.table("served_lists"))
 
 
 SERVED_LIST_CONVERSION_SQL = f"""

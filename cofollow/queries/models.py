@@ -1,71 +1,75 @@
 """Models fitted on the earlier part of an archive and applied to the rest."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.functions.calendar import midnight_s
 from cofollow.learning import broadcasts, embeddings, follows, inactivity, tastes
-from cofollow.queries.common import RUN_DATE, SINCE_MS, activity_of, events_of, graph_of, ratings_of
-from cofollow.scaling.scratch import scratch_path
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
 
-# Where learning ends and prediction begins. The topic reaches back only about a week, so its cutoffs are later.
-LOG_CUTOFF = RUN_DATE - timedelta(days=7)
-UNFOLLOW_CUTOFF = RUN_DATE - timedelta(days=3)
-RERANKING_CUTOFF = RUN_DATE - timedelta(days=2)
+# The days before the run that are predicted and not learned from. The topic reaches back only about a week.
+HELD_OUT_LOG_DAYS = 7
+HELD_OUT_UNFOLLOW_DAYS = 3
+HELD_OUT_IMPRESSION_DAYS = 2
 
 
 def learn_viewer_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten new streamers for each active viewer, learned from who follows whom, and whether each was followed later."""
+    archive = Archive(spark, folder)
     learned = tastes.learn_viewer_recommendations(
-        *graph_of(spark, folder), events_of(spark, folder), SINCE_MS, scratch_path(spark, "model")
+        *archive.graph(), archive.events(), archive.since_ms, archive.scratch("model")
     )
     return learned.predictions
 
 
 def learn_list_reranking(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each suggestion shown to a new fan is followed, for reordering the served lists."""
+    archive = Archive(spark, folder)
     learned = follows.learn_list_reranking(
-        *graph_of(spark, folder),
-        events_of(spark, folder),
-        ratings_of(spark, folder),
-        Archive(spark, folder).table("served_lists"),
-        midnight_s(RERANKING_CUTOFF),
-        scratch_path(spark, "model"),
+        *archive.graph(),
+        archive.events(),
+        archive.ratings(),
+        archive.table("served_lists"),
+        midnight_s(archive.days_back(HELD_OUT_IMPRESSION_DAYS)),
+        archive.scratch("model"),
     )
     return learned.predictions.drop("list_position")
 
 
 def learn_unfollow_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each stored follow is undone in the coming days."""
+    archive = Archive(spark, folder)
     learned = follows.learn_unfollow_risk(
-        *graph_of(spark, folder),
-        events_of(spark, folder),
-        ratings_of(spark, folder),
-        activity_of(spark, folder),
-        midnight_s(UNFOLLOW_CUTOFF),
-        scratch_path(spark, "model"),
+        *archive.graph(),
+        archive.events(),
+        archive.ratings(),
+        archive.activity(),
+        midnight_s(archive.days_back(HELD_OUT_UNFOLLOW_DAYS)),
+        archive.scratch("model"),
     )
     return learned.predictions
 
 
 def learn_broadcast_grade(spark: SparkSession, folder: str) -> DataFrame:
     """A grade proposed from the audience figures for each later or ungraded broadcast."""
-    ratings = ratings_of(spark, folder, details=True)
-    return broadcasts.learn_broadcast_grade(ratings, midnight_s(LOG_CUTOFF), scratch_path(spark, "model")).predictions
+    archive = Archive(spark, folder)
+    ratings, cutoff = archive.ratings(details=True), archive.days_back(HELD_OUT_LOG_DAYS)
+    return broadcasts.learn_broadcast_grade(ratings, midnight_s(cutoff), archive.scratch("model")).predictions
 
 
 def learn_inactivity(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each recently active user is silent next week."""
-    return inactivity.learn_inactivity(activity_of(spark, folder), LOG_CUTOFF, scratch_path(spark, "model")).predictions
+    archive = Archive(spark, folder)
+    cutoff = archive.days_back(HELD_OUT_LOG_DAYS)
+    return inactivity.learn_inactivity(archive.activity(), cutoff, archive.scratch("model")).predictions
 
 
 def learn_streamer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Streamers in eight segments by how often, how long and how successfully they broadcast."""
-    return broadcasts.learn_streamer_segments(ratings_of(spark, folder, details=True), scratch_path(spark, "model"))
+    archive = Archive(spark, folder)
+    return broadcasts.learn_streamer_segments(archive.ratings(details=True), archive.scratch("model"))
 
 
 def learn_streamer_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A unit vector of 16 numbers per streamer, close to those of streamers with similar audiences."""
-    return embeddings.learn_streamer_embeddings(*graph_of(spark, folder), scratch_path(spark, "embeddings"))
+    archive = Archive(spark, folder)
+    return embeddings.learn_streamer_embeddings(*archive.graph(), archive.scratch("embeddings"))

@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from cofollow.analytics.activity import last_countries
 from cofollow.graph.groups import shared_address_rings
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import SINCE_MS, activity_of, graph_of
+from cofollow.queries.archive import Archive
 from cofollow.queries.graph_measures import SHARED_ADDRESS_RINGS_SQL
 from cofollow.recommenders import enrichment, random_walk, rescoring, rules, viewers
 
 
 def recommend_by_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """Lists by the share of audience in common, so that the biggest accounts stop topping them all."""
-    return rescoring.recommend_by_jaccard(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return rescoring.recommend_by_jaccard(*archive.graph(), archive.since_ms)
 
 
 RECOMMEND_BY_JACCARD_SQL = f"""
@@ -26,7 +27,8 @@ QUALIFY rank <= 30"""
 
 def recommend_weighted_fans(spark: SparkSession, folder: str) -> DataFrame:
     """Lists in which each shared fan weighs less the more accounts they follow."""
-    return rescoring.recommend_weighted_fans(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return rescoring.recommend_weighted_fans(*archive.graph(), archive.since_ms)
 
 
 RECOMMEND_WEIGHTED_FANS_SQL = f"""
@@ -39,8 +41,9 @@ FROM paths JOIN weights USING (fan) GROUP BY uid, rec_uid HAVING overlap > 2 QUA
 
 def recommend_one_vote_per_ring(spark: SparkSession, folder: str) -> DataFrame:
     """Lists in which all accounts that log in from the same addresses count as one fan."""
-    rings = shared_address_rings(activity_of(spark, folder, details=True))
-    return rescoring.recommend_one_vote_per_ring(*graph_of(spark, folder), rings, SINCE_MS)
+    archive = Archive(spark, folder)
+    rings = shared_address_rings(archive.activity(details=True))
+    return rescoring.recommend_one_vote_per_ring(*archive.graph(), rings, archive.since_ms)
 
 
 RECOMMEND_ONE_VOTE_PER_RING_SQL = f"""
@@ -57,7 +60,8 @@ GROUP BY a.dst, c.dst HAVING overlap > 2 QUALIFY rank <= 30"""
 
 def recommend_for_viewers(spark: SparkSession, folder: str) -> DataFrame:
     """A personal list for every active viewer, merged from the lists of the streamers they follow."""
-    return viewers.recommend_for_viewers(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return viewers.recommend_for_viewers(*archive.graph(), archive.since_ms)
 
 
 RECOMMEND_FOR_VIEWERS_SQL = f"WITH {sql.VIEWER_LISTS} SELECT * FROM viewer_lists"
@@ -65,7 +69,8 @@ RECOMMEND_FOR_VIEWERS_SQL = f"WITH {sql.VIEWER_LISTS} SELECT * FROM viewer_lists
 
 def recommend_friends_of_friends(spark: SparkSession, folder: str) -> DataFrame:
     """For each active user, the candidates followed by the accounts that the user follows."""
-    return viewers.recommend_friends_of_friends(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return viewers.recommend_friends_of_friends(*archive.graph(), archive.since_ms)
 
 
 RECOMMEND_FRIENDS_OF_FRIENDS_SQL = f"""
@@ -80,8 +85,9 @@ GROUP BY a.src, b.dst HAVING n_links > 2 QUALIFY rank <= 30"""
 
 def fill_short_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly lists, filled up to 30 with the most followed candidates of each seed's country."""
-    countries = last_countries(activity_of(spark, folder, details=True))
-    return enrichment.fill_short_lists(*graph_of(spark, folder), countries, SINCE_MS)
+    archive = Archive(spark, folder)
+    countries = last_countries(archive.activity(details=True))
+    return enrichment.fill_short_lists(*archive.graph(), countries, archive.since_ms)
 
 
 FILL_SHORT_LISTS_SQL = f"""
@@ -99,7 +105,8 @@ FROM offers QUALIFY rank <= 30"""
 
 def explain_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Each recommendation with three shared fans, and whether it is followed already or recommended in return."""
-    return enrichment.explain_recommendations(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return enrichment.explain_recommendations(*archive.graph(), archive.since_ms)
 
 
 EXPLAIN_RECOMMENDATIONS_SQL = f"""
@@ -114,7 +121,8 @@ FROM evidence e"""
 
 def co_follow_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules of the form "fans of these two streamers also follow that one", for follow bundles."""
-    return rules.co_follow_rules(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return rules.co_follow_rules(*archive.graph(), archive.since_ms)
 
 
 CO_FOLLOW_RULES_SQL = f"""
@@ -132,4 +140,5 @@ GROUP BY uid_a, uid_b, dst, n_both, n_fans HAVING support >= 10"""
 
 def random_walk_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Lists by random walks between streamers and fans, which reach beyond two hops."""
-    return random_walk.random_walk_recommendations(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return random_walk.random_walk_recommendations(*archive.graph(), archive.since_ms)

@@ -7,10 +7,9 @@ from cofollow.operators.parsing import parse_lists
 from cofollow.plans.cycle import Deployment, run_weekly_cycle
 from cofollow.plans.publish import run_prune, run_publish
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import LAST_30_DAYS, NEWER_LIST_WEEK, RUN, RUN_START, SINCE_MS, UNMERGED_DAYS
+from cofollow.queries.archive import Archive
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources import shards
-from cofollow.sources.archive import Archive
 from cofollow.sources.logs import LogFolders
 
 
@@ -35,9 +34,11 @@ SELECT {sql.KEY_PREFIX} || uid AS cache_key, rec_uids, 2592000 AS ttl_s FROM fil
 def publish_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The store after the newer week's list files were published over the served lists."""
     archive = Archive(spark, folder)
-    store, list_files = in_parallel(archive.restore_list_store, lambda: archive.restore_list_files(NEWER_LIST_WEEK))
-    run_publish(spark, list_files, store, archive.quarantine(), RUN_START)
-    return store.read(RUN_START)
+    store, list_files = in_parallel(
+        archive.restore_list_store, lambda: archive.restore_list_files(archive.weeks_back(1))
+    )
+    run_publish(spark, list_files, store, archive.quarantine(), archive.run_start)
+    return store.read(archive.run_start)
 
 
 PUBLISH_LISTS_SQL = f"""
@@ -50,7 +51,7 @@ def prune_served_lists(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each live list when the streamers who are no longer recommendable are taken out of the store."""
     archive = Archive(spark, folder)
     store = archive.restore_list_store()
-    return run_prune(store.read(RUN_START), archive.table("graph_users"), store, SINCE_MS)
+    return run_prune(store.read(archive.run_start), archive.users(), store, archive.since_ms)
 
 
 PRUNE_SERVED_LISTS_SQL = f"""
@@ -69,9 +70,9 @@ def weekly_cycle(spark: SparkSession, folder: str) -> DataFrame:
     graph, store, *roots = in_parallel(
         archive.restore_graph,
         archive.restore_list_store,
-        lambda: archive.restore_logs("activity_lines", UNMERGED_DAYS),
-        lambda: archive.restore_logs("level_lines", UNMERGED_DAYS),
-        lambda: archive.restore_logs("rating_lines", LAST_30_DAYS),
+        lambda: archive.restore_logs("activity_lines", archive.unmerged_days),
+        lambda: archive.restore_logs("level_lines", archive.unmerged_days),
+        lambda: archive.restore_logs("rating_lines", archive.last_30_days),
     )
     site = Deployment(
         messages=archive.message_stream(),
@@ -82,8 +83,8 @@ def weekly_cycle(spark: SparkSession, folder: str) -> DataFrame:
         output=archive.scratch("weeks"),
         store=store,
     )
-    run_weekly_cycle(site, RUN, RUN_START)
-    return store.read(RUN_START)
+    run_weekly_cycle(site, archive.run, archive.run_start)
+    return store.read(archive.run_start)
 
 
 WEEKLY_CYCLE_SQL = f"""

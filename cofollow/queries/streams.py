@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import SINCE_MS
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
 from cofollow.streaming.follow_graph import FollowerCounts, FollowGraph, LiveRecommendations
 from cofollow.streaming.follow_signals import FollowBacks, FollowBursts, TrendingStreamers
 from cofollow.streaming.logs import ActivitySessions, RatingVerdicts, UserProperties, activity_and_levels
@@ -24,7 +23,7 @@ MAINTAIN_FOLLOW_GRAPH_SQL = f"WITH {sql.EVENTS} SELECT * FROM final_edges"
 def stream_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's number of fans before the stream and now."""
     archive = Archive(spark, folder)
-    job = FollowerCounts(archive.scratch("state"), archive.table("graph_follows"))
+    job = FollowerCounts(archive.scratch("state"), archive.follows())
     return job.catch_up(archive.message_stream(), archive.scratch("progress"))
 
 
@@ -38,7 +37,7 @@ FROM (SELECT dst AS uid FROM graph_follows UNION SELECT dst FROM follow_events)"
 def stream_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ranked lists, kept current as follows and unfollows arrive."""
     archive = Archive(spark, folder)
-    job = LiveRecommendations(archive.scratch("state"), *archive.graph(), SINCE_MS)
+    job = LiveRecommendations(archive.scratch("state"), *archive.graph(), archive.since_ms)
     return job.catch_up(archive.message_stream(), archive.scratch("progress"))
 
 
@@ -92,7 +91,7 @@ FROM follow_events WHERE is_follow GROUP BY ALL HAVING n_follows >= 10"""
 def stream_follow_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """The answer to each follow: the followed streamer's served list, less what the fan follows already."""
     archive = Archive(spark, folder)
-    job = FollowSuggestions(archive.scratch("state"), archive.table("served_lists"), archive.table("graph_follows"))
+    job = FollowSuggestions(archive.scratch("state"), archive.table("served_lists"), archive.follows())
     return job.catch_up(archive.message_stream(), archive.scratch("progress"))
 
 
@@ -161,7 +160,7 @@ SELECT uid, min(time_ms) AS start_ms, max(time_ms) AS end_ms, count(*) AS n_time
 def stream_rating_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each rated user qualifies for the flag, decided anew whenever one of their ratings arrives."""
     archive = Archive(spark, folder)
-    job = RatingVerdicts(archive.scratch("state"), archive.table("graph_users"))
+    job = RatingVerdicts(archive.scratch("state"), archive.users())
     return job.catch_up(archive.line_stream("rating_lines"), archive.scratch("progress"))
 
 

@@ -4,22 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.analytics import activity, levels
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import (
-    LAST_30_DAYS,
-    UNMERGED_DAYS,
-    YESTERDAY,
-    activity_of,
-    audience_of,
-    levels_of,
-    users_of,
-)
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
 from cofollow.storage.tables import store_table
 
 
 def active_users_by_week_and_month(spark: SparkSession, folder: str) -> DataFrame:
     """Active users per calendar week and month, by country and app version, with subtotals."""
-    return activity.active_users_by_period(activity_of(spark, folder, details=True))
+    return activity.active_users_by_period(Archive(spark, folder).activity(details=True))
 
 
 ACTIVE_USERS_BY_WEEK_AND_MONTH_SQL = f"""
@@ -36,7 +27,8 @@ FROM seen GROUP BY period, period_start, period_end, CUBE (place, build)"""
 
 def rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """For each of the last 30 days, the users active in the 1, 7 and 30 days that end on it."""
-    return activity.rolling_active_users(activity_of(spark, folder), LAST_30_DAYS[0], YESTERDAY)
+    archive = Archive(spark, folder)
+    return activity.rolling_active_users(archive.activity(), archive.last_30_days[0], archive.yesterday)
 
 
 ROLLING_ACTIVE_USERS_SQL = f"""
@@ -49,7 +41,7 @@ FROM days LEFT JOIN activity ON active_day BETWEEN report_day - 29 AND report_da
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the users first seen in a week are active again in each later week."""
-    return activity.retention_cohorts(activity_of(spark, folder))
+    return activity.retention_cohorts(Archive(spark, folder).activity())
 
 
 RETENTION_COHORTS_SQL = f"""
@@ -66,8 +58,9 @@ FROM weeks JOIN cohorts USING (uid) GROUP BY cohort_week, monday, cohort_size"""
 
 def audience_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each seed's active fans by the country in which they were last seen."""
-    countries = activity.last_countries(activity_of(spark, folder, details=True))
-    return activity.audience_by_country(audience_of(spark, folder), countries)
+    archive = Archive(spark, folder)
+    countries = activity.last_countries(archive.activity(details=True))
+    return activity.audience_by_country(archive.audience(), countries)
 
 
 AUDIENCE_BY_COUNTRY_SQL = f"""
@@ -80,7 +73,8 @@ SELECT *, n_fans / sum(n_fans) OVER (PARTITION BY uid) AS share FROM located"""
 
 def level_history(spark: SparkSession, folder: str) -> DataFrame:
     """The stored history of each user's periods at one level."""
-    return store_table(levels.level_history(levels_of(spark, folder)), Archive(spark, folder).scratch("level-history"))
+    archive = Archive(spark, folder)
+    return store_table(levels.level_history(archive.levels()), archive.scratch("level-history"))
 
 
 LEVEL_HISTORY_SQL = f"""
@@ -95,7 +89,8 @@ FROM starts"""
 
 def reconcile_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The levels that merging only changed rows gets wrong, found by comparing with the latest full dump."""
-    return levels.reconcile_levels(users_of(spark, folder), levels_of(spark, folder), UNMERGED_DAYS[0], YESTERDAY)
+    archive = Archive(spark, folder)
+    return levels.reconcile_levels(archive.users(), archive.levels(), archive.unmerged_days[0], archive.yesterday)
 
 
 RECONCILE_LEVELS_SQL = f"""

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from cofollow.operators import users
 from cofollow.plans import daily, rebuild
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import LAST_30_DAYS, RUN_DATE, UNMERGED_DAYS, YESTERDAY, activity_of, levels_of, users_of
+from cofollow.queries.archive import Archive
 from cofollow.scaling.parallel import in_parallel
-from cofollow.sources.archive import Archive
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import LogFolders
 
 
 def upsert_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The users with the whole activity log merged in as one batch."""
-    return users.upsert_activity(users_of(spark, folder), activity_of(spark, folder))
+    archive = Archive(spark, folder)
+    return users.upsert_activity(archive.users(), archive.activity())
 
 
 UPSERT_ACTIVITY_SQL = f"""
@@ -25,7 +25,8 @@ FROM graph_users FULL JOIN (SELECT uid, max(active_ms) AS new_ms FROM activity G
 
 def upsert_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The users with all level dumps merged in as one batch."""
-    return users.upsert_levels(users_of(spark, folder), levels_of(spark, folder))
+    archive = Archive(spark, folder)
+    return users.upsert_levels(archive.users(), archive.levels())
 
 
 UPSERT_LEVELS_SQL = f"""
@@ -39,8 +40,10 @@ FROM graph_users FULL JOIN winners USING (uid)"""
 def refresh_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The stored users after the daily job merged yesterday's activity folder."""
     archive = Archive(spark, folder)
-    graph, logs = in_parallel(archive.restore_users, lambda: archive.restore_logs("activity_lines", [YESTERDAY]))
-    daily.run_activity_refresh(graph, logs, archive.quarantine(), YESTERDAY)
+    graph, logs = in_parallel(
+        archive.restore_users, lambda: archive.restore_logs("activity_lines", [archive.yesterday])
+    )
+    daily.run_activity_refresh(graph, logs, archive.quarantine(), archive.yesterday)
     return graph.users.read()
 
 
@@ -54,8 +57,8 @@ FROM graph_users FULL JOIN seen USING (uid)"""
 def refresh_levels(spark: SparkSession, folder: str) -> DataFrame:
     """The stored users after the daily job merged the changed rows of yesterday's level dump."""
     archive = Archive(spark, folder)
-    graph, dumps = in_parallel(archive.restore_users, lambda: archive.restore_logs("level_lines", [YESTERDAY]))
-    daily.run_level_refresh(graph, dumps, archive.quarantine(), YESTERDAY)
+    graph, dumps = in_parallel(archive.restore_users, lambda: archive.restore_logs("level_lines", [archive.yesterday]))
+    daily.run_level_refresh(graph, dumps, archive.quarantine(), archive.yesterday)
     return graph.users.read()
 
 
@@ -70,9 +73,9 @@ def backfill_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The stored users after 30 days of activity were reloaded without lowering anybody's time."""
     archive = Archive(spark, folder)
     graph, logs = in_parallel(
-        archive.restore_users, lambda: archive.restore_logs("activity_lines", LAST_30_DAYS, keep_gaps=True)
+        archive.restore_users, lambda: archive.restore_logs("activity_lines", archive.last_30_days, keep_gaps=True)
     )
-    daily.run_activity_backfill(graph, logs, archive.quarantine(), LAST_30_DAYS[0], YESTERDAY)
+    daily.run_activity_backfill(graph, logs, archive.quarantine(), archive.last_30_days[0], archive.yesterday)
     return graph.users.read()
 
 
@@ -88,10 +91,10 @@ def catch_up_daily_jobs(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     graph, logs, dumps = in_parallel(
         archive.restore_users,
-        lambda: archive.restore_logs("activity_lines", UNMERGED_DAYS),
-        lambda: archive.restore_logs("level_lines", UNMERGED_DAYS),
+        lambda: archive.restore_logs("activity_lines", archive.unmerged_days),
+        lambda: archive.restore_logs("level_lines", archive.unmerged_days),
     )
-    daily.run_catch_up(graph, logs, dumps, archive.quarantine(), UNMERGED_DAYS[0], YESTERDAY)
+    daily.run_catch_up(graph, logs, dumps, archive.quarantine(), archive.unmerged_days[0], archive.yesterday)
     return graph.users.read()
 
 
@@ -118,12 +121,12 @@ def rebuild_users_from_logs(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
     roots = in_parallel(
         lambda: archive.restore_logs("activity_lines"),
-        lambda: archive.restore_logs("level_lines", [YESTERDAY]),
-        lambda: archive.restore_logs("rating_lines", LAST_30_DAYS),
+        lambda: archive.restore_logs("level_lines", [archive.yesterday]),
+        lambda: archive.restore_logs("rating_lines", archive.last_30_days),
     )
     graph = GraphStore(spark, archive.scratch("graph"))
     rebuild.run_user_rebuild(
-        graph, archive.table("follow_messages"), LogFolders(*roots), archive.quarantine(), RUN_DATE
+        graph, archive.table("follow_messages"), LogFolders(*roots), archive.quarantine(), archive.run_date
     )
     return graph.users.read()
 

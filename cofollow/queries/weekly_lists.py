@@ -8,16 +8,16 @@ from cofollow.operators import recommend as ranking
 from cofollow.plans import weekly
 from cofollow.plans.overlaps import OverlapStore, all_overlaps
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import RUN, RUN_START, SINCE_MS, audience_of, follows_of, graph_of, users_of
+from cofollow.queries.archive import Archive
 from cofollow.sources import shards
-from cofollow.sources.archive import Archive
 from cofollow.sources.list_stores import TableListStore
 from cofollow.storage.tables import store_table
 
 
 def select_seeds(spark: SparkSession, folder: str) -> DataFrame:
     """The streamers who get a list this week."""
-    return roles.select_seeds(users_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return roles.select_seeds(archive.users(), archive.since_ms)
 
 
 SELECT_SEEDS_SQL = f"WITH {sql.RANKING} SELECT uid FROM seeds"
@@ -25,7 +25,8 @@ SELECT_SEEDS_SQL = f"WITH {sql.RANKING} SELECT uid FROM seeds"
 
 def active_fans(spark: SparkSession, folder: str) -> DataFrame:
     """The users whose follows count this week."""
-    return roles.active_fans(users_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return roles.active_fans(archive.users(), archive.since_ms)
 
 
 ACTIVE_FANS_SQL = f"WITH {sql.RANKING} SELECT uid FROM active"
@@ -33,7 +34,8 @@ ACTIVE_FANS_SQL = f"WITH {sql.RANKING} SELECT uid FROM active"
 
 def eligible_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The streamers who may be recommended this week."""
-    return roles.eligible_candidates(users_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return roles.eligible_candidates(archive.users(), archive.since_ms)
 
 
 ELIGIBLE_CANDIDATES_SQL = f"WITH {sql.RANKING} SELECT uid FROM candidates"
@@ -42,7 +44,7 @@ ELIGIBLE_CANDIDATES_SQL = f"WITH {sql.RANKING} SELECT uid FROM candidates"
 def co_follow_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every path from a seed through an active fan to a candidate."""
     return overlap.co_follow_paths(
-        follows_of(spark, folder),
+        Archive(spark, folder).follows(),
         select_seeds(spark, folder),
         active_fans(spark, folder),
         eligible_candidates(spark, folder),
@@ -55,7 +57,7 @@ CO_FOLLOW_PATHS_SQL = f"WITH {sql.RANKING} SELECT * FROM paths"
 def overlap_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored table of shared active fans for every seed and candidate, before any threshold or limit."""
     archive = Archive(spark, folder)
-    return store_table(all_overlaps(*archive.graph(), SINCE_MS), archive.scratch("overlaps"))
+    return store_table(all_overlaps(*archive.graph(), archive.since_ms), archive.scratch("overlaps"))
 
 
 OVERLAP_COUNTS_SQL = f"WITH {sql.RANKING} SELECT * FROM pairs"
@@ -65,9 +67,9 @@ def update_overlaps_incrementally(spark: SparkSession, folder: str) -> DataFrame
     """The pairs that change when the topic is applied to a stored overlap table, with their old and new overlap."""
     archive = Archive(spark, folder)
     users, follows = archive.graph()
-    store = OverlapStore(archive.scratch("overlaps"), users, SINCE_MS)
+    store = OverlapStore(archive.scratch("overlaps"), users, archive.since_ms)
     store.build(follows)
-    return store.update(archive.table("follow_messages"), f"week-{RUN.week.key}")
+    return store.update(archive.table("follow_messages"), f"week-{archive.run.week.key}")
 
 
 UPDATE_OVERLAPS_INCREMENTALLY_SQL = f"""
@@ -79,7 +81,7 @@ WHERE old_overlap <> new_overlap"""
 
 def filter_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs with more than two shared active fans."""
-    co_follows = overlap.CoFollows.of(audience_of(spark, folder))
+    co_follows = overlap.CoFollows.of(Archive(spark, folder).audience())
     return ranking.filter_overlap(co_follows.narrowed(ranking.MIN_OVERLAP).overlaps())
 
 
@@ -88,7 +90,8 @@ FILTER_OVERLAP_SQL = f"WITH {sql.RANKING} SELECT * FROM pairs WHERE overlap > 2"
 
 def top_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Each seed's first 30 of those pairs, without writing any list."""
-    return ranking.recommend(*graph_of(spark, folder), SINCE_MS)
+    archive = Archive(spark, folder)
+    return ranking.recommend(*archive.graph(), archive.since_ms)
 
 
 TOP_CANDIDATES_SQL = f"WITH {sql.RANKING} SELECT * FROM ranked"
@@ -115,7 +118,7 @@ WRITE_REC_LISTS_SQL = COLLECT_REC_LISTS_SQL
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly job: for each active streamer, up to 30 well-rated streamers by shared active fans."""
     archive = Archive(spark, folder)
-    return weekly.run_recommend(*archive.graph(), archive.scratch("weeks"), RUN)
+    return weekly.run_recommend(*archive.graph(), archive.scratch("weeks"), archive.run)
 
 
 RECOMMEND_SQL = TOP_CANDIDATES_SQL
@@ -123,8 +126,11 @@ RECOMMEND_SQL = TOP_CANDIDATES_SQL
 
 def write_seed_shards(spark: SparkSession, folder: str) -> DataFrame:
     """What the week's 20 work files hold after the seeds were split into them."""
-    work_files = weekly.run_seed_selection(users_of(spark, folder), Archive(spark, folder).scratch("weeks"), RUN)
-    return shards.read_seed_shards(spark, work_files).select("uid", F.lit(RUN.week.key).alias("week_key"), "shard")
+    archive = Archive(spark, folder)
+    work_files = weekly.run_seed_selection(archive.users(), archive.scratch("weeks"), archive.run)
+    return shards.read_seed_shards(spark, work_files).select(
+        "uid", F.lit(archive.run.week.key).alias("week_key"), "shard"
+    )
 
 
 def recommend_given_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,12 +155,12 @@ def recommend_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """The lists of the whole sharded job, each with the key and lifetime under which the store now holds it."""
     archive = Archive(spark, folder)
     store = TableListStore(spark, archive.scratch("served"))
-    lists = weekly.run_sharded_week(*archive.graph(), archive.scratch("weeks"), store, RUN, RUN_START)
-    ttl_s = (F.unix_seconds("expires_at") - F.unix_seconds(F.lit(RUN_START))).cast("int")
-    served = serving.owned_lists(store.read(RUN_START)).select(
+    lists = weekly.run_sharded_week(*archive.graph(), archive.scratch("weeks"), store, archive.run, archive.run_start)
+    ttl_s = (F.unix_seconds("expires_at") - F.unix_seconds(F.lit(archive.run_start))).cast("int")
+    served = serving.owned_lists(store.read(archive.run_start)).select(
         F.col("owner").alias("uid"), "cache_key", ttl_s.alias("ttl_s")
     )
-    return lists.select("uid", F.lit(RUN.week.key).alias("week_key"), "rec_uids").join(served, "uid", "left")
+    return lists.select("uid", F.lit(archive.run.week.key).alias("week_key"), "rec_uids").join(served, "uid", "left")
 
 
 RECOMMEND_SHARDED_SQL = f"""
@@ -166,5 +172,5 @@ FROM lists"""
 
 def _lists_for_work_files(archive: Archive) -> str:
     output = archive.scratch("shard-lists")
-    weekly.run_shard_lists(*archive.graph(), archive.restore_work_files(), output, RUN)
+    weekly.run_shard_lists(*archive.graph(), archive.restore_work_files(), output, archive.run)
     return output

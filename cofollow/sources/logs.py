@@ -13,6 +13,7 @@ from cofollow import schemas
 from cofollow.files import Folder
 from cofollow.functions.calendar import day_key, days_ending
 from cofollow.functions.times import DAY_KEY
+from cofollow.sources.topic import FILES_PER_BATCH
 from cofollow.storage.tables import empty_rows
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def read_all_days(spark: SparkSession, root: str) -> DataFrame:
     return read_days(spark, root, list_days(spark, root))
 
 
-def stream_daily(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_daily(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of ``log_day, raw_line`` that picks up each file as it lands in any day's folder."""
     reader = spark.readStream.schema("raw_line string").option("maxFilesPerTrigger", files_per_batch)
     return _with_log_day(reader.text(f"{root}/{_EIGHT_DIGITS}"))

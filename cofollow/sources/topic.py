@@ -8,7 +8,7 @@ from cofollow import schemas
 
 # A backlog is taken in batches of bounded size, so that progress is saved along the way.
 _KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
-_FILE_DEFAULTS = {"maxFilesPerTrigger": "1000"}
+FILES_PER_BATCH = 1000
 
 # Low bits of a Kafka offset that order the messages of one millisecond.
 _OFFSET_BITS = 21
@@ -22,7 +22,7 @@ def read_follow_stream(spark: SparkSession, source_format: str, options: Mapping
     reader = spark.readStream.format(source_format)
     if source_format == "kafka":
         return kafka_messages(reader.options(**_KAFKA_DEFAULTS).options(**options).load())
-    return reader.schema(schemas.MESSAGES).options(**_FILE_DEFAULTS).options(**options).load()
+    return reader.schema(schemas.MESSAGES).option("maxFilesPerTrigger", FILES_PER_BATCH).options(**options).load()
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

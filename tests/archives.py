@@ -10,11 +10,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cofollow.functions.calendar import day_key
+from cofollow.functions.calendar import day_key, day_range
 from cofollow.operators.parsing import FIGURES, FOLLOW, UNFOLLOW
 from cofollow.operators.serving import KEY_PREFIX
-from cofollow.queries.common import NEWER_LIST_WEEK, OLDER_LIST_WEEK, SINCE_MS, YESTERDAY
-from cofollow.sources.archive import TABLES
+from cofollow.plans.weekly import WeeklyRun
+from cofollow.queries.archive import TABLES
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -31,6 +31,14 @@ _ARROW_TYPES = {
 NOT_OBJECTS = ["", "  ", "null", "[]", '[{"uid":"9"}]', "42", "WARN writer lost", '{"uid":"9","timestamp":17']
 START_S = 1_706_054_400
 
+# The run that all test archives belong to.
+RUN = WeeklyRun(date(2024, 1, 31))
+RUN_START = datetime(2024, 1, 31, tzinfo=UTC)
+SINCE_MS = 1_705_881_600_000
+YESTERDAY = date(2024, 1, 30)
+LAST_30_DAYS = day_range(date(2024, 1, 1), YESTERDAY)
+UNMERGED_DAYS = LAST_30_DAYS[-3:]
+
 
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     """The rows under a schema written as Spark DDL."""
@@ -204,13 +212,12 @@ def _odd_lists(rng, streamers) -> dict[str, list]:
 
     lines = [f"{rng.choice(streamers[:25])}\t{','.join(items())}" for _ in range(90)]
     lines += ["", "no tab", "a\tb,c\t", "\tb,c", *["same\t9,10"] * 8]
-    run_start = datetime(2024, 1, 31, tzinfo=UTC)
-    expiries = [None, run_start, run_start + timedelta(microseconds=1), run_start - timedelta(days=4)]
+    expiries = [None, RUN_START, RUN_START + timedelta(microseconds=1), RUN_START - timedelta(days=4)]
     keys = [KEY_PREFIX + uid for uid in streamers[1:40]] + ["cache:other:9", KEY_PREFIX]
     served = [(key, items(), rng.choice(expiries)) for key in keys] + [
         (KEY_PREFIX + "hot", ["9", "hot", "10", "9"], None)
     ]
-    weeks = [OLDER_LIST_WEEK, NEWER_LIST_WEEK]
+    weeks = [date(2024, 1, 8), date(2024, 1, 15)]
     return {
         "list_lines": [(7 * n, rng.choice(weeks), rng.randrange(20), line) for n, line in enumerate(lines)],
         "served_lists": served,

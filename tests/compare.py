@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from cofollow.sources.archive import TABLES
+from cofollow.queries.archive import TABLES
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

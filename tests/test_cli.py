@@ -1,10 +1,15 @@
+import inspect
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cofollow import cli
 from cofollow.commands import COMMANDS
-from cofollow.queries.catalog import sql_of
-from cofollow.queries.common import LAST_30_DAYS, RUN_START, UNMERGED_DAYS
-from cofollow.sources.archive import Archive
+from cofollow.queries.archive import Archive
+from cofollow.queries.catalog import QUERIES, sql_of
+from cofollow.sources.graph import GraphStore, write_graph
+from tests.archives import LAST_30_DAYS, RUN_START, UNMERGED_DAYS
 from tests.compare import assert_matches_sql
 
 
@@ -14,11 +19,44 @@ def run(spark, monkeypatch):
     return lambda line: cli.main(line.split())
 
 
-@pytest.mark.parametrize("name", COMMANDS)
-def test_every_command_has_help(run, capsys, name):
+def test_help_describes_every_query(run, capsys):
     with pytest.raises(SystemExit, match="0"):
-        run(f"{name} --help")
-    assert f"cofollow {name}" in capsys.readouterr().out
+        run("query --help")
+    described = capsys.readouterr().out
+    assert all(query.__doc__ in described for query in QUERIES.values())
+
+
+def test_every_command_succeeds(spark, run, small_archive, tmp_path):
+    archive = Archive(spark, small_archive)
+    write_graph(*archive.graph(), str(tmp_path / "snapshots"))
+    GraphStore(spark, str(tmp_path / "graph")).load(*archive.graph())
+    inputs = {
+        "activity": archive.restore_logs("activity_lines", UNMERGED_DAYS),
+        "levels": archive.restore_logs("level_lines", UNMERGED_DAYS),
+        "ratings": archive.restore_logs("rating_lines", LAST_30_DAYS),
+        "work_files": archive.restore_work_files(),
+        "lists": archive.restore_list_files(),
+        "served": archive.restore_list_store().table.versions.root,
+        "snapshots": tmp_path / "snapshots",
+        "table": tmp_path / "snapshots",
+        "users": f"{small_archive}/graph_users.parquet",
+        "follows": f"{small_archive}/graph_follows.parquet",
+        "messages": f"{small_archive}/follow_messages.parquet",
+        "source": f"format=parquet path={small_archive}/follow_messages.*",
+        "archive": small_archive,
+        "name": "count_flagged",
+        "run_date": "2024-01-31",
+        **dict.fromkeys(["day", "first_day", "last_day"], "2024-01-30"),
+    }
+
+    def status_of(name):
+        own = {option: tmp_path / name / option for option in ("checkpoint", "output", "quarantine", "state", "store")}
+        own["graph"] = shutil.copytree(tmp_path / "graph", tmp_path / name / "graph")
+        values, options = inputs | own, inspect.signature(COMMANDS[name]).parameters
+        return run(name + "".join(f" --{key.replace('_', '-')} {values[key]}" for key in options if key in values))
+
+    with ThreadPoolExecutor(4) as pool:
+        assert dict(zip(COMMANDS, pool.map(status_of, COMMANDS), strict=True)) == dict.fromkeys(COMMANDS, 0)
 
 
 def test_a_week_run_command_by_command_equals_the_cycle(spark, run, small_archive, tmp_path):

@@ -9,13 +9,22 @@ from cofollow import schemas
 from cofollow.plans import cycle, daily, loads, weekly
 from cofollow.plans.overlaps import OverlapStore
 from cofollow.queries import shared_sql as sql
+from cofollow.queries.archive import Archive
 from cofollow.queries.catalog import sql_of
-from cofollow.queries.common import LAST_30_DAYS, RUN, RUN_START, SINCE_MS, UNMERGED_DAYS
 from cofollow.sources import shards
-from cofollow.sources.archive import Archive
 from cofollow.sources.list_stores import TableListStore
 from cofollow.sources.logs import LogFolders
-from tests.archives import activity_line, frame, level_line, write_day
+from tests.archives import (
+    LAST_30_DAYS,
+    RUN,
+    RUN_START,
+    SINCE_MS,
+    UNMERGED_DAYS,
+    activity_line,
+    frame,
+    level_line,
+    write_day,
+)
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 
 FIRST, SECOND = date(2024, 1, 29), date(2024, 1, 30)

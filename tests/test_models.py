@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -13,12 +14,19 @@ from cofollow.analytics.activity import dated_activity
 from cofollow.functions.calendar import midnight_s
 from cofollow.learning import broadcasts, embeddings, follows, inactivity, tastes
 from cofollow.queries import shared_sql as sql
-from cofollow.queries.common import SINCE_MS, activity_of, events_of, graph_of, ratings_of
-from cofollow.queries.models import LOG_CUTOFF, RERANKING_CUTOFF, UNFOLLOW_CUTOFF
-from cofollow.sources.archive import Archive
-from tests.archives import frame
+from cofollow.queries.archive import Archive
+from tests.archives import SINCE_MS, frame
 from tests.compare import rows_of, sql_rows
 
+LOG_CUTOFF = date(2024, 1, 24)
+UNFOLLOW_CUTOFF = date(2024, 1, 28)
+RERANKING_CUTOFF = date(2024, 1, 29)
+
+
+@pytest.fixture
+def archive(spark, medium_archive):
+    return Archive(spark, medium_archive)
+
 
 def check_scores(learned, expected, min_auc):
     """Check the scored rows and their labels, and that the report gives their true area under the curve."""
@@ -36,8 +44,8 @@ def probabilities(learned, *keys):
     return [row[-1] for row in rows_of(learned.predictions.select(*keys, "probability"))]
 
 
-def test_inactivity(spark, medium_archive, tmp_path):
-    activity = activity_of(spark, medium_archive)
+def test_inactivity(archive, medium_archive, tmp_path):
+    activity = archive.activity()
     learned = inactivity.learn_inactivity(activity, LOG_CUTOFF, str(tmp_path))
     statement = f"""
     WITH {sql.ACTIVITY}
@@ -53,9 +61,9 @@ def test_inactivity(spark, medium_archive, tmp_path):
     assert probabilities(blind, "uid") == pytest.approx(probabilities(learned, "uid"))
 
 
-def test_unfollow_risk(spark, medium_archive, tmp_path):
-    cutoff_s, graph = midnight_s(UNFOLLOW_CUTOFF), graph_of(spark, medium_archive)
-    events, ratings, activity = (read(spark, medium_archive) for read in (events_of, ratings_of, activity_of))
+def test_unfollow_risk(archive, medium_archive, tmp_path):
+    cutoff_s, graph = midnight_s(UNFOLLOW_CUTOFF), archive.graph()
+    events, ratings, activity = archive.events(), archive.ratings(), archive.activity()
     learned = follows.learn_unfollow_risk(*graph, events, ratings, activity, cutoff_s, str(tmp_path))
     statement = f"""
     WITH {sql.EVENTS},
@@ -73,11 +81,11 @@ def test_unfollow_risk(spark, medium_archive, tmp_path):
     assert probabilities(blind, "src", "dst") == pytest.approx(probabilities(learned, "src", "dst"))
 
 
-def test_list_reranking(spark, medium_archive, tmp_path):
+def test_list_reranking(archive, medium_archive, tmp_path):
     cutoff_s = midnight_s(RERANKING_CUTOFF)
-    inputs = *graph_of(spark, medium_archive), events_of(spark, medium_archive), ratings_of(spark, medium_archive)
+    inputs = *archive.graph(), archive.events(), archive.ratings()
     learned = follows.learn_list_reranking(
-        *inputs, Archive(spark, medium_archive).table("served_lists"), cutoff_s, str(tmp_path)
+        *inputs, archive.table("served_lists"), cutoff_s, str(tmp_path)
     )
     statement = f"""
     WITH {sql.EVENTS}, {sql.SERVED}
@@ -88,9 +96,9 @@ def test_list_reranking(spark, medium_archive, tmp_path):
     assert report["model"] > report["list_position"]
 
 
-def test_broadcast_grade(spark, medium_archive, tmp_path):
+def test_broadcast_grade(archive, medium_archive, tmp_path):
     cutoff_s = midnight_s(LOG_CUTOFF)
-    learned = broadcasts.learn_broadcast_grade(ratings_of(spark, medium_archive, details=True), cutoff_s, str(tmp_path))
+    learned = broadcasts.learn_broadcast_grade(archive.ratings(details=True), cutoff_s, str(tmp_path))
     statement = f"""
     WITH {sql.RATINGS}
     SELECT video_id, uid, rated_s, IF(rating IN ('S', 'A', 'B', 'C', 'D'), rating, NULL) AS grade FROM ratings
@@ -104,8 +112,8 @@ def test_broadcast_grade(spark, medium_archive, tmp_path):
     assert {row[:2]: row[2] for row in rows_of(learned.report)} == Counter(row[-2:] for row in rows)
 
 
-def test_streamer_segments(spark, medium_archive, tmp_path):
-    ratings = ratings_of(spark, medium_archive, details=True)
+def test_streamer_segments(archive, medium_archive, tmp_path):
+    ratings = archive.ratings(details=True)
     rows = rows_of(broadcasts.learn_streamer_segments(ratings, str(tmp_path)))
     means = ", ".join(f"avg(greatest({name}, 0))" for name in ("length", "watchnumuv", "gold", "follower"))
     profiles = sql_rows(medium_archive, f"WITH {sql.RATINGS} SELECT uid, count(*), {means} FROM ratings GROUP BY uid")
@@ -123,12 +131,11 @@ def test_streamer_segments(spark, medium_archive, tmp_path):
     assert rows_of(broadcasts.assign_segments(lookalike, str(tmp_path))) == [("new", n_ratings, segment)]
 
 
-@pytest.mark.parametrize("archive", ["medium_archive", "odd_archive"])
-def test_viewer_recommendations(request, spark, tmp_path, archive):
-    folder = request.getfixturevalue(archive)
-    learned = tastes.learn_viewer_recommendations(
-        *graph_of(spark, folder), events_of(spark, folder), SINCE_MS, str(tmp_path)
-    )
+@pytest.mark.parametrize("tables", ["medium_archive", "odd_archive"])
+def test_viewer_recommendations(request, spark, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    archive = Archive(spark, folder)
+    learned = tastes.learn_viewer_recommendations(*archive.graph(), archive.events(), SINCE_MS, str(tmp_path))
     edges = set(sql_rows(folder, "FROM graph_follows"))
     later = set(sql_rows(folder, f"WITH {sql.EVENTS} SELECT src, dst FROM follow_events WHERE is_follow"))
     n_fans = Counter(dst for _, dst in edges)
@@ -147,7 +154,7 @@ def test_viewer_recommendations(request, spark, tmp_path, archive):
     hits = {row[0]: row[-1] for row in rows_of(learned.report)}
     assert hits["popularity"] == sum((uid, other) in later for uid in viewers for other in allowed[uid][:10])
     assert hits["model"] == sum((uid, other) in later for uid in viewers for _, other in lists[uid])
-    assert archive == "odd_archive" or hits["model"] > hits["popularity"]
+    assert tables == "odd_archive" or hits["model"] > hits["popularity"]
 
 
 def test_embeddings_bring_streamers_of_one_taste_together(spark, tmp_path):

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cofollow.queries.catalog import QUERIES, sql_of
-from tests.compare import assert_matches_sql
+from tests.archives import SINCE_MS, write_archive
+from tests.compare import assert_matches_sql, rows_of
 
 CASES = [(archive, name) for archive in ("odd_archive", "empty_archive") for name in QUERIES]
 CASES += [("medium_archive", name) for name in QUERIES if sql_of(name)]
@@ -19,7 +20,7 @@ def results(request, spark):
         return QUERIES[name](spark, folder).toArrow()
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.function is test_query]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(archive, name): pool.submit(run, name, request.getfixturevalue(archive)) for archive, name in selected}
         pool.shutdown(cancel_futures=True)
 
@@ -32,3 +33,10 @@ def test_query(request, results, case):
         assert result.num_rows > 0
     if sql_of(name):
         assert_matches_sql(result, request.getfixturevalue(archive), sql_of(name))
+
+
+def test_archive_names_its_own_run_date(spark, tmp_path):
+    week_ms = 7 * 86_400_000
+    users = [("last week", SINCE_MS + week_ms - 1, 4, None), ("this week", SINCE_MS + week_ms, 4, None)]
+    (tmp_path / "RUN_DATE").write_text("2024-02-04\n")
+    assert rows_of(QUERIES["select_seeds"](spark, write_archive(tmp_path, {"graph_users": users}))) == [("this week",)]

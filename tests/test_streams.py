@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cofollow import schemas
+from cofollow.queries.archive import Archive
 from cofollow.queries.catalog import sql_of
-from cofollow.queries.common import SINCE_MS
-from cofollow.sources.archive import Archive
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import stream_daily
 from cofollow.sources.topic import read_follow_stream
@@ -18,7 +17,7 @@ from cofollow.streaming.follow_graph import FollowerCounts, FollowGraph, LiveRec
 from cofollow.streaming.follow_signals import FollowBacks, FollowBursts, TrendingStreamers
 from cofollow.streaming.logs import ActivitySessions, RatingVerdicts, UserProperties, activity_and_levels
 from cofollow.streaming.messages import FollowSuggestions, TopicHealth
-from tests.archives import arrow_table, frame, messages, odd_tables, payload, write_day
+from tests.archives import SINCE_MS, arrow_table, frame, messages, odd_tables, payload, write_day
 from tests.compare import assert_matches_sql, rows_of
 
 DELIVERIES = 3
