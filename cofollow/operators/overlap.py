@@ -28,7 +28,7 @@ MAX_GIANTS = 63
 FOLD_FROM_PATHS = 2_000_000
 FOLD_FROM_SHARE = 0.1
 # The fewest and the most paths that are worth a task.
-PATHS_PER_TASK = (100_000, 5_000_000)
+PATHS_PER_TASK = (100_000, 20_000_000)
 
 _ROLE = ["uid", "is_seed", "is_candidate"]
 _TILE_KEY = ["fan", "seed_block", "candidate_block"]

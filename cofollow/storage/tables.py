@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.files import Folder
-from cofollow.scaling.scratch import materialize
-from cofollow.scaling.skew import top_k
+from cofollow.scaling.skew import attach, top_k
 from cofollow.storage.versions import ConcurrentWriteError, Version, Versions
 
 # This many change sets are merged into one, and this many merged sets into a new full copy.
@@ -82,9 +81,15 @@ class KeyedTable:
         if not (layers.full or layers.merged or layers.recent):
             return self._empty
         is_in_reach = _on_days_of(wanted) if self._keys[0] == "day" else F.lit(True)
-        if len(wanted.columns) < len(self._keys):
-            wanted = materialize(wanted.distinct())
-        return self._overlay(layers, lambda rows: rows.where(is_in_reach).join(wanted, wanted.columns, "left_semi"))
+        keys = wanted.distinct()
+
+        def matching(rows: DataFrame) -> DataFrame:
+            # A whole key matches one row. Part of a key, such as an account, may match a great many.
+            if len(keys.columns) == len(self._keys):
+                return rows.where(is_in_reach).join(keys, keys.columns, "left_semi")
+            return attach(rows.where(is_in_reach), keys, keys.columns, "left_semi")
+
+        return self._overlay(layers, matching)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""

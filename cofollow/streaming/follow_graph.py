@@ -9,7 +9,7 @@ from cofollow.operators.recommend import recommend
 from cofollow.operators.roles import audience_edges, made_by, select_seeds
 from cofollow.operators.users import follow_ends
 from cofollow.scaling.parallel import in_parallel
-from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.scratch import materialize_with
 from cofollow.sources.graph import EdgeTable, GraphStore
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import KeyedTable
@@ -60,7 +60,8 @@ class FollowerCounts(StreamJob):
     def merge(self, batch: DataFrame, label: str) -> None:
         changes = self._edges.apply(parse_follow_events(batch), label)
         net = changes.groupBy(F.col("dst").alias("uid")).agg(F.sum("change").alias("change"))
-        counts = net.join(self._counts.lookup(net.select("uid"), before=label), "uid", "left").selectExpr(
+        known = net.join(self._counts.lookup(net.select("uid"), before=label), "uid", "left")
+        counts = known.where("change != 0 OR fans_now IS NULL").selectExpr(
             "uid", "coalesce(fans_before, 0) AS fans_before", "coalesce(fans_now, 0) + change AS fans_now"
         )
         self._counts.upsert(counts, label)
@@ -92,11 +93,9 @@ class LiveRecommendations(StreamJob):
         changes = self._edges.apply(parse_follow_events(batch), label).where("change != 0")
         follows = self._edges.follows()
         seeds, affected = materialize_with(self._affected_seeds(changes, follows), n_seeds="count(*)")
-        if not affected["n_seeds"]:
-            return
-        their_fans = follows.join(seeds.selectExpr("uid AS dst"), "dst", "left_semi").selectExpr("src AS uid")
-        lists = self._ranked(made_by(follows, materialize(their_fans.distinct())), seeds)
-        self._lists.upsert(seeds.join(lists, "uid", "left"), label, remove_if="entries IS NULL")
+        if affected["n_seeds"]:
+            lists = seeds.join(self._ranked(follows, seeds), "uid", "left")
+            self._lists.upsert(lists, label, remove_if="entries IS NULL")
 
     def result(self) -> DataFrame:
         return self._lists.read().selectExpr("uid", "inline(entries)").select("uid", "rec_uid", "overlap", "rank")

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -82,6 +83,16 @@ def test_tiles_and_giants_change_no_result(spark, tiny_limits, rng, bots, min_ov
     assert rows_of(ranked) == brute_force(seeds, candidates, follows, min_overlap, k)
 
 
+def test_more_wide_fans_than_a_mask_has_bits(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "TILE", 3)
+    monkeypatch.setattr(overlap, "FOLD_FROM_PATHS", 25)
+    rng, seeds, bots = random.Random(4), [f"s{n}" for n in range(30)], [f"bot{n}" for n in range(70)]
+    follows = [edge for edge in product(bots, seeds) if rng.random() < 0.6]
+    users = frame(spark, [(uid, 1, 4, 1) for uid in seeds + bots], schemas.USERS)
+    ranked = recommend(users, frame(spark, follows, schemas.FOLLOWS), since_ms=1, k=5)
+    assert rows_of(ranked) == brute_force(seeds, seeds, follows, min_overlap=2, k=5)
+
+
 @pytest.mark.parametrize(
     "name",
     [
