@@ -50,7 +50,7 @@ def impressions(firsts: DataFrame, served: DataFrame) -> DataFrame:
 def served_list_conversion(events: DataFrame, served: DataFrame) -> DataFrame:
     """Impressions, conversions and their ``rate`` by list position, for lists that were live when shown."""
     shown = impressions(materialize(first_follows(events)), served)
-    live = shown.where("expires_at IS NULL OR unix_micros(expires_at) > try_multiply(followed_s, 1000000)")
+    live = shown.where("expires_at IS NULL OR unix_micros(expires_at) / 1e6 > followed_s")
     counts = live.groupBy("list_position").agg(
         F.count("*").alias("n_impressions"), F.count_if("converted").alias("n_conversions")
     )

@@ -26,7 +26,8 @@ def fit_tastes(users: DataFrame, follows: DataFrame, since_ms: int, folder: str,
     A neighbour's ``affinity`` is the share of the seed's fans who follow it too, in millionths. Fans weigh
     less the more seeds they follow, and one fan's weight is added to every audience to damp the tiny ones.
     """
-    edges = follows.selectExpr("src AS fan", "dst AS uid").join(streamer_roles(users, since_ms), "uid")
+    roles = streamer_roles(users, since_ms)
+    edges = follows.selectExpr("src AS fan", "dst AS uid").join(roles, "uid")
     weights = edges.groupBy("fan").agg(F.expr(f"{FAN_WEIGHT} DIV count(*) AS weight"))
     co_follows = CoFollows.of(attach(edges, weights, "fan"))
     audiences = co_follows.edges.groupBy("uid", "is_candidate").agg(
@@ -39,7 +40,8 @@ def fit_tastes(users: DataFrame, follows: DataFrame, since_ms: int, folder: str,
         closest.join(audiences, "uid").selectExpr("uid", "rec_uid", affinity).write.parquet(path)
 
     def save_chart(path: str) -> None:
-        chart = with_rank(audiences.where("is_candidate"), ["is_candidate"], [F.desc("n_fans"), "uid"], "place")
+        candidates = roles.where("is_candidate").join(audiences, ["uid", "is_candidate"], "left")
+        chart = with_rank(candidates, ["is_candidate"], [F.desc("n_fans"), "uid"], "place")
         chart.selectExpr("place", "uid AS rec_uid").write.parquet(path)
 
     with Versions(users.sparkSession, f"{folder}/model").writing() as version:

@@ -30,7 +30,9 @@ from cofollow.storage.tables import PartitionedTable, store_table
 
 def load_follow_events(messages: DataFrame, output: str, quarantine: Quarantine) -> DataFrame:
     """Store the follows and unfollows by UTC day of arrival. ``messages`` must hold whole days."""
-    events = parse_follow_events(messages.drop("msg_key"), quarantine.for_run("load")).select(
+    first_seq, last_seq = messages.agg(F.min("seq"), F.max("seq")).first()
+    rejects = quarantine.for_run(f"load-{first_seq}-{last_seq}")
+    events = parse_follow_events(messages.drop("msg_key"), rejects).select(
         "seq",
         "src",
         "dst",

@@ -37,8 +37,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def list_days(spark: SparkSession, root: str) -> list[date]:
-    """The days that have a folder, in order."""
-    return [date.fromisoformat(name) for name in Folder(spark, root).names() if re.fullmatch(_EIGHT_DIGITS, name)]
+    """The days that have a folder under a root, in order. A root that does not exist is an error, not an empty log."""
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"no folder {root}")
+    return [date.fromisoformat(name) for name in folder.names() if re.fullmatch(_EIGHT_DIGITS, name)]
 
 
 def missing_days(spark: SparkSession, root: str, days: Iterable[date]) -> list[date]:
@@ -67,9 +70,7 @@ def read_daily(spark: SparkSession, root: str, end_day: date, days: int = 1, ski
 
 
 def read_all_days(spark: SparkSession, root: str) -> DataFrame:
-    """``log_day, raw_line`` from every day folder under a root, which must exist."""
-    if not Folder(spark, root).exists():
-        raise FileNotFoundError(f"no folder {root}")
+    """``log_day, raw_line`` from every day folder under a root."""
     return read_days(spark, root, list_days(spark, root))
 
 

@@ -110,6 +110,7 @@ def odd_tables() -> dict[str, list]:
             (uid, rng.choice(times), rng.choice([4, 10, 15] * 6 + [3, None]), rng.choice([1] * 15 + [0, 2, None]))
         )
     users += [(uid, rng.choice(times), rng.choice([None, 1]), rng.choice([None, None, 1])) for uid in viewers]
+    users.append(("without fans", SINCE_MS, 4, 1))
 
     follows = {(fan, streamer()) for fan in everyone for _ in range(6)} | {("hot", uid) for uid in everyone}
     follows |= {(bot, uid) for bot in bots for uid in streamers if rng.random() < 0.97} | {("9", "9"), ("v1", "gone")}

@@ -71,6 +71,12 @@ def test_missing_folder_stops_the_refresh_unless_skipped(spark, graph, quarantin
     assert rows_of(quarantine.read()) == [("rating_lines", "flags-20240131", "not json", "malformed")]
 
 
+def test_mistyped_root_clears_no_flag_even_when_gaps_are_skipped(graph, quarantine, tmp_path):
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        flags.run_flag_refresh(graph, str(tmp_path / "mistyped"), quarantine, RUN_DATE, skip_missing=True)
+    assert not graph.users.exists()
+
+
 def test_reset_fails_if_a_flag_is_left(spark, graph, monkeypatch):
     graph.users.replace(frame(spark, [("a", 1, 4, 1)], schemas.USERS))
     monkeypatch.setattr(flags, "reset_flags", lambda users: users)

@@ -23,6 +23,8 @@ from tests.archives import (
     activity_line,
     frame,
     level_line,
+    messages,
+    payload,
     write_day,
 )
 from tests.compare import assert_matches_sql, rows_of, sql_rows
@@ -80,6 +82,14 @@ def test_reloading_a_day_replaces_only_that_day(spark, quarantine, tmp_path):
     assert rows_of(reloaded.select("log_day", "uid")) == [(FIRST, "a"), (SECOND, "c")]
 
 
+def test_loading_later_messages_keeps_earlier_events_and_rejects(spark, quarantine, tmp_path):
+    for first_seq in (1, 1000, 1000):
+        day = frame(spark, messages([payload("a", "b"), f"broken {first_seq}"], first_seq), schemas.MESSAGES)
+        loaded = loads.load_follow_events(day, str(tmp_path / "events"), quarantine)
+    assert rows_of(loaded.select("seq")) == [(1,), (1000,)]
+    assert rows_of(quarantine.read().select("raw_text")) == [("broken 1",), ("broken 1000",)]
+
+
 def test_seed_shards_of_other_weeks_are_left_alone(spark, small_archive, tmp_path):
     users = Archive(spark, small_archive).table("graph_users")
     this_week = weekly.run_seed_selection(users, str(tmp_path), RUN)
