@@ -11,6 +11,8 @@ from cofollow.scaling.skew import top_k
 
 MIN_OVERLAP = 2
 LIST_LENGTH = 30
+# The key of a recommendation: who gets it, and who is recommended.
+REC_KEY = ["uid", "rec_uid"]
 
 
 def filter_overlap(pairs: DataFrame, min_overlap: int = MIN_OVERLAP) -> DataFrame:

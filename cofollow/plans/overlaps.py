@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from cofollow import schemas
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.parsing import parse_follow_events
+from cofollow.operators.recommend import REC_KEY
 from cofollow.operators.roles import MIN_LEVEL, audience_edges, fan_edges, streamer_roles
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.sources.graph import EdgeTable
 from cofollow.storage.tables import KeyedTable
 
-_PAIR = ["uid", "rec_uid"]
-
 
 def all_overlaps(users: DataFrame, follows: DataFrame, since_ms: int, min_level: int = MIN_LEVEL) -> DataFrame:
     """``uid, rec_uid, overlap`` of every seed and candidate with a shared active fan."""
@@ -39,7 +38,7 @@ def overlap_changes(old_edges: DataFrame, changed_edges: DataFrame) -> DataFrame
         .unionByName(product(old.where("is_seed"), "c", "true", "false"))
         .unionByName(product(changed_edges.where("is_candidate"), "c", "false", "true"))
     )
-    moved = CoFollows.of(terms).paths().groupBy(_PAIR).agg(F.expr("sum(change * rec_change) AS change"))
+    moved = CoFollows.of(terms).paths().groupBy(REC_KEY).agg(F.expr("sum(change * rec_change) AS change"))
     return moved.where("change != 0")
 
 
@@ -47,7 +46,7 @@ class OverlapStore:
     """The overlap table and the edges that it was counted on, for one fixed state of the users."""
 
     def __init__(self, root: str, users: DataFrame, since_ms: int, min_level: int = MIN_LEVEL):
-        self.overlaps = KeyedTable(users.sparkSession, f"{root}/overlaps", schemas.OVERLAPS, _PAIR)
+        self.overlaps = KeyedTable(users.sparkSession, f"{root}/overlaps", schemas.OVERLAPS, REC_KEY)
         self._edges = EdgeTable(users.sparkSession, f"{root}/edges")
         self._users = users
         self._since_ms = since_ms
@@ -71,10 +70,10 @@ class OverlapStore:
         roles = streamer_roles(self._users, self._since_ms, self._min_level)
         old_edges = fan_edges(self._edges.follows(before=label), changed_edges.selectExpr("fan AS uid"), roles)
         changes = materialize(overlap_changes(old_edges, changed_edges))
-        stored = self.overlaps.lookup(changes.select(_PAIR), before=label)
+        stored = self.overlaps.lookup(changes.select(REC_KEY), before=label)
         moved = materialize(
-            changes.join(stored, _PAIR, "left").selectExpr(
-                *_PAIR, "coalesce(overlap, 0) AS old_overlap", "coalesce(overlap, 0) + change AS new_overlap"
+            changes.join(stored, REC_KEY, "left").selectExpr(
+                *REC_KEY, "coalesce(overlap, 0) AS old_overlap", "coalesce(overlap, 0) + change AS new_overlap"
             )
         )
         self.overlaps.upsert(moved.withColumnRenamed("new_overlap", "overlap"), label, remove_if="overlap = 0")

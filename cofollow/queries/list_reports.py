@@ -38,10 +38,10 @@ def sweep_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 SWEEP_THRESHOLDS_SQL = f"""
 WITH {sql.RANKING},
 settings AS (SELECT min_level, unnest([0, 1, 2, 5]) AS min_overlap FROM (SELECT unnest([1, 4, 10, 15]) AS min_level)),
+to_levelled AS MATERIALIZED (SELECT * FROM fan_edges JOIN active ON uid = dst WHERE user_level >= 1),
 ungated AS (
-    SELECT a.dst AS uid, u.user_level AS rec_level, count(*) AS overlap
-    FROM fan_edges a JOIN fan_edges c USING (src) JOIN active u ON u.uid = c.dst
-    WHERE a.dst <> c.dst AND u.flag = 1 GROUP BY a.dst, c.dst, u.user_level),
+    SELECT a.uid, c.user_level AS rec_level, count(*) AS overlap FROM to_levelled a JOIN to_levelled c USING (src)
+    WHERE a.uid <> c.uid AND c.flag = 1 GROUP BY a.uid, c.uid, c.user_level),
 lengths AS (
     SELECT min_level, min_overlap, uid, least(count(*), 30) AS n
     FROM settings JOIN ungated ON rec_level >= min_level AND overlap > min_overlap GROUP BY ALL),

@@ -75,12 +75,11 @@ def recommend_friends_of_friends(spark: SparkSession, folder: str) -> DataFrame:
 
 RECOMMEND_FRIENDS_OF_FRIENDS_SQL = f"""
 WITH {sql.RANKING}
-SELECT a.src AS uid, b.dst AS rec_uid, count(*) AS n_links,
-       row_number() OVER (PARTITION BY a.src ORDER BY n_links DESC, b.dst) AS rank
-FROM fan_edges a JOIN fan_edges b ON a.dst = b.src
-WHERE a.src <> b.dst AND b.dst IN (SELECT uid FROM candidates)
-  AND NOT EXISTS (FROM graph_follows f WHERE f.src = a.src AND f.dst = b.dst)
-GROUP BY a.src, b.dst HAVING n_links > 2 QUALIFY rank <= 30"""
+SELECT a.src AS uid, rec_uid, count(*) AS n_links,
+       row_number() OVER (PARTITION BY a.src ORDER BY n_links DESC, rec_uid) AS rank
+FROM fan_edges a JOIN to_candidates b ON a.dst = b.src
+WHERE a.src <> rec_uid AND NOT EXISTS (FROM graph_follows f WHERE f.src = a.src AND f.dst = rec_uid)
+GROUP BY a.src, rec_uid HAVING n_links > 2 QUALIFY rank <= 30"""
 
 
 def fill_short_lists(spark: SparkSession, folder: str) -> DataFrame:

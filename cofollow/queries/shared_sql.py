@@ -120,9 +120,9 @@ seeds AS (SELECT * FROM active WHERE user_level >= 4),
 candidates AS (SELECT * FROM seeds WHERE flag = 1),
 fan_edges AS (SELECT src, dst FROM {follows} WHERE src IN (SELECT uid FROM active)),
 audiences AS (SELECT dst AS uid, count(*) AS n_fans FROM fan_edges GROUP BY dst),
-paths AS (
-    SELECT a.dst AS uid, src AS fan, c.dst AS rec_uid FROM fan_edges a JOIN fan_edges c USING (src)
-    WHERE a.dst <> c.dst AND a.dst IN (SELECT uid FROM {seeds}) AND c.dst IN (SELECT uid FROM candidates)),
+to_seeds AS MATERIALIZED (SELECT src, dst AS uid FROM fan_edges WHERE dst IN (SELECT uid FROM {seeds})),
+to_candidates AS MATERIALIZED (SELECT src, dst AS rec_uid FROM fan_edges WHERE dst IN (SELECT uid FROM candidates)),
+paths AS (SELECT uid, src AS fan, rec_uid FROM to_seeds JOIN to_candidates USING (src) WHERE uid <> rec_uid),
 pairs AS (SELECT uid, rec_uid, count(*) AS overlap FROM paths GROUP BY ALL),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY uid ORDER BY overlap DESC, rec_uid) AS rank

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.operators.recommend import LIST_LENGTH, Recommender, collect_rec_lists
+from cofollow.operators.recommend import LIST_LENGTH, REC_KEY, Recommender, collect_rec_lists
 from cofollow.operators.roles import audience_sizes, candidate_follows, eligible_candidates, select_seeds
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach, top_k, with_match
 
-_PAIR = ["uid", "rec_uid"]
-
 
 def fill_short_lists(
     users: DataFrame, follows: DataFrame, countries: DataFrame, since_ms: int, k: int = LIST_LENGTH
@@ -46,9 +44,9 @@ def explain_recommendations(users: DataFrame, follows: DataFrame, since_ms: int,
     seen = recommender.edges.join(users.selectExpr("uid AS fan", "last_active_ms"), "fan")
     shared = seen.join(listed, "uid").join(followed.toDF("fan", "rec_uid"), ["fan", "rec_uid"], "left_semi")
     evidence = (
-        top_k(shared, _PAIR, [F.desc("last_active_ms"), "fan"], n_fans)
-        .groupBy(*_PAIR, "overlap")
+        top_k(shared, REC_KEY, [F.desc("last_active_ms"), "fan"], n_fans)
+        .groupBy(*REC_KEY, "overlap")
         .agg(F.expr("sort_array(collect_list(struct(rank, fan))).fan AS recent_fans"))
     )
-    marked = with_match(evidence, followed.toDF(*_PAIR), "already_followed")
+    marked = with_match(evidence, followed.toDF(*REC_KEY), "already_followed")
     return with_match(marked, listed.selectExpr("rec_uid AS uid", "uid AS rec_uid"), "reciprocal")

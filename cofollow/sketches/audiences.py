@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.operators.overlap import CoFollows
-from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, filter_overlap, top_candidates
+from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, REC_KEY, filter_overlap, top_candidates
 from cofollow.operators.roles import audience_sizes, seeds_as_candidates
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach, top_k
 
-_PAIR = ["uid", "rec_uid"]
-
 
 def approx_recommend(
     edges: DataFrame, min_overlap: int = MIN_OVERLAP, k: int = LIST_LENGTH, max_followed: int = 128, sample: int = 256
@@ -34,12 +32,12 @@ def approx_recommend(
     nominated = attach(often_followed, nominees.selectExpr("fan", "uid AS rec_uid"), "fan")
     ordinary = edges.where("NOT is_prolific")
     walked = ordinary.join(ordinary.where("is_candidate").selectExpr("fan", "uid AS rec_uid"), "fan")
-    found = walked.select(*_PAIR, "is_prolific").unionByName(nominated.select(*_PAIR, "is_prolific"))
-    pairs = found.where("uid != rec_uid").groupBy(_PAIR).agg(F.expr("double(count_if(NOT is_prolific)) AS part"))
+    found = walked.select(*REC_KEY, "is_prolific").unionByName(nominated.select(*REC_KEY, "is_prolific"))
+    pairs = found.where("uid != rec_uid").groupBy(REC_KEY).agg(F.expr("double(count_if(NOT is_prolific)) AS part"))
 
     parts = pairs.unionByName(_sampled_hits(pairs, prolific, sample))
     # Decimal sums do not depend on the order of the rows, so reruns rank alike.
-    estimates = parts.groupBy(_PAIR).agg(F.expr("double(sum(CAST(part AS decimal(24, 6)))) AS overlap"))
+    estimates = parts.groupBy(REC_KEY).agg(F.expr("double(sum(CAST(part AS decimal(24, 6)))) AS overlap"))
     return top_candidates(filter_overlap(estimates, min_overlap), k).withColumnRenamed("overlap", "overlap_estimate")
 
 
@@ -73,13 +71,15 @@ def similar_audiences(
 def _sampled_hits(pairs: DataFrame, prolific: DataFrame, sample: int) -> DataFrame:
     """A row for each sampled prolific fan that a pair shares, weighing as many fans as it stands for."""
     sizes = prolific.select("uid", "n_fans").distinct()
-    sized = attach(attach(pairs.select(_PAIR), sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
+    sized = attach(attach(pairs.select(REC_KEY), sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
     sides = sized.selectExpr(
-        *_PAIR, "IF(n_fans <= rec_n_fans, uid, rec_uid) AS smaller", "IF(n_fans <= rec_n_fans, rec_uid, uid) AS larger"
+        *REC_KEY,
+        "IF(n_fans <= rec_n_fans, uid, rec_uid) AS smaller",
+        "IF(n_fans <= rec_n_fans, rec_uid, uid) AS larger",
     )
     drawn = top_k(prolific, ["uid"], [F.xxhash64("fan"), "fan"], sample).selectExpr(
         "uid AS smaller", "fan", f"greatest(n_fans / {sample:d}, 1) AS part"
     )
     probes = attach(sides, drawn, "smaller")
     hits = probes.join(prolific.selectExpr("fan", "uid AS larger"), ["fan", "larger"], "left_semi")
-    return hits.select(*_PAIR, "part")
+    return hits.select(*REC_KEY, "part")

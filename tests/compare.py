@@ -10,7 +10,7 @@ from cofollow.queries.archive import TABLES
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of a statement in an in-process DuckDB that has a view for each table of the archive."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB"}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)

@@ -66,7 +66,8 @@ def deliver(spark, landing: Path, name: str, delivery: int):
 
 def land_messages(spark, landing: Path, rows, delivery: int):
     landing.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, schemas.MESSAGES), landing / f"part-{delivery}.parquet")
+    pq.write_table(arrow_table(rows, schemas.MESSAGES), landing / "_incomplete")
+    (landing / "_incomplete").rename(landing / f"part-{delivery}.parquet")
     return read_follow_stream(spark, "parquet", {"path": str(landing)})
 
 
@@ -119,6 +120,18 @@ def test_graph_stream_adds_users_sets_rejects_aside_and_survives_a_lost_checkpoi
     assert set(rows_of(quarantine.read().select("raw_text", "reason"))) == {("not json", "malformed")}
 
 
+def test_stream_with_an_interval_picks_up_files_while_it_runs(spark, graph, quarantine, tmp_path):
+    stream = land_messages(spark, tmp_path / "landing", messages([payload("a", "b")]), 0)
+    query = maintain_follow_graph(stream, graph, str(tmp_path / "progress"), quarantine, interval="1 second")
+    try:
+        query.processAllAvailable()
+        land_messages(spark, tmp_path / "landing", messages([payload("b", "a")], first_seq=2), 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(graph.edges.follows()) == [("a", "b"), ("b", "a")]
+
+
 def test_emptied_list_is_removed_and_unaffected_ones_are_not_rewritten(spark, tmp_path):
     users = [(uid, 1, 4, 1) for uid in "abcd"] + [(fan, 1, None, None) for fan in "123456"]
     follows = [(fan, uid) for fan in "123" for uid in "ab"] + [(fan, uid) for fan in "456" for uid in "cd"]
