@@ -14,7 +14,8 @@ class Folder:
         if not path:
             raise ValueError("a folder must be given")
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _entry(self, name: str = ""):
@@ -30,10 +31,14 @@ class Folder:
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
-        if not self.exists():
+        entries = self._system.listStatus(self._entry()) if self.exists() else []
+        if not len(entries):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._entry()))
-        return sorted(name for name in names if name.startswith(prefix))
+        # The listing leaves the JVM as one text, "{path,path}". A call per entry would slow a stream as it ages.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        parent = paths[0].toString().rpartition("/")[0] + "/"
+        return sorted(name for name in listing.removeprefix(parent).split(f",{parent}") if name.startswith(prefix))
 
     def make(self, name: str = "") -> None:
         """Create a subfolder, by default the folder itself, unless it exists."""

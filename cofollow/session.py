@@ -11,7 +11,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once and then shared by all steps of an iteration and all batches of a stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.ui.enabled": "false",
+    # Even without the web page, the plan is described anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cofollow import schemas
+from cofollow.files import Folder
 from cofollow.sources import logs, shards
 from cofollow.sources.graph import read_graph, write_graph
 from cofollow.storage import tables
@@ -155,3 +156,15 @@ def test_seeds_are_spread_evenly_and_a_rerun_leaves_no_stale_shard(spark, tmp_pa
     assert shards.read_seed_shards(spark, str(tmp_path), [3]).count() == sizes[3]
     shards.write_seed_shards(seeds, str(tmp_path), shards=2)
     assert shards.read_seed_shards(spark, str(tmp_path)).count() == 2000
+
+
+def test_folder_lists_names_of_any_shape(spark, tmp_path):
+    root, names = tmp_path / "a,b c", ["a,b", "key=é", "x%20y z", "{}"]
+    folder = Folder(spark, str(root))
+    assert folder.names() == []
+    folder.make()
+    assert folder.names() == []
+    for name in names:
+        (root / name).mkdir()
+    assert folder.names() == names
+    assert folder.names("key=") == ["key=é"]
