@@ -1,14 +1,10 @@
-"""Groups of accounts: connected components, address rings and communities."""
+"""Groups of accounts: connected components and address rings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.functions.text import trimmed
-from cofollow.graph.routes import STEPS_PER_PLAN, Routes
 from cofollow.graph.structure import both_ways
-from cofollow.operators.overlap import CoFollows, with_jaccard
-from cofollow.operators.recommend import MIN_OVERLAP, filter_overlap
-from cofollow.operators.roles import seeds_as_candidates
 from cofollow.scaling.scratch import materialize, materialize_with
 from cofollow.scaling.skew import attach
 
@@ -54,31 +50,6 @@ def shared_address_rings(activity: DataFrame, max_sharing: int = MAX_SHARING) ->
     return connected_components(links.where("uid != first_uid").selectExpr("first_uid AS a", "uid AS b"), "ring")
 
 
-def similar_audience_pairs(edges: DataFrame, min_overlap: int = MIN_OVERLAP, min_share: float = 0.1) -> DataFrame:
-    """``a, b`` of the seeds whose shared fans exceed ``min_overlap`` and are ``min_share`` of all their fans."""
-    co_follows = CoFollows.of(seeds_as_candidates(edges))
-    pairs = filter_overlap(co_follows.narrowed(min_overlap).overlaps().where("uid < rec_uid"), min_overlap)
-    similar = with_jaccard(pairs, co_follows.edges).where(F.col("score") >= min_share)
-    return similar.selectExpr("uid AS a", "rec_uid AS b")
-
-
-def label_communities(pairs: DataFrame, iterations: int = 10) -> DataFrame:
-    """``uid, community, community_size`` after exactly ``iterations`` steps of label propagation.
-
-    All accounts take at once the most frequent label among themselves and their neighbours, the smallest on a tie.
-    """
-    voters = materialize(pairs.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (a, b)").distinct())
-    labels = voters.where("a = b").toDF("uid", "community")
-    with Routes(voters, "a", "b") as routes:
-        for step in range(1, iterations + 1):
-            votes = routes.send(labels).groupBy("uid", "community").count()
-            labels = votes.groupBy("uid").agg(F.expr("min(struct(-count, community)).community AS community"))
-            if step % STEPS_PER_PLAN == 0 or step == iterations:
-                labels = materialize(labels)
-    sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
-    return attach(labels, sizes, "community").select("uid", "community", "community_size")
-
-
 def _lot(node: str, step: int) -> str:
     """SQL for a node's place in an order that is random, new at each step, and the same on every retry."""
     return f"named_struct('hash', xxhash64({step}, {node}), 'node', {node})"

@@ -1,4 +1,4 @@
-"""Scores of influence and trust that flow along follows."""
+"""Scores of influence that flow along follows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,6 @@ from cofollow.graph.routes import STEPS_PER_PLAN, Routes
 from cofollow.graph.structure import all_accounts
 from cofollow.scaling.scratch import materialize, materialize_with
 
-# Frontiers of a search that are read as separate tables before they are merged into one.
-_MAX_FRONTIERS = 16
-
 
 def pagerank(users: DataFrame, follows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``uid, score`` after exactly ``iterations`` steps from equal scores. Scores sum to 1.
@@ -54,25 +51,6 @@ def hubs_and_authorities(follows: DataFrame, iterations: int = 10) -> DataFrame:
     return hubs.toDF("uid", "hub").join(authorities.toDF("uid", "authority"), "uid", "full").fillna(0.0)
 
 
-def hops_from(sources: DataFrame, users: DataFrame, follows: DataFrame) -> DataFrame:
-    """``uid, hops, nearest_uid``: every account's distance along follows from the nearest of ``sources``.
-
-    The smallest id wins among equally near sources. Both are null for an account that none reaches.
-    """
-    frontier, found = materialize_with(sources.selectExpr("uid", "0 AS hops", "uid AS nearest_uid"), size="count(*)")
-    reached, hops = frontier, 0
-    with Routes(follows, "src", "dst") as routes:
-        while found["size"]:
-            hops += 1
-            arrivals = routes.send(frontier).groupBy("uid")
-            nearest = arrivals.agg(F.expr("min(hops) + 1 AS hops"), F.min("nearest_uid").alias("nearest_uid"))
-            frontier, found = materialize_with(nearest.join(reached, "uid", "left_anti"), size="count(*)")
-            reached = reached.unionByName(frontier)
-            if hops % _MAX_FRONTIERS == 0:
-                reached = materialize(reached)
-    return all_accounts(users, follows).join(reached, "uid", "left")
-
-
 def _summed(routes: Routes, scores: DataFrame) -> DataFrame:
     return routes.send(scores).groupBy("uid").agg(F.sum("score").alias("score"))
 

@@ -23,9 +23,9 @@ class Routes:
     """
 
     def __init__(self, edges: DataFrame, sender: str, receiver: str):
-        n_edges = edges.count()
-        self._tasks = task_count(edges.sparkSession, n_edges, *EDGES_PER_TASK)
-        hubs = edges.groupBy(sender).count().where(F.col("count") > HUB_SHARE * n_edges / self._tasks)
+        self.n_edges = edges.count()
+        self._tasks = task_count(edges.sparkSession, self.n_edges, *EDGES_PER_TASK)
+        hubs = edges.groupBy(sender).count().where(F.col("count") > HUB_SHARE * self.n_edges / self._tasks)
         is_hub = F.col("sender").isin([row[sender] for row in hubs.collect()])
         self._pieces = F.when(is_hub, math.ceil(self._tasks / HUB_SHARE)).otherwise(1)
 

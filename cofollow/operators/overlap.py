@@ -12,11 +12,13 @@ An account with very many fans needs nothing special: paths are grouped by pair,
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.operators.roles import audience_sizes, fan_edges, given_roles
+from cofollow.scaling.ordering import with_rank
 from cofollow.scaling.scratch import materialize, observed
 from cofollow.scaling.skew import attach, task_count, top_k
 
@@ -66,33 +68,62 @@ class CoFollows:
         right = self._tiled(self.edges, "candidate", "seed", [f"{name} AS rec_{name}" for name in carried])
         return left.join(right, _TILE_KEY).where("uid != rec_uid").drop("seed_block", "candidate_block")
 
-    def narrowed(self, min_overlap: int, k: int | None = None, within: Sequence[str] = ()) -> "CoFollows":
-        """Fold the giants into masks, for a caller who needs only the pairs above ``min_overlap``.
-
-        ``k`` says that only each seed's first ``k`` candidates by overlap and id are needed, apart for
-        each value of the candidate's columns ``within``. Every needed pair stays, with its exact overlap.
+    def narrowed(
+        self,
+        min_overlap: int,
+        k: int | None = None,
+        *,
+        within: Sequence[str] = (),
+        by_jaccard: bool = False,
+        min_jaccard: float = 0.0,
+        excluded: DataFrame | None = None,
+    ) -> "CoFollows":
+        """Fold the giants into masks, for a caller who needs only some pairs. Those all stay, with their exact overlap.
+
+        A needed pair shares more than ``min_overlap`` fans and has a Jaccard index of ``min_jaccard`` or more.
+        With ``k`` it is also among its seed's first ``k``, by overlap or ``by_jaccard`` and then by id. These are
+        counted apart for each value of the candidate's columns ``within``, passing over the ``excluded`` follows.
 
         A pair with an ordinary fan in common is found through that fan. A pair that shares only giants
-        is found through the first of them, so a giant's edge must stay only if ``min_overlap`` later
-        giants follow the same account. Candidates with the same later giants tie in such pairs, so only
-        the ``k`` + 1 smallest ids among them can win, one of which may be the seed.
+        is found through the first of them, so a giant's edge must stay only if enough later giants follow
+        the same account. Candidates with the same later giants come in the same order for all such seeds,
+        so only the first few of them can win.
         """
         giants = self._giants_worth_folding()
         if not giants:
             return self
         edges = self.edges.withColumn("bit", _bit_of(giants))
-        masks = edges.where("bit IS NOT NULL").groupBy(_ROLE).agg(F.expr("bit_or(1L << bit) AS mask"))
-        masked = edges.join(materialize(masks), _ROLE, "left").fillna(0, ["mask"])
+        accounts = edges.groupBy(_ROLE).agg(F.expr("bit_or(1L << bit) AS mask"), F.count("*").alias("audience"))
+        masked = edges.join(materialize(accounts.where("mask IS NOT NULL")), _ROLE, "left").fillna(0, ["mask"])
 
-        may_be_first = masked.where(f"bit_count(mask >> bit) > {min_overlap:d}")
+        most_shared = F.bit_count("later")
+        may_be_first = masked.withColumn("later", F.expr("mask >> bit")).where(
+            (most_shared > min_overlap) & (most_shared / F.col("audience") >= min_jaccard)
+        )
         seed_side = may_be_first.where("is_seed").withColumn("is_candidate", F.lit(False))
         candidate_side = may_be_first.where("is_candidate").withColumn("is_seed", F.lit(False))
-        if k is not None:
-            tied = candidate_side.withColumn("later", F.expr("mask >> bit"))
-            candidate_side = top_k(tied, ["bit", "later", *within], ["uid"], k + 1).select(masked.columns)
-
-        kept = masked.where("bit IS NULL").unionByName(seed_side).unionByName(candidate_side)
-        return replace(CoFollows.of(kept.withColumn("is_ordinary", F.isnull("bit")).drop("bit")), giants=giants)
+        ordinary = masked.where("bit IS NULL")
+        alike, order = ["bit", "later", *within], ["audience", "uid"] if by_jaccard else ["uid"]
+        # One place more than k is needed, because one of the first may be the seed itself.
+        if k is None:
+            kept = _stacked(ordinary, seed_side, candidate_side)
+        elif excluded is None:
+            kept = _stacked(ordinary, seed_side, top_k(candidate_side, alike, order, k + 1))
+        else:
+            kept = _tiered(ordinary, seed_side, with_rank(candidate_side, alike, order), excluded, k + 1)
+        folded = kept.selectExpr(*self.edges.columns, "mask", "bit IS NULL AS is_ordinary")
+        return replace(CoFollows.of(folded), giants=giants)
+
+    def restricted(self, edges: DataFrame) -> "CoFollows":
+        """The paths through some of the edges. A pair that is found still counts all the giants in its masks."""
+        return replace(CoFollows.of(edges), giants=self.giants)
+
+    def giants_are_costly(self) -> bool:
+        """Whether many paths of the giants are left even after folding."""
+        if not self.giants:
+            return False
+        left = self.wide_fans.where(F.col("fan").isin(*self.giants)).selectExpr("sum(n_seeds * n_candidates)")
+        return (left.first()[0] or 0) >= FOLD_FROM_PATHS
 
     def overlaps(self, seeds: DataFrame | None = None) -> DataFrame:
         """``uid, rec_uid, overlap`` for each pair with a path."""
@@ -150,6 +181,32 @@ def _bit_of(giants: Sequence[str]) -> Column:
     return F.when(fan.isin(*giants), F.array_position(F.lit(list(giants)), fan).cast("int") - 1)
 
 
+def _tiered(
+    ordinary: DataFrame, seed_side: DataFrame, ranked_side: DataFrame, excluded: DataFrame, depth: int
+) -> DataFrame:
+    """Edges on which a seed meets a giant's candidates down to rank ``depth``, plus one for each excluded follow.
+
+    A giant is split into several fans, each of which follows a tier of ranks twice as long as the one before.
+    A seed joins only the tiers that it needs, so one that excludes everybody makes no other seed look further.
+    """
+
+    def tier(rank: str) -> str:
+        return f"int(log2(ceil(({rank}) / {depth:d})))"
+
+    skips = excluded.groupBy(F.col("src").alias("uid")).agg(F.count("*").alias("n_excluded"))
+    last_tier = tier(f"{depth:d} + coalesce(n_excluded, 0)")
+    tiers = _stacked(
+        ordinary.withColumn("tier", F.lit(0)),
+        attach(seed_side, skips, "uid", "left").withColumn("tier", F.expr(f"explode(sequence(0, {last_tier}))")),
+        ranked_side.withColumn("tier", F.expr(tier("rank"))),
+    )
+    return tiers.withColumn("fan", F.concat_ws(":", "tier", "fan"))
+
+
+def _stacked(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
 def co_follow_paths(follows: DataFrame, seeds: DataFrame, fans: DataFrame, candidates: DataFrame) -> DataFrame:
     """``uid, fan, rec_uid`` for each fan of both a seed and a different candidate.
 

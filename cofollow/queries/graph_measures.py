@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.functions.calendar import day_key
 from cofollow.graph import groups, influence
+from cofollow.graph.communities import audience_communities
 from cofollow.graph.cores import core_numbers
+from cofollow.graph.distances import hops_from
 from cofollow.graph.structure import account_degrees, friendships
 from cofollow.graph.triangles import triangle_counts
 from cofollow.operators.dates import with_run_time
@@ -111,7 +113,7 @@ def hops_from_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """How many follows separate each account from the nearest recommendable streamer, as a measure of trust."""
     archive = Archive(spark, folder)
     users, follows = archive.graph()
-    return influence.hops_from(eligible_candidates(users, archive.since_ms), users, follows)
+    return hops_from(eligible_candidates(users, archive.since_ms), users, follows)
 
 
 HOPS_FROM_CANDIDATES_SQL = f"""
@@ -171,7 +173,7 @@ SELECT uid, label AS ring, count(*) OVER (PARTITION BY label) AS ring_size FROM
 
 def streamer_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Streamers with similar audiences, grouped by ten steps of label propagation."""
-    return groups.label_communities(groups.similar_audience_pairs(Archive(spark, folder).audience()))
+    return audience_communities(Archive(spark, folder).audience())
 
 
 _VOTING_STEP = """,

@@ -18,8 +18,9 @@ def recommend_by_jaccard(
 ) -> DataFrame:
     """Each seed's first ``k`` candidates by the share of audience in common, leaving out those it follows."""
     co_follows = CoFollows.of(audience_edges(users, follows, since_ms))
-    pairs = filter_overlap(co_follows.narrowed(min_overlap).overlaps(), min_overlap)
-    new = not_yet_followed(pairs, candidate_follows(co_follows.edges))
+    followed = candidate_follows(co_follows.edges)
+    contenders = co_follows.narrowed(min_overlap, k, by_jaccard=True, excluded=followed).overlaps()
+    new = not_yet_followed(filter_overlap(contenders, min_overlap), followed)
     return top_candidates(with_jaccard(new, co_follows.edges), k, by="score")
 
 

@@ -36,6 +36,7 @@ def recommend_friends_of_friends(
     among_active = made_by(follows, active_fans(users, since_ms)).join(followed, "dst")
     sides = "stack(2, dst, src, true, false, src, dst, false, to_candidate) AS (fan, uid, is_seed, is_candidate)"
     links = CoFollows.of(among_active.selectExpr(sides).where("is_seed OR is_candidate"))
-    pairs = filter_overlap(links.narrowed(min_links).overlaps(), min_links)
-    new = not_yet_followed(pairs, candidate_follows(links.edges))
+    known = candidate_follows(links.edges)
+    contenders = links.narrowed(min_links, k, excluded=known).overlaps()
+    new = not_yet_followed(filter_overlap(contenders, min_links), known)
     return top_candidates(new, k).withColumnRenamed("overlap", "n_links")

@@ -54,7 +54,10 @@ def similar_audiences(
     is_drawn = F.expr(f"(xxhash64(fan) >>> 11) / {2**53}D < {sample:d} / n_fans")
     co_follows = CoFollows.of(seeds_as_candidates(sized.where(is_drawn)))
     too_few = math.ceil(2 * min_fans * min_similarity / (1 + min_similarity)) - 1
-    pairs = filter_overlap(co_follows.narrowed(too_few).overlaps().where("uid < rec_uid"), too_few)
+    # An estimate is given three standard errors of slack, so that chance does not hide a true pair.
+    lenient = min_similarity - 1.5 / math.sqrt(sample)
+    contenders = co_follows.narrowed(too_few, min_jaccard=lenient).overlaps()
+    pairs = filter_overlap(contenders.where("uid < rec_uid"), too_few)
 
     samples = co_follows.edges.groupBy("uid").agg(F.expr("struct(max(n_fans) AS n_fans, count(*) AS n_drawn) AS a"))
     both = attach(attach(pairs, samples, "uid"), samples.toDF("rec_uid", "b"), "rec_uid")
@@ -63,9 +66,8 @@ def similar_audiences(
     estimated = shared.selectExpr(
         "uid AS uid_a", "rec_uid AS uid_b", "shared / (a.n_fans + b.n_fans - shared) AS similarity", "scale"
     )
-    # An estimate is given three standard errors of slack, so that chance does not hide a true pair.
-    slack = F.when(F.col("scale") > 1, 1.5 / math.sqrt(sample)).otherwise(0.0)
-    return estimated.where(F.col("similarity") >= min_similarity - slack).drop("scale")
+    bar = F.when(F.col("scale") > 1, lenient).otherwise(min_similarity)
+    return estimated.where(F.col("similarity") >= bar).drop("scale")
 
 
 def _sampled_hits(pairs: DataFrame, prolific: DataFrame, sample: int) -> DataFrame:

@@ -1,15 +1,17 @@
 """The iterative graph measures against plain single-machine versions, on shapes that are hard for them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
 
 from cofollow import schemas
-from cofollow.graph import cores, groups, influence, routes
+from cofollow.graph import communities, cores, distances, groups, routes
 from cofollow.graph.routes import Routes
 from cofollow.graph.triangles import triangles
+from cofollow.operators import overlap
+from cofollow.operators.overlap import CoFollows
 from cofollow.queries import graph_measures
 from tests.archives import frame, odd_tables
 from tests.compare import assert_matches_sql, rows_of
@@ -36,6 +38,33 @@ def peeled_cores(pairs):
     return sorted(rows)
 
 
+def searched_hops(sources, follows):
+    found = {uid: (0, uid) for uid in sources}
+    while arrivals := [(found[a][0] + 1, found[a][1], b) for a, b in follows if a in found and b not in found]:
+        for hops, nearest, uid in sorted(arrivals):
+            found.setdefault(uid, (hops, nearest))
+    return sorted((uid, *found.get(uid, (None, None))) for uid in neighbours_of(follows))
+
+
+def voted_communities(fans):
+    near = neighbours_of(
+        (a, b)
+        for a, b in combinations(fans, 2)
+        if len(fans[a] & fans[b]) > 2 and 10 * len(fans[a] & fans[b]) >= len(fans[a] | fans[b])
+    )
+    labels = {uid: uid for uid in near}
+    for _ in range(10):
+        votes = {uid: Counter(labels[voter] for voter in {uid, *near[uid]}) for uid in near}
+        labels = {uid: min((-n, label) for label, n in cast.items())[1] for uid, cast in votes.items()}
+    sizes = Counter(labels.values())
+    return sorted((uid, label, sizes[label]) for uid, label in labels.items())
+
+
+def audience_of(spark, fans):
+    edges = [(fan, uid, True, False) for uid, group in fans.items() for fan in group]
+    return frame(spark, edges, "fan string, uid string, is_seed boolean, is_candidate boolean")
+
+
 @pytest.fixture
 def mixed_pairs():
     """A clique with a long tail, a star, a cycle and a random tangle."""
@@ -81,12 +110,48 @@ def test_each_triangle_is_found_once(spark, mixed_pairs):
 def test_hops_have_no_limit(spark):
     chain = [f"n{n:02d}" for n in range(20)]
     users = frame(spark, [("alone", None, None, None)], schemas.USERS)
-    hops = influence.hops_from(
+    hops = distances.hops_from(
         frame(spark, [("n00",)], "uid string"), users, frame(spark, pairwise(chain), schemas.FOLLOWS)
     )
     assert rows_of(hops) == [("alone", None, None), *((uid, n, "n00") for n, uid in enumerate(chain))]
 
 
+@pytest.mark.parametrize(("length", "allowance", "most_steps"), [(600, 2_000_000, 18), (30, 0, 31)])
+def test_long_tails_are_searched_in_strides(spark, monkeypatch, mixed_pairs, length, allowance, most_steps):
+    one_way, mutual = ([f"{name}{n}" for n in range(length)] for name in ("a", "b"))
+    follows = [*mixed_pairs, *pairwise(one_way), *pairwise(mutual), *pairwise(mutual[::-1])]
+    follows += [("a17", "b18"), ("b12", "a25"), ("a20", "a20"), ("a13", "hub"), ("nobody", "a28")]
+    steps, send = [], Routes.send
+    monkeypatch.setattr(distances, "_SHORTCUT_ALLOWANCE", allowance)
+    monkeypatch.setattr(Routes, "send", lambda self, values: steps.append(self) or send(self, values))
+    sources = frame(spark, [("a0",), ("b0",)], "uid string")
+    hops = distances.hops_from(sources, frame(spark, [], schemas.USERS), frame(spark, follows, schemas.FOLLOWS))
+    assert rows_of(hops) == searched_hops(["a0", "b0"], follows)
+    assert len(steps) <= most_steps
+
+
+def test_crowds_change_no_community(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(overlap, "MAX_GIANTS", 20)
+    rng = random.Random(2)
+    # Bots sort the streamers into five groups and ordinary fans into twelve others, so both kinds of vote decide.
+    fans = {
+        f"s{n}": {f"bot{n % 5}-{bot}" for bot in range(4) if rng.random() < 0.75}
+        | {f"fan{n % 12}-{rng.randrange(30)}" for _ in range(rng.choice([0, 9, 16, 25]))}
+        for n in range(140)
+    }
+    expected = voted_communities(fans)
+    assert len({community for _, community, _ in expected}) > 2
+    assert rows_of(communities.audience_communities(audience_of(spark, fans))) == expected
+
+
+def test_streamers_whom_bots_make_alike_are_not_paired(spark, monkeypatch):
+    fans = {f"s{n:04d}": {"bot0", "bot1", "bot2", *(f"fan{n}-{own}" for own in range(n % 3))} for n in range(6000)}
+    walked, paths = [], CoFollows.paths
+    monkeypatch.setattr(CoFollows, "paths", lambda self, seeds: walked.append(self.n_paths) or paths(self, seeds))
+    assert rows_of(communities.audience_communities(audience_of(spark, fans))) == [(uid, "s0000", 6000) for uid in fans]
+    assert sum(walked) < 2 * 6000
+
+
 def test_hub_is_spread_over_tasks(spark, monkeypatch, no_broadcast):
     monkeypatch.setattr(routes, "EDGES_PER_TASK", (400, 400))
     edges = frame(spark, [("hub" if n % 3 else f"s{n}", f"r{n}") for n in range(3000)], PAIRS)

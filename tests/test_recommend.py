@@ -5,6 +5,7 @@ from itertools import product
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.operators import overlap
@@ -13,7 +14,7 @@ from cofollow.operators.recommend import collect_rec_lists, recommend
 from cofollow.operators.roles import audience_edges
 from cofollow.operators.serving import serving_rows
 from cofollow.queries.catalog import QUERIES, sql_of
-from tests.archives import frame
+from tests.archives import SINCE_MS, frame, write_archive
 from tests.compare import assert_matches_sql, rows_of
 
 # uid: (last_active_ms, level, flag, accounts followed), with the cutoff at 1000.
@@ -103,6 +104,7 @@ def test_more_wide_fans_than_a_mask_has_bits(spark, monkeypatch):
         "sweep_thresholds",
         "eligibility_funnel",
         "update_overlaps_incrementally",
+        "streamer_communities",
     ],
 )
 def test_other_rankings_stay_exact_with_giants(spark, odd_archive, tiny_limits, name):
@@ -122,6 +124,31 @@ def test_bots_that_follow_everyone_cost_linear_work(spark, n_bots, paths_per_see
     assert co_follows.narrowed(min_overlap=2, k=30).n_paths == paths_per_seed * 5000
 
 
+@pytest.mark.parametrize("name", ["recommend_by_jaccard", "recommend_friends_of_friends"])
+def test_lists_that_pass_over_follows_stay_exact_and_linear_among_bots(spark, tmp_path, monkeypatch, name):
+    streamers, bots = [f"s{n:04d}" for n in range(1200)], ["bot0", "bot1", "bot2"]
+    follows = {*product(bots, streamers), *product(streamers, bots)}
+    # These follow the very candidates that would head their lists, up to and just past each tier's end.
+    for fan, n_followed in zip(streamers[::-1], [1, 30, 31, 62, 63, 64, 187, 500, 1190], strict=False):
+        follows |= {(fan, uid) for uid in streamers[:n_followed]}
+    # Fans of their own make the later candidates the larger ones.
+    follows |= {(f"{uid}-{n}", uid) for uid in streamers[600:] for n in range(12)}
+    users = [(uid, SINCE_MS, 4, 1) for uid in streamers]
+    users += [(fan, SINCE_MS, None, None) for fan in {src for src, _ in follows} - set(streamers)]
+    folder = write_archive(tmp_path, {"graph_users": users, "graph_follows": follows})
+    walked, paths = [], CoFollows.paths
+    monkeypatch.setattr(CoFollows, "paths", lambda self, seeds: walked.append(self.n_paths) or paths(self, seeds))
+    assert_matches_sql(QUERIES[name](spark, folder).toArrow(), folder, sql_of(name))
+    assert sum(walked) < 1200 * 1200 / 10
+
+
+def test_giants_are_dropped_from_audiences_too_large_for_them_to_matter(spark):
+    bots = bots_following_everyone(spark, 3, 1000).edges
+    co_follows = CoFollows.of(bots.unionByName(bots.withColumn("fan", F.concat("fan", "uid"))))
+    assert co_follows.narrowed(min_overlap=2, min_jaccard=0.5).n_paths == 3000 + 1000 * 1000
+    assert co_follows.narrowed(min_overlap=2, min_jaccard=0.51).n_paths == 3000
+
+
 def test_other_giants_do_not_break_the_ties_of_the_widest(spark):
     streamers = spark.range(4000).selectExpr("id", "string(id) AS uid", "true AS is_seed", "true AS is_candidate")
     picked = streamers.selectExpr("*", "explode(sequence(0, 40)) AS bot").where(
