@@ -4,12 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.graph.structure import friend_counts
-from cofollow.scaling.scratch import materialize
-from cofollow.scaling.skew import attach
+from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.skew import attach, task_count
+
+# The fewest and the most comparisons of neighbours that are worth a task.
+COMPARISONS_PER_TASK = (100_000, 50_000_000)
 
 
 def triangles(pairs: DataFrame) -> DataFrame:
-    """``a, b, c`` once for each triangle among distinct undirected pairs ``a, b``.
+    """``a, b, c`` once for each triangle among distinct undirected pairs ``a, b``."""
+    return _closed_sides(pairs).selectExpr("a", "b", "explode(thirds) AS c")
+
+
+def triangle_counts(pairs: DataFrame) -> DataFrame:
+    """``uid, n_friends, n_triangles`` and ``clustering``, the share of an account's friends' pairs who are friends."""
+    pairs = materialize(pairs)
+    # A side counts for both of its ends at once, so only its third corners take a row each.
+    corners = _closed_sides(pairs).selectExpr("size(thirds) AS n", "posexplode(array(a, b) || thirds) AS (place, uid)")
+    counts = corners.groupBy("uid").agg(F.expr("sum(IF(place < 2, n, 1)) AS n_triangles"))
+    accounts = friend_counts(pairs).join(counts, "uid", "left").fillna(0)
+    return accounts.withColumn("clustering", F.expr("try_divide(2 * n_triangles, n_friends * (n_friends - 1))"))
+
+
+def _closed_sides(pairs: DataFrame) -> DataFrame:
+    """``a, b, thirds``: one side of each triangle, with the third corners of all triangles filed under it.
 
     Every pair points from its end with fewer neighbours to the other. However large a hub is, no
     account then points to more than sqrt(2 x pairs) others, and a pair's triangles are the accounts
@@ -19,17 +37,11 @@ def triangles(pairs: DataFrame) -> DataFrame:
     sized = attach(attach(pairs, degrees.toDF("a", "n_a"), "a"), degrees.toDF("b", "n_b"), "b")
     forward = "(n_a < n_b OR n_a = n_b AND a < b)"
     arrows = sized.selectExpr(f"IF({forward}, a, b) AS a", f"IF({forward}, b, a) AS b")
-    targets = materialize(arrows.groupBy("a").agg(F.collect_list("b").alias("from_a")))
-    sides = targets.where("size(from_a) > 1").withColumn("b", F.explode("from_a")).join(
-        targets.toDF("b", "from_b"), "b"
+    targets, work = materialize_with(
+        arrows.groupBy("a").agg(F.collect_list("b").alias("from_a")), comparisons="bigint(sum(pow(size(from_a), 2)))"
     )
-    return sides.selectExpr("a", "b", "explode(array_intersect(from_a, from_b)) AS c")
-
-
-def triangle_counts(pairs: DataFrame) -> DataFrame:
-    """``uid, n_friends, n_triangles`` and ``clustering``, the share of an account's friends' pairs who are friends."""
-    pairs = materialize(pairs)
-    corners = triangles(pairs).selectExpr("explode(array(a, b, c)) AS uid")
-    counts = corners.groupBy("uid").agg(F.count("*").alias("n_triangles"))
-    accounts = friend_counts(pairs).join(counts, "uid", "left").fillna(0)
-    return accounts.withColumn("clustering", F.expr("try_divide(2 * n_triangles, n_friends * (n_friends - 1))"))
+    # A dense ring is a small file but much work, so the number of tasks is set from the work.
+    tasks = task_count(pairs.sparkSession, work["comparisons"] or 0, *COMPARISONS_PER_TASK)
+    sides = targets.where("size(from_a) > 1").repartition(tasks, "a").withColumn("b", F.explode("from_a"))
+    both_ends = sides.join(targets.toDF("b", "from_b"), "b")
+    return both_ends.selectExpr("a", "b", "array_intersect(from_a, from_b) AS thirds")

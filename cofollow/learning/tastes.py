@@ -91,6 +91,8 @@ def _most_popular(followed: DataFrame, candidates: DataFrame, chart: DataFrame,
     # A viewer passes over themselves and the candidates they follow, which bounds how far down they look.
     marked = followed.join(candidates.selectExpr("uid AS dst", "true AS is_candidate"), "dst", "left")
     depths = marked.groupBy(F.col("src").alias("uid")).agg((F.count("is_candidate") + k + 1).alias("depth"))
-    places = depths.selectExpr("uid", "explode(sequence(1L, depth)) AS place")
-    offers = places.join(chart, "place").selectExpr("uid", "rec_uid", "double(-place) AS score")
+    # The chart is met in tiers of doubling length, so even a viewer who follows everybody asks with few rows.
+    tiers = depths.selectExpr("*", "explode(sequence(0, int(log2(depth)))) AS tier")
+    places = tiers.join(chart.selectExpr("*", "int(log2(place)) AS tier"), "tier").where("place <= depth")
+    offers = places.selectExpr("uid", "rec_uid", "double(-place) AS score")
     return top_candidates(not_yet_followed(offers, followed), k, by="score")

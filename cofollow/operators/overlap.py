@@ -223,6 +223,21 @@ def overlap_counts(paths: DataFrame) -> DataFrame:
 
 def with_jaccard(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``score``: the overlap divided by the number of fans in ``edges`` who follow either account."""
+    return _with_sizes(pairs, edges).selectExpr(*pairs.columns, "overlap / (n_fans + rec_n_fans - overlap) AS score")
+
+
+def with_smaller_side(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Name each pair's accounts ``smaller`` and ``larger`` by their fans in ``edges``.
+
+    Looking for shared fans among those of the smaller keeps a star's audience from being read once per pair.
+    """
+    return _with_sizes(pairs, edges).selectExpr(
+        *pairs.columns,
+        "IF(n_fans <= rec_n_fans, uid, rec_uid) AS smaller",
+        "IF(n_fans <= rec_n_fans, rec_uid, uid) AS larger",
+    )
+
+
+def _with_sizes(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     sizes = audience_sizes(edges)
-    sized = attach(attach(pairs, sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
-    return sized.selectExpr(*pairs.columns, "overlap / (n_fans + rec_n_fans - overlap) AS score")
+    return attach(attach(pairs, sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")

@@ -10,6 +10,7 @@ from cofollow.operators.recommend import REC_KEY
 from cofollow.operators.roles import MIN_LEVEL, audience_edges, fan_edges, streamer_roles
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
+from cofollow.scaling.sieve import sieved
 from cofollow.sources.graph import EdgeTable
 from cofollow.storage.tables import KeyedTable
 
@@ -68,7 +69,8 @@ class OverlapStore:
         changed_follows = self._edges.apply(parse_follow_events(messages), label).where("change != 0")
         changed_edges = materialize(audience_edges(self._users, changed_follows, self._since_ms, self._min_level))
         roles = streamer_roles(self._users, self._since_ms, self._min_level)
-        old_edges = fan_edges(self._edges.follows(before=label), changed_edges.selectExpr("fan AS uid"), roles)
+        old_follows = sieved(self._edges.follows(before=label), changed_edges.selectExpr("fan AS src"))
+        old_edges = fan_edges(old_follows, changed_edges.selectExpr("fan AS uid"), roles)
         changes = materialize(overlap_changes(old_edges, changed_edges))
         stored = self.overlaps.lookup(changes.select(REC_KEY), before=label)
         moved = materialize(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.analytics import follows as history
+from cofollow.analytics import reconciliation
+from cofollow.functions.calendar import midnight
 from cofollow.operators import follows
 from cofollow.plans.loads import compact_follow_log
 from cofollow.queries import shared_sql as sql
@@ -45,6 +47,20 @@ FROM follow_events
 QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_s DESC NULLS LAST, seq DESC) = 1"""
 
 
+def reconcile_follows(spark: SparkSession, folder: str) -> DataFrame:
+    """The follows and unfollows that the stored edges, a week old, should reflect and do not."""
+    archive = Archive(spark, folder)
+    return reconciliation.reconcile_follows(archive.follows(), archive.events(), midnight(archive.days_back(7)))
+
+
+RECONCILE_FOLLOWS_SQL = f"""
+WITH {sql.EVENTS}
+SELECT src, dst, seq, IF(is_follow, 'missing', 'lingering') AS fault FROM follow_events e
+WHERE arrived_at < TIMESTAMPTZ '2024-01-24 00:00:00+00'
+QUALIFY seq = max(seq) OVER (PARTITION BY src, dst)
+    AND is_follow <> EXISTS (FROM graph_follows f WHERE f.src = e.src AND f.dst = e.dst)"""
+
+
 def follower_growth_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's real daily gains and losses of fans, and its running fan count."""
     archive = Archive(spark, folder)

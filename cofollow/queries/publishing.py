@@ -1,7 +1,9 @@
 """Getting lists into the store that the app reads, and keeping them fit to serve."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cofollow.analytics import reconciliation
 from cofollow.operators import serving
 from cofollow.operators.parsing import parse_lists
 from cofollow.plans.cycle import Deployment, run_weekly_cycle
@@ -47,6 +49,25 @@ newer AS (SELECT * FROM usable_lists WHERE week_start = DATE '2024-01-15'), {sql
 SELECT * FROM store"""
 
 
+def reconcile_served_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """For each owner, whether the store serves the list that the newer week's files hold."""
+    archive = Archive(spark, folder)
+    lines = archive.table("list_lines").where(F.col("week_start") == archive.weeks_back(1))
+    published = serving.last_usable_lists(parse_lists(lines), "line_no")
+    return reconciliation.reconcile_served_lists(published, archive.table("served_lists"), archive.run_start)
+
+
+RECONCILE_SERVED_LISTS_SQL = f"""
+WITH {sql.LIST_FILES}, {sql.SERVED},
+live AS (SELECT owner AS uid, * FROM owned_lists WHERE expires_at IS NULL OR expires_at > {sql.RUN_START})
+SELECT uid,
+       CASE WHEN owner IS NULL THEN 'missing' WHEN week_start IS NULL THEN 'left_over'
+            WHEN l.rec_uids = f.rec_uids THEN 'served' WHEN l.rec_uids = repeat(f.rec_uids, 2) THEN 'doubled'
+            ELSE 'different' END AS status,
+       owner IS NOT NULL AND expires_at IS NULL AS never_expires
+FROM (FROM usable_lists WHERE week_start = DATE '2024-01-15') f FULL JOIN live l USING (uid)"""
+
+
 def prune_served_lists(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each live list when the streamers who are no longer recommendable are taken out of the store."""
     archive = Archive(spark, folder)

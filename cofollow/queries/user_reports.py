@@ -1,8 +1,10 @@
 """Reports on users: activity, retention, countries and levels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cofollow.analytics import activity, levels
+from cofollow.analytics import activity, levels, reconciliation
+from cofollow.functions.calendar import midnight_ms
 from cofollow.queries import shared_sql as sql
 from cofollow.queries.archive import Archive
 from cofollow.storage.tables import store_table
@@ -98,3 +100,19 @@ WITH {sql.ACTIVITY}, {sql.LEVELS}, {sql.caught_up("graph_users")}
 SELECT uid, m.user_level AS merged_level, d.user_level AS dump_level
 FROM caught_up m FULL JOIN (FROM daily_levels WHERE {sql.YESTERDAY}) d USING (uid)
 WHERE merged_level IS DISTINCT FROM dump_level"""
+
+
+def reconcile_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The users who are stored as inactive although the merged log folders show them active this week."""
+    archive = Archive(spark, folder)
+    merged = archive.activity().where(F.col("log_day") < archive.run.first_unmerged_day)
+    until_ms = midnight_ms(archive.run.first_unmerged_day)
+    return reconciliation.reconcile_activity(archive.users(), merged, archive.since_ms, until_ms)
+
+
+RECONCILE_ACTIVITY_SQL = f"""
+WITH {sql.ACTIVITY}, {sql.RANKING}
+SELECT uid, last_active_ms, max(active_ms) AS logged_ms FROM activity LEFT JOIN graph_users USING (uid)
+WHERE log_day < DATE '2024-01-28' AND active_ms >= 1705881600000 AND active_ms < epoch_ms(TIMESTAMP '2024-01-28')
+  AND uid NOT IN (SELECT uid FROM active)
+GROUP BY ALL"""

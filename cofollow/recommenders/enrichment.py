@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.operators.overlap import with_smaller_side
 from cofollow.operators.recommend import LIST_LENGTH, REC_KEY, Recommender, collect_rec_lists
 from cofollow.operators.roles import audience_sizes, candidate_follows, eligible_candidates, select_seeds
 from cofollow.scaling.parallel import in_parallel
@@ -38,11 +39,11 @@ def fill_short_lists(
 def explain_recommendations(users: DataFrame, follows: DataFrame, since_ms: int, n_fans: int = 3) -> DataFrame:
     """Each listed pair with its most recently active shared fans, and whether it is followed or listed in return."""
     recommender = Recommender(users, follows, since_ms)
-    listed = materialize(recommender.ranked().drop("rank"))
-    followed = candidate_follows(recommender.edges)
+    listed = materialize(with_smaller_side(recommender.ranked().drop("rank"), recommender.edges))
+    followed, fans = candidate_follows(recommender.edges), recommender.edges.select("fan", "uid")
 
-    seen = recommender.edges.join(users.selectExpr("uid AS fan", "last_active_ms"), "fan")
-    shared = seen.join(listed, "uid").join(followed.toDF("fan", "rec_uid"), ["fan", "rec_uid"], "left_semi")
+    seen = fans.toDF("fan", "smaller").join(users.selectExpr("uid AS fan", "last_active_ms"), "fan")
+    shared = seen.join(listed, "smaller").join(fans.toDF("fan", "larger"), ["fan", "larger"], "left_semi")
     evidence = (
         top_k(shared, REC_KEY, [F.desc("last_active_ms"), "fan"], n_fans)
         .groupBy(*REC_KEY, "overlap")

@@ -1,0 +1,22 @@
+"""Thinning a large table to about the rows that some keys ask for, without shuffling it.
+
+A micro-batch often has too many keys to broadcast, and then a plain join shuffles the whole stored table.
+Spark adds a Bloom filter of its own only for a small side that is filtered, so here one is built as a table.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows that are ever broadcast: 32 MB of bigints. Ten million keys let about 1% of other rows through.
+WORDS = 2**21
+
+
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with a row of ``keys`` in its columns, and a few others. Follow it by the exact join."""
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({hashed}, {WORDS:d})"
+    bits = " | ".join(f"(1L << int(({hashed} >>> {shift}) & 63))" for shift in (46, 52, 58))
+    # Equal numbers of different types hash differently.
+    typed = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    sieve = typed.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")

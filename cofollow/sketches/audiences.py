@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.operators.overlap import CoFollows
+from cofollow.operators.overlap import CoFollows, with_smaller_side
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, REC_KEY, filter_overlap, top_candidates
 from cofollow.operators.roles import audience_sizes, seeds_as_candidates
 from cofollow.scaling.scratch import materialize
@@ -72,13 +72,7 @@ def similar_audiences(
 
 def _sampled_hits(pairs: DataFrame, prolific: DataFrame, sample: int) -> DataFrame:
     """A row for each sampled prolific fan that a pair shares, weighing as many fans as it stands for."""
-    sizes = prolific.select("uid", "n_fans").distinct()
-    sized = attach(attach(pairs.select(REC_KEY), sizes, "uid"), sizes.toDF("rec_uid", "rec_n_fans"), "rec_uid")
-    sides = sized.selectExpr(
-        *REC_KEY,
-        "IF(n_fans <= rec_n_fans, uid, rec_uid) AS smaller",
-        "IF(n_fans <= rec_n_fans, rec_uid, uid) AS larger",
-    )
+    sides = with_smaller_side(pairs.select(REC_KEY), prolific)
     drawn = top_k(prolific, ["uid"], [F.xxhash64("fan"), "fan"], sample).selectExpr(
         "uid AS smaller", "fan", f"greatest(n_fans / {sample:d}, 1) AS part"
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.files import Folder
+from cofollow.scaling.sieve import sieved
 from cofollow.scaling.skew import attach, top_k
 from cofollow.storage.versions import ConcurrentWriteError, Version, Versions
 
@@ -75,7 +76,8 @@ class KeyedTable:
         """The rows that agree with some row of ``wanted``, whose columns are some or all of the keys.
 
         Merged data is kept in key order. So if the first key is a ``day`` and few days are wanted,
-        Parquet's statistics let the scan skip the rest of the table's history.
+        Parquet's statistics let the scan skip the rest of the table's history. What is scanned is
+        sieved, so that little more than the result is shuffled.
         """
         layers = self._layers(before)
         if not (layers.full or layers.merged or layers.recent):
@@ -84,10 +86,11 @@ class KeyedTable:
         keys = wanted.distinct()
 
         def matching(rows: DataFrame) -> DataFrame:
+            likely = sieved(rows.where(is_in_reach), wanted)
             # A whole key matches one row. Part of a key, such as an account, may match a great many.
             if len(keys.columns) == len(self._keys):
-                return rows.where(is_in_reach).join(keys, keys.columns, "left_semi")
-            return attach(rows.where(is_in_reach), keys, keys.columns, "left_semi")
+                return likely.join(keys, keys.columns, "left_semi")
+            return attach(likely, keys, keys.columns, "left_semi")
 
         return self._overlay(layers, matching)
 

@@ -9,6 +9,7 @@ from cofollow.operators.ratings import latest_ratings, rule_verdicts
 from cofollow.operators.users import upsert_activity, upsert_levels
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
+from cofollow.scaling.sieve import sieved
 from cofollow.sources.graph import GraphStore
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import KeyedTable
@@ -114,7 +115,7 @@ class RatingVerdicts(StreamJob):
         arrived = materialize(parse_ratings(batch.select(digest("raw_line"), "raw_line")))
         known = self._latest.lookup(arrived.select("uid"), before=label).drop("rn")
         latest = materialize(latest_ratings(arrived.unionByName(known).distinct()))
-        verdicts = rule_verdicts(latest).join(self._users, "uid")
+        verdicts = rule_verdicts(latest).join(sieved(self._users, latest.select("uid")), "uid")
         qualifies = F.expr("coalesce(user_level >= min_level, false)")
         in_parallel(
             lambda: self._latest.upsert(latest, label),

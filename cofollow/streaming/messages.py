@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cofollow.functions.times import HOUR_S, period_start
 from cofollow.operators.follows import PAIR
 from cofollow.operators.parsing import decode_messages, parse_follow_events
-from cofollow.operators.roles import made_by
 from cofollow.operators.serving import is_live, owned_lists
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
+from cofollow.scaling.sieve import sieved
 from cofollow.scaling.skew import attach, top_k
 from cofollow.storage.tables import KeyedTable
 from cofollow.streaming.job import StreamJob, day_of, digest
@@ -56,7 +56,7 @@ class FollowSuggestions(StreamJob):
     def _followed_items(self, asked: DataFrame) -> DataFrame:
         """For each pair, the items of ``dst``'s list that ``src`` follows already."""
         items = asked.select(PAIR).distinct().join(self._lists, "dst").selectExpr(*PAIR, "explode(served) AS item")
-        followed = made_by(self._follows, asked.selectExpr("src AS uid")).selectExpr("src", "dst AS item")
+        followed = sieved(self._follows, asked.select("src")).selectExpr("src", "dst AS item")
         return items.join(followed, ["src", "item"]).groupBy(PAIR).agg(F.collect_set("item").alias("followed"))
 
 

@@ -149,7 +149,9 @@ def _odd_messages(rng, anyone, streamer, streamers) -> list[tuple]:
         payload("9", "10", type="gift_sent"),
     ]
     rng.shuffle(texts)
-    rows = messages(texts)
+    # These arrive before the stored edges were saved, and the first two are at odds with them.
+    earlier = [payload("v2", "lost"), payload("9", "9", follow=False), payload("hot", "9")]
+    rows = messages(earlier, first_seq=-3) + messages(texts)
     last_seq, _, last_arrival, _ = rows[-1]
     return rows + [(last_seq + n, None, last_arrival, payload("bot1", uid)) for n, uid in enumerate(streamers[:20], 1)]
 

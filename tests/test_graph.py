@@ -1,5 +1,6 @@
 """The iterative graph measures against plain single-machine versions, on shapes that are hard for them."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
@@ -107,6 +108,12 @@ def test_each_triangle_is_found_once(spark, mixed_pairs):
     assert sorted(tuple(sorted(row)) for row in rows_of(triangles(frame(spark, mixed_pairs, PAIRS)))) == expected
 
 
+def test_triangles_of_one_dense_ring_are_spread_over_tasks(spark):
+    ring = frame(spark, combinations(map(str, range(200)), 2), PAIRS)
+    per_task = dict(rows_of(triangles(ring).selectExpr("spark_partition_id() AS task").groupBy("task").count()))
+    assert sum(per_task.values()) == math.comb(200, 3) and max(per_task.values()) < 0.7 * math.comb(200, 3)
+
+
 def test_hops_have_no_limit(spark):
     chain = [f"n{n:02d}" for n in range(20)]
     users = frame(spark, [("alone", None, None, None)], schemas.USERS)
@@ -168,6 +175,16 @@ def test_edges_are_not_shuffled_again(spark, monkeypatch, no_broadcast):
         assert spread.send(edges.selectExpr("a AS uid")).rdd.getNumPartitions() == 13
 
 
+def test_edges_are_not_sorted_again(spark, no_broadcast, capsys):
+    edges = spark.range(1300).selectExpr("string(id) AS a", "string(-id) AS b")
+    with Routes(edges, "a", "b") as spread:
+        arrivals = spread.send(edges.selectExpr("a AS uid"))
+        assert len(arrivals.collect()) == 1300
+        arrivals.explain()
+    above_the_edges = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_edges and "Sort [" not in above_the_edges
+
+
 def test_spreading_hubs_changes_no_score(spark, odd_archive, monkeypatch):
     monkeypatch.setattr(routes, "EDGES_PER_TASK", (100, 100))
     scores = graph_measures.hubs_and_authorities(spark, odd_archive)

@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cofollow.queries.catalog import QUERIES, sql_of
-from cofollow.scaling import ordering
+from cofollow.scaling import ordering, sieve
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize, scratch_space, shared_folder
 from cofollow.scaling.skew import attach, with_match
+from cofollow.storage.tables import KeyedTable
 from tests.archives import frame
 from tests.compare import assert_matches_sql, rows_of
 
@@ -84,6 +85,22 @@ def test_attach_lets_spark_split_a_hot_key(spark, configure, no_broadcast, plan_
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 100_000), (256, 4000), (sieve.WORDS, 1010)])
+def test_sieve_keeps_every_match_and_few_others(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    keys = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
+    kept = [number for (number,) in rows_of(sieve.sieved(spark.range(100_000), keys.union(keys)))]
+    assert set(kept) >= set(range(0, 100_000, 100)) and len(kept) == len(set(kept)) <= most_rows
+
+
+def test_lookup_sieves_the_stored_rows_before_it_shuffles_them(spark, no_broadcast, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.replace(spark.range(1000))
+    found = table.lookup(spark.range(998, 1002))
+    assert rows_of(found) == [(998,), (999,)]
+    assert re.search(r"Exchange \(\d+\)\W+BroadcastHashJoin LeftSemi", plan_of(found))
+
+
 def test_matches_never_multiply_rows(spark):
     others = frame(spark, [("a",), ("a",)], "uid string")
     rows = frame(spark, [("a",), ("b",)], "uid string")
