@@ -9,7 +9,8 @@ from cofollow.operators.recommend import recommend
 from cofollow.operators.roles import audience_edges, made_by, select_seeds
 from cofollow.operators.users import follow_ends
 from cofollow.scaling.parallel import in_parallel
-from cofollow.scaling.scratch import materialize_with
+from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.sieve import sieved
 from cofollow.sources.graph import EdgeTable, GraphStore
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import KeyedTable
@@ -94,7 +95,9 @@ class LiveRecommendations(StreamJob):
         follows = self._edges.follows()
         seeds, affected = materialize_with(self._affected_seeds(changes, follows), n_seeds="count(*)")
         if affected["n_seeds"]:
-            lists = seeds.join(self._ranked(follows, seeds), "uid", "left")
+            # Only what these seeds' fans follow bears on their lists, so the rest of the graph is not shuffled.
+            fans = sieved(follows, seeds.toDF("dst")).select("src")
+            lists = seeds.join(self._ranked(sieved(follows, fans), seeds), "uid", "left")
             self._lists.upsert(lists, label, remove_if="entries IS NULL")
 
     def result(self) -> DataFrame:
@@ -102,9 +105,9 @@ class LiveRecommendations(StreamJob):
 
     def _affected_seeds(self, changes: DataFrame, follows: DataFrame) -> DataFrame:
         """The seeds that gained or lost an active fan, or have one who started or stopped following a candidate."""
-        changed = audience_edges(self._users, changes, self._since_ms)
+        changed = materialize(audience_edges(self._users, changes, self._since_ms))
         movers = changed.where("is_candidate").selectExpr("fan AS uid")
-        followed_by_movers = made_by(follows, movers).selectExpr("dst AS uid")
+        followed_by_movers = made_by(sieved(follows, movers.toDF("src")), movers).selectExpr("dst AS uid")
         touched = changed.select("uid").unionByName(followed_by_movers).distinct()
         return touched.join(select_seeds(self._users, self._since_ms), "uid", "left_semi")
 
