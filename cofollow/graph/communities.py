@@ -92,7 +92,7 @@ def label_communities(pairs: DataFrame, crowds: Crowds | None = None, iterations
             if crowds:
                 votes = crowds.add_votes(votes, labels)
             labels = votes.groupBy("uid").agg(F.expr("min(struct(-count, community)).community AS community"))
-            # Crowds read the labels a second time, so with them each step's labels are stored.
+            # Crowds read the labels more than once, so with them each step's labels are stored.
             if crowds or step % STEPS_PER_PLAN == 0 or step == iterations:
                 labels = materialize(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))

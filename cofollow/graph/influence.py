@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.graph.routes import STEPS_PER_PLAN, Routes
-from cofollow.graph.structure import all_accounts
 from cofollow.scaling.scratch import materialize, materialize_with
 
 
