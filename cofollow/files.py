@@ -25,6 +25,10 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def location(self) -> str:
+        """The folder's full name with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._entry()).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry, by default the folder itself, exists."""
         return self._system.exists(self._entry(name))
