@@ -19,7 +19,14 @@ INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I) for name in ("script", "style", "textarea", "title")}
-_ENDED_BY_THE_NEXT = frozenset("dd dt li option td th tr".split())
+# The open elements that a start tag closes.
+_IMPLIED_ENDS = {
+    "li": ("li",),
+    "option": ("option",),
+    **dict.fromkeys(("dd", "dt"), ("dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("td", "th")),
+    "tr": ("td", "th", "tr"),
+}
 _CONTAINERS = frozenset(("", "article", "body", "div", "html", "main", "td"))
 _LINK_LISTS = frozenset("div ol section table ul".split())
 
@@ -159,12 +166,12 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple[_Element, int, str | N
             is_block = name not in INLINE and name not in _VOID
             if is_block and blocks[-1].name == "p":
                 close("p", offset)
-            if name in _ENDED_BY_THE_NEXT and blocks[-1].name == name:
-                close(name, offset)
+            while blocks[-1].name in _IMPLIED_ENDS.get(name, ()):
+                close(blocks[-1].name, offset)
             parent = stack[-1]
             element = _Element(name, parent, offset, len(html), *_declared_role(name, content))
             element.in_link = parent.in_link or name == "a"
-            element.in_article = parent.in_article or name == "article"
+            element.in_article = parent.in_article or element.marked
             blocks[-1].has_blocks |= is_block
             elements.append(element)
             pieces.append((element, offset, None, 1))
