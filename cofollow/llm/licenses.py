@@ -33,7 +33,9 @@ _LEGAL_WORDS = (
 # The words among them that make an unrecognised sentence worth reporting.
 _SUSPICIOUS = re.compile(r"\b(?:license[ds]?|copyright|permission|redistribut\w+|warrant(?:y|ies)|the software)\b")
 _COMMENT_MARK = re.compile(r"^[ \t]*+(?:[#*;%>]++|/[/*]++|--++)", re.MULTILINE)
-_SENTENCE_END = re.compile(r"[.!?](?<!\bv\.)(?<!\bver\.)[\"')]*+\s|\n[ \t\r]*+\n")
+# A field such as "License: MIT" is a sentence that ends with its line.
+_FIELD = re.compile(r"(?:^[ \t]*+licen[cs]e|spdx-license-identifier):.*", re.MULTILINE)
+_SENTENCE_END = re.compile(r"\.(?<!\bv\.)(?<!\bver\.)[\"')]*+\s|\n[ \t\r]*+\n")
 _WORD = re.compile(r"\d++(?:\.\d++)++|[^\W_]++")
 # Spellings and their standard forms, applied in order.
 _EQUIVALENTS = (
@@ -74,7 +76,7 @@ def _identify(text: str) -> Iterator[str]:
     if not _sounds_legal(text):
         return
     names = list(SENTENCES)
-    for sentence in _SENTENCE_END.split(_COMMENT_MARK.sub("", text)):
+    for sentence in _SENTENCE_END.split(_FIELD.sub(r". \g<0>. ", _COMMENT_MARK.sub("", text))):
         if _sounds_legal(sentence):
             normal = _normalise(sentence)
             known = [names[match.lastindex - 1] for match in _any_sentence().finditer(normal)]
