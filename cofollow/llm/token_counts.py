@@ -123,12 +123,11 @@ def _find_ends(layout: TokenFormat, block_tokens: int, batches: Batches):
 
 def _write_files(folder: str, vocabulary: Vocabulary, layout: TokenFormat, batches: Batches):
     for batch in batches:
-        encode = vocabulary.encoding().encode_ordinary
         location = f"{folder}/tokens-{uuid4().hex}.bin"
         system, path = open_store(location)
         with system.open_output_stream(path, buffer_size=2**20) as file:
             for text in batch["text"]:
-                file.write(np.array([*encode(text.as_py()), layout.separator], layout.dtype).tobytes())
-            n_bytes = file.tell()
-        count = batch.num_rows
-        yield {"doc_id": batch["doc_id"], "path": [location] * count, "n_bytes": [n_bytes] * count, "ordinal": range(count)}
+                file.write(np.array([*vocabulary.encode(text.as_py()), layout.separator], layout.dtype).tobytes())
+            size = file.tell()
+        ids = batch["doc_id"]
+        yield {"doc_id": ids, "path": [location] * len(ids), "n_bytes": [size] * len(ids), "ordinal": range(len(ids))}

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from pathlib import Path
 
+import regex
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -13,6 +14,9 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How the byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The matcher inside tiktoken overflows its stack on a run of white space some ten times as long as this.
+_LONG_GAP = 100_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -39,6 +43,13 @@ class Vocabulary:
         """The tokenizer, which is built once in each process."""
         return _build_encoding(self)
 
+    def encode(self, text: str) -> list[int]:
+        """The ids of any text. One with a very long gap is cut into the same pieces outside the tokenizer."""
+        if len(text) < _LONG_GAP or not regex.search(rf"(?<!\s)\s{{{_LONG_GAP}}}", text):
+            return self.encoding().encode_ordinary(text)
+        encode_piece = Vocabulary(self.ranks, "(?s).+").encoding().encode_ordinary
+        return [token for piece in regex.finditer(self.pattern, text) for token in encode_piece(piece[0])]
+
 
 @lru_cache(maxsize=2)
 def _build_encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
