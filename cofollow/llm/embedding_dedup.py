@@ -6,9 +6,11 @@ unit vector ``u`` and its decoded code ``û`` differ by a known length ``e``, an
 double precision, so no link is missed and none is false.
 
 The work is quadratic in a label's distinct vectors and is spread evenly over tasks. What leaves a task is linear:
-a count of links for each vector, and a spanning forest.
+a count of links for each vector, and a spanning forest. Each vector is sent to half the tiles of its label, so
+large labels call for large tiles; a task needs memory for two tiles, not for their product.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,13 +26,14 @@ from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach
 
 MIN_COSINE = 0.98
-TILE_ROWS = 2048
+TILE_ROWS = 4096
 
 _LARGEST_CODE = 127
 # Up to this many dimensions, every partial sum of a product of codes is an integer that float32 holds exactly.
 _EXACT_DIMENSIONS = 2**24 // _LARGEST_CODE**2
 # Covers the rounding of the few float32 operations that scale a product and add the bound.
 _ROUNDING = 1e-5
+_ROWS_AT_ONCE = 256
 _VALUES_AT_ONCE = 2**20
 
 
@@ -57,14 +60,14 @@ class QuantisedVectors:
         errors = np.linalg.norm(units - codes * steps[:, None], axis=1)
         return cls(vectors, norms, codes, steps.astype(np.float32), errors.astype(np.float32))
 
-    def cosine_bounds(self, other: "QuantisedVectors") -> np.ndarray:
-        """For every pair, a number that its cosine cannot exceed."""
+    def cosine_bounds(self, other: "QuantisedVectors", rows: slice = slice(None)) -> np.ndarray:
+        """For every pair of one of the rows and another vector, a number that its cosine cannot exceed."""
         # NumPy has no fast integer product, so the codes are multiplied as floats wide enough to stay exact.
         wide = np.float32 if self.codes.shape[1] <= _EXACT_DIMENSIONS else np.float64
-        bounds = self.codes.astype(wide) @ other.codes.astype(wide).T
-        bounds *= self.steps[:, None]
+        bounds = self.codes[rows].astype(wide) @ other.codes.astype(wide).T
+        bounds *= self.steps[rows, None]
         bounds *= other.steps
-        bounds += (self.errors * (1 + other.errors.max()) + _ROUNDING)[:, None]
+        bounds += self.errors[rows, None] * (1 + other.errors.max()) + _ROUNDING
         bounds += other.errors
         return bounds
 
@@ -141,22 +144,28 @@ def _unpack(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, QuantisedV
 def _compare_tiles(min_cosine: float, batches: Batches):
     for pair in (pair for batch in batches for pair in batch.to_struct_array()):
         nodes, copies, left = _unpack(pair["members"].values)
+        offset, right = 0, left
         if pair["others"].is_valid:
             other_nodes, other_copies, right = _unpack(pair["others"].values)
             offset, nodes, copies = len(nodes), np.append(nodes, other_nodes), np.append(copies, other_copies)
-            possible = left.cosine_bounds(right) >= min_cosine
-        else:
-            offset, right = 0, left
-            possible = np.triu(left.cosine_bounds(left) >= min_cosine, 1)
-
         forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        candidates, at_once = np.flatnonzero(possible), max(1, _VALUES_AT_ONCE // left.codes.shape[1])
-        for start in range(0, len(candidates), at_once):
-            rows, columns = np.divmod(candidates[start : start + at_once], possible.shape[1])
-            close = left.cosines(rows, right, columns) >= min_cosine
-            rows, columns = rows[close], columns[close] + offset
+        for rows, columns in _close_pairs(left, right, min_cosine):
+            columns += offset
             np.add.at(links, rows, copies[columns])
             np.add.at(links, columns, copies[rows])
             forest.link(rows, columns)
         linked = np.flatnonzero(links)
         yield {"node": nodes[linked], "links": links[linked], "root": nodes[forest.roots[linked]]}
+
+
+def _close_pairs(left: QuantisedVectors, right: QuantisedVectors, min_cosine: float) -> Iterator[np.ndarray]:
+    """Rows and columns of the pairs that reach the threshold. A tile by itself gives each pair once."""
+    pairs_at_once = max(1, _VALUES_AT_ONCE // left.codes.shape[1])
+    for first in range(0, len(left.codes), _ROWS_AT_ONCE):
+        possible = np.flatnonzero(left.cosine_bounds(right, slice(first, first + _ROWS_AT_ONCE)) >= min_cosine)
+        candidates = np.stack(np.divmod(possible + first * len(right.codes), len(right.codes)))
+        if left is right:
+            candidates = candidates[:, candidates[0] < candidates[1]]
+        for start in range(0, candidates.shape[1], pairs_at_once):
+            some = candidates[:, start : start + pairs_at_once]
+            yield some[:, left.cosines(some[0], right, some[1]) >= min_cosine]
