@@ -107,3 +107,20 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _listed(findings: Column, start: str = "start") -> Column:
     return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one[start], one["end"])), ",")
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        token_counts,
+        html_extraction,
+        source_mixing,
+        simhash_dedup,
+        license_scan,
+        decontamination,
+        quality_classifier,
+        secret_scan,
+        language_id,
+        embedding_dedup,
+    )
+}
