@@ -18,7 +18,7 @@ INLINE = frozenset(
     "small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNPARSED = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I) for name in ("script", "style", "textarea", "title")}
+_UNPARSED = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?", re.I) for name in "script style textarea title".split()}
 # The open elements that a start tag closes.
 _IMPLIED_ENDS = {
     "li": ("li",),

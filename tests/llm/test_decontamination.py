@@ -9,7 +9,7 @@ from tests.llm.rows import TABLES, by_id, documents, prose
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=14)
 LONG = "one two three four five six seven eight nine ten eleven twelve"
 # Made-up benchmark items.
-ITEMS = [(10, LONG), (9, f"zero {LONG}"), (9, f"zero {LONG}"), (3, "Émile's key"), (4, "?!"), (5, None), (None, "no id")]
+ITEMS = [(10, LONG), *[(9, f"zero {LONG}")] * 2, (3, "Émile's key"), (4, "?!"), (5, None), (None, "no id")]
 
 
 @settings(max_examples=400)

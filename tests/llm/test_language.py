@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -22,7 +23,10 @@ def plain_vector(text, dimensions):
 
     spaced = re.sub(r"[\W\d_]+", "\0", f" {text.lower()} ")
     counts = Counter(zip(spaced, spaced[1:], spaced[2:], strict=False))
-    bound = (round(4 * n**0.5) * np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c) for (a, b, c), n in counts.items())
+    bound = (
+        round(4 * count**0.5) * np.roll(letter(a), 2) * np.roll(letter(b), 1) * letter(c)
+        for (a, b, c), count in counts.items()
+    )
     return sum(bound, np.zeros(dimensions))
 
 
@@ -34,13 +38,15 @@ def test_vectors_equal_binding_and_bundling_one_trigram_at_a_time():
 
 def test_short_unseen_texts_are_identified(spark):
     def sample(seeds, n_words):
-        return [(seed, prose(seed, n_words, SYLLABLES[lang]), lang) for seed in seeds for lang in [[*SYLLABLES][seed % 4]]]
+        dealt = zip(seeds, cycle(SYLLABLES), strict=False)
+        return [(seed, prose(seed, n_words, SYLLABLES[lang]), lang) for seed, lang in dealt]
 
     unusable = [(None, "unlabelled", None), (None, "123", "zz"), (None, None, "zz")]
     prototypes = learn_prototypes(documents(spark, sample(range(40), 200) + unusable))
     assert prototypes.languages == tuple(SYLLABLES)
     late_change = prose(1, 20, SYLLABLES["aa"]) + " " + prose(2, 60_000, SYLLABLES["cc"])
-    unseen = [*sample(range(100, 300), 5), (1, None, "und"), (2, "", "und"), (3, "4² ́!", "und"), (4, late_change, "cc")]
+    letterless = [(1, None, "und"), (2, "", "und"), (3, "4² \u0301!", "und")]
+    unseen = [*sample(range(100, 300), 5), *letterless, (4, late_change, "cc")]
     guesses = by_id(identify_languages(documents(spark, unseen), prototypes))
     assert {key: row.lang_pred for key, row in guesses.items()} == {key: lang for key, _, lang in unseen}
     assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in guesses.values())

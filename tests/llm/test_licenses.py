@@ -17,6 +17,7 @@ GPL = """# This program is free software; you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation; either version 2 of the License, or
 # (at your option) any later version."""
+MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it.
 The above copyright notice and this permission notice shall be included in all copies."""
 
@@ -33,7 +34,7 @@ The above copyright notice and this permission notice shall be included in all c
         ("Released under the GPL.", ["GPL"], "copyleft"),
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
         ("Available under a Creative Commons Attribution-ShareAlike License", ["CC-BY-SA"], "copyleft"),
-        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak-copyleft"),
+        (MPL, ["MPL-2.0"], "weak-copyleft"),
         ("© 2021 Example. All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
         (GPL, ["GPL-2.0-or-later"], "copyleft"),
         (MIT, ["MIT"], "permissive"),

@@ -68,11 +68,13 @@ def test_rounding_misses_a_target_by_half_a_document_at_most(mixed):
 
 def test_another_partitioning_gives_the_same_mix(sizes, mixed):
     dealt = sizes.repartition(3)
-    assert sorted(balance_sources(dealt, cyclic_weights(dealt, (5, 2, 1))).count_copies(dealt).collect()) == sorted(mixed)
+    again = balance_sources(dealt, cyclic_weights(dealt, (5, 2, 1))).count_copies(dealt)
+    assert sorted(again.collect()) == sorted(mixed)
 
 
 def test_documents_are_repeated_as_counted_without_python(spark):
-    rows = [(number, prose(number, 5 + number), "en", ("big", "big", "small", "unwanted")[number % 4]) for number in range(80)]
+    sources = ["big", "big", "small", "unwanted"] * 20
+    rows = [(number, prose(number, 5 + number), "en", source) for number, source in enumerate(sources)]
     docs = documents(spark, [*rows, (80, None, "en", "big"), (81, "a b\tc\vd ", "en", "big")])
     sizes = measure(docs, word_count())
     mix = balance_sources(sizes, spark.createDataFrame([("big", 1), ("small", 2)], "source string, weight int"), 0.8)

@@ -48,7 +48,10 @@ def test_every_input_row_gets_one_result(spark, odd_corpus, empty_corpus, name):
 @pytest.mark.parametrize("folder", ["odd_corpus", "medium_archive"])
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.decontamination, statements.DECONTAMINATION_SQL), (queries.embedding_dedup, statements.EMBEDDING_DEDUP_SQL)],
+    [
+        (queries.decontamination, statements.DECONTAMINATION_SQL),
+        (queries.embedding_dedup, statements.EMBEDDING_DEDUP_SQL),
+    ],
     ids=["decontamination", "embedding_dedup"],
 )
 def test_queries_equal_their_statements(spark, request, folder, query, sql):
@@ -67,7 +70,8 @@ def test_findings_are_listed_by_start_and_digested(spark, odd_corpus):
 
 
 def test_quality_is_accurate_on_held_out_labels(spark, medium_archive):
-    scored = queries.quality_classifier(spark, medium_archive).join(read_table(spark, medium_archive, "labels"), "doc_id")
+    labels = read_table(spark, medium_archive, "labels")
+    scored = queries.quality_classifier(spark, medium_archive).join(labels, "doc_id")
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     for quality in (0, 1):

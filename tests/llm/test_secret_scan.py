@@ -12,7 +12,7 @@ from cofollow.llm.secret_scan import MAX_CHARS_PER_TOKEN, _findings, find_secret
 from tests.llm.rows import by_id, documents, prose
 
 KEY = "x9Qz7LmW2vKj8RtB4nYp6HcD"
-PIECES = ["token", "API_key", "paſſword", "toKen", " ", "=", ":", '"', "AKIA", "QWERTYU1", "0a1b2c3d", "😀", ".", "-", "\n"]
+PIECES = ["token", "API_key", "paſſword", "to\u212aen", "AKIA", "QWERTYU1", "0a1b2c3d", *' =:"😀.-\n']
 
 
 def plain_matches(text):
@@ -75,4 +75,5 @@ def test_redaction_removes_values_and_keeps_the_rest(spark, vocabulary):
         ("random", 57, 81, 57),
     ]
     redacted = by_id(redact_secrets(docs, vocabulary))
-    assert [redacted[key].text for key in range(4)] == ['😀 token = "[SECRET]" and [SECRET].', "password: short", None, ""]
+    assert redacted[0].text == '😀 token = "[SECRET]" and [SECRET].'
+    assert [redacted[key].text for key in (1, 2, 3)] == ["password: short", None, ""]

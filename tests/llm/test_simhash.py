@@ -51,12 +51,14 @@ def test_the_trie_join_connects_what_all_pairs_connect(spark, max_distance, max_
 
 def test_a_crowded_subtree_is_split_until_it_fits_a_task(spark):
     keys = spark.range(3000).selectExpr("0L AS trie", "xxhash64(id) >>> 7 AS key")
-    sizes = [pairs.selectExpr("max(greatest(size(keys_a), size(keys_b)))").first()[0] for pairs in _subtree_pairs(keys, 3, 200)]
+    largest = "max(greatest(size(keys_a), size(keys_b)))"
+    sizes = [pairs.selectExpr(largest).first()[0] for pairs in _subtree_pairs(keys, 3, 200)]
     assert sizes[:2] == [None, None] and 0 < sizes[2] <= 200
 
 
 def test_groups_equal_brute_force(spark):
-    texts = [prose(number % 12, 600) + " more" * (number // 12) + f" {number % 5}" for number in range(70)] + [None, "", " "]
+    texts = [prose(number % 12, 600) + " more" * (number // 12) + f" {number % 5}" for number in range(70)]
+    texts += [None, "", " "]
     prints = list(map(plain_simhash, texts))
     close = [(a, b) for a, b in combinations(range(len(texts)), 2) if distance(prints[a], prints[b]) <= 3]
     assert any(prints[a] != prints[b] for a, b in close)
@@ -67,7 +69,7 @@ def test_groups_equal_brute_force(spark):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three, four = (prose(seed, 40) for seed in range(4))
-    rows = [(5, one), (5, one), (7, one.upper()), (None, one), (5, two), (None, three), (None, three), (9, four), (8, four)]
+    rows = [(5, one), (5, one), (7, one.upper()), (None, one), (5, two), *[(None, three)] * 2, (9, four), (8, four)]
     kept = drop_near_duplicates(documents(spark, [*rows, (11, ""), (10, None)])).select("doc_id", "text").collect()
     assert len(kept) == 5
     assert set(map(tuple, kept)) == {(5, one), (5, two), (None, three), (8, four), (10, None)}
