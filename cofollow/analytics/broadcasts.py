@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from cofollow.functions.calendar import day_before
 from cofollow.functions.text import or_unknown
-from cofollow.functions.times import DAY_S, HOUR_S, period_start, seconds_to_ms, utc_day
+from cofollow.functions.times import DAY_S, period_start, seconds_to_ms, utc_day
 from cofollow.operators.dates import with_reporting_week, with_shifted_day
 from cofollow.operators.follows import timed_events
 from cofollow.operators.parsing import parse_ratings
 from cofollow.operators.ratings import LOOKBACK_DAYS, RATING_ORDER, grade, latest_ratings, rule_verdicts
-from cofollow.scaling.ordering import exact_median, with_previous, with_rank, with_running_sums
+from cofollow.scaling.ordering import exact_median, sliced_if_needed, with_previous, with_rank, with_running_sums
 from cofollow.scaling.scratch import materialize
 
 
@@ -50,10 +50,9 @@ def streamer_scorecard(ratings: DataFrame) -> DataFrame:
 
 def grade_transitions(ratings: DataFrame) -> DataFrame:
     """How often a streamer's grade is followed by each grade, as ``n_transitions`` and as a ``share``."""
-    graded = ratings.withColumns(
-        {"to_grade": grade(F.col("rating"), "other"), "slice": period_start(F.col("rated_s"), HOUR_S)}
-    )
-    steps = with_previous(graded, ["uid"], RATING_ORDER, "to_grade", "from_grade").where("from_grade IS NOT NULL")
+    graded = ratings.select("uid", *RATING_ORDER, grade(F.col("rating"), "other").alias("to_grade"))
+    sliced = sliced_if_needed(graded, ["uid"], RATING_ORDER)
+    steps = with_previous(sliced, ["uid"], RATING_ORDER, "to_grade", "from_grade").where("from_grade IS NOT NULL")
     counts = steps.groupBy("from_grade", "to_grade").agg(F.count("*").alias("n_transitions"))
     return counts.withColumn("share", F.expr("n_transitions / sum(n_transitions) OVER (PARTITION BY from_grade)"))
 

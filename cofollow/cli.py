@@ -5,8 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import Any
 
+from pyspark.sql import SparkSession
+
 from cofollow.commands import COMMANDS
 from cofollow.queries.catalog import QUERIES
 from cofollow.scaling.scratch import scratch_space
@@ -34,7 +37,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "day": {"type": date.fromisoformat, "help": "the day to process (default: yesterday)"},
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "the days to load (default: all)"},
     "files": {"type": int, "help": "number of list files (default: one per task)"},
-    "first_day": {"type": date.fromisoformat, "help": "first day to merge (default, if optional: the latest Sunday)"},
+    "first_day": {"type": date.fromisoformat, "help": "first day to merge (default, if optional: the next one due)"},
     "follows": {"help": "Parquet table of src, dst"},
     "graph": {"help": "folder of the live graph"},
     "interval": {"help": "time between batches, such as '1 minute' (default: stop once caught up)"},
@@ -49,24 +52,22 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for malformed input"},
     "ratings": {"help": "root of the daily broadcast reports"},
+    "redis": {"help": "URL of a Redis server that gets every change to the store"},
     "run_date": {"type": date.fromisoformat, "help": "date of the run (default: today)"},
-    "served": {"help": "folder of a table of served lists"},
+    "served": {"help": "the folder that the publishing jobs were given as --store"},
     "shards": {"type": int, "help": "number of shards"},
     "shards_per_pass": {"type": int, "help": "shards made together"},
     "skip_missing": {"action": "store_true", "help": "go on if a day folder is missing"},
     "snapshots": {"help": "folder of graph snapshots"},
     "source": {"nargs": "+", "metavar": "KEY=VALUE", "help": "Kafka options, or format=parquet path=FOLDER"},
     "state": {"help": "folder for the job's tables"},
-    "store": {"help": "a redis:// URL, or the folder of a table of served lists"},
+    "store": {"help": "folder of the table of served lists"},
     "table": {"help": "folder of a stored table"},
     "tz": {"help": "zone of the service's days and date-times"},
     "users": {"help": "Parquet table of uid, last_active_ms, user_level, flag"},
     "work_files": {"help": "folder of seed shards"},
 }
 
-# Parameters that a command receives opened instead of as text.
-_OPENERS = {"graph": GraphStore, "quarantine": Quarantine, "store": open_list_store}
-
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per function in ``COMMANDS`` and one option per parameter."""
@@ -88,9 +89,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cofollow").setLevel(logging.INFO)
     spark = build_session(f"cofollow {name}")
     try:
-        opened = {key: _OPENERS[key](spark, value) if key in _OPENERS else value for key, value in arguments.items()}
         with scratch_space(spark):
-            COMMANDS[name](spark, **opened)
+            COMMANDS[name](spark, **_opened(spark, **arguments))
     except Exception:
         log.exception("%s failed", name)
         return 1
@@ -98,9 +98,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _opened(spark: SparkSession, redis: str | None = None, **arguments: Any) -> dict[str, Any]:
+    """The arguments, with the stores opened that a command does not take as text."""
+    openers = {"graph": GraphStore, "quarantine": Quarantine, "store": partial(open_list_store, redis_url=redis)}
+    return {key: openers[key](spark, value) if key in openers else value for key, value in arguments.items()}
+
+
 def _add_options(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         is_required = parameter.default is inspect.Parameter.empty
         presence = {"required": True} if is_required else {"default": parameter.default}
         parser.add_argument("--" + parameter.name.replace("_", "-"), **_OPTIONS[parameter.name], **presence)
+        if parameter.name == "store":
+            parser.add_argument("--redis", **_OPTIONS["redis"])

@@ -9,13 +9,13 @@ from cofollow import schemas
 from cofollow.functions.calendar import day_before, reporting_week, today
 from cofollow.operators.recommend import MIN_OVERLAP
 from cofollow.operators.roles import MIN_LEVEL
-from cofollow.plans import cycle, daily, flags, loads, rebuild, weekly
+from cofollow.plans import cycle, daily, flags, loads, rebuild, recovery, weekly
 from cofollow.plans.publish import run_prune, run_publish
 from cofollow.queries.catalog import QUERIES
 from cofollow.sources.graph import GraphStore, read_graph, write_graph
 from cofollow.sources.list_stores import ListStore, TableListStore
 from cofollow.sources.logs import LogFolders, stream_daily
-from cofollow.sources.shards import SHARDS
+from cofollow.sources.shards import SHARDS, read_list_manifest
 from cofollow.sources.topic import read_follow_stream
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import superseded_versions
@@ -52,6 +52,25 @@ def restore_graph(spark: SparkSession, snapshots: str, graph: GraphStore) -> Non
     graph.load(*read_graph(spark, snapshots))
 
 
+@command
+def recover_graph(
+    spark: SparkSession,
+    snapshots: str,
+    graph: GraphStore,
+    source: Sequence[str],
+    checkpoint: str,
+    activity: str,
+    levels: str,
+    quarantine: Quarantine,
+    first_day: date,
+    last_day: date,
+    tz: str = "UTC",
+) -> None:
+    """Restore the newest complete snapshot, then replay the topic and the given days over it."""
+    replay = recovery.Replay(_topic(spark, source), checkpoint, activity, levels, first_day, last_day, tz)
+    recovery.run_recovery(snapshots, graph, replay, quarantine)
+
+
 @command
 def follow_graph(
     spark: SparkSession,
@@ -237,6 +256,13 @@ def recommend_sharded(
     weekly.run_sharded_week(*graph.read(), output, store, run, at or datetime.now(UTC), shards, shards_per_pass)
 
 
+@command
+def list_folders(spark: SparkSession, lists: str) -> None:
+    """Print the folders that hold the current list files of a list job's output, one for each shard."""
+    for entry in read_list_manifest(spark, lists).collect():
+        print(entry.folder)
+
+
 @command
 def publish(
     spark: SparkSession, lists: str, store: ListStore, quarantine: Quarantine, at: datetime | None = None
@@ -248,15 +274,14 @@ def publish(
 @command
 def prune(
     spark: SparkSession,
-    served: str,
     graph: GraphStore,
-    store: ListStore,
+    store: TableListStore,
     run_date: date | None = None,
     at: datetime | None = None,
     tz: str = "UTC",
 ) -> None:
-    """Take streamers who are no longer recommendable out of the served lists, and write the changes to the store."""
-    live = TableListStore(spark, served).read(at or datetime.now(UTC))
+    """Take streamers who are no longer recommendable out of the served lists."""
+    live = store.read(at or datetime.now(UTC))
     run_prune(live, graph.read()[0], store, reporting_week(run_date or today(tz), tz).since_ms)
 
 

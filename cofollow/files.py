@@ -1,7 +1,5 @@
 """Folder operations through Hadoop, so that they work wherever Spark can read."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,16 +51,28 @@ class Folder:
         if self.exists(new_name) or not self._system.rename(self._entry(name), self._entry(new_name)):
             raise OSError(f"cannot rename {self.child(name)} to {new_name}")
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._entry()).getLength()
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file, which appears whole or not at all."""
-        draft = f"{name}.draft"
-        stream = self._system.create(self._entry(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        draft = f"_draft-{uuid4().hex}"
+        self._create(draft, text)
         self.rename(draft, name)
 
+    def claim(self, name: str, note: str, text: str) -> bool:
+        """Create a subfolder that holds one note. Of callers with different texts, exactly one succeeds.
+
+        A folder is renamed atomically on local disks and HDFS, and never replaces one that has content.
+        """
+        if self.exists(name):
+            return False
+        draft = f"_draft-{uuid4().hex}"
+        self._create(f"{draft}/{note}", text)
+        self._system.rename(self._entry(draft), self._entry(name))
+        return self.read_note(f"{name}/{note}") == text
+
     def read_note(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._entry(name))
@@ -71,12 +81,21 @@ class Folder:
         finally:
             stream.close()
 
-    @contextmanager
-    def temporary_child(self) -> Iterator[str]:
-        """Make a subfolder with a new random name, and remove it when the block ends."""
-        name = f"temporary-{uuid4().hex}"
-        self.make(name)
+    def _create(self, name: str, text: str) -> None:
+        stream = self._system.create(self._entry(name), False)
         try:
-            yield self.child(name)
+            stream.write(text.encode())
         finally:
-            self._system.delete(self._entry(name), True)
+            stream.close()
+
+
+class TemporaryFolder(Folder):
+    """A newly made subfolder with a random name. It is the only kind of folder that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/temporary-{uuid4().hex}")
+        self.make()
+
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._system.delete(self._entry(), True)

@@ -14,7 +14,7 @@ from cofollow.graph.structure import both_ways
 from cofollow.operators.overlap import CoFollows, with_jaccard
 from cofollow.operators.recommend import MIN_OVERLAP, filter_overlap
 from cofollow.operators.roles import audience_sizes, seeds_as_candidates
-from cofollow.scaling.scratch import materialize
+from cofollow.scaling.scratch import IterationState, materialize
 from cofollow.scaling.skew import attach, top_k
 
 
@@ -68,7 +68,9 @@ def audience_communities(edges: DataFrame, min_overlap: int = MIN_OVERLAP, min_s
     described = materialize(of_giants.select("uid", "mask").distinct().join(audience_sizes(everyone.edges), "uid"))
     crowds = materialize(described.groupBy(alike).agg(F.min("uid").alias("crowd"), F.count("*").alias("size")))
     between = narrow.restricted(of_giants.join(crowds.selectExpr("crowd AS uid"), "uid", "left_semi")).overlaps()
-    inside = crowds.where("size > 1").selectExpr("crowd AS uid", "crowd AS rec_uid", "bit_count(mask) AS overlap")
+    inside = crowds.where("size > 1").selectExpr(
+        "crowd AS uid", "crowd AS rec_uid", f"{narrow.giants.count('mask')} AS overlap"
+    )
     links = materialize(both_ways(neighbours(between.unionByName(inside))).distinct())
     linked = crowds.join(links.selectExpr("a AS crowd").distinct(), "crowd")
     members = materialize(described.join(linked, alike).select("uid", "crowd"))
@@ -85,7 +87,7 @@ def label_communities(pairs: DataFrame, crowds: Crowds | None = None, iterations
     if crowds:
         voters = voters.unionByName(crowds.members.selectExpr("uid AS a", "uid AS b"))
     voters = materialize(voters.distinct())
-    labels = voters.where("a = b").toDF("uid", "community")
+    labels, steps = voters.where("a = b").toDF("uid", "community"), IterationState()
     with Routes(materialize(crowds.remaining_voters(voters)) if crowds else voters, "a", "b") as routes:
         for step in range(1, iterations + 1):
             votes = routes.send(labels).groupBy("uid", "community").count()
@@ -94,6 +96,6 @@ def label_communities(pairs: DataFrame, crowds: Crowds | None = None, iterations
             labels = votes.groupBy("uid").agg(F.expr("min(struct(-count, community)).community AS community"))
             # Crowds read the labels more than once, so with them each step's labels are stored.
             if crowds or step % STEPS_PER_PLAN == 0 or step == iterations:
-                labels = materialize(labels)
+                labels = steps.advance(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return attach(labels, sizes, "community").select("uid", "community", "community_size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cofollow.graph.groups import connected_components
 from cofollow.graph.routes import STEPS_PER_PLAN, Routes
 from cofollow.graph.structure import both_ways, friend_counts
-from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.scratch import IterationState, materialize, materialize_with
 from cofollow.scaling.skew import attach
 
 # Estimates that still fall after this many plans are probably creeping along a chain.
@@ -23,13 +23,13 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     """
     links = materialize(pairs)
     degrees, now = materialize_with(friend_counts(links), total="sum(n_friends)")
-    cores = degrees.toDF("uid", "core")
+    cores, steps = degrees.toDF("uid", "core"), IterationState()
     with Routes(both_ways(links), "a", "b") as routes:
         for plan in count(1):
             before = now
             for _ in range(STEPS_PER_PLAN):
                 cores = _supported_estimates(routes, cores)
-            cores, now = materialize_with(cores, total="sum(core)")
+            cores, now = steps.advance_with(cores, total="sum(core)")
             if now == before:
                 break
             if plan % _PLANS_BEFORE_SHORTCUT == 0:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cofollow.functions.text import trimmed
 from cofollow.graph.structure import both_ways
-from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.scratch import IterationState, materialize
 from cofollow.scaling.skew import attach
 
 # An address used by more accounts than this is a public gateway.
@@ -19,8 +19,8 @@ def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame
     connected component analysis", 2020). The graph shrinks by a constant factor each time, so even
     a long chain takes only logarithmically many steps.
     """
-    pairs, left = materialize_with(pairs.select("a", "b"), size="count(*)")
-    merges = []
+    steps, merges = IterationState(), []
+    pairs, left = steps.advance_with(pairs.select("a", "b"), size="count(*)")
     while left["size"]:
         drawn = both_ways(pairs).selectExpr(
             "a AS uid", f"least({_lot('a', len(merges))}, {_lot('b', len(merges))}) AS lot"
@@ -28,7 +28,7 @@ def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame
         leaders = materialize(drawn.groupBy("uid").agg(F.expr("min(lot).node AS leader")))
         merges.append(leaders)
         moved = pairs.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x != y")
-        pairs, left = materialize_with(
+        pairs, left = steps.advance_with(
             moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct(), size="count(*)"
         )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.graph.routes import STEPS_PER_PLAN, Routes
-from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.scratch import IterationState, materialize, materialize_with
 
 
 def pagerank(users: DataFrame, follows: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -19,13 +19,13 @@ def pagerank(users: DataFrame, follows: DataFrame, iterations: int = 20, damping
         .agg(F.sum("n_followed").alias("n_followed"), F.expr("0D AS received")),
         n_accounts="greatest(count(*), 1)",
     )
-    state, shared = accounts, 1 / graph["n_accounts"]
+    steps, state, shared = IterationState(), accounts, 1 / graph["n_accounts"]
     with Routes(follows, "src", "dst") as routes:
         for _ in range(iterations):
             sent = (F.col("received") + shared) * damping / F.col("n_followed")
             arriving = routes.send(state.where("n_followed > 0").select("uid", sent.alias("received")))
             totals = accounts.unionByName(arriving, allowMissingColumns=True).groupBy("uid")
-            state, flow = materialize_with(
+            state, flow = steps.advance_with(
                 totals.agg(F.max("n_followed").alias("n_followed"), F.sum("received").alias("received")),
                 along_edges="coalesce(sum(received), 0)",
             )
@@ -38,15 +38,15 @@ def hubs_and_authorities(follows: DataFrame, iterations: int = 10) -> DataFrame:
 
     The steps are linear, so scaling can wait until scores are stored anyway.
     """
-    follows = materialize(follows)
+    follows, steps = materialize(follows), IterationState()
     with Routes(follows, "src", "dst") as to_followed, Routes(follows, "dst", "src") as to_fans:
         authorities = follows.groupBy(F.col("dst").alias("uid")).agg(F.expr("double(count(*)) AS score"))
         for step in range(2, iterations + 1):
             authorities = _summed(to_followed, _summed(to_fans, authorities))
             if step % STEPS_PER_PLAN == 0 and step < iterations:
-                authorities = _scaled(authorities)
-        authorities = _scaled(authorities)
-        hubs = _scaled(_summed(to_fans, authorities))
+                authorities = _scaled(authorities, steps)
+        authorities = _scaled(authorities, steps)
+        hubs = _scaled(_summed(to_fans, authorities), IterationState())
     return hubs.toDF("uid", "hub").join(authorities.toDF("uid", "authority"), "uid", "full").fillna(0.0)
 
 
@@ -54,6 +54,6 @@ def _summed(routes: Routes, scores: DataFrame) -> DataFrame:
     return routes.send(scores).groupBy("uid").agg(F.sum("score").alias("score"))
 
 
-def _scaled(scores: DataFrame) -> DataFrame:
-    stored, sums = materialize_with(scores, total="sum(score)")
+def _scaled(scores: DataFrame, steps: IterationState) -> DataFrame:
+    stored, sums = steps.advance_with(scores, total="sum(score)")
     return stored.withColumn("score", F.col("score") / sums["total"])

@@ -27,6 +27,13 @@ def friend_counts(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("explode(array(a, b)) AS uid").groupBy("uid").agg(F.count("*").alias("n_friends"))
 
 
+def with_degrees(users: DataFrame, follows: DataFrame) -> DataFrame:
+    """The users with ``n_fans`` and ``n_followed``, the numbers of edges to and from them."""
+    ends = follows.selectExpr("stack(2, dst, true, src, false) AS (uid, is_followed)").groupBy("uid")
+    degrees = ends.agg(F.expr("count_if(is_followed) AS n_fans"), F.expr("count_if(NOT is_followed) AS n_followed"))
+    return users.join(degrees, "uid", "left").fillna(0, ["n_fans", "n_followed"])
+
+
 def account_degrees(users: DataFrame, follows: DataFrame, since_ms: int) -> DataFrame:
     """Every account's numbers of fans, active fans, followed accounts and friends, and whether it is ``known``."""
     marked = follows.join(active_fans(users, since_ms).selectExpr("uid AS src", "true AS is_active"), "src", "left")

@@ -22,30 +22,31 @@ FEATURES = {
 }
 
 
-def learn_inactivity(activity: DataFrame, cutoff: date, folder: str) -> Learned:
+def learn_inactivity(activity: DataFrame, cutoff: date, folder: str, history_days: int = HISTORY_DAYS) -> Learned:
     """Score everyone seen in the 14 days before the cutoff on being silent for the 7 days from it.
 
     The model learns from the same question asked a week earlier, whose answer is known by the cutoff.
     Predictions are ``uid, went_silent, probability``; only ``went_silent`` looks past the cutoff.
+    Habits are measured over ``history_days`` before either date, so that they mean the same in both.
     """
     week_earlier = cutoff - timedelta(days=HORIZON_DAYS)
     in_reach = F.col("day").between(
-        week_earlier - timedelta(days=HISTORY_DAYS), cutoff + timedelta(days=HORIZON_DAYS - 1)
+        week_earlier - timedelta(days=history_days), cutoff + timedelta(days=HORIZON_DAYS - 1)
     )
     by_day = dated_activity(activity).where(in_reach).groupBy("uid", "day")
     days = materialize(by_day.agg(F.count_distinct("epoch_ms").alias("n_times")))
 
-    fit_classifier(_as_of(days, week_earlier), FEATURES, "went_silent", folder)
-    scored = with_probabilities(_as_of(days, cutoff), folder)
+    fit_classifier(_as_of(days, week_earlier, history_days), FEATURES, "went_silent", folder)
+    scored = with_probabilities(_as_of(days, cutoff, history_days), folder)
     predictions = store_table(
         scored.selectExpr("uid", "went_silent", "probabilities[1] AS probability"), f"{folder}/scores"
     )
     return Learned(predictions, store_report(ranking_quality(predictions, "went_silent", model="probability"), folder))
 
 
-def _as_of(days: DataFrame, cutoff: date) -> DataFrame:
+def _as_of(days: DataFrame, cutoff: date, history_days: int) -> DataFrame:
     """The recently seen users' habits before the cutoff, and whether they were silent after it."""
-    in_history = f"days_ago BETWEEN 1 AND {HISTORY_DAYS}"
+    in_history = f"days_ago BETWEEN 1 AND {history_days:d}"
     users = days.withColumn("days_ago", F.datediff(F.lit(cutoff), "day")).groupBy("uid")
     return users.agg(
         F.expr(f"min(days_ago) FILTER (WHERE {in_history}) AS days_since_seen"),

@@ -18,6 +18,8 @@ from cofollow.storage.versions import Versions
 
 SUGGESTIONS = 10
 NEIGHBOURS = 20
+# The places of the chart that nearly every viewer looks at, and that are therefore broadcast.
+CHART_HEAD = 4096
 
 
 def fit_tastes(users: DataFrame, follows: DataFrame, since_ms: int, folder: str, neighbours: int = NEIGHBOURS) -> None:
@@ -56,23 +58,30 @@ def load_tastes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 
 def learn_viewer_recommendations(
-    users: DataFrame, follows: DataFrame, events: DataFrame, since_ms: int, folder: str, k: int = SUGGESTIONS
+    users: DataFrame,
+    follows: DataFrame,
+    events: DataFrame,
+    since_ms: int,
+    folder: str,
+    k: int = SUGGESTIONS,
+    neighbours: int = NEIGHBOURS,
 ) -> Learned:
     """Suggest ``k`` new candidates to every active user who follows anyone.
 
     A candidate scores the summed affinities of the seeds followed. Where that leaves too few, the most
     popular follow, scoring minus their place. ``events`` only tell ``followed_later``, by which the
-    report compares the model with popularity alone.
+    report compares the model with popularity alone. ``neighbours`` is the size of the model: the number
+    of closest candidates that it knows for each seed. The report states it beside the hits.
     """
     _, later = in_parallel(
-        lambda: fit_tastes(users, follows, since_ms, folder),
+        lambda: fit_tastes(users, follows, since_ms, folder, neighbours),
         lambda: materialize(events.where("is_follow").selectExpr("src AS uid", "dst AS rec_uid").distinct()),
     )
-    neighbours, chart = load_tastes(users.sparkSession, folder)
+    closest, chart = load_tastes(users.sparkSession, folder)
     followed = made_by(follows, active_fans(users, since_ms))
     popular = materialize(_most_popular(followed, eligible_candidates(users, since_ms), chart, k))
 
-    by_taste = followed.join(neighbours.withColumnRenamed("uid", "dst"), "dst").selectExpr(
+    by_taste = followed.join(closest.withColumnRenamed("uid", "dst"), "dst").selectExpr(
         "src AS uid", "rec_uid", "affinity"
     )
     offers = by_taste.unionByName(popular.drop("rank"), allowMissingColumns=True).groupBy("uid", "rec_uid")
@@ -83,7 +92,8 @@ def learn_viewer_recommendations(
 
     hits = ("count(*) AS n_suggestions", "count_if(followed_later) AS n_hits")
     baseline = with_match(popular, later, "followed_later").selectExpr("'popularity' AS ranked_by", *hits)
-    report = predictions.selectExpr("'model' AS ranked_by", *hits).union(baseline)
+    of_model = predictions.selectExpr("'model' AS ranked_by", f"{neighbours:d} AS neighbours_per_seed", *hits)
+    report = of_model.unionByName(baseline, allowMissingColumns=True)
     return Learned(predictions, store_report(report, folder))
 
 
@@ -91,8 +101,13 @@ def _most_popular(followed: DataFrame, candidates: DataFrame, chart: DataFrame,
     # A viewer passes over themselves and the candidates they follow, which bounds how far down they look.
     marked = followed.join(candidates.selectExpr("uid AS dst", "true AS is_candidate"), "dst", "left")
     depths = marked.groupBy(F.col("src").alias("uid")).agg((F.count("is_candidate") + k + 1).alias("depth"))
-    # The chart is met in tiers of doubling length, so even a viewer who follows everybody asks with few rows.
-    tiers = depths.selectExpr("*", "explode(sequence(0, int(log2(depth)))) AS tier")
-    places = tiers.join(chart.selectExpr("*", "int(log2(place)) AS tier"), "tier").where("place <= depth")
-    offers = places.selectExpr("uid", "rec_uid", "double(-place) AS score")
+    offers = _chart_down_to(depths, chart).selectExpr("uid", "rec_uid", "double(-place) AS score")
     return top_candidates(not_yet_followed(offers, followed), k, by="score")
+
+
+def _chart_down_to(depths: DataFrame, chart: DataFrame) -> DataFrame:
+    """``place, uid, rec_uid`` of every place within each viewer's ``depth``. Only places past the head are shuffled."""
+    head = depths.selectExpr("uid", f"explode(sequence(1L, least(depth, {CHART_HEAD}))) AS place")
+    deep = depths.where(f"depth > {CHART_HEAD}")
+    tail = deep.selectExpr("uid", f"explode(sequence({CHART_HEAD + 1}L, depth)) AS place")
+    return head.join(F.broadcast(chart.where(f"place <= {CHART_HEAD}")), "place").union(tail.join(chart, "place"))

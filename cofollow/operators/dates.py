@@ -12,7 +12,10 @@ def with_epoch_ms(
     rows: DataFrame, column: str, fmt: str = DATE_TIME, tz: str = "UTC", name: str = "epoch_ms"
 ) -> DataFrame:
     """Add the epoch milliseconds of date-time text in ``fmt`` and ``tz``; null if it is unreadable or impossible."""
-    wall_clock = F.from_csv(F.col(column), "value timestamp_ntz", {"timestampNTZFormat": fmt, "sep": "\t"})["value"]
+    # The CSV reader gives null for text that only the legacy parser accepts, where ``try_to_timestamp`` raises.
+    options = {"timestampNTZFormat": fmt, "sep": "\t", "quote": ""}
+    one_field = F.when(~F.col(column).contains("\t"), F.col(column))
+    wall_clock = F.from_csv(one_field, "value timestamp_ntz", options)["value"]
     return rows.withColumn(name, wall_clock_ms(wall_clock, tz))
 
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.operators.arrival import POSITION, arrived_after, is_partitioned, with_position
+from cofollow.scaling.skew import top_k
+
 PAIR = ["src", "dst"]
 BY_EVENT_TIME = ("event_s", "seq")
 BY_ARRIVAL = ("seq",)
@@ -38,21 +41,31 @@ def fold_follow_events(events: DataFrame, order: Sequence[str] = BY_EVENT_TIME)
 
 
 def edge_states(events: DataFrame) -> DataFrame:
-    """``src, dst, is_following, seq`` that the events leave behind when applied in arrival order."""
-    latest = events.groupBy(PAIR).agg(
-        F.max("seq").alias("seq"), F.expr("max(IF(is_follow, NULL, seq)) AS unfollow_seq")
-    )
-    return latest.selectExpr(*PAIR, "NOT seq <=> unfollow_seq AS is_following", "seq")
+    """``src, dst, is_following, seq`` that the events leave behind when applied in arrival order.
+
+    Partitioned events leave one state for each pair and ``partition``, with the latest ``arrived_at`` seen there.
+    """
+    keys, aggregates = PAIR, [F.max("seq").alias("seq"), F.expr("max(IF(is_follow, NULL, seq)) AS unfollow_seq")]
+    if is_partitioned(events):
+        keys, aggregates = [*keys, "partition"], [*aggregates, F.max("arrived_at").alias("arrived_at")]
+    latest = events.groupBy(keys).agg(*aggregates)
+    return latest.withColumn("is_following", F.expr("NOT seq <=> unfollow_seq")).drop("unfollow_seq")
 
 
 def edge_changes(states: DataFrame, stored: DataFrame) -> DataFrame:
-    """The edge states that are newer than the stored ones, each with its effect on the graph.
+    """Each pair's newest state, if that is newer than the stored one, with its effect on the graph.
 
-    ``change`` is 1 where an edge appears, -1 where one disappears and otherwise 0.
+    ``change`` is 1 where an edge appears, -1 where one disappears and otherwise 0. A pair's ``arrived_at`` never
+    falls, so which partition has the last word does not depend on how the events were cut into batches.
     """
-    before = stored.groupBy(PAIR).agg(F.count_if("is_following").alias("n_stored"), F.max("seq").alias("stored_seq"))
-    newer = states.join(before, PAIR, "left").where("stored_seq IS NULL OR seq > stored_seq")
-    return newer.selectExpr(*states.columns, "int(is_following) - coalesce(n_stored, 0) AS change")
+    before = with_position(stored).select(*PAIR, F.struct("is_following", *POSITION).alias("stored"))
+    is_newer = F.col("stored.seq").isNull() | arrived_after(F.struct(*POSITION), F.col("stored"))
+    newer = with_position(states).join(before, PAIR, "left").where(is_newer)
+    if is_partitioned(states):
+        carried = newer.withColumn("arrived_at", F.greatest("arrived_at", "stored.arrived_at"))
+        newer = top_k(carried, PAIR, [F.desc("arrived_at"), F.desc("partition")], 1)
+    change = "int(is_following) - int(stored.is_following <=> true) AS change"
+    return newer.selectExpr(*PAIR, "is_following", *POSITION, change)
 
 
 def timed_events(events: DataFrame) -> DataFrame:

@@ -14,27 +14,26 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.operators.giants import WORD_BITS, Giants, contenders, follow_signatures
 from cofollow.operators.roles import audience_sizes, fan_edges, given_roles
 from cofollow.scaling.ordering import with_rank
 from cofollow.scaling.scratch import materialize, observed
-from cofollow.scaling.skew import attach, task_count, top_k
+from cofollow.scaling.skew import attach, task_count
 
 # Seeds, and candidates, along one side of a tile.
 TILE = 128
-# The giants are the widest of the wide fans, one for each bit of a bigint mask. Folding them costs a
-# pass over the edges, so it is done only if they hold this many paths and this share of all paths.
-MAX_GIANTS = 63
+# The giants are those wide fans, or groups of identical ones, that hold most paths. Folding costs a pass over the
+# edges, so it needs this many paths. Masks get a further word while the next giants hold this share of what is left.
+MAX_GIANTS = 16 * WORD_BITS
 FOLD_FROM_PATHS = 2_000_000
 FOLD_FROM_SHARE = 0.1
 # The fewest and the most paths that are worth a task.
 PATHS_PER_TASK = (100_000, 20_000_000)
 
-_ROLE = ["uid", "is_seed", "is_candidate"]
 _TILE_KEY = ["fan", "seed_block", "candidate_block"]
-_FOLDED_OVERLAP = "count_if(is_ordinary) + bit_count(max(mask & rec_mask))"
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ class CoFollows:
     edges: DataFrame
     wide_fans: DataFrame
     n_paths: int
-    giants: Sequence[str] = ()
+    giants: Giants | None = None
 
     @classmethod
     def of(cls, edges: DataFrame) -> "CoFollows":
@@ -62,10 +61,11 @@ class CoFollows:
 
         Further columns of the edges come along, those of the candidate's edge prefixed with ``rec_``.
         """
+        if seeds is not None:
+            return self._around(seeds).paths()
         carried = [name for name in self.edges.columns if name not in ("fan", "is_seed", "is_candidate")]
-        seed_edges = self.edges if seeds is None else self.edges.join(seeds.select("uid"), "uid", "left_semi")
-        left = self._tiled(seed_edges, "seed", "candidate", carried)
-        right = self._tiled(self.edges, "candidate", "seed", [f"{name} AS rec_{name}" for name in carried])
+        left = self._tiled("seed", "candidate", carried)
+        right = self._tiled("candidate", "seed", [f"{name} AS rec_{name}" for name in carried])
         return left.join(right, _TILE_KEY).where("uid != rec_uid").drop("seed_block", "candidate_block")
 
     def narrowed(
@@ -89,30 +89,55 @@ class CoFollows:
         the same account. Candidates with the same later giants come in the same order for all such seeds,
         so only the first few of them can win.
         """
-        giants = self._giants_worth_folding()
+        giants = self.find_giants()
         if not giants:
             return self
-        edges = self.edges.withColumn("bit", _bit_of(giants))
-        accounts = edges.groupBy(_ROLE).agg(F.expr("bit_or(1L << bit) AS mask"), F.count("*").alias("audience"))
-        masked = edges.join(materialize(accounts.where("mask IS NOT NULL")), _ROLE, "left").fillna(0, ["mask"])
-
-        most_shared = F.bit_count("later")
-        may_be_first = masked.withColumn("later", F.expr("mask >> bit")).where(
+        masked = giants.masked(self.edges)
+        most_shared = F.expr(giants.count("later"))
+        of_giants = masked.where("bit IS NOT NULL").withColumn("later", F.expr(giants.from_own_bit("mask")))
+        may_be_first = of_giants.withColumn("is_complete", most_shared == F.expr(giants.count_from_own_bit())).where(
             (most_shared > min_overlap) & (most_shared / F.col("audience") >= min_jaccard)
         )
         seed_side = may_be_first.where("is_seed").withColumn("is_candidate", F.lit(False))
         candidate_side = may_be_first.where("is_candidate").withColumn("is_seed", F.lit(False))
         ordinary = masked.where("bit IS NULL")
-        alike, order = ["bit", "later", *within], ["audience", "uid"] if by_jaccard else ["uid"]
+        order = ["audience", "uid"] if by_jaccard else ["uid"]
         # One place more than k is needed, because one of the first may be the seed itself.
         if k is None:
             kept = _stacked(ordinary, seed_side, candidate_side)
         elif excluded is None:
-            kept = _stacked(ordinary, seed_side, top_k(candidate_side, alike, order, k + 1))
+            kept = _stacked(ordinary, seed_side, contenders(candidate_side, "later", order, k + 1, within))
         else:
-            kept = _tiered(ordinary, seed_side, with_rank(candidate_side, alike, order), excluded, k + 1)
-        folded = kept.selectExpr(*self.edges.columns, "mask", "bit IS NULL AS is_ordinary")
-        return replace(CoFollows.of(folded), giants=giants)
+            ranked_side = with_rank(candidate_side, ["bit", "later", *within], order)
+            kept = _tiered(ordinary, seed_side, ranked_side, excluded, k + 1)
+        return self.folded(giants, kept)
+
+    def find_giants(self) -> Giants | None:
+        """The giants, if any are worth folding. The widest get the last bits, and so are the first to lose paths."""
+        if self.n_paths < FOLD_FROM_PATHS:
+            return None
+        signatures = follow_signatures(self.edges.join(self.wide_fans, "fan", "left_semi"))
+        signed = materialize(signatures.join(self.wide_fans, "fan"))
+        groups = signed.groupBy("signature").agg(
+            F.min("fan").alias("fan"), F.count("*").alias("copies"), F.expr("sum(n_seeds * n_candidates) AS n_paths")
+        )
+        largest = groups.orderBy(F.desc("n_paths"), "fan").take(MAX_GIANTS)
+        chosen = largest[: _number_to_fold([group.n_paths for group in largest], self.n_paths)]
+        if not chosen:
+            return None
+        chosen.sort(key=lambda group: (group.n_paths // group.copies, group.fan))
+        members = signed.select(
+            "fan",
+            (F.array_position(F.lit([group.signature for group in chosen]), F.col("signature")) - 1).alias("bit"),
+            F.col("fan").isin([group.fan for group in chosen]).alias("speaks"),
+        )
+        members = members.where("bit >= 0").withColumn("bit", F.col("bit").cast("int"))
+        return Giants.of(self.edges, materialize(members), [group.copies for group in chosen])
+
+    def folded(self, giants: Giants, masked_edges: DataFrame) -> "CoFollows":
+        """The paths through some of the ``Giants.masked`` edges. A pair that is found counts all its shared giants."""
+        edges = masked_edges.selectExpr(*self.edges.columns, "mask", "bit IS NULL AS is_ordinary")
+        return replace(CoFollows.of(edges), giants=giants)
 
     def restricted(self, edges: DataFrame) -> "CoFollows":
         """The paths through some of the edges. A pair that is found still counts all the giants in its masks."""
@@ -122,14 +147,14 @@ class CoFollows:
         """Whether many paths of the giants are left even after folding."""
         if not self.giants:
             return False
-        left = self.wide_fans.where(F.col("fan").isin(*self.giants)).selectExpr("sum(n_seeds * n_candidates)")
+        left = self.wide_fans.join(self.giants.members, "fan").selectExpr("sum(n_seeds * n_candidates)")
         return (left.first()[0] or 0) >= FOLD_FROM_PATHS
 
     def overlaps(self, seeds: DataFrame | None = None) -> DataFrame:
         """``uid, rec_uid, overlap`` for each pair with a path."""
         if not self.giants:
             return overlap_counts(self.paths(seeds))
-        return self.paths(seeds).groupBy("uid", "rec_uid").agg(F.expr(f"{_FOLDED_OVERLAP} AS overlap"))
+        return self.paths(seeds).groupBy("uid", "rec_uid").agg(F.expr(self._folded_overlap()))
 
     def weighted_overlaps(self, min_overlap: int, k: int) -> DataFrame:
         """``uid, rec_uid, overlap, score``, summing the fan's ``weight`` that the edges carry.
@@ -140,29 +165,27 @@ class CoFollows:
         pairs = narrow.paths().groupBy("uid", "rec_uid")
         if not narrow.giants:
             return pairs.agg(F.count("*").alias("overlap"), F.sum("weight").alias("score"))
-        giants = self.edges.select(_bit_of(narrow.giants).alias("bit"), "weight").where("bit IS NOT NULL").distinct()
-        of_giants = " + ".join(f"getbit(shared, {bit}) * {weight}L" for bit, weight in giants.take(MAX_GIANTS))
-        return pairs.agg(
-            F.expr(f"{_FOLDED_OVERLAP} AS overlap"),
-            F.expr("sum(IF(is_ordinary, weight, 0)) AS of_ordinary"),
-            F.expr("max(mask & rec_mask) AS shared"),
-        ).selectExpr("uid", "rec_uid", "overlap", f"of_ordinary + {of_giants} AS score")
-
-    def _giants_worth_folding(self) -> list[str]:
-        """The giants with the widest last, so that those are the first to be dropped from the paths."""
-        if self.n_paths < FOLD_FROM_PATHS:
-            return []
-        widths = self.wide_fans.selectExpr("fan", "n_seeds * n_candidates AS n_paths")
-        widest = widths.orderBy(F.desc("n_paths"), "fan").take(MAX_GIANTS)
-        if sum(row.n_paths for row in widest) < max(FOLD_FROM_PATHS, FOLD_FROM_SHARE * self.n_paths):
-            return []
-        return [row.fan for row in reversed(widest)]
-
-    def _tiled(self, edges: DataFrame, role: str, other: str, columns: list[str]) -> DataFrame:
+        speakers = self.edges.join(narrow.giants.members.where("speaks"), "fan").select("bit", "weight").distinct()
+        weights = [weight for _, weight in sorted(speakers.take(MAX_GIANTS))]
+        score = f"sum(IF(is_ordinary, weight, 0)) + max({narrow.giants.count('mask', 'rec_mask', weights=weights)})"
+        return pairs.agg(F.expr(narrow._folded_overlap()), F.expr(f"{score} AS score"))
+
+    def _folded_overlap(self) -> str:
+        return f"count_if(is_ordinary) + max({self.giants.count('mask', 'rec_mask')}) AS overlap"
+
+    def _around(self, seeds: DataFrame) -> "CoFollows":
+        """The edges to these seeds, and from their fans to candidates, so that tiles and tasks are sized for them."""
+        own = self.edges.where("is_seed").join(seeds.select("uid"), "uid", "left_semi")
+        onward = self.edges.where("is_candidate").join(own.select("fan"), "fan", "left_semi")
+        return self.restricted(
+            own.withColumn("is_candidate", F.lit(False)).unionByName(onward.withColumn("is_seed", F.lit(False)))
+        )
+
+    def _tiled(self, role: str, other: str, columns: list[str]) -> DataFrame:
         """Put each edge of one role into one block, and copy it to every block of the other role."""
         blocks = {name: f"greatest(int(ceil(n_{name}s / {TILE})), 1)" for name in (role, other)}
         tiles = (
-            edges.where(f"is_{role}")
+            self.edges.where(f"is_{role}")
             .join(self.wide_fans, "fan", "left")
             .selectExpr(
                 "fan",
@@ -172,13 +195,17 @@ class CoFollows:
             )
         )
         # The join's input is small next to its output, so the number of tasks is set from the output.
-        return tiles.repartition(task_count(edges.sparkSession, self.n_paths, *PATHS_PER_TASK), *_TILE_KEY)
+        return tiles.repartition(task_count(tiles.sparkSession, self.n_paths, *PATHS_PER_TASK), *_TILE_KEY)
 
 
-def _bit_of(giants: Sequence[str]) -> Column:
-    """The bit that stands for an edge's fan, or null for an ordinary fan."""
-    fan = F.col("fan")
-    return F.when(fan.isin(*giants), F.array_position(F.lit(list(giants)), fan).cast("int") - 1)
+def _number_to_fold(paths_of_largest: Sequence[int], n_paths: int) -> int:
+    """How many of the largest groups get a bit: whole words of them, until the others are not worth folding."""
+    if sum(paths_of_largest) < FOLD_FROM_PATHS:
+        return 0
+    for count in range(0, len(paths_of_largest), WORD_BITS):
+        if sum(paths_of_largest[count:]) < FOLD_FROM_SHARE * (n_paths - sum(paths_of_largest[:count])):
+            return count
+    return len(paths_of_largest)
 
 
 def _tiered(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cofollow.files import Folder
 from cofollow.functions.calendar import day_before, day_key
-from cofollow.plans.daily import run_catch_up
+from cofollow.plans.daily import first_unmerged_day, run_catch_up
 from cofollow.plans.flags import run_flag_refresh
 from cofollow.plans.publish import run_publish
 from cofollow.plans.weekly import WeeklyRun, run_recommend
@@ -37,10 +37,11 @@ class Deployment:
 def run_weekly_cycle(site: Deployment, run: WeeklyRun, published_at: datetime, first_day: date | None = None) -> None:
     """Drain the topic, merge the days from ``first_day`` on, refresh the flags, make the lists and publish them.
 
-    A failed job stops the cycle. Each finished job leaves a note, and a restart on the same run date skips it.
+    Merging goes on by default from where it last ended; the first cycle on a graph needs ``first_day``. A failed job
+    stops the cycle. Each finished job leaves a note, and a restart on the same run date and graph skips it.
     """
     graph, logs, quarantine = site.graph, site.logs, site.quarantine
-    first_day, last_day = first_day or run.first_unmerged_day, day_before(run.run_date)
+    first_day, last_day = first_day or first_unmerged_day(graph), day_before(run.run_date)
     list_files = run.folder(site.output, "lists")
     jobs = {
         "follows": lambda: FollowGraph(graph, quarantine).catch_up(site.messages, site.checkpoint),
@@ -49,7 +50,8 @@ def run_weekly_cycle(site: Deployment, run: WeeklyRun, published_at: datetime, f
         "lists": lambda: run_recommend(*graph.read(), site.output, run),
         "publish": lambda: run_publish(graph.spark, list_files, site.store, quarantine, published_at),
     }
-    progress = Folder(graph.spark, run.folder(site.output, f"progress-{day_key(run.run_date)}"))
+    attempt = f"progress-{day_key(run.run_date)}-{graph.users.generation()}"
+    progress = Folder(graph.spark, run.folder(site.output, attempt))
     for name, job in jobs.items():
         if progress.exists(name):
             log.info("%s is done already", name)

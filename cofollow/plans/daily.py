@@ -1,7 +1,7 @@
 """The daily jobs that keep users' last-active times and levels current."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,8 @@ from cofollow.storage.quarantine import Quarantine
 
 log = logging.getLogger(__name__)
 
+_DONE = "caught-up-"
+
 
 def refresh_activity(
     users: DataFrame, lines: DataFrame, quarantine: Quarantine | None = None, monotonic: bool = False
@@ -61,6 +63,7 @@ def run_catch_up(
     """Run both merges for each day in order.
 
     A day's result and the record that it is done are one write, so a restart resumes at the right day.
+    Loading or restoring the graph clears that record.
     """
 
     def merge_day(users: DataFrame, day: date) -> DataFrame:
@@ -72,9 +75,17 @@ def run_catch_up(
         return upsert_levels(upsert_activity(users, activity), changed_levels(levels, midnight_ms(day, tz)))
 
     for day in day_range(first_day, last_day):
-        graph.users.rewrite(partial(merge_day, day=day), label=f"caught-up-{day_key(day)}")
+        graph.users.rewrite(partial(merge_day, day=day), label=f"{_DONE}{day_key(day)}")
         log.info("%s is merged", day)
 
 
+def first_unmerged_day(graph: GraphStore) -> date:
+    """The day after the last one that a catch-up has merged since the graph was loaded."""
+    done = [date.fromisoformat(label.removeprefix(_DONE)) for label in graph.users.labels() if label.startswith(_DONE)]
+    if not done:
+        raise ValueError("no day has been merged since the graph was loaded, so the first day must be given")
+    return max(done) + timedelta(days=1)
+
+
 def _for_day(quarantine: Quarantine, day: date) -> Quarantine:
     return quarantine.for_run(f"daily-{day_key(day)}")

@@ -1,16 +1,15 @@
 """The full table of overlaps, stored and then kept current from follows and unfollows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.parsing import parse_follow_events
 from cofollow.operators.recommend import REC_KEY
-from cofollow.operators.roles import MIN_LEVEL, audience_edges, fan_edges, streamer_roles
+from cofollow.operators.roles import MIN_LEVEL, audience_edges, is_active, streamer_roles
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
-from cofollow.scaling.sieve import sieved
 from cofollow.sources.graph import EdgeTable
 from cofollow.storage.tables import KeyedTable
 
@@ -43,12 +42,67 @@ def overlap_changes(old_edges: DataFrame, changed_edges: DataFrame) -> DataFrame
     return moved.where("change != 0")
 
 
+class LiveAudiences:
+    """The edges from active users to seeds, kept current from events, for one fixed state of the users."""
+
+    def __init__(self, spark: SparkSession, root: str, since_ms: int, min_level: int = MIN_LEVEL):
+        self._users = KeyedTable(spark, f"{root}/users", schemas.USERS, ["uid"])
+        self._edges = EdgeTable(spark, f"{root}/edges")
+        self._since_ms = since_ms
+        self._min_level = min_level
+
+    def load(self, users: DataFrame, follows: DataFrame) -> None:
+        """Start from a graph that is older than every event."""
+        active = users.where(is_active(self._since_ms))
+        in_parallel(lambda: self._users.replace(active), lambda: self._edges.load(follows))
+        in_parallel(self._users.prepare_lookups, self._edges.prepare_lookups)
+
+    def apply(self, events: DataFrame, label: str) -> DataFrame:
+        """Store the events' effect and return the audience edges that came or went, with their ``change``."""
+        changed = self._edges.apply(events, label).where("change != 0")
+        users = self._users.lookup(changed.selectExpr("explode(array(src, dst)) AS uid"))
+        return materialize(audience_edges(users, changed, self._since_ms, self._min_level))
+
+    def edges_of(self, fans: DataFrame, before: str = "") -> DataFrame:
+        """The audience edges of the active users in the column ``fan``, now or before the labelled events."""
+        states = self._edges.lookup(fans.selectExpr("fan AS src"), before)
+        follows = states.where("is_following").selectExpr("src AS fan", "dst AS uid")
+        followed = self._users.lookup(follows.select("uid"))
+        return follows.join(streamer_roles(followed, self._since_ms, self._min_level), "uid")
+
+
+class OverlapTable(KeyedTable):
+    """``uid, rec_uid, overlap`` of the pairs that share a fan."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, schemas.OVERLAPS, REC_KEY)
+
+    def load(self, overlaps: DataFrame) -> None:
+        """Start from overlaps that were counted from scratch."""
+        self.replace(overlaps)
+        self.prepare_lookups()
+
+    def add(self, old_edges: DataFrame, changed_edges: DataFrame, label: str) -> DataFrame:
+        """Apply the ``overlap_changes`` and return ``uid, rec_uid, old_overlap, new_overlap`` of their pairs.
+
+        Only those pairs are written, and the ones that fall to zero are removed.
+        """
+        changes = materialize(overlap_changes(old_edges, changed_edges))
+        moved = materialize(
+            changes.join(self.lookup(changes.select(REC_KEY), before=label), REC_KEY, "left").selectExpr(
+                *REC_KEY, "coalesce(overlap, 0) AS old_overlap", "coalesce(overlap, 0) + change AS new_overlap"
+            )
+        )
+        self.upsert(moved.withColumnRenamed("new_overlap", "overlap"), label, remove_if="overlap = 0")
+        return moved
+
+
 class OverlapStore:
     """The overlap table and the edges that it was counted on, for one fixed state of the users."""
 
     def __init__(self, root: str, users: DataFrame, since_ms: int, min_level: int = MIN_LEVEL):
-        self.overlaps = KeyedTable(users.sparkSession, f"{root}/overlaps", schemas.OVERLAPS, REC_KEY)
-        self._edges = EdgeTable(users.sparkSession, f"{root}/edges")
+        self.overlaps = OverlapTable(users.sparkSession, f"{root}/overlaps")
+        self._audiences = LiveAudiences(users.sparkSession, root, since_ms, min_level)
         self._users = users
         self._since_ms = since_ms
         self._min_level = min_level
@@ -56,27 +110,15 @@ class OverlapStore:
     def build(self, follows: DataFrame) -> None:
         """Count all overlaps from scratch."""
         in_parallel(
-            lambda: self._edges.load(follows),
-            lambda: self.overlaps.replace(all_overlaps(self._users, follows, self._since_ms, self._min_level)),
+            lambda: self._audiences.load(self._users, follows),
+            lambda: self.overlaps.load(all_overlaps(self._users, follows, self._since_ms, self._min_level)),
         )
 
     def update(self, messages: DataFrame, label: str) -> DataFrame:
         """Apply messages and return ``uid, rec_uid, old_overlap, new_overlap`` of the pairs that changed.
 
-        Only those pairs are written, and the ones that fall to zero are removed. ``label`` names this
-        delivery; after a failure, repeat it under the same one. Messages already applied change nothing.
+        ``label`` names this delivery; after a failure, repeat it under the same one. Messages already
+        applied change nothing.
         """
-        changed_follows = self._edges.apply(parse_follow_events(messages), label).where("change != 0")
-        changed_edges = materialize(audience_edges(self._users, changed_follows, self._since_ms, self._min_level))
-        roles = streamer_roles(self._users, self._since_ms, self._min_level)
-        old_follows = sieved(self._edges.follows(before=label), changed_edges.selectExpr("fan AS src"))
-        old_edges = fan_edges(old_follows, changed_edges.selectExpr("fan AS uid"), roles)
-        changes = materialize(overlap_changes(old_edges, changed_edges))
-        stored = self.overlaps.lookup(changes.select(REC_KEY), before=label)
-        moved = materialize(
-            changes.join(stored, REC_KEY, "left").selectExpr(
-                *REC_KEY, "coalesce(overlap, 0) AS old_overlap", "coalesce(overlap, 0) + change AS new_overlap"
-            )
-        )
-        self.overlaps.upsert(moved.withColumnRenamed("new_overlap", "overlap"), label, remove_if="overlap = 0")
-        return moved
+        changed = self._audiences.apply(parse_follow_events(messages), label)
+        return self.overlaps.add(self._audiences.edges_of(changed, before=label), changed, label)

@@ -16,14 +16,18 @@ from cofollow.storage.quarantine import Quarantine
 log = logging.getLogger(__name__)
 
 
-def run_publish(spark: SparkSession, list_files: str, store: ListStore, quarantine: Quarantine, at: datetime) -> None:
+def run_publish(
+    spark: SparkSession, list_files: str, store: ListStore, quarantine: Quarantine, at: datetime
+) -> DataFrame:
     """Load a folder of list files into the store, to expire 30 days after ``at``.
 
     An owner's last list wins. One-item lists are skipped and leave the served list in place; lines
-    without exactly two fields go to the quarantine.
+    without exactly two fields go to the quarantine. Returns the entries that were written.
     """
     lists = read_rec_lists(spark, list_files, quarantine.for_run(f"publish-{day_key(at.date())}"))
-    publish_lists(serving_rows(last_usable_lists(lists, "position")), store, at)
+    entries = serving_rows(last_usable_lists(lists, "position"))
+    publish_lists(entries, store, at)
+    return entries
 
 
 def run_prune(

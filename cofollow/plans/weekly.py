@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.functions.calendar import ReportingWeek, day_before, reporting_week
+from cofollow.functions.calendar import ReportingWeek, reporting_week
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, Recommender, collect_rec_lists
 from cofollow.operators.roles import MIN_LEVEL, select_seeds
 from cofollow.operators.serving import serving_rows
@@ -26,7 +26,7 @@ from cofollow.storage.tables import store_table
 
 log = logging.getLogger(__name__)
 
-# Every pass reads all candidate edges again, so fewer passes cost less and lose more in a stop.
+# Every pass scans the prepared edges for those of its own fans, so fewer passes cost less and lose more in a stop.
 SHARDS_PER_PASS = 10
 
 
@@ -53,11 +53,6 @@ class WeeklyRun:
         """The reporting week, which gives the activity cutoff and the name of the output folder."""
         return reporting_week(self.run_date, self.tz)
 
-    @property
-    def first_unmerged_day(self) -> date:
-        """Where the run's daily merges begin by default: the Sunday that ends the week, or yesterday if earlier."""
-        return min(self.week.end, day_before(self.run_date))
-
     def folder(self, output: str, name: str) -> str:
         """One of the week's folders under the output root."""
         if not output:
@@ -74,7 +69,7 @@ def run_recommend(
 ) -> DataFrame:
     """Store the ranked pairs under the week's ``ranked`` and their text lines under its ``lists``."""
     ranked = store_table(run.recommender(users, follows).ranked(), run.folder(output, "ranked"))
-    write_rec_lists(collect_rec_lists(ranked), run.folder(output, "lists"), files)
+    write_rec_lists(collect_rec_lists(ranked), run.folder(output, "lists"), files, run.week.key)
     return ranked
 
 
@@ -108,7 +103,8 @@ def run_shard_lists(
     def failures_in(group: list[int]) -> list[int]:
         named = seeds.where(F.col("shard").isin(group))
         try:
-            write_shard_lists(collect_rec_lists(recommender.ranked(named)).join(named, "uid"), output, group)
+            ranked = recommender.ranked(None if group == wanted else named)
+            write_shard_lists(collect_rec_lists(ranked).join(named, "uid"), output, group, run.week.key)
         except Exception:
             log.exception("could not write shards %s", group)
             return group if len(group) == 1 else [failed for shard in group for failed in failures_in([shard])]

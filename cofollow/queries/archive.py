@@ -1,5 +1,6 @@
 """An archive: the service's raw input and stored state on one run date, as nine Parquet tables in a folder."""
 
+import os
 from collections.abc import Sequence
 from datetime import date, timedelta
 
@@ -14,6 +15,7 @@ from cofollow.operators.ratings import LOOKBACK_DAYS
 from cofollow.operators.roles import audience_edges
 from cofollow.plans.weekly import WeeklyRun
 from cofollow.scaling.scratch import scratch_path
+from cofollow.session import split_hot_joins
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.list_stores import TableListStore
 from cofollow.sources.logs import write_daily
@@ -33,9 +35,9 @@ TABLES = {
     "served_lists": schemas.SERVED_LISTS,
 }
 
-# A file beside the tables that holds the run date as yyyy-MM-dd, and the date of an archive without one.
+# Where the run date is given as yyyy-MM-dd: a file beside the tables, or else an environment variable.
 RUN_DATE_FILE = "RUN_DATE"
-DEFAULT_RUN_DATE = date(2024, 1, 31)
+RUN_DATE_VARIABLE = "COFOLLOW_RUN_DATE"
 
 
 class Archive:
@@ -45,7 +47,7 @@ class Archive:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
+        self.spark = split_hot_joins(spark)
         self._folder = Folder(spark, folder)
         self.run_date = self._read_run_date()
         self.run = WeeklyRun(self.run_date)
@@ -53,7 +55,8 @@ class Archive:
         self.since_ms = self.run.week.since_ms
         self.yesterday = day_before(self.run_date)
         self.last_30_days = days_ending(self.yesterday, LOOKBACK_DAYS)
-        self.unmerged_days = day_range(self.run.first_unmerged_day, self.yesterday)
+        # The stored users are those of the Saturday in the reporting week.
+        self.unmerged_days = day_range(min(self.run.week.end, self.yesterday), self.yesterday)
 
     def days_back(self, days: int) -> date:
         """The date that many days before the run."""
@@ -168,9 +171,11 @@ class Archive:
         return folder
 
     def _read_run_date(self) -> date:
-        if not self._folder.exists(RUN_DATE_FILE):
-            return DEFAULT_RUN_DATE
-        return date.fromisoformat(self._folder.read_note(RUN_DATE_FILE).strip())
+        if self._folder.exists(RUN_DATE_FILE):
+            return date.fromisoformat(self._folder.read_note(RUN_DATE_FILE).strip())
+        if RUN_DATE_VARIABLE not in os.environ:
+            raise ValueError(f"{self._folder.path} has no {RUN_DATE_FILE} file, and {RUN_DATE_VARIABLE} is not set")
+        return date.fromisoformat(os.environ[RUN_DATE_VARIABLE])
 
     def _pattern(self, name: str) -> str:
         # A file stream needs a folder or a pattern, and a table may be a single file.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cofollow.analytics import broadcasts
 from cofollow.analytics.activity import dated_activity, normalised_times
+from cofollow.functions.times import leading_date_time_ms
 from cofollow.operators import dates
 from cofollow.queries import shared_sql as sql
 from cofollow.queries.archive import Archive
@@ -21,13 +22,11 @@ def with_epoch_ms(spark: SparkSession, folder: str) -> DataFrame:
     """The update time of every line of the level dumps, as written and in epoch milliseconds."""
     lines = Archive(spark, folder).table("level_lines")
     updated = lines.select("log_day", F.get(F.split("raw_line", "\t"), 5).alias("updated"))
-    return dates.with_epoch_ms(updated, "updated", "yyyy-M-d H:m:s[.S]")
+    return updated.withColumn("epoch_ms", leading_date_time_ms(F.col("updated")))
 
 
-WITH_EPOCH_MS_SQL = r"""
-SELECT log_day, string_split(raw_line, chr(9))[6] AS updated,
-       IF(regexp_full_match(updated, '\d{4}-\d+-\d+ \d+:\d+:\d+(\.\d)?'),
-          epoch_ms(try_strptime(updated, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M:%S.%f'])), NULL) AS epoch_ms
+WITH_EPOCH_MS_SQL = f"""
+SELECT log_day, string_split(raw_line, chr(9))[6] AS updated, {sql.date_time_ms("updated")} AS epoch_ms
 FROM level_lines"""
 
 

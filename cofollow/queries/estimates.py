@@ -8,12 +8,12 @@ from cofollow.storage.tables import store_table
 
 
 def approx_recommend(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly lists, approximately, without walking the paths of fans who follow very many accounts."""
+    """The weekly lists, approximately, walking only a sample of the fans who follow very many accounts."""
     return audiences.approx_recommend(Archive(spark, folder).audience())
 
 
 def approx_similar_audiences(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearly all pairs of streamers with much the same fans, such as second accounts."""
+    """The pairs of streamers with much the same fans, such as second accounts."""
     return audiences.similar_audiences(Archive(spark, folder).audience())
 
 

@@ -1,9 +1,13 @@
 """Getting lists into the store that the app reads, and keeping them fit to serve."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.analytics import reconciliation
+from cofollow.functions.calendar import day_key
+from cofollow.functions.times import DAY_KEY
 from cofollow.operators import serving
 from cofollow.operators.parsing import parse_lists
 from cofollow.plans.cycle import Deployment, run_weekly_cycle
@@ -12,7 +16,9 @@ from cofollow.queries import shared_sql as sql
 from cofollow.queries.archive import Archive
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources import shards
+from cofollow.sources.list_stores import MirroredListStore
 from cofollow.sources.logs import LogFolders
+from cofollow.storage.versions import Version
 
 
 def read_rec_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +91,60 @@ SELECT cache_key, coalesce(kept, []) AS rec_uids, (len(l.rec_uids) - len(coalesc
 FROM owned_lists l LEFT JOIN remaining USING (owner) WHERE expires_at IS NULL OR expires_at > {sql.RUN_START}"""
 
 
+def publish_and_prune_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The table copy of an outside store to which the newer week's lists were published and which was then pruned."""
+    archive = Archive(spark, folder)
+    outside, copy, list_files = in_parallel(
+        archive.restore_list_store,
+        archive.restore_list_store,
+        lambda: archive.restore_list_files(archive.weeks_back(1)),
+    )
+    store = MirroredListStore(spark, copy.table.versions.root, outside)
+    published = run_publish(spark, list_files, store, archive.quarantine(), archive.run_start)
+    run_prune(store.read(archive.run_start), archive.users(), store, archive.since_ms)
+    written = published.selectExpr("cache_key", "true AS published")
+    return store.read(archive.run_start).join(written, "cache_key", "left").fillna(False, ["published"])
+
+
+PUBLISH_AND_PRUNE_LISTS_SQL = f"""
+WITH {sql.LIST_FILES}, {sql.RANKING},
+newer AS (SELECT * FROM usable_lists WHERE week_start = DATE '2024-01-15'), {sql.store_after("newer")},
+items AS (
+    SELECT cache_key, item, min(place) AS place
+    FROM (SELECT cache_key, unnest(rec_uids) AS item, generate_subscripts(rec_uids, 1) AS place FROM store)
+    WHERE starts_with(cache_key, {sql.KEY_PREFIX}) AND cache_key <> {sql.KEY_PREFIX} || item
+      AND item IN (SELECT uid FROM candidates)
+    GROUP BY ALL),
+remaining AS (SELECT cache_key, list(item ORDER BY place) AS kept FROM items GROUP BY cache_key)
+SELECT cache_key, coalesce(kept, rec_uids) AS rec_uids, expires_at,
+       cache_key IN (SELECT cache_key FROM published) AS published
+FROM store LEFT JOIN remaining USING (cache_key) WHERE len(kept) >= 2 OR NOT starts_with(cache_key, {sql.KEY_PREFIX})"""
+
+
+def write_list_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of a folder to which each week's lists were written in turn, beside a rerun that never finished."""
+    archive = Archive(spark, folder)
+    lines, output = archive.table("list_lines"), archive.scratch("lists")
+    weeks = sorted(week for (week,) in lines.select("week_start").dropna().distinct().collect())
+
+    def begin(week: date) -> Version:
+        return shards.begin_list_run(lines.where(F.col("week_start") == week), output, run=day_key(week))
+
+    for week in weeks or [archive.run.week.start]:
+        shards.finish_list_run(spark, output, begin(week))
+    if weeks:
+        begin(weeks[0])
+    return shards.read_list_manifest(spark, output).select(
+        "shard", F.to_date("run", DAY_KEY).alias("week_start"), "n_lines", "n_bytes", "n_lists"
+    )
+
+
+WRITE_LIST_MANIFEST_SQL = """
+SELECT shard, week_start, count(*) AS n_lines, sum(strlen(raw_line) + 1)::BIGINT AS n_bytes,
+       count(*) FILTER (len(string_split(raw_line, chr(9))) = 2) AS n_lists
+FROM list_lines GROUP BY shard, week_start QUALIFY week_start = max(week_start) OVER (PARTITION BY shard)"""
+
+
 def weekly_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The store after all jobs ran in order, from the raw topic and logs to publication."""
     archive = Archive(spark, folder)
@@ -104,7 +164,7 @@ def weekly_cycle(spark: SparkSession, folder: str) -> DataFrame:
         output=archive.scratch("weeks"),
         store=store,
     )
-    run_weekly_cycle(site, archive.run, archive.run_start)
+    run_weekly_cycle(site, archive.run, archive.run_start, archive.unmerged_days[0])
     return store.read(archive.run_start)
 
 

@@ -105,8 +105,8 @@ WHERE merged_level IS DISTINCT FROM dump_level"""
 def reconcile_activity(spark: SparkSession, folder: str) -> DataFrame:
     """The users who are stored as inactive although the merged log folders show them active this week."""
     archive = Archive(spark, folder)
-    merged = archive.activity().where(F.col("log_day") < archive.run.first_unmerged_day)
-    until_ms = midnight_ms(archive.run.first_unmerged_day)
+    merged = archive.activity().where(F.col("log_day") < archive.unmerged_days[0])
+    until_ms = midnight_ms(archive.unmerged_days[0])
     return reconciliation.reconcile_activity(archive.users(), merged, archive.since_ms, until_ms)
 
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cofollow.graph.structure import with_degrees
 from cofollow.operators import users
-from cofollow.plans import daily, rebuild
+from cofollow.plans import daily, rebuild, recovery
 from cofollow.queries import shared_sql as sql
 from cofollow.queries.archive import Archive
 from cofollow.scaling.parallel import in_parallel
-from cofollow.sources.graph import GraphStore
+from cofollow.sources.graph import GraphStore, write_graph
 from cofollow.sources.logs import LogFolders
 
 
@@ -138,3 +139,27 @@ FROM follow_ends
 FULL JOIN (SELECT uid, max(active_ms) AS last_active_ms FROM activity GROUP BY uid) USING (uid)
 FULL JOIN (SELECT uid, user_level FROM daily_levels WHERE {sql.YESTERDAY}) USING (uid)
 LEFT JOIN verdicts USING (uid)"""
+
+
+def recover_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The users and their degrees after an up-to-date graph was restored from its snapshot and replayed."""
+    archive = Archive(spark, folder)
+    snapshots, quarantine, days = archive.scratch("snapshots"), archive.quarantine(), archive.unmerged_days
+    graph, logs, dumps, _ = in_parallel(
+        archive.restore_graph,
+        lambda: archive.restore_logs("activity_lines", days),
+        lambda: archive.restore_logs("level_lines", days),
+        lambda: write_graph(*archive.graph(), snapshots),
+    )
+    replay = recovery.Replay(archive.message_stream(), archive.scratch("progress"), logs, dumps, days[0], days[-1])
+    recovery.run_replay(graph, replay, quarantine)
+    recovery.run_recovery(snapshots, graph, replay, quarantine)
+    return with_degrees(*graph.read())
+
+
+RECOVER_GRAPH_SQL = f"""
+WITH {sql.EVENTS}, {sql.ACTIVITY}, {sql.LEVELS},
+enlarged AS (SELECT * FROM graph_users FULL JOIN follow_ends USING (uid)), {sql.caught_up("enlarged")}
+SELECT *, (SELECT count(DISTINCT src) FROM final_edges WHERE dst = uid) AS n_fans,
+       (SELECT count(DISTINCT dst) FROM final_edges WHERE src = uid) AS n_followed
+FROM caught_up"""

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofollow.graph.routes import Routes
 from cofollow.operators.recommend import LIST_LENGTH, top_candidates
 from cofollow.operators.roles import audience_edges, eligible_candidates
-from cofollow.scaling.scratch import materialize
+from cofollow.scaling.scratch import IterationState, materialize
 from cofollow.scaling.skew import attach
 
 _FLOOR_GROWTH = 1.4
@@ -21,18 +21,18 @@ def random_walk_recommendations(
 
     No walks are drawn. Each seed and fan holds its chances of ending at each candidate, which are the
     mean of its neighbours' chances, refined move by move (Sarlos et al., "To randomize or not to
-    randomize", 2006). Chances below a floor are dropped, so no account holds more than 1 / floor of
-    them. Every ``score`` is at most the true chance and within ``tolerance`` of it.
+    randomize", 2006). An account keeps its ``k`` + 1 best chances, which fill the lists, and all that
+    reach a floor, so it never holds more than ``k`` + 1 + 1 / floor of them. Every ``score`` is at most the
+    true chance and within ``tolerance`` of it.
     """
     edges = materialize(audience_edges(users, follows, since_ms).select("fan", "uid"))
     stops = eligible_candidates(users, since_ms).selectExpr("uid", "uid AS rec_uid", "1D AS score")
     with _averaging(edges, "uid", "fan") as to_fans, _averaging(edges, "fan", "uid") as to_seeds:
-        from_seeds = stops.limit(0)
+        from_seeds, steps = stops.limit(0), IterationState()
         for floor in _floors(tolerance):
-            is_kept = F.col("score") >= floor
-            on_arrival = from_seeds.unionByName(stops).withColumn("score", F.col("score") / 2)
-            from_fans = _mean_chances(to_fans, materialize(on_arrival.where(is_kept)))
-            from_seeds = _mean_chances(to_seeds, from_fans.where(is_kept))
+            on_arrival = _worth_keeping(from_seeds, 2 * floor, k + 1).unionByName(stops)
+            from_fans = _mean_chances(to_fans, steps.advance(on_arrival.withColumn("score", F.col("score") / 2)))
+            from_seeds = _mean_chances(to_seeds, _worth_keeping(from_fans, floor, k + 1))
         return materialize(top_candidates(from_seeds.where("uid != rec_uid"), k, by="score"))
 
 
@@ -48,6 +48,14 @@ def _floors(tolerance: float) -> list[float]:
     return [unit * _FLOOR_GROWTH**later for later in reversed(range(moves))]
 
 
+def _worth_keeping(chances: DataFrame, floor: float, n_best: int) -> DataFrame:
+    # All chances that reach the floor tie for first place. Each task cuts the others before the shuffle.
+    is_faint = F.col("score") < floor
+    order = (F.least("score", F.lit(floor)).desc(), F.when(is_faint, F.col("rec_uid")))
+    place = F.rank().over(Window.partitionBy("uid").orderBy(*order))
+    return chances.withColumn("place", place).where(f"place <= {n_best:d}").drop("place")
+
+
 def _averaging(edges: DataFrame, sender: str, receiver: str) -> Routes:
     shares = edges.groupBy(receiver).agg(F.expr("1 / count(*) AS share"))
     return Routes(materialize(attach(edges, shares, receiver)), sender, receiver)

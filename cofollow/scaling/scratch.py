@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow.files import Folder
+from cofollow.files import TemporaryFolder
 
 _current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
@@ -42,12 +42,21 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 
     Results must be stored within the block, since a DataFrame may still refer to those tables.
     """
-    with Folder(spark, shared_folder(spark)).temporary_child() as space:
-        token = _current_space.set(space)
-        try:
+    space = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with _writing_to(space):
             yield
-        finally:
-            _current_space.reset(token)
+    finally:
+        space.remove()
+
+
+@contextmanager
+def _writing_to(space: TemporaryFolder) -> Iterator[None]:
+    token = _current_space.set(space.path)
+    try:
+        yield
+    finally:
+        _current_space.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,3 +77,26 @@ def materialize_with(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dic
     """Materialize the rows and, in the same pass, evaluate SQL aggregates over them."""
     watched, observation = observed(rows, **aggregates)
     return materialize(watched), observation.get
+
+
+class IterationState:
+    """The stored state of a loop. Each table is removed as soon as its successor is written."""
+
+    def __init__(self) -> None:
+        self._space: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. The one before cannot be read afterwards."""
+        spark = rows.sparkSession
+        space = TemporaryFolder(spark, _current_space.get() or shared_folder(spark))
+        with _writing_to(space):
+            stored = materialize(rows)
+        if self._space:
+            self._space.remove()
+        self._space = space
+        return stored
+
+    def advance_with(self, rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Advance and, in the same pass, evaluate SQL aggregates over the new state."""
+        watched, observation = observed(rows, **aggregates)
+        return self.advance(watched), observation.get

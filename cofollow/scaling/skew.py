@@ -6,6 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cofollow.scaling.parallel import in_parallel
+from cofollow.scaling.scratch import materialize, materialize_with
+
+# Rows of one key along each side of a tile, and the fewest and most joined rows that are worth a task.
+TILE_ROWS = 512
+JOINED_PER_TASK = (100_000, 20_000_000)
+
 
 def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows whose key may be hot to a summary that was grouped by that key.
@@ -20,6 +27,27 @@ def attach(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.selectExpr(*columns), keys, how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on both sides.
+
+    Such a key's input is too small for adaptive execution to split, while its output is the product of the sides.
+    So the product is cut into tiles, and the number of tasks is set from the output.
+    """
+    sides = in_parallel(lambda: materialize(left), lambda: materialize(right))
+    marked = sides[0].selectExpr(*keys, "true AS is_left").union(sides[1].selectExpr(*keys, "false"))
+    counts = marked.groupBy(keys).agg(F.expr("count_if(is_left) AS _n0"), F.expr("count_if(NOT is_left) AS _n1"))
+    counts, seen = materialize_with(counts.where("_n0 > 0 AND _n1 > 0"), n_joined="coalesce(sum(_n0 * _n1), 0)")
+    tasks, tile = task_count(left.sparkSession, seen["n_joined"], *JOINED_PER_TASK), [*keys, "_block0", "_block1"]
+
+    def tiled(own: int) -> DataFrame:
+        rows, other = sides[own], 1 - own
+        block = F.pmod(F.xxhash64(*rows.columns), F.ceil(F.col(f"_n{own}") / TILE_ROWS)).alias(f"_block{own}")
+        copies = F.expr(f"explode(sequence(0L, ceil(_n{other} / {TILE_ROWS}) - 1)) AS _block{other}")
+        return rows.join(counts, keys).select(*rows.columns, block, copies).repartition(tasks, *tile)
+
+    return tiled(0).join(tiled(1), tile).drop("_block0", "_block1")
+
+
 def with_match(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """Add whether some row of ``others`` agrees with the row in all of its columns. Rows are never multiplied."""
     matching = others.alias("other")

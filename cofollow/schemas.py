@@ -2,7 +2,7 @@
 
 USERS = "uid string, last_active_ms bigint, user_level int, flag int"
 FOLLOWS = "src string, dst string"
-EDGE_STATES = "src string, dst string, is_following boolean, seq bigint"
+EDGE_STATES = "src string, dst string, is_following boolean, seq bigint, partition int, arrived_at timestamp"
 OVERLAPS = "uid string, rec_uid string, overlap bigint"
 
 MESSAGES = "seq bigint, msg_key string, arrived_at timestamp, payload string"

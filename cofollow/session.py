@@ -4,11 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Splitting the partition of a hot account is worth an extra shuffle after the join.
+_SPLIT_HOT_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Splitting the partition of a hot account is worth an extra shuffle after the join.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_JOINS: "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Generated code is compiled once and then shared by all steps of an iteration and all batches of a stream.
@@ -24,3 +26,9 @@ SETTINGS = {
 def build_session(name: str = "cofollow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Results never depend on ``SETTINGS``; only speed does."""
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def split_hot_joins(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere the setting on which hot keys depend, unless its owner has chosen."""
+    spark.conf.set(_SPLIT_HOT_JOINS, spark.conf.get(_SPLIT_HOT_JOINS, "true"))
+    return spark

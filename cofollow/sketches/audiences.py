@@ -1,81 +1,103 @@
-"""Overlaps of audiences estimated from samples of bounded size."""
-
-import math
+"""Finding audiences that overlap much, without walking most paths of the fans who follow very many accounts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.operators.overlap import CoFollows, with_smaller_side
+from cofollow.operators.giants import Giants, by_bit, contenders
+from cofollow.operators.overlap import CoFollows
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, REC_KEY, filter_overlap, top_candidates
-from cofollow.operators.roles import audience_sizes, seeds_as_candidates
+from cofollow.scaling.ordering import with_rank
 from cofollow.scaling.scratch import materialize
-from cofollow.scaling.skew import attach, top_k
+from cofollow.scaling.skew import attach
+
+# Following this many seeds makes a fan cheaper to look up for a few pairs than to walk.
+PROLIFIC_FROM = 64
+
+# Sampling at a higher rate saves too little to be worth any risk.
+_HIGHEST_USEFUL_RATE = 0.75
 
 
 def approx_recommend(
-    edges: DataFrame, min_overlap: int = MIN_OVERLAP, k: int = LIST_LENGTH, max_followed: int = 128, sample: int = 256
+    edges: DataFrame,
+    min_overlap: int = MIN_OVERLAP,
+    k: int = LIST_LENGTH,
+    sure_from: int = 5,
+    miss_chance: float = 0.02,
 ) -> DataFrame:
-    """``uid, rec_uid, overlap_estimate, rank``: the weekly lists at a cost that is linear in the edges.
+    """``uid, rec_uid, overlap_estimate, rank``: the weekly lists, from a sample of each seed's giant fans.
 
-    Fans of up to ``max_followed`` seeds are counted exactly. A more prolific fan's paths are not walked.
-    It only nominates the ``k`` + 1 of its candidates that have the most prolific fans, and a pair that
-    shares nothing but prolific fans is missed unless it is nominated. For each pair found either way, up
-    to ``sample`` prolific fans of one account are looked up at the other, and the hits are scaled.
+    A pair of the exact lists that shares ``sure_from`` fans or more is missed with at most ``miss_chance``, on any
+    graph. Ordinary fans are all walked, and the masks tell all the giants that a pair shares once one has led to it,
+    so the overlap of every listed pair is exact. Samples go by hash, so reruns agree.
     """
-    widths = edges.groupBy("fan").agg((F.count("*") > max_followed).alias("is_prolific"))
-    edges = materialize(attach(edges, widths, "fan"))
-    prolific = edges.where("is_prolific")
-    prolific = materialize(attach(prolific, audience_sizes(prolific), "uid"))
+    found = CoFollows.of(edges)
+    if giants := found.find_giants():
+        masked = giants.masked(found.edges)
+        of_giants = masked.where("bit IS NOT NULL").withColumn("n_giants", F.expr(giants.count("mask")))
+        of_giants = of_giants.where(F.col("n_giants") >= sure_from)
+        candidates = of_giants.where("is_candidate").withColumn("is_complete", F.col("n_giants") == sum(giants.copies))
+        sampled = _sample_of_seed_edges(of_giants, giants, k, sure_from, miss_chance)
+        leading = contenders(candidates, "mask", ["uid"], k + 1)
+        seed_side = sampled.select(masked.columns).withColumn("is_candidate", F.lit(False))
+        candidate_side = leading.select(masked.columns).withColumn("is_seed", F.lit(False))
+        found = found.folded(giants, masked.where("bit IS NULL").union(seed_side).union(candidate_side))
+    ranked = top_candidates(filter_overlap(found.overlaps(), min_overlap), k)
+    return ranked.selectExpr(*REC_KEY, "double(overlap) AS overlap_estimate", "rank")
+
 
-    often_followed = prolific.where(F.col("n_fans") > min_overlap)
-    nominees = top_k(often_followed.where("is_candidate"), ["fan"], [F.desc("n_fans"), "uid"], k + 1)
-    nominated = attach(often_followed, nominees.selectExpr("fan", "uid AS rec_uid"), "fan")
-    ordinary = edges.where("NOT is_prolific")
-    walked = ordinary.join(ordinary.where("is_candidate").selectExpr("fan", "uid AS rec_uid"), "fan")
-    found = walked.select(*REC_KEY, "is_prolific").unionByName(nominated.select(*REC_KEY, "is_prolific"))
-    pairs = found.where("uid != rec_uid").groupBy(REC_KEY).agg(F.expr("double(count_if(NOT is_prolific)) AS part"))
+def _sample_of_seed_edges(edges: DataFrame, giants: Giants, k: int, sure_from: int, miss_chance: float) -> DataFrame:
+    """So many of each seed's giants that a pair on its list most likely shares one of them.
 
-    parts = pairs.unionByName(_sampled_hits(pairs, prolific, sample))
-    # Decimal sums do not depend on the order of the rows, so reruns rank alike.
-    estimates = parts.groupBy(REC_KEY).agg(F.expr("double(sum(CAST(part AS decimal(24, 6)))) AS overlap"))
-    return top_candidates(filter_overlap(estimates, min_overlap), k).withColumnRenamed("overlap", "overlap_estimate")
+    A seed's paths add up to its overlaps with all candidates. The first k + 1 of those take at most all its giants
+    each, so the mean of the others is a ``floor`` under every overlap on its list. Passing over each fan with the
+    chance ``miss_chance ** (1 / floor)`` loses such a pair with at most ``miss_chance``. The denser the giants, the
+    higher the floor, so a seed meets each candidate only a few times however many giants there are.
+    """
+    reach = dict(edges.where("is_candidate").groupBy("bit").count().take(len(giants.copies)))
+    n_others = giants.masks.where(f"is_candidate AND {giants.count('mask')} >= {sure_from:d}").count() - (k + 1)
+    n_paths = giants.count("mask", weights=[reach.get(bit, 0) for bit in range(len(giants.copies))])
+    floor = f"greatest({sure_from:d}, ({n_paths} - {k + 1:d} * n_giants) / {max(n_others, 1)})"
+    rate = f"1 - pow({miss_chance}D, {by_bit(giants.copies)} / {floor})"
+    return edges.where(f"is_seed AND {rate} > least((xxhash64(uid, fan) >>> 11) / {2**53}D, {_HIGHEST_USEFUL_RATE}D)")
 
 
 def similar_audiences(
-    edges: DataFrame, min_fans: int = 5, min_similarity: float = 0.2, sample: int = 1024
+    edges: DataFrame, min_fans: int = 5, min_similarity: float = 0.2, prolific_from: int = PROLIFIC_FROM
 ) -> DataFrame:
-    """``uid_a, uid_b, similarity`` of nearly all pairs of seeds whose fans have a Jaccard index of ``min_similarity``.
+    """``uid_a, uid_b, similarity`` of all pairs of seeds whose fans have a Jaccard index of ``min_similarity``.
 
-    Each seed is represented by about ``sample`` of its fans. All seeds choose by the same hash, so a
-    shared fan in the sample of the larger audience is in that of the smaller too. Only seeds that share
-    sampled fans are compared, and audiences no larger than the sample are compared exactly.
+    This is a prefix filter (Chaudhuri et al., 2006). Two similar audiences share so many fans that they still share
+    one after each has set aside a part of its own, provided that all choose in the same order. Here they set aside
+    their most prolific fans, whose paths are then not walked. Those are looked up only for the pairs that their sizes
+    and their other shared fans leave a chance. No pair is lost, and the similarity is exact.
     """
-    sized = attach(edges, audience_sizes(edges).where(F.col("n_fans") >= min_fans), "uid")
-    is_drawn = F.expr(f"(xxhash64(fan) >>> 11) / {2**53}D < {sample:d} / n_fans")
-    co_follows = CoFollows.of(seeds_as_candidates(sized.where(is_drawn)))
-    too_few = math.ceil(2 * min_fans * min_similarity / (1 + min_similarity)) - 1
-    # An estimate is given three standard errors of slack, so that chance does not hide a true pair.
-    lenient = min_similarity - 1.5 / math.sqrt(sample)
-    contenders = co_follows.narrowed(too_few, min_jaccard=lenient).overlaps()
-    pairs = filter_overlap(contenders.where("uid < rec_uid"), too_few)
+    widths = edges.groupBy("fan").agg(F.count("*").alias("width"))
+    edges = materialize(attach(edges.select("fan", "uid"), widths, "fan"))
+    edges = edges.withColumn("is_prolific", F.col("width") >= prolific_from)
+    sizes = edges.groupBy("uid").agg(F.count("*").alias("n_fans"), F.count_if("is_prolific").alias("n_prolific"))
+    edges = attach(edges, sizes.where(F.col("n_fans") >= min_fans), "uid")
+    prolific = edges.where("is_prolific")
+    ranked = with_rank(prolific, ["uid"], [F.desc("width"), "fan"])
 
-    samples = co_follows.edges.groupBy("uid").agg(F.expr("struct(max(n_fans) AS n_fans, count(*) AS n_drawn) AS a"))
-    both = attach(attach(pairs, samples, "uid"), samples.toDF("rec_uid", "b"), "rec_uid")
-    scaled = both.selectExpr("*", "greatest(a, b).n_fans / greatest(a, b).n_drawn AS scale")
-    shared = scaled.selectExpr("*", "least(overlap * scale, a.n_fans, b.n_fans) AS shared")
-    estimated = shared.selectExpr(
-        "uid AS uid_a", "rec_uid AS uid_b", "shared / (a.n_fans + b.n_fans - shared) AS similarity", "scale"
+    # The shares of the larger audience, and of both together, that two similar ones have in common at least.
+    of_larger, of_both = min_similarity - 1e-9, min_similarity / (1 + min_similarity) - 1e-9
+    prefixes = ranked.unionByName(edges.where("NOT is_prolific"), allowMissingColumns=True).selectExpr(
+        *("fan", "uid", "n_fans", "n_prolific", "is_prolific"),
+        f"coalesce(rank >= {2 * of_both}D * n_fans, true) AS is_seed",
+        f"coalesce(rank >= {of_larger}D * n_fans, true) AS is_candidate",
     )
-    bar = F.when(F.col("scale") > 1, lenient).otherwise(min_similarity)
-    return estimated.where(F.col("similarity") >= bar).drop("scale")
-
-
-def _sampled_hits(pairs: DataFrame, prolific: DataFrame, sample: int) -> DataFrame:
-    """A row for each sampled prolific fan that a pair shares, weighing as many fans as it stands for."""
-    sides = with_smaller_side(pairs.select(REC_KEY), prolific)
-    drawn = top_k(prolific, ["uid"], [F.xxhash64("fan"), "fan"], sample).selectExpr(
-        "uid AS smaller", "fan", f"greatest(n_fans / {sample:d}, 1) AS part"
+    paths = CoFollows.of(prefixes).paths()
+    to_larger = paths.where(f"(n_fans, uid) < (rec_n_fans, rec_uid) AND n_fans >= {of_larger}D * rec_n_fans")
+    pair = [*REC_KEY, "n_fans", "rec_n_fans"]
+    hopeful = materialize(
+        to_larger.groupBy(pair)
+        .agg(F.expr("count_if(NOT is_prolific) AS shared"), F.expr("max(least(n_prolific, rec_n_prolific)) AS unknown"))
+        .where(f"shared + unknown >= {of_both}D * (n_fans + rec_n_fans)")
+    )
+    probes = hopeful.where("unknown > 0").join(ranked.select("uid", "fan"), "uid")
+    hits = probes.join(ranked.selectExpr("uid AS rec_uid", "fan"), ["rec_uid", "fan"], "left_semi")
+    counted = hopeful.select(*pair, "shared").union(hits.selectExpr(*pair, "1L")).groupBy(pair)
+    similar = counted.agg(F.expr("sum(shared) / (n_fans + rec_n_fans - sum(shared)) AS similarity"))
+    return similar.where(F.col("similarity") >= min_similarity).selectExpr(
+        "least(uid, rec_uid) AS uid_a", "greatest(uid, rec_uid) AS uid_b", "similarity"
     )
-    probes = attach(sides, drawn, "smaller")
-    hits = probes.join(prolific.selectExpr("fan", "uid AS larger"), ["fan", "larger"], "left_semi")
-    return hits.select(*REC_KEY, "part")

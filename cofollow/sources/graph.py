@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow import schemas
+from cofollow.operators.arrival import is_partitioned, with_position
 from cofollow.operators.follows import PAIR, edge_changes, edge_states
 from cofollow.operators.users import new_users
 from cofollow.scaling.parallel import in_parallel
@@ -13,7 +14,7 @@ from cofollow.storage.versions import Versions
 
 
 class EdgeTable(KeyedTable):
-    """The state of every (fan, account) pair, with the ``seq`` of the message that set it.
+    """The state of every (fan, account) pair, with the position of the message that set it.
 
     Unfollowed pairs keep their row, so that an older follow delivered again cannot revive the edge.
     """
@@ -21,9 +22,9 @@ class EdgeTable(KeyedTable):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.EDGE_STATES, ["src", "dst"])
 
-    def load(self, follows: DataFrame, label: str = "") -> None:
-        """Start from ``src, dst`` pairs that are older than every message."""
-        self.replace(follows.selectExpr("src", "dst", "true AS is_following", "bigint(NULL) AS seq"), label)
+    def load(self, follows: DataFrame) -> None:
+        """Start from ``src, dst`` pairs that are older than every message. A repeated pair is stored once."""
+        self.replace(with_position(follows.selectExpr(*PAIR, "true AS is_following", "bigint(NULL) AS seq").distinct()))
 
     def follows(self, before: str = "") -> DataFrame:
         """``src, dst`` of the edges that exist now, or existed before the labelled write."""
@@ -35,8 +36,10 @@ class EdgeTable(KeyedTable):
         Only stored rows at least as new as the events can overrule them. Unless messages are delivered
         again or out of order there are none, and Parquet's statistics skip every file.
         """
-        first_seq = events.agg(F.min("seq")).first()[0]
-        as_new = self._overlay(self._layers(), lambda rows: rows.where(F.col("seq") >= first_seq))
+        clock = "arrived_at" if is_partitioned(events) else "seq"
+        earliest = events.agg(F.min(F.col(clock).cast("bigint"))).first()[0]
+        is_as_new = F.col(clock) >= F.lit(earliest).cast(events.schema[clock].dataType)
+        as_new = self._overlay(self._layers(), lambda rows: rows.where(is_as_new))
         self.upsert(edge_changes(edge_states(events), as_new), label)
 
     def apply(self, events: DataFrame, label: str) -> DataFrame:
@@ -50,6 +53,17 @@ class EdgeTable(KeyedTable):
         return changes.select(*PAIR, "change")
 
 
+class Newcomers(KeyedTable):
+    """The ids that follows have named. They are appended unchecked, and those of users are dropped on compaction."""
+
+    def __init__(self, root: str, users: KeyedTable):
+        super().__init__(users.spark, root, "uid string", ["uid"])
+        self._users = users
+
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._users.read(), "uid", "left_anti")
+
+
 class GraphStore:
     """The live graph under one folder.
 
@@ -60,12 +74,12 @@ class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.users = KeyedTable(spark, f"{root}/users", schemas.USERS, ["uid"])
-        self.newcomers = KeyedTable(spark, f"{root}/newcomers", "uid string", ["uid"])
+        self.newcomers = Newcomers(f"{root}/newcomers", self.users)
         self.edges = EdgeTable(spark, f"{root}/edges")
 
     def load(self, users: DataFrame, follows: DataFrame) -> None:
-        """Replace the whole graph. Every job counts on a pair being stored once, so repeats are dropped here."""
-        in_parallel(lambda: self.users.replace(users), lambda: self.edges.load(follows.distinct()))
+        """Replace the whole graph. No day or message that was applied before counts as done afterwards."""
+        in_parallel(lambda: self.users.replace(users), lambda: self.edges.load(follows))
         if self.newcomers.exists():
             self.newcomers.replace(users.limit(0))
 
@@ -75,8 +89,8 @@ class GraphStore:
         return users.unionByName(new_users(users, self.newcomers.read()))
 
     def add_users(self, ids: DataFrame, label: str) -> None:
-        """Create, without properties, those of the distinct ``ids`` that are no users yet."""
-        self.newcomers.upsert(new_users(self.users.lookup(ids), ids), label)
+        """Create, without properties, those of the distinct ``ids`` that are no users yet. No user is read."""
+        self.newcomers.upsert(ids, label)
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """All current users and follows. Both must have been written."""

@@ -14,6 +14,8 @@ from cofollow.operators.serving import is_live
 from cofollow.storage.tables import KeyedTable
 
 BATCH_KEYS = 5_000
+CONNECT_TIMEOUT_S = 5.0
+ANSWER_TIMEOUT_S = 1.0
 
 
 class ListStore(Protocol):
@@ -42,6 +44,27 @@ class TableListStore:
         return self.table.read().where(is_live(F.lit(at)))
 
 
+class MirroredListStore(TableListStore):
+    """An outside store with a table copy, which every write updates and which the other jobs read.
+
+    Entries are noted as pending before either is touched. If a write fails half-way, the next one sends them
+    along, so the store and its copy agree after every write that succeeds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, outside: ListStore):
+        super().__init__(spark, root)
+        self._outside = outside
+        self._pending = KeyedTable(spark, f"{root}/pending", schemas.SERVED_LISTS, ["cache_key"])
+
+    def write(self, entries: DataFrame) -> None:
+        """Replace or remove the entries' keys in both places."""
+        self._pending.upsert(entries)
+        pending = self._pending.read()
+        super().write(pending)
+        self._outside.write(pending)
+        self._pending.replace(pending.limit(0))
+
+
 class RedisListStore:
     """Lists kept in Redis, written by the executors in transactions of at most ``batch`` keys.
 
@@ -74,11 +97,13 @@ def send_entries(entries: Iterator[Row], client_factory: Callable[[], Any], batc
         client.close()
 
 
-def open_list_store(spark: SparkSession, location: str) -> ListStore:
-    """The Redis store at a ``redis://`` or ``rediss://`` URL, or else the table in a folder."""
-    if location.startswith(("redis://", "rediss://")):
-        return RedisListStore(partial(_connect_to_redis, location))
-    return TableListStore(spark, location)
+def open_list_store(spark: SparkSession, folder: str, redis_url: str | None = None) -> TableListStore:
+    """The table of served lists in a folder, mirrored to Redis if a URL is given."""
+    if folder.startswith(("redis://", "rediss://")):
+        raise ValueError("the store is the folder of the table copy; give the Redis URL beside it")
+    if redis_url:
+        return MirroredListStore(spark, folder, RedisListStore(partial(connect_to_redis, redis_url)))
+    return TableListStore(spark, folder)
 
 
 def publish_lists(serving: DataFrame, store: ListStore, at: datetime) -> None:
@@ -87,9 +112,10 @@ def publish_lists(serving: DataFrame, store: ListStore, at: datetime) -> None:
     store.write(serving.select("cache_key", "rec_uids", expires_at.alias("expires_at")))
 
 
-def _connect_to_redis(url: str) -> Any:
+def connect_to_redis(url: str, connect_s: float = CONNECT_TIMEOUT_S, answer_s: float = ANSWER_TIMEOUT_S) -> Any:
+    """A client whose calls fail when they time out. Options in the URL's query take precedence."""
     try:
         import redis
     except ImportError as missing:
         raise RuntimeError("publishing to Redis needs the redis package on every executor") from missing
-    return redis.Redis.from_url(url)
+    return redis.Redis.from_url(url, socket_connect_timeout=connect_s, socket_timeout=answer_s)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.operators.parsing import parse_lists
+from cofollow.sources import manifest
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import PartitionedTable
+from cofollow.storage.versions import Version
 
 SHARDS = 20
 
@@ -43,9 +45,27 @@ def read_seed_shards(spark: SparkSession, path: str, shards: Collection[int] | N
     return seeds.where(F.col("shard").isin(list(shards)))
 
 
-def write_shard_lists(lists: DataFrame, path: str, shards: Iterable[int]) -> None:
+def begin_list_run(lines: DataFrame, path: str, shards: Iterable[int] = (), run: str = "") -> Version:
+    """Write ``shard, raw_line`` as list files that no reader sees until the run is finished."""
+    return _shard_files(lines.sparkSession, path).draft(lines, shards, run)
+
+
+def finish_list_run(spark: SparkSession, path: str, written: Version) -> None:
+    """Make a run's shards the current ones, and name them in a new manifest."""
+    table = _shard_files(spark, path)
+    table.versions.commit(written)
+    manifest.current_manifest(table)
+
+
+def read_list_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """``shard, folder, run, n_lines, n_bytes, n_lists`` of the current list files under a list job's output."""
+    stored = manifest.current_manifest(_shard_files(spark, path))
+    return spark.read.schema(manifest.SCHEMA).options(sep="\t", quote="").csv(stored)
+
+
+def write_shard_lists(lists: DataFrame, path: str, shards: Iterable[int], run: str = "") -> None:
     """Write ``shard, uid, rec_uids`` as ``uid<TAB>id,id,...`` and mark ``shards`` finished. Others stay."""
-    _shard_files(lists.sparkSession, path).replace(_as_lines(lists), shards)
+    finish_list_run(lists.sparkSession, path, begin_list_run(_as_lines(lists), path, shards, run))
 
 
 def read_shard_lists(spark: SparkSession, path: str) -> DataFrame:
@@ -53,10 +73,10 @@ def read_shard_lists(spark: SparkSession, path: str) -> DataFrame:
     return parse_lists(_shard_files(spark, path).read())
 
 
-def write_rec_lists(lists: DataFrame, path: str, files: int | None = None) -> None:
+def write_rec_lists(lists: DataFrame, path: str, files: int | None = None, run: str = "") -> None:
     """Replace everything under ``path`` with these lists, in ``files`` files or else one per task."""
     unsharded = (lists.repartition(files, "uid") if files else lists).withColumn("shard", F.lit(0))
-    write_shard_lists(unsharded, path, finished_shards(lists.sparkSession, path) | {0})
+    write_shard_lists(unsharded, path, finished_shards(lists.sparkSession, path) | {0}, run)
 
 
 def read_rec_lists(spark: SparkSession, path: str, quarantine: Quarantine | None = None) -> DataFrame:

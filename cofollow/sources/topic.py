@@ -10,9 +10,6 @@ from cofollow import schemas
 _KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "500000000"}
 FILES_PER_BATCH = 1000
 
-# Low bits of a Kafka offset that order the messages of one millisecond.
-_OFFSET_BITS = 21
-
 
 def read_follow_stream(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
     """A stream of ``seq, msg_key, arrived_at, payload`` that begins at the earliest message on first start.
@@ -26,14 +23,11 @@ def read_follow_stream(spark: SparkSession, source_format: str, options: Mapping
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records as messages.
-
-    Offsets compare only within a partition, and a pair's events may be routed to several. So ``seq``
-    orders by the record's timestamp, which should be the broker's append time, and then by offset.
-    """
+    """Kafka records as messages, with the offset as ``seq`` and the ``partition`` within which it counts."""
     return records.selectExpr(
-        f"shiftleft(unix_millis(timestamp), {_OFFSET_BITS}) + offset % {1 << _OFFSET_BITS} AS seq",
+        "offset AS seq",
         "string(key) AS msg_key",
         "timestamp AS arrived_at",
         "string(value) AS payload",
+        "partition",
     )

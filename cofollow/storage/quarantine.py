@@ -3,11 +3,12 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.files import Folder
 from cofollow.storage.tables import empty_rows
-from cofollow.storage.versions import Versions
+from cofollow.storage.versions import Versions, read_newest_below
 
 
 @dataclass(frozen=True)
@@ -24,18 +25,12 @@ class Quarantine:
 
     def set_aside(self, rejects: DataFrame, source: str) -> None:
         """Store ``raw_text, reason`` as all that this run rejected from the source."""
+        origin = (F.lit(source).alias("source"), F.lit(self.run).alias("run"))
         with Versions(self.spark, f"{self.root}/source={source}/run={self.run}").writing() as version:
-            rejects.select("raw_text", "reason").write.parquet(version.path)
+            rejects.select(*origin, "raw_text", "reason").write.parquet(version.path)
 
     def read(self) -> DataFrame:
         """``source, run, raw_text, reason`` of all runs."""
-        newest = [
-            Versions(self.spark, f"{self.root}/{source}/{run}").newest()
-            for source in Folder(self.spark, self.root).names("source=")
-            for run in Folder(self.spark, f"{self.root}/{source}").names("run=")
-        ]
-        folders = [version.path for version in newest if version]
-        if not folders:
+        if not Folder(self.spark, self.root).exists():
             return empty_rows(self.spark, schemas.REJECTS)
-        rows = self.spark.read.schema(schemas.REJECTS).option("basePath", self.root).parquet(*folders)
-        return rows.select("source", "run", "raw_text", "reason")
+        return read_newest_below(self.spark, self.root, schemas.REJECTS)

@@ -1,21 +1,22 @@
 """Stored tables that can be changed by key or by partition, on top of versioned folders."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.files import Folder
-from cofollow.scaling.sieve import sieved
 from cofollow.scaling.skew import attach, top_k
 from cofollow.storage.versions import ConcurrentWriteError, Version, Versions
 
 # This many change sets are merged into one, and this many merged sets into a new full copy.
 MAX_CHANGE_SETS = 24
-# Days that a lookup pushes into the scan. With more, it scans the whole table.
-MAX_PUSHED_DAYS = 200
+# Merged data is filed by the hash of its first key, in folders of at most about this size and at most this many.
+BUCKET_BYTES = 2**23
+MAX_BUCKETS = 2**16
+REMEMBERED_LABELS = 500
 REWRITE_ATTEMPTS = 3
 
 
@@ -24,28 +25,12 @@ def empty_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))").limit(0)
 
 
-@dataclass(frozen=True)
-class _Layers:
-    """The folders that make up one state of a keyed table, oldest first."""
+class _Layer(NamedTuple):
+    """A folder that is part of a keyed table: the ``full`` copy, a set of ``changes``, or several ``merged``."""
 
-    full: str | None = None
-    merged: Sequence[str] = ()
-    recent: Sequence[str] = ()
-
-    @classmethod
-    def under(cls, version: Version) -> "_Layers":
-        return cls(**version.notes["under"])
-
-    @classmethod
-    def up_to(cls, version: Version | None) -> "_Layers":
-        if version is None:
-            return cls()
-        if version.notes["kind"] == "full":
-            return cls(version.name)
-        under = cls.under(version)
-        if version.notes["kind"] == "merged":
-            return cls(under.full, [*under.merged, version.name])
-        return cls(under.full, under.merged, [*under.recent, version.name])
+    name: str
+    kind: str
+    n_buckets: int
 
 
 class KeyedTable:
@@ -68,35 +53,38 @@ class KeyedTable:
         """Whether anything has been written."""
         return self.versions.newest() is not None
 
+    def labels(self) -> list[str]:
+        """The labels of the latest writes since the table was last replaced."""
+        return list(_state(self.versions.newest())["labels"])
+
+    def generation(self) -> int:
+        """How often the table has been replaced. Progress that is recorded elsewhere holds for one generation only."""
+        return _state(self.versions.newest())["generation"]
+
     def read(self, before: str = "") -> DataFrame:
         """The current rows or, if the write labelled ``before`` has happened, the rows that it found."""
         return self._overlay(self._layers(before))
 
     def lookup(self, wanted: DataFrame, before: str = "") -> DataFrame:
-        """The rows that agree with some row of ``wanted``, whose columns are some or all of the keys.
+        """The rows that agree with some row of ``wanted``, whose columns are the first key and any of the others.
 
-        Merged data is kept in key order. So if the first key is a ``day`` and few days are wanted,
-        Parquet's statistics let the scan skip the rest of the table's history. What is scanned is
-        sieved, so that little more than the result is shuffled.
+        Of data that is filed in buckets, only the buckets of the wanted keys are read.
         """
-        layers = self._layers(before)
-        if not (layers.full or layers.merged or layers.recent):
-            return self._empty
-        is_in_reach = _on_days_of(wanted) if self._keys[0] == "day" else F.lit(True)
-        keys = wanted.distinct()
+        layers, keys, buckets = self._layers(before), wanted.distinct(), None
+        if (most := max((layer.n_buckets for layer in layers), default=1)) > 1:
+            buckets = [bucket for (bucket,) in wanted.select(self._bucket(most)).distinct().collect()]
 
         def matching(rows: DataFrame) -> DataFrame:
-            likely = sieved(rows.where(is_in_reach), wanted)
             # A whole key matches one row. Part of a key, such as an account, may match a great many.
             if len(keys.columns) == len(self._keys):
-                return likely.join(keys, keys.columns, "left_semi")
-            return attach(likely, keys, keys.columns, "left_semi")
+                return rows.join(keys, keys.columns, "left_semi")
+            return attach(rows, keys, keys.columns, "left_semi")
 
-        return self._overlay(layers, matching)
+        return self._overlay(layers, matching, buckets)
 
-    def replace(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the whole table."""
-        self.rewrite(lambda _: rows, label)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, and forget which labelled writes have happened."""
+        self._write("full", lambda _: rows.select(self._columns), is_fresh_start=True)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> None:
         """Replace the table by a function of its rows. If another job writes meanwhile, start over from its result."""
@@ -111,56 +99,122 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, label: str = "", remove_if: str = "false", rows_per_file: int = 0) -> None:
         """As one change, insert or overwrite rows with distinct keys. One that meets ``remove_if`` is deleted."""
         changes = rows.selectExpr(*self._columns, f"{remove_if} AS _removed")
-        self._write("changes", lambda _: changes, label, rows_per_file)
+        self._write("changes", lambda _: changes, label, rows_per_file=rows_per_file)
         layers = self._layers()
-        if len(layers.merged) >= MAX_CHANGE_SETS:
+        if len(_of_kind(layers, "merged")) >= MAX_CHANGE_SETS:
             self.compact()
-        elif len(layers.recent) >= MAX_CHANGE_SETS:
-            self._write("merged", lambda layers: self._latest(self._changes(layers.recent)).orderBy(self._keys))
+        elif len(recent := _of_kind(layers, "changes")) >= MAX_CHANGE_SETS:
+            self._write("merged", self._merged, n_buckets=self._buckets_for(recent))
 
     def compact(self) -> None:
-        """Merge everything into a new full copy."""
-        self.rewrite(lambda rows: rows.orderBy(self._keys))
+        """Merge everything into a new full copy, filed in buckets."""
+        n_buckets = self._buckets_for(self._layers())
+        self._write("full", lambda layers: self._worth_keeping(self._overlay(layers)), n_buckets=n_buckets)
 
-    def _write(self, kind: str, rows: Callable[[_Layers], DataFrame], label: str = "", rows_per_file: int = 0) -> None:
-        if self.versions.labelled(label):
-            return
-        with self.versions.writing(label) as version:
-            layers = self._layers()
-            rows(layers).write.option("maxRecordsPerFile", rows_per_file).parquet(version.path)
-            version.notes.update(kind=kind, under=asdict(layers))
-
-    def _layers(self, before: str = "") -> _Layers:
-        labelled = self.versions.labelled(before)
-        return _Layers.under(labelled) if labelled else _Layers.up_to(self.versions.newest())
+    def prepare_lookups(self) -> None:
+        """Compact the table if its full copy is large and not filed in buckets yet."""
+        if self._buckets_for([layer for layer in _of_kind(self._layers(), "full") if layer.n_buckets == 1]) > 1:
+            self.compact()
 
-    def _overlay(self, layers: _Layers, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _worth_keeping(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(
+        self,
+        kind: str,
+        make_rows: Callable[[list[_Layer]], DataFrame],
+        label: str = "",
+        *,
+        n_buckets: int = 1,
+        rows_per_file: int = 0,
+        is_fresh_start: bool = False,
+    ) -> None:
+        version = self.versions.begin(label)
+        state = _state(self.versions.numbered(version.number - 1))
+        if label in state["labels"]:
+            return
+        layers = [_Layer(*layer) for layer in state["layers"]]
+        rows, folders = make_rows(layers), []
+        if kind != "full":
+            rows = rows.withColumn("_version", F.lit(version.number))
+        if n_buckets > 1:
+            rows, folders = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket"), ["bucket"]
+        rows.write.option("maxRecordsPerFile", rows_per_file).partitionBy(folders).parquet(version.path)
+
+        kept = {"full": [], "merged": _of_kind(layers, "full", "merged"), "changes": layers}[kind]
+        labels = [] if is_fresh_start else [*state["labels"].items(), *([(label, version.number)] if label else [])]
+        version.notes.update(
+            kind=kind,
+            layers=[*kept, _Layer(version.name, kind, n_buckets)],
+            labels=dict(labels[-REMEMBERED_LABELS:]),
+            generation=state["generation"] + is_fresh_start,
+        )
+        self.versions.commit(version)
+
+    def _layers(self, before: str = "") -> list[_Layer]:
+        state = _state(self.versions.newest())
+        if before in state["labels"]:
+            state = _state(self.versions.numbered(state["labels"][before] - 1))
+        return [_Layer(*layer) for layer in state["layers"]]
+
+    def _overlay(
+        self,
+        layers: list[_Layer],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        buckets: Collection[int] | None = None,
+    ) -> DataFrame:
         """The rows of the layers. Narrowing each side first keeps the join between them as small as the result."""
-        rows, change_sets = self._empty, [*layers.merged, *layers.recent]
-        if layers.full:
-            rows = narrow(self.spark.read.schema(self._schema).parquet(f"{self.versions.root}/{layers.full}"))
-        if change_sets:
-            changes = narrow(self._changes(change_sets))
+        rows = self._empty
+        if full := _of_kind(layers, "full"):
+            rows = narrow(self._scan(full, buckets)).select(self._columns)
+        if change_sets := _of_kind(layers, "merged", "changes"):
+            changes = narrow(self._scan(change_sets, buckets))
             latest = self._latest(changes) if len(change_sets) > 1 else changes
             rows = rows.join(changes, self._keys, "left_anti").unionByName(
                 latest.where("NOT _removed").select(self._columns)
             )
         return rows.select(self._columns)
 
-    def _changes(self, names: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, _removed boolean, version string")
-        return reader.option("basePath", self.versions.root).parquet(
-            *(f"{self.versions.root}/{name}" for name in names)
-        )
+    def _scan(self, layers: list[_Layer], buckets: Collection[int] | None = None) -> DataFrame:
+        paths = []
+        for layer in layers:
+            path = f"{self.versions.root}/{layer.name}"
+            if buckets is None or layer.n_buckets == 1:
+                paths.append(path)
+            else:
+                touched = {f"bucket={bucket % layer.n_buckets}" for bucket in buckets}
+                paths += [f"{path}/{name}" for name in Folder(self.spark, path).names() if name in touched]
+        reader = self.spark.read.schema(f"{self._schema}, _removed boolean, _version int")
+        return reader.option("recursiveFileLookup", True).parquet(*paths)
+
+    def _merged(self, layers: list[_Layer]) -> DataFrame:
+        return self._latest(self._scan(_of_kind(layers, "changes")))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return top_k(changes, self._keys, [F.desc("version")], 1, "_age").drop("version", "_age")
+        return top_k(changes, self._keys, [F.desc("_version")], 1, "_age").drop("_age")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        key = self._empty.schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(n_buckets))
+
+    def _buckets_for(self, layers: list[_Layer]) -> int:
+        """A power of two, so that a key's bucket in a finely divided layer also gives that in a coarser one."""
+        size = sum(Folder(self.spark, f"{self.versions.root}/{layer.name}").size() for layer in layers)
+        return min(MAX_BUCKETS, 2 ** (size // BUCKET_BYTES).bit_length())
+
+
+def _state(version: Version | None) -> dict:
+    return version.notes if version else {"layers": [], "labels": {}, "generation": 0}
+
+
+def _of_kind(layers: list[_Layer], *kinds: str) -> list[_Layer]:
+    return [layer for layer in layers if layer.kind in kinds]
 
 
 class PartitionedTable:
     """A table divided by one column, whose partitions are replaced independently of each other.
 
-    The marker of each write names the partitions that it finished. Partition values are days, numbers
+    Each commit names the current folder of every partition. Partition values are days, numbers
     or plain words. A folder without versions, such as one made by hand, is read as it is.
     """
 
@@ -172,19 +226,21 @@ class PartitionedTable:
         self._format = file_format
         self._empty = empty_rows(spark, schema)
 
-    def partitions(self) -> dict[str, str | None]:
-        """The finished partitions by their value as text, each with its current folder or, if it is empty, none."""
-        if not self.versions.names():
+    def partitions(self) -> dict[str, str]:
+        """The current folder of each finished partition, by its value as text."""
+        newest = self.versions.newest()
+        if newest is None:
             return self._subfolders(self.versions.root)
-        folders: dict[str, str | None] = {}
-        for version in self.versions.newest_first():
-            for value, has_rows in version.notes["partitions"].items():
-                folders.setdefault(value, f"{version.path}/{self._column}={value}" if has_rows else None)
-        return folders
+        return self.partitions_of(newest)
+
+    def partitions_of(self, version: Version) -> dict[str, str]:
+        """The folders that were current once the version had finished."""
+        written = version.notes["partitions"].items()
+        return {value: f"{self.versions.root}/{name}/{self._column}={value}" for value, name in written}
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current rows."""
-        return sorted(filter(None, self.partitions().values()))
+        return sorted(self.partitions().values())
 
     def read(self) -> DataFrame:
         """The rows of all finished partitions."""
@@ -196,15 +252,22 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, values: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``values`` that get no row."""
-        with self.versions.writing() as version:
-            rows.select(self._empty.columns).write.format(self._format).partitionBy(self._column).save(version.path)
-            filled = self._subfolders(version.path).keys()
-            emptied = set(map(str, values)) - filled
-            for value in emptied:
-                Folder(self.spark, version.path).make(f"{self._column}={value}")
-            version.notes["partitions"] = {value: value in filled for value in sorted(filled | emptied)}
-
-    def _subfolders(self, path: str) -> dict[str, str | None]:
+        self.versions.commit(self.draft(rows, values))
+
+    def draft(self, rows: DataFrame, values: Iterable[object] = (), label: str = "") -> Version:
+        """Write the files of a replacement, which takes effect only if the version is committed."""
+        version = self.versions.begin(label)
+        rows.select(self._empty.columns).write.format(self._format).partitionBy(self._column).save(version.path)
+        filled, folder = self._subfolders(version.path).keys(), Folder(self.spark, version.path)
+        emptied = set(map(str, values)) - filled
+        for value in emptied:
+            folder.make(f"{self._column}={value}")
+        before = self.versions.numbered(version.number - 1)
+        kept = before.notes["partitions"] if before else {}
+        version.notes["partitions"] = kept | dict.fromkeys(sorted(filled | emptied), version.name)
+        return version
+
+    def _subfolders(self, path: str) -> dict[str, str]:
         folder, prefix = Folder(self.spark, path), f"{self._column}="
         return {name.removeprefix(prefix): folder.child(name) for name in folder.names(prefix)}
 
@@ -214,7 +277,6 @@ def store_table(rows: DataFrame, root: str) -> DataFrame:
     spark = rows.sparkSession
     with Versions(spark, root).writing() as version:
         rows.write.parquet(version.path)
-        version.notes["kind"] = "full"
     return spark.read.schema(rows.schema).parquet(version.path)
 
 
@@ -223,19 +285,16 @@ def superseded_versions(spark: SparkSession, root: str) -> list[str]:
 
     The generation just before the current one is kept for running readers and for retried batches.
     """
-    full_copies, copies_of, superseded = 0, Counter(), []
-    for version in Versions(spark, root).newest_first():
+    versions = Versions(spark, root)
+    full_copies, copies_of, superseded, present = 0, Counter(), [], set(versions.names())
+    for version in versions.newest_first():
         if "partitions" in version.notes:
-            is_needed = any(copies_of[value] < 2 for value in version.notes["partitions"])
-            copies_of.update(version.notes["partitions"])
+            own = [value for value, name in version.notes["partitions"].items() if name == version.name]
+            is_needed = any(copies_of[value] < 2 for value in own)
+            copies_of.update(own)
         else:
             is_needed = full_copies < 2
             full_copies += version.notes.get("kind", "full") == "full"
-        if not is_needed:
+        if not is_needed and version.name in present:
             superseded.append(version.path)
     return superseded
-
-
-def _on_days_of(wanted: DataFrame) -> Column:
-    days = [row.day for row in wanted.select("day").distinct().take(MAX_PUSHED_DAYS + 1)]
-    return F.col("day").isin(days) if len(days) <= MAX_PUSHED_DAYS else F.lit(True)

@@ -1,23 +1,24 @@
 """Outputs that are replaced by writing a newer version beside the old one.
 
-Plain files offer no transactions, and a job cannot overwrite what it is reading. So every write goes
-to a new numbered folder, which counts once a marker is put in it. A failed write leaves the earlier
-output readable, and nothing is ever deleted.
+Plain files offer no transactions, and a job cannot overwrite what it is reading. So every write goes to a new folder,
+which counts once the writer has claimed the next commit number for it. A failed write leaves the earlier output
+readable, and nothing is ever deleted. Numbers have no gaps, so the newest is found without listing the others.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cofollow.files import Folder
 
 _PREFIX = "version="
-_MARKER = "_FINISHED"
+_RECORD = "commit.json"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -26,31 +27,51 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class Version:
-    """One write: its folder's name and path, and the notes kept in its marker."""
+    """One write: its number, its folder's name and path, and the notes kept in its commit."""
 
+    number: int
     name: str
     path: str
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Versions:
-    """The numbered folders ``version=<number>-<writer>-<label>`` under a root."""
+    """The folders ``version=<number>-<writer>-<label>`` under a root. A finished one has a ``commit=<number>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, root)
         self.root = self._folder.path
+        self._newest_seen: Version | None = None
 
     def names(self) -> list[str]:
         """All version folders, finished or not, oldest first."""
         return self._folder.names(_PREFIX)
 
-    def newest_first(self) -> Iterator[Version]:
-        """The finished versions. Markers are read only as far back as the caller goes."""
-        return self._finished(reversed(self.names()))
+    def numbered(self, number: int) -> Version | None:
+        """A finished version, or None for 0, which stands for the time before the first."""
+        seen = self._newest_seen
+        if seen and seen.number == number:
+            return seen
+        if number == 0:
+            return None
+        record = json.loads(self._folder.read_note(f"{_commit(number)}/{_RECORD}"))
+        return Version(number, record["name"], self._folder.child(record["name"]), record["notes"])
 
     def newest(self) -> Version | None:
-        """The version that readers see, if there is one."""
-        return next(self.newest_first(), None)
+        """The version that readers see, if there is one. It is sought in doubling and then halving strides."""
+        number, stride = self._newest_seen.number if self._newest_seen else 0, 1
+        while self._folder.exists(_commit(number + stride)):
+            number, stride = number + stride, 2 * stride
+        while stride := stride // 2:
+            if self._folder.exists(_commit(number + stride)):
+                number += stride
+        self._newest_seen = self.numbered(number)
+        return self._newest_seen
+
+    def newest_first(self) -> Iterator[Version]:
+        """The finished versions. Commits are read only as far back as the caller goes."""
+        newest = self.newest()
+        return map(self.numbered, range(newest.number if newest else 0, 0, -1))
 
     def current(self) -> Version:
         """The newest finished version, which must exist."""
@@ -59,34 +80,45 @@ class Versions:
             raise FileNotFoundError(f"no finished version under {self.root}")
         return version
 
-    def labelled(self, label: str) -> Version | None:
-        """The finished write with this label, if there is one. The empty label names no write."""
-        if not label:
-            return None
-        return next(self._finished(name for name in self.names() if _label(name) == label), None)
+    def begin(self, label: str = "") -> Version:
+        """A folder for the successor of the newest version. Readers ignore it until it is committed."""
+        newest = self.newest()
+        number = newest.number + 1 if newest else 1
+        name = f"{_PREFIX}{number:09d}-{uuid4().hex[:8]}-{label}"
+        return Version(number, name, self._folder.child(name))
+
+    def commit(self, version: Version) -> None:
+        """Make the version the newest, unless another writer has taken its number."""
+        record = json.dumps({"name": version.name, "notes": version.notes})
+        if not self._folder.claim(_commit(version.number), _RECORD, record):
+            raise ConcurrentWriteError(f"{self.root} changed while {version.name} was being written")
 
     @contextmanager
     def writing(self, label: str = "") -> Iterator[Version]:
-        """Hand out the next version, and mark it finished if the block succeeds and no other write got in first."""
-        number = max(map(_number, self.names()), default=0) + 1
-        name = f"{_PREFIX}{number:09d}-{uuid4().hex[:8]}-{label}"
-        started_from = self.newest()
-        version = Version(name, self._folder.child(name))
+        """Begin a version, and commit it if the block succeeds."""
+        version = self.begin(label)
         yield version
-        if self.newest() != started_from:
-            raise ConcurrentWriteError(f"{self.root} changed while {name} was being written")
-        self._folder.write_note(f"{name}/{_MARKER}", json.dumps(version.notes))
+        self.commit(version)
+
 
-    def _finished(self, names: Iterable[str]) -> Iterator[Version]:
-        for name in names:
-            marker = f"{name}/{_MARKER}"
-            if self._folder.exists(marker):
-                yield Version(name, self._folder.child(name), json.loads(self._folder.read_note(marker)))
+def read_newest_below(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """The rows of the newest version of every Parquet output anywhere below a root. Executors read the commits."""
 
+    def files(pattern: str, columns: str):
+        return spark.read.schema(columns).options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
-def _number(name: str) -> int:
-    return int(name.removeprefix(_PREFIX).partition("-")[0])
+    path = F.col("_metadata.file_path")
+    output = F.regexp_extract(path, rf"^(.*/)commit=\d+/{_RECORD}$", 1).alias("output")
+    commits = files(_RECORD, "name string").json(root).select(output, "name")
+    newest = commits.groupBy("output").agg(F.concat("output", F.max("name")).alias("_folder"))
+    rows = files("*.parquet", schema).parquet(root).withColumn("_folder", F.regexp_replace(path, "/[^/]*$", ""))
+    return rows.join(newest, "_folder", "left_semi").drop("_folder")
 
 
-def _label(name: str) -> str:
+def label_of(name: str) -> str:
+    """The label in the name of a version's folder."""
     return name.split("-", 2)[2]
+
+
+def _commit(number: int) -> str:
+    return f"commit={number:09d}"

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cofollow.operators.overlap import CoFollows
 from cofollow.operators.parsing import parse_follow_events
-from cofollow.operators.recommend import recommend
-from cofollow.operators.roles import audience_edges, made_by, select_seeds
+from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, REC_KEY, filter_overlap, top_candidates
+from cofollow.operators.roles import audience_edges
 from cofollow.operators.users import follow_ends
+from cofollow.plans.overlaps import LiveAudiences, OverlapTable
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize, materialize_with
-from cofollow.scaling.sieve import sieved
 from cofollow.sources.graph import EdgeTable, GraphStore
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import KeyedTable
-from cofollow.streaming.job import START, StreamJob
+from cofollow.streaming.job import StreamJob
 
 
 class FollowGraph(StreamJob):
@@ -24,8 +25,12 @@ class FollowGraph(StreamJob):
         self._graph = graph
         self._quarantine = quarantine
 
+    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Resume from the progress made since the graph was last loaded. After a restore, the topic is replayed."""
+        return super().start(stream, f"{checkpoint}/generation-{self._graph.edges.generation()}", interval)
+
     def merge(self, batch: DataFrame, label: str) -> None:
-        events = parse_follow_events(batch.select("seq", "payload"), self._quarantine.for_run(label))
+        events = parse_follow_events(batch.drop("msg_key"), self._quarantine.for_run(label))
         in_parallel(
             lambda: self._graph.add_users(follow_ends(events), label),
             lambda: self._graph.edges.record(events, label),
@@ -52,11 +57,11 @@ class FollowerCounts(StreamJob):
         self._counts = KeyedTable(spark, f"{root}/counts", "uid string, fans_before bigint, fans_now bigint", ["uid"])
 
     def prepare(self) -> None:
-        counts = self._follows.groupBy(F.col("dst").alias("uid")).agg(F.count("*").alias("fans_before"))
-        in_parallel(
-            lambda: self._edges.load(self._follows, START),
-            lambda: self._counts.replace(counts.withColumn("fans_now", F.col("fans_before")), START),
-        )
+        if not (self._edges.exists() and self._counts.exists()):
+            self._edges.load(self._follows)
+            counts = self._edges.follows().groupBy("dst").count()
+            self._counts.replace(counts.selectExpr("dst AS uid", "count AS fans_before", "count AS fans_now"))
+        in_parallel(self._edges.prepare_lookups, self._counts.prepare_lookups)
 
     def merge(self, batch: DataFrame, label: str) -> None:
         changes = self._edges.apply(parse_follow_events(batch), label)
@@ -72,45 +77,63 @@ class FollowerCounts(StreamJob):
 
 
 class LiveRecommendations(StreamJob):
-    """Keeps every seed's list current by ranking anew only the seeds that a batch affects. Users stay as given."""
+    """Keeps every seed's list current. Users stay as given.
+
+    A batch walks only the paths through its changed edges, adds them to the stored overlaps, and ranks anew the
+    seeds whose overlaps moved. Fans that were giants at the start are left out of those overlaps, which would
+    otherwise hold every pair. Their part is read off their edges whenever seeds are ranked.
+    """
 
     _SCHEMA = "uid string, entries array<struct<rank: bigint, rec_uid: string, overlap: bigint>>"
 
     def __init__(self, root: str, users: DataFrame, follows: DataFrame, since_ms: int):
-        self._users = users
-        self._follows = follows
+        spark = users.sparkSession
+        self._graph = (users, follows)
         self._since_ms = since_ms
-        self._edges = EdgeTable(users.sparkSession, f"{root}/edges")
-        self._lists = KeyedTable(users.sparkSession, f"{root}/lists", self._SCHEMA, ["uid"])
+        self._audiences = LiveAudiences(spark, root, since_ms)
+        self._overlaps = OverlapTable(spark, f"{root}/overlaps")
+        self._giants = KeyedTable(spark, f"{root}/giants", "fan string", ["fan"])
+        self._lists = KeyedTable(spark, f"{root}/lists", self._SCHEMA, ["uid"])
 
     def prepare(self) -> None:
-        if not (self._edges.exists() and self._lists.exists()):
-            in_parallel(
-                lambda: self._edges.load(self._follows, START),
-                lambda: self._lists.replace(self._ranked(self._follows), START),
-            )
+        if not self._lists.exists():
+            in_parallel(lambda: self._audiences.load(*self._graph), self._count_overlaps)
+            self._lists.replace(self._ranked(self._overlaps.read(), self._giant_edges()))
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        changes = self._edges.apply(parse_follow_events(batch), label).where("change != 0")
-        follows = self._edges.follows()
-        seeds, affected = materialize_with(self._affected_seeds(changes, follows), n_seeds="count(*)")
-        if affected["n_seeds"]:
-            # Only what these seeds' fans follow bears on their lists, so the rest of the graph is not shuffled.
-            fans = sieved(follows, seeds.toDF("dst")).select("src")
-            lists = seeds.join(self._ranked(sieved(follows, fans), seeds), "uid", "left")
+        changed = self._audiences.apply(parse_follow_events(batch), label)
+        ordinary = changed.join(self._giants.read(), "fan", "left_anti")
+        moved = self._overlaps.add(self._audiences.edges_of(ordinary, before=label), ordinary, label)
+        of_giants = self._giant_edges()
+        if of_giants is None:
+            affected = moved.where(F.greatest("old_overlap", "new_overlap") > MIN_OVERLAP).select("uid")
+        else:
+            by_giants = changed.join(self._giants.read(), "fan", "left_semi")
+            alongside = of_giants.join(by_giants.where("is_candidate"), "fan", "left_semi")
+            affected = moved.select("uid").union(by_giants.select("uid")).union(alongside.select("uid"))
+        seeds, seen = materialize_with(affected.distinct(), n_seeds="count(*)")
+        if seen["n_seeds"]:
+            lists = seeds.join(self._ranked(self._overlaps.lookup(seeds), of_giants, seeds), "uid", "left")
             self._lists.upsert(lists, label, remove_if="entries IS NULL")
 
     def result(self) -> DataFrame:
         return self._lists.read().selectExpr("uid", "inline(entries)").select("uid", "rec_uid", "overlap", "rank")
 
-    def _affected_seeds(self, changes: DataFrame, follows: DataFrame) -> DataFrame:
-        """The seeds that gained or lost an active fan, or have one who started or stopped following a candidate."""
-        changed = materialize(audience_edges(self._users, changes, self._since_ms))
-        movers = changed.where("is_candidate").selectExpr("fan AS uid")
-        followed_by_movers = made_by(sieved(follows, movers.toDF("src")), movers).selectExpr("dst AS uid")
-        touched = changed.select("uid").unionByName(followed_by_movers).distinct()
-        return touched.join(select_seeds(self._users, self._since_ms), "uid", "left_semi")
-
-    def _ranked(self, follows: DataFrame, seeds: DataFrame | None = None) -> DataFrame:
-        ranked = recommend(self._users, follows, self._since_ms, seeds=seeds)
+    def _count_overlaps(self) -> None:
+        counted = CoFollows.of(audience_edges(*self._graph, self._since_ms))
+        if giants := counted.find_giants():
+            self._giants.replace(giants.members)
+            counted = CoFollows.of(counted.edges.join(giants.members, "fan", "left_anti"))
+        self._overlaps.load(counted.overlaps())
+
+    def _giant_edges(self) -> DataFrame | None:
+        return materialize(self._audiences.edges_of(self._giants.read())) if self._giants.exists() else None
+
+    def _ranked(self, pairs: DataFrame, of_giants: DataFrame | None, seeds: DataFrame | None = None) -> DataFrame:
+        if of_giants is not None:
+            narrow = CoFollows.of(of_giants).narrowed(MIN_OVERLAP, LIST_LENGTH)
+            both = pairs.join(narrow.overlaps(seeds).withColumnRenamed("overlap", "found"), REC_KEY, "full")
+            both = narrow.giants.with_shared(both) if narrow.giants else both.withColumn("n_shared", F.lit(0))
+            pairs = both.selectExpr(*REC_KEY, "coalesce(overlap, 0) + coalesce(found, n_shared) AS overlap")
+        ranked = top_candidates(filter_overlap(pairs))
         return ranked.groupBy("uid").agg(F.expr("sort_array(collect_list(struct(rank, rec_uid, overlap))) AS entries"))

@@ -8,7 +8,7 @@ from cofollow.operators.follows import PAIR, timed_events
 from cofollow.operators.parsing import parse_follow_events
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
-from cofollow.scaling.skew import top_k
+from cofollow.scaling.skew import tiled_join, top_k
 from cofollow.storage.tables import KeyedTable
 from cofollow.streaming.job import StreamJob, day_of
 
@@ -87,7 +87,7 @@ class FollowBacks(StreamJob):
         sought = fresh.selectExpr(nearby_days, "dst AS src", "src AS dst", "event_s AS fresh_s")
         known = self._follows.lookup(sought.drop("fresh_s"), before=label)
         opposite = known.withColumn("is_known", F.lit(True)).unionByName(fresh.withColumn("is_known", F.lit(False)))
-        near = opposite.join(sought, ["day", *PAIR]).where(f"abs(fresh_s - event_s) BETWEEN 1 AND {DAY_S}")
+        near = tiled_join(opposite, sought, ["day", *PAIR]).where(f"abs(fresh_s - event_s) BETWEEN 1 AND {DAY_S}")
         # Two fresh follows find each other twice; the search from the later one is kept.
         return near.where("is_known OR event_s < fresh_s").selectExpr(
             "IF(event_s < fresh_s, src, dst) AS src",
@@ -98,28 +98,26 @@ class FollowBacks(StreamJob):
 
 
 class FollowBursts(StreamJob):
-    """Records the accounts that send at least ``min_follows`` follows within one clock hour of arrival.
+    """Finds the accounts that send at least ``min_follows`` follows within one clock hour of arrival.
 
-    Arrival time, unlike event time, only moves forward. So this job can leave its counting to Spark's own
-    state, which a watermark releases once an hour is ``max_delay`` old. The source must not deliver
-    messages further out of their order of arrival than that.
+    Each batch adds to stored counts, so messages count in whatever order a backlog is delivered.
     """
 
-    def __init__(self, spark: SparkSession, root: str, min_follows: int = 10, max_delay: str = "1 hour"):
-        schema = "hour_start timestamp, uid string, n_follows bigint"
-        self._bursts = KeyedTable(spark, f"{root}/bursts", schema, ["hour_start", "uid"])
-        self._min_follows = min_follows
-        self._max_delay = max_delay
+    _KEY = ["day", "hour_s", "uid"]
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        follows = parse_follow_events(stream).where("is_follow").withWatermark("arrived_at", self._max_delay)
-        counts = follows.groupBy(F.window("arrived_at", "1 hour"), "src").count()
-        bursts = counts.where(F.col("count") >= self._min_follows)
-        return bursts.selectExpr("window.start AS hour_start", "src AS uid", "count AS n_follows")
+    def __init__(self, spark: SparkSession, root: str, min_follows: int = 10):
+        schema = "day bigint, hour_s bigint, uid string, n_follows bigint"
+        self._counts = KeyedTable(spark, f"{root}/counts", schema, self._KEY)
+        self._min_follows = min_follows
 
     def merge(self, batch: DataFrame, label: str) -> None:
-        # Spark saves its state only while the batch is read, so a retry must read it even if the write is done.
-        self._bursts.upsert(materialize(batch), label)
+        hour_s = period_start(F.unix_seconds("arrived_at"), HOUR_S)
+        follows = parse_follow_events(batch).where("is_follow AND arrived_at IS NOT NULL")
+        by_hour = follows.groupBy(day_of(hour_s), hour_s.alias("hour_s"), F.col("src").alias("uid"))
+        arrived = materialize(by_hour.agg(F.count("*").alias("n_follows")))
+        both = arrived.unionByName(self._counts.lookup(arrived.select(self._KEY), before=label))
+        self._counts.upsert(both.groupBy(self._KEY).agg(F.sum("n_follows").alias("n_follows")), label)
 
     def result(self) -> DataFrame:
-        return self._bursts.read()
+        bursts = self._counts.read().where(F.col("n_follows") >= self._min_follows)
+        return bursts.selectExpr("timestamp_seconds(hour_s) AS hour_start", "uid", "n_follows")

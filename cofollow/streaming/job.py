@@ -12,9 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cofollow.functions.times import DAY_S, period_start
 from cofollow.scaling.scratch import scratch_space
-
-# The label of the write that gives a table its content before the first batch.
-START = "start"
+from cofollow.storage.tables import KeyedTable
 
 
 class StreamJob(ABC):
@@ -23,10 +21,6 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Write the tables' starting content unless it is there. Most jobs start from nothing."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The stream whose new and updated rows reach ``merge``. Most jobs take the source as it is."""
-        return stream
-
     @abstractmethod
     def merge(self, batch: DataFrame, label: str) -> None:
         """Bring the tables up to date with one batch.
@@ -46,7 +40,7 @@ class StreamJob(ABC):
         """
         self.prepare()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.transform(stream).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        writer = stream.writeStream.foreachBatch(self._on_batch)
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> DataFrame:
@@ -61,6 +55,12 @@ class StreamJob(ABC):
             self.merge(batch, f"batch-{query_id}-{batch_id}")
 
 
+def copy_for_lookups(rows: DataFrame, table: KeyedTable) -> None:
+    """Store rows that every batch consults in such a way that it reads only those near its keys."""
+    table.replace(rows)
+    table.prepare_lookups()
+
+
 def day_of(epoch_s: Column) -> Column:
     """The ``day`` key that lets lookups skip old state: the epoch second at which the UTC day starts, or 0."""
     return F.coalesce(period_start(epoch_s, DAY_S), F.lit(0)).alias("day")

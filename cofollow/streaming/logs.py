@@ -1,19 +1,18 @@
 """Continuous jobs on the daily logs: user properties, sessions and rating verdicts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cofollow.functions.times import mixed_epoch_ms, period_start
+from cofollow.functions.times import DAY_S, mixed_epoch_ms, period_start
 from cofollow.operators.parsing import parse_activity, parse_levels, parse_ratings
 from cofollow.operators.ratings import latest_ratings, rule_verdicts
 from cofollow.operators.users import upsert_activity, upsert_levels
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
-from cofollow.scaling.sieve import sieved
 from cofollow.sources.graph import GraphStore
 from cofollow.storage.quarantine import Quarantine
 from cofollow.storage.tables import KeyedTable
-from cofollow.streaming.job import StreamJob, day_of, digest
+from cofollow.streaming.job import StreamJob, copy_for_lookups, day_of, digest
 
 SESSION_GAP_MS = 1_800_000
 
@@ -39,6 +38,9 @@ class UserProperties(StreamJob):
         self._quarantine = quarantine
         self._tz = tz
 
+    def prepare(self) -> None:
+        self._users.prepare_lookups()
+
     def merge(self, batch: DataFrame, label: str) -> None:
         rejects = self._quarantine.for_run(label)
         activity, levels = in_parallel(
@@ -60,25 +62,27 @@ class UserProperties(StreamJob):
 
 
 class ActivitySessions(StreamJob):
-    """Keeps each user's sessions, split where more than ``gap_ms`` pass. A late line may join two into one."""
+    """Keeps each user's sessions, split where more than ``gap_ms`` pass. A late line may join two into one.
+
+    A session is filed under every day that it touches, so a batch reads only the days within a gap of its times.
+    """
 
     def __init__(self, spark: SparkSession, root: str, gap_ms: int = SESSION_GAP_MS):
         self._times = KeyedTable(
             spark, f"{root}/times", "day bigint, uid string, epoch_ms bigint", ["day", "uid", "epoch_ms"]
         )
-        self._sessions = KeyedTable(
-            spark, f"{root}/sessions", "uid string, start_ms bigint, end_ms bigint, n_times bigint", ["uid", "start_ms"]
-        )
+        sessions = "day bigint, uid string, start_ms bigint, end_ms bigint, n_times bigint"
+        self._sessions = KeyedTable(spark, f"{root}/sessions", sessions, ["day", "uid", "start_ms"])
         self._gap_ms = gap_ms
 
     def merge(self, batch: DataFrame, label: str) -> None:
         times = parse_activity(batch).select("uid", mixed_epoch_ms(F.col("raw_time")).alias("epoch_ms")).distinct()
-        arrived = materialize(times.select(day_of(F.expr("epoch_ms DIV 1000")), "*"))
+        arrived = materialize(times.select(_day("epoch_ms"), "*"))
         fresh = arrived.join(self._times.lookup(arrived, before=label), arrived.columns, "left_anti")
         in_parallel(lambda: self._times.upsert(fresh, label), lambda: self._extend_sessions(fresh, label))
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.read().where(F.col("day") == _day("start_ms")).drop("day")
 
     def _extend_sessions(self, fresh: DataFrame, label: str) -> None:
         # Times within one gap-long cell always share a session. Merging them first leaves even the
@@ -86,7 +90,9 @@ class ActivitySessions(StreamJob):
         cells = fresh.groupBy("uid", period_start(F.col("epoch_ms"), self._gap_ms).alias("cell")).agg(
             F.min("epoch_ms").alias("start_ms"), F.max("epoch_ms").alias("end_ms"), F.count("*").alias("n_times")
         )
-        spans = cells.unionByName(self._sessions.lookup(fresh.select("uid"), before=label), allowMissingColumns=True)
+        in_reach = cells.select(_each_day(f"start_ms - {self._gap_ms:d}", f"end_ms + {self._gap_ms:d}"), "uid")
+        known = self._sessions.lookup(in_reach, before=label).drop("day").distinct()
+        spans = cells.unionByName(known, allowMissingColumns=True)
         in_order = Window.partitionBy("uid").orderBy("start_ms")
         reached_ms = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opening_ms = F.expr(f"IF(start_ms - reached_ms <= {self._gap_ms:d}, NULL, start_ms)")
@@ -94,9 +100,17 @@ class ActivitySessions(StreamJob):
         sessions = placed.groupBy("uid", F.col("session_ms").alias("start_ms")).agg(
             F.max("end_ms").alias("end_ms"), F.sum("n_times").alias("n_times"), F.count("cell").alias("n_new_cells")
         )
-        absorbed = placed.where("cell IS NULL AND start_ms != session_ms").select("uid", "start_ms")
+        absorbed = placed.where("cell IS NULL AND start_ms != session_ms").select("uid", "start_ms", "end_ms")
         changes = sessions.where("n_new_cells > 0").unionByName(absorbed, allowMissingColumns=True)
-        self._sessions.upsert(changes, label, remove_if="end_ms IS NULL")
+        self._sessions.upsert(changes.select("*", _each_day("start_ms", "end_ms")), label, remove_if="n_times IS NULL")
+
+
+def _day(epoch_ms: str) -> Column:
+    return day_of(F.expr(f"({epoch_ms}) DIV 1000"))
+
+
+def _each_day(first_ms: str, last_ms: str) -> Column:
+    return F.explode(F.sequence(_day(first_ms), _day(last_ms), F.lit(DAY_S))).alias("day")
 
 
 class RatingVerdicts(StreamJob):
@@ -109,13 +123,17 @@ class RatingVerdicts(StreamJob):
         self._verdicts = KeyedTable(
             spark, f"{root}/verdicts", "uid string, latest_s bigint, qualifies boolean", ["uid"]
         )
+        self._levels = KeyedTable(spark, f"{root}/levels", "uid string, user_level int", ["uid"])
         self._users = users
 
+    def prepare(self) -> None:
+        copy_for_lookups(self._users, self._levels)
+
     def merge(self, batch: DataFrame, label: str) -> None:
         arrived = materialize(parse_ratings(batch.select(digest("raw_line"), "raw_line")))
         known = self._latest.lookup(arrived.select("uid"), before=label).drop("rn")
         latest = materialize(latest_ratings(arrived.unionByName(known).distinct()))
-        verdicts = rule_verdicts(latest).join(sieved(self._users, latest.select("uid")), "uid")
+        verdicts = rule_verdicts(latest).join(self._levels.lookup(latest.select("uid")), "uid")
         qualifies = F.expr("coalesce(user_level >= min_level, false)")
         in_parallel(
             lambda: self._latest.upsert(latest, label),

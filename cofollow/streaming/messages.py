@@ -3,60 +3,74 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow import schemas
 from cofollow.functions.times import HOUR_S, period_start
+from cofollow.operators.arrival import POSITION, arrived_after, first_arrivals
 from cofollow.operators.follows import PAIR
 from cofollow.operators.parsing import decode_messages, parse_follow_events
 from cofollow.operators.serving import is_live, owned_lists
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
-from cofollow.scaling.sieve import sieved
-from cofollow.scaling.skew import attach, top_k
+from cofollow.scaling.skew import attach
 from cofollow.storage.tables import KeyedTable
-from cofollow.streaming.job import StreamJob, day_of, digest
+from cofollow.streaming.job import StreamJob, copy_for_lookups, day_of, digest
 
 LATE_AFTER_S = 600
 
 # Copies of a payload carry the same event time, so they are found under the same day.
 _PAYLOAD = ["day", "digest"]
+_DELIVERY = "day bigint, digest binary, seq bigint, partition int, arrived_at timestamp"
 
 
 def _earliest_copies(rows: DataFrame, seen: KeyedTable, label: str) -> DataFrame:
-    """The rows that are now their payload's lowest ``seq``, each with the stored row that it ``displaced``, if any."""
+    """The rows that are now their payload's first arrival, each with the stored row that it ``displaced``, if any."""
     stored = seen.lookup(rows.select(_PAYLOAD), before=label).select(*_PAYLOAD, F.struct("*").alias("displaced"))
-    earliest = top_k(rows, _PAYLOAD, ["seq"], 1).drop("rank").join(stored, _PAYLOAD, "left")
-    return materialize(earliest.where("displaced IS NULL OR seq < displaced.seq"))
+    earliest, displaced = first_arrivals(rows, _PAYLOAD).join(stored, _PAYLOAD, "left"), F.col("displaced")
+    return materialize(earliest.where(displaced.isNull() | arrived_after(displaced, F.struct(*POSITION))))
+
+
+def _position_of(messages: DataFrame) -> list[str]:
+    return [name for name in POSITION if name in messages.columns]
 
 
 class FollowSuggestions(StreamJob):
     """Answers each follow with the followed streamer's served list, less what the fan follows in ``follows``.
 
-    Both stay as they were given, so restart the job after a publication.
+    Both are copied when the job starts, so restart it after a publication.
     """
 
-    _SCHEMA = "day bigint, digest binary, seq bigint, src string, dst string, rec_uids array<string>"
+    _SCHEMA = f"{_DELIVERY}, src string, dst string, rec_uids array<string>"
 
     def __init__(self, root: str, served: DataFrame, follows: DataFrame):
-        self._answers = KeyedTable(served.sparkSession, f"{root}/answers", self._SCHEMA, _PAYLOAD)
-        self._lists = owned_lists(served).selectExpr("owner AS dst", "rec_uids AS served", "expires_at")
+        spark = served.sparkSession
+        lists = "dst string, served array<string>, expires_at timestamp"
+        self._answers = KeyedTable(spark, f"{root}/answers", self._SCHEMA, _PAYLOAD)
+        self._lists = KeyedTable(spark, f"{root}/lists", lists, ["dst"])
+        self._edges = KeyedTable(spark, f"{root}/edges", schemas.FOLLOWS, PAIR)
+        self._served = owned_lists(served).selectExpr("owner AS dst", "rec_uids AS served", "expires_at")
         self._follows = follows
 
-    def merge(self, batch: DataFrame, label: str) -> None:
-        events = parse_follow_events(batch.select("seq", "arrived_at", "payload", digest("payload")))
-        arrived = materialize(
-            events.where("is_follow").select(day_of(F.col("event_s")), "digest", "seq", "arrived_at", *PAIR)
+    def prepare(self) -> None:
+        in_parallel(
+            lambda: copy_for_lookups(self._served, self._lists), lambda: copy_for_lookups(self._follows, self._edges)
         )
+
+    def merge(self, batch: DataFrame, label: str) -> None:
+        follows = parse_follow_events(batch.select("*", digest("payload"))).where("is_follow")
+        arrived = materialize(follows.select(day_of(F.col("event_s")), "digest", *_position_of(batch), *PAIR))
         asked = _earliest_copies(arrived, self._answers, label).drop("displaced")
-        shown = attach(asked.join(self._lists, "dst", "left"), self._followed_items(asked), PAIR, "left")
+        lists = self._lists.lookup(asked.select("dst"))
+        shown = attach(attach(asked, lists, "dst", "left"), self._followed_items(asked, lists), PAIR, "left")
         remaining = F.expr("array_except(served, array(src, dst) || coalesce(followed, array()))")
         self._answers.upsert(shown.withColumn("rec_uids", F.when(is_live(F.col("arrived_at")), remaining)), label)
 
     def result(self) -> DataFrame:
-        return self._answers.read().where("size(rec_uids) > 0").drop(*_PAYLOAD)
+        return self._answers.read().where("size(rec_uids) > 0").select("seq", *PAIR, "rec_uids")
 
-    def _followed_items(self, asked: DataFrame) -> DataFrame:
+    def _followed_items(self, asked: DataFrame, lists: DataFrame) -> DataFrame:
         """For each pair, the items of ``dst``'s list that ``src`` follows already."""
-        items = asked.select(PAIR).distinct().join(self._lists, "dst").selectExpr(*PAIR, "explode(served) AS item")
-        followed = sieved(self._follows, asked.select("src")).selectExpr("src", "dst AS item")
+        items = attach(asked.select(PAIR).distinct(), lists, "dst").selectExpr(*PAIR, "explode(served) AS item")
+        followed = self._edges.lookup(asked.select("src")).selectExpr("src", "dst AS item")
         return items.join(followed, ["src", "item"]).groupBy(PAIR).agg(F.collect_set("item").alias("followed"))
 
 
@@ -68,9 +82,7 @@ class TopicHealth(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         figures = ", ".join(f"{name} bigint" for name in (*self._COUNTS, "max_lag_s"))
         self._hours = KeyedTable(spark, f"{root}/hours", f"hour_start timestamp, {figures}", ["hour_start"])
-        self._originals = KeyedTable(
-            spark, f"{root}/originals", "day bigint, digest binary, seq bigint, hour_start timestamp", _PAYLOAD
-        )
+        self._originals = KeyedTable(spark, f"{root}/originals", f"{_DELIVERY}, hour_start timestamp", _PAYLOAD)
 
     def merge(self, batch: DataFrame, label: str) -> None:
         arrived_s = F.unix_seconds("arrived_at")
@@ -78,14 +90,14 @@ class TopicHealth(StreamJob):
             decode_messages(batch).select(
                 day_of(F.col("event_s")),
                 digest("payload"),
-                "seq",
+                *_position_of(batch),
                 F.timestamp_seconds(period_start(arrived_s, HOUR_S)).alias("hour_start"),
                 "is_object",
                 F.expr("IF(is_object AND src != '' AND dst != '', is_follow, NULL) AS is_follow"),
                 (arrived_s - F.col("event_s")).alias("lag_s"),
             )
         )
-        events = messages.where("is_follow IS NOT NULL").select(*_PAYLOAD, "seq", "hour_start")
+        events = messages.where("is_follow IS NOT NULL").select(*_PAYLOAD, *_position_of(batch), "hour_start")
         originals = _earliest_copies(events, self._originals, label)
         in_parallel(
             lambda: self._originals.upsert(originals, label),

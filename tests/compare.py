@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, regardless of row order."""
 
+from collections import defaultdict
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -51,3 +53,15 @@ def _kind(arrow_type: pa.DataType) -> str:
     if pa.types.is_list(arrow_type):
         return f"list of {_kind(arrow_type.value_type)}"
     return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
+
+
+def brute_force_lists(seeds, candidates, follows, min_overlap, k):
+    """The weekly ranking, by intersecting every two audiences."""
+    fans = defaultdict(set)
+    for src, dst in follows:
+        fans[dst].add(src)
+    rows = []
+    for seed in seeds:
+        shared = sorted((-len(fans[seed] & fans[other]), other) for other in candidates if other != seed)
+        rows += [(seed, other, -n, rank) for rank, (n, other) in enumerate(shared[:k], 1) if -n > min_overlap]
+    return sorted(rows)

@@ -5,10 +5,11 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from cofollow.operators import overlap
+from cofollow.queries.archive import RUN_DATE_VARIABLE
 from cofollow.session import build_session
 from cofollow.sources.graph import GraphStore
 from cofollow.storage.quarantine import Quarantine
-from tests.archives import odd_tables, write_archive
+from tests.archives import RUN, odd_tables, write_archive
 
 settings.register_profile(
     "spark",
@@ -43,14 +44,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def run_date():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, RUN.run_date.isoformat())
+        yield
+
+
+@pytest.fixture(scope="session")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def small_archive(data_folder):
+    return os.path.join(data_folder, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_archive():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def medium_archive(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -84,16 +99,19 @@ def tiny_limits(monkeypatch):
 @pytest.fixture
 def configure(spark):
     """A function that sets session options for the length of one test."""
-    changed = []
+    earlier = {}
 
     def set_options(options):
-        changed.extend(options)
         for key, value in options.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield set_options
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from cofollow.commands import COMMANDS
 from cofollow.queries.archive import Archive
 from cofollow.queries.catalog import QUERIES, sql_of
 from cofollow.sources.graph import GraphStore, write_graph
+from cofollow.sources.shards import read_rec_lists, write_rec_lists
 from tests.archives import LAST_30_DAYS, RUN_START, UNMERGED_DAYS
 from tests.compare import assert_matches_sql
 
@@ -30,12 +31,13 @@ def test_every_command_succeeds(spark, run, small_archive, tmp_path):
     archive = Archive(spark, small_archive)
     write_graph(*archive.graph(), str(tmp_path / "snapshots"))
     GraphStore(spark, str(tmp_path / "graph")).load(*archive.graph())
+    write_rec_lists(read_rec_lists(spark, archive.restore_list_files()), str(tmp_path / "lists"))
     inputs = {
         "activity": archive.restore_logs("activity_lines", UNMERGED_DAYS),
         "levels": archive.restore_logs("level_lines", UNMERGED_DAYS),
         "ratings": archive.restore_logs("rating_lines", LAST_30_DAYS),
         "work_files": archive.restore_work_files(),
-        "lists": archive.restore_list_files(),
+        "lists": tmp_path / "lists",
         "served": archive.restore_list_store().table.versions.root,
         "snapshots": tmp_path / "snapshots",
         "table": tmp_path / "snapshots",

@@ -20,6 +20,8 @@ def test_date_time_text_to_epoch(spark):
     wanted = {"2024-01-22 00:00:00": MONDAY_MS, "2024-02-30 00:00:00": None, "2024-01-22": None, "": None, None: None}
     wanted.update([SKIPPED_HOUR])
     assert dict(rows_of(dates.with_epoch_ms(texts(spark, *wanted), "text"))) == wanted
+    malformed = dict.fromkeys(['"2024-01-22 00:00:00"', "2024-01-22 00:00:00\tx"])
+    assert dict(rows_of(dates.with_epoch_ms(texts(spark, *malformed), "text"))) == malformed
     in_zone = dates.with_epoch_ms(texts(spark, "2024012208"), "text", "yyyyMMddHH", "Asia/Shanghai")
     assert in_zone.first()[1] == MONDAY_MS
     assert dates.with_epoch_ms(texts(spark, "20240122"), "text", "yyyyMMdd").first()[1] == MONDAY_MS

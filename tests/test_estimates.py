@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from cofollow.operators.overlap import CoFollows
 from cofollow.queries import estimates, other_lists
 from cofollow.queries import shared_sql as sql
 from cofollow.sketches import audiences, counting
@@ -62,32 +63,55 @@ def check_similarities(rows, edges):
     fans = {uid: group for uid, group in fans_by_account(edges).items() if len(group) >= 5}
     exact = {(a, b): len(fans[a] & fans[b]) / len(fans[a] | fans[b]) for a, b in combinations(sorted(fans), 2)}
     found = {(a, b): similarity for a, b, similarity in rows}
-    assert all(exact[pair] >= 0.1 and abs(exact[pair] - value) <= 0.1 and value <= 1 for pair, value in found.items())
-    assert np.mean([pair in found for pair, value in exact.items() if value >= 0.2]) >= 0.9
+    assert found == {pair: value for pair, value in exact.items() if value >= 0.2}
 
 
 def test_approximate_lists(spark, folder):
     check_lists(rows_of(estimates.approx_recommend(spark, folder)), sql_rows(folder, AUDIENCE_SQL))
 
 
-def test_approximate_lists_when_the_bots_are_not_walked(spark, folder):
+def test_approximate_lists_when_the_bots_are_sampled(spark, folder, tiny_limits):
     edges = sql_rows(folder, AUDIENCE_SQL)
-    rows = rows_of(audiences.approx_recommend(frame(spark, edges, EDGES), max_followed=12))
+    rows = rows_of(audiences.approx_recommend(frame(spark, edges, EDGES)))
     check_lists(rows, edges)
-    assert rows_of(audiences.approx_recommend(frame(spark, reversed(edges), EDGES), max_followed=12)) == rows
+    assert rows_of(audiences.approx_recommend(frame(spark, reversed(edges), EDGES))) == rows
 
 
-def test_approximate_lists_when_prolific_fans_are_sampled(spark):
+@pytest.fixture
+def walked(monkeypatch):
+    """The numbers of paths that are walked during a test."""
+    counts, paths = [], CoFollows.paths
+    monkeypatch.setattr(CoFollows, "paths", lambda self, *seeds: counts.append(self.n_paths) or paths(self, *seeds))
+    return counts
+
+
+@pytest.mark.parametrize(("n_followed", "most_paths"), [(129, 0.6), (500, 0.1)])
+def test_approximate_lists_of_fans_who_pick_at_random(spark, walked, n_followed, most_paths):
     rng = random.Random(1)
-    edges = [(f"f{fan}", f"s{uid}", True, True) for fan in range(900) for uid in range(12) if rng.random() < 0.7]
-    check_lists(rows_of(audiences.approx_recommend(frame(spark, edges, EDGES), max_followed=4)), edges)
+    edges = [(f"f{fan}", f"s{uid}", True, True) for fan in range(200) for uid in rng.sample(range(1000), n_followed)]
+    check_lists(rows_of(audiences.approx_recommend(frame(spark, edges, EDGES))), edges)
+    assert sum(walked) < most_paths * 200 * n_followed**2
+
+
+@pytest.mark.parametrize("prolific_from", [1, 8])
+def test_setting_prolific_fans_aside_loses_no_similar_pair(spark, folder, prolific_from):
+    edges = sql_rows(folder, AUDIENCE_SQL)
+    similar = audiences.similar_audiences(frame(spark, edges, EDGES), prolific_from=prolific_from)
+    check_similarities(rows_of(similar), edges)
+
+
+def test_similar_audiences_do_not_walk_the_bots(spark, walked):
+    edges = [(f"bot{bot}", f"s{uid}", True, True) for bot in range(3) for uid in range(600)]
+    edges += [(f"f{uid // 2}-{fan}", f"s{uid}", True, True) for uid in range(600) for fan in range(8)]
+    check_similarities(rows_of(audiences.similar_audiences(frame(spark, edges, EDGES))), edges)
+    assert walked == [300 * 8 * 2 * 2]
 
 
 def test_similar_audiences(spark, folder):
     check_similarities(rows_of(estimates.approx_similar_audiences(spark, folder)), sql_rows(folder, AUDIENCE_SQL))
 
 
-def test_similar_audiences_larger_than_the_sample(spark):
+def test_large_similar_audiences(spark):
     spans = [(0, 9000), (0, 9000), (3000, 9000), (6000, 15_000), (0, 1900), (0, 700), (8500, 20_000)]
     edges = [(f"f{fan}", f"s{uid}", True, False) for uid, span in enumerate(spans) for fan in range(*span)]
     check_similarities(rows_of(audiences.similar_audiences(frame(spark, edges, EDGES))), edges)
@@ -107,6 +131,7 @@ def test_random_walk_scores(spark, folder):
     for uid, row in seeds.items():
         exact, scores = {other: chances[row, seeds[other]] for other in candidates - {uid}}, dict(lists[uid])
         assert all(score > 0 and -1e-12 <= exact[other] - score <= 0.02 for other, score in scores.items())
+        assert len(scores) == min(30, sum(chance > 1e-14 for chance in exact.values()))
         thirtieth = min(scores.values()) if len(scores) == 30 else 0
         assert all(chance <= thirtieth + 0.02 for other, chance in exact.items() if other not in scores)
 

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from cofollow import schemas
-from cofollow.plans import cycle, daily, loads, weekly
+from cofollow.plans import cycle, daily, loads, recovery, weekly
 from cofollow.plans.overlaps import OverlapStore
 from cofollow.queries import shared_sql as sql
 from cofollow.queries.archive import Archive
 from cofollow.queries.catalog import sql_of
 from cofollow.sources import shards
+from cofollow.sources.graph import write_graph
 from cofollow.sources.list_stores import TableListStore
 from cofollow.sources.logs import LogFolders
 from tests.archives import (
@@ -25,6 +26,7 @@ from tests.archives import (
     level_line,
     messages,
     payload,
+    write_archive,
     write_day,
 )
 from tests.compare import assert_matches_sql, rows_of, sql_rows
@@ -103,10 +105,10 @@ def test_seed_shards_of_other_weeks_are_left_alone(spark, small_archive, tmp_pat
 def test_failed_shard_blocks_publication_and_is_all_that_a_restart_redoes(spark, small_archive, tmp_path, monkeypatch):
     store, broken, written = TableListStore(spark, str(tmp_path / "served")), {1}, []
 
-    def write(lists, path, group):
+    def write(lists, path, group, run):
         if broken.intersection(group):
             refuse()
-        shards.write_shard_lists(lists, path, group)
+        shards.write_shard_lists(lists, path, group, run)
         written.append(group)
 
     def run():
@@ -159,7 +161,7 @@ def test_cycle_resumes_after_the_last_finished_job(spark, small_archive, quarant
     )
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
         patch.setattr(cycle, "run_recommend", refuse)
-        cycle.run_weekly_cycle(site, RUN, RUN_START)
+        cycle.run_weekly_cycle(site, RUN, RUN_START, UNMERGED_DAYS[0])
     assert rows_of(site.store.table.read()) == rows_of(archive.table("served_lists"))
 
     for finished in ("FollowGraph", "run_catch_up", "run_flag_refresh"):
@@ -167,3 +169,41 @@ def test_cycle_resumes_after_the_last_finished_job(spark, small_archive, quarant
     cycle.run_weekly_cycle(site, RUN, RUN_START)
     assert_matches_sql(site.store.read(RUN_START).toArrow(), small_archive, sql_of("weekly_cycle"))
     assert {"follow_messages", "rating_lines"} <= {source for source, *_ in rows_of(quarantine.read())}
+
+
+def test_two_cycles_a_week_apart_merge_all_seven_days(spark, graph, quarantine, empty_archive, tmp_path, monkeypatch):
+    days = [SECOND + timedelta(days=offset) for offset in range(8)]
+    for day in days:
+        activity = write_day(tmp_path / "logs", day, [activity_line(str(day), 1)])
+        logs = LogFolders(activity, write_day(tmp_path / "dumps", day, []), "")
+    for skipped in ("run_flag_refresh", "run_recommend", "run_publish"):
+        monkeypatch.setattr(cycle, skipped, lambda *arguments: None)
+    archive = Archive(spark, empty_archive)
+    graph.load(*archive.graph())
+    checkpoint, output = str(tmp_path / "progress"), str(tmp_path / "weeks")
+    site = cycle.Deployment(archive.message_stream(), checkpoint, logs, graph, quarantine, output, None)
+    with pytest.raises(ValueError, match="first day must be given"):
+        cycle.run_weekly_cycle(site, RUN, RUN_START)
+    cycle.run_weekly_cycle(site, RUN, RUN_START, SECOND)
+    cycle.run_weekly_cycle(site, weekly.WeeklyRun(RUN.run_date + timedelta(days=7)), RUN_START)
+    assert [uid for uid, *_ in rows_of(graph.users.read())] == list(map(str, days))
+
+
+def test_recovery_replays_what_was_done_before_and_undoes_the_damage(spark, graph, quarantine, tmp_path):
+    tables = {
+        "graph_users": [("a", 1, 1, None)],
+        "graph_follows": [("a", "b")],
+        "follow_messages": messages([payload("a", "b", follow=False), payload("c", "a")]),
+    }
+    archive, snapshots = Archive(spark, write_archive(tmp_path, tables)), str(tmp_path / "snapshots")
+    logs = write_day(tmp_path / "logs", SECOND, [activity_line("a", 999)])
+    dumps = write_day(tmp_path / "dumps", SECOND, [level_line("a", 7)])
+    replay = recovery.Replay(archive.message_stream(), str(tmp_path / "progress"), logs, dumps, SECOND, SECOND)
+    with pytest.raises(FileNotFoundError):
+        recovery.run_recovery(snapshots, graph, replay, quarantine)
+    write_graph(*archive.graph(), snapshots)
+    for _ in range(2):
+        recovery.run_recovery(snapshots, graph, replay, quarantine)
+        assert list(map(rows_of, graph.read())) == [[("a", 999, 7, None), ("c", None, None, None)], [("c", "a")]]
+        graph.users.upsert(frame(spark, [("damage", 0, 0, 0)], schemas.USERS))
+        graph.add_users(frame(spark, [("more damage",)], "uid string"), "bad load")

@@ -1,10 +1,7 @@
 """The parsers on lines that were damaged on purpose; all of them are made up."""
 
-from datetime import UTC, datetime
-
 from cofollow import schemas
 from cofollow.operators import parsing
-from cofollow.sources.topic import kafka_messages
 from tests.archives import activity_line, frame, level_line, messages, payload, rating_line
 from tests.compare import rows_of
 
@@ -85,11 +82,3 @@ def test_lists_keep_empty_fields_and_items(spark):
     lines = lines_of(spark, ["a\tb,,b, c,", "\t", "a", "a\tb\t"])
     assert rows_of(parsing.parse_lists(lines)) == [("", [""]), ("a", ["b", "", "b", " c", ""])]
     assert reasons(lines, "list_lines") == {"a": "malformed", "a\tb\t": "malformed"}
-
-
-def test_kafka_records_are_ordered_by_time_across_partitions(spark):
-    early, late = datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 1, 1, microsecond=1000, tzinfo=UTC)
-    records = [(b"k", b"third", 3, late), (None, b"first", 10**12, early), (None, b"second", 10**12 + 1, early)]
-    read = kafka_messages(frame(spark, records, "key binary, value binary, offset bigint, timestamp timestamp"))
-    assert read.dtypes == frame(spark, [], schemas.MESSAGES).dtypes
-    assert [row[-1] for row in rows_of(read)] == ["first", "second", "third"]

@@ -1,7 +1,9 @@
 import json
+import sys
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pytest
@@ -9,7 +11,15 @@ import pytest
 from cofollow import schemas
 from cofollow.operators.serving import KEY_PREFIX, serving_rows
 from cofollow.plans.publish import run_prune, run_publish
-from cofollow.sources.list_stores import RedisListStore, TableListStore, open_list_store, publish_lists, send_entries
+from cofollow.sources.list_stores import (
+    MirroredListStore,
+    RedisListStore,
+    TableListStore,
+    connect_to_redis,
+    open_list_store,
+    publish_lists,
+    send_entries,
+)
 from tests.archives import frame
 from tests.compare import rows_of
 
@@ -70,9 +80,36 @@ def test_failed_write_fails_the_job(spark, tmp_path):
         publish_lists(many_lists(spark, 1), RedisListStore(partial(RecordingClient, tmp_path / "absent")), NOW)
 
 
-def test_store_is_chosen_by_its_location(spark, tmp_path):
-    assert isinstance(open_list_store(spark, "redis://cache.invalid/0"), RedisListStore)
-    assert isinstance(open_list_store(spark, str(tmp_path)), TableListStore)
+def test_a_store_is_mirrored_if_it_has_a_url(spark, tmp_path):
+    assert isinstance(open_list_store(spark, str(tmp_path), "redis://cache.invalid/0"), MirroredListStore)
+    assert type(open_list_store(spark, str(tmp_path))) is TableListStore
+    with pytest.raises(ValueError, match="table copy"):
+        open_list_store(spark, "redis://cache.invalid/0")
+
+
+def test_redis_calls_time_out(monkeypatch):
+    library = SimpleNamespace(Redis=SimpleNamespace(from_url=lambda url, **options: options))
+    monkeypatch.setitem(sys.modules, "redis", library)
+    assert connect_to_redis("redis://cache.invalid/0") == {"socket_connect_timeout": 5, "socket_timeout": 1}
+
+
+def test_pruning_works_on_what_was_published_to_redis_even_after_a_failure(spark, tmp_path):
+    users = frame(spark, [("a", 1, 4, 1), ("b", 1, 4, 1)], schemas.USERS)
+
+    def store(server):
+        outside = RedisListStore(partial(RecordingClient, tmp_path / server))
+        return MirroredListStore(spark, str(tmp_path / "copy"), outside)
+
+    for server in ("published", "pruned"):
+        (tmp_path / server).mkdir()
+    for items in (["a", "old", "b"], ["b", "new", "a"]):
+        lists = frame(spark, [("x", items)], "uid string, rec_uids array<string>")
+        publish_lists(serving_rows(lists), store("published"), NOW)
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        run_prune(store("down").read(NOW), users, store("down"), since_ms=1)
+    run_prune(store("pruned").read(NOW), users, store("pruned"), since_ms=1)
+    assert [commands[1] for commands in transactions(tmp_path / "pruned")] == [["rpush", KEY_PREFIX + "x", "b", "a"]]
+    assert rows_of(store("pruned").read(NOW)) == [(KEY_PREFIX + "x", ["b", "a"], IN_30_DAYS)]
 
 
 def test_table_store_writes_files_of_5000_keys(spark, tmp_path):

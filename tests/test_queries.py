@@ -4,6 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from cofollow.queries.archive import RUN_DATE_VARIABLE
 from cofollow.queries.catalog import QUERIES, sql_of
 from tests.archives import SINCE_MS, write_archive
 from tests.compare import assert_matches_sql, rows_of
@@ -40,3 +41,9 @@ def test_archive_names_its_own_run_date(spark, tmp_path):
     users = [("last week", SINCE_MS + week_ms - 1, 4, None), ("this week", SINCE_MS + week_ms, 4, None)]
     (tmp_path / "RUN_DATE").write_text("2024-02-04\n")
     assert rows_of(QUERIES["select_seeds"](spark, write_archive(tmp_path, {"graph_users": users}))) == [("this week",)]
+
+
+def test_archive_without_a_run_date_is_refused(spark, empty_archive, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    with pytest.raises(ValueError, match="no RUN_DATE file"):
+        QUERIES["select_seeds"](spark, empty_archive)

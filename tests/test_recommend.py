@@ -1,5 +1,5 @@
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from cofollow import schemas
 from cofollow.operators import overlap
 from cofollow.operators.overlap import CoFollows
-from cofollow.operators.recommend import collect_rec_lists, recommend
+from cofollow.operators.recommend import Recommender, collect_rec_lists, recommend
 from cofollow.operators.roles import audience_edges
 from cofollow.operators.serving import serving_rows
 from cofollow.queries.catalog import QUERIES, sql_of
 from tests.archives import SINCE_MS, frame, write_archive
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, brute_force_lists, rows_of
 
 # uid: (last_active_ms, level, flag, accounts followed), with the cutoff at 1000.
 ACCOUNTS = {
@@ -40,17 +40,6 @@ def worked_example(spark):
     return frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS)
 
 
-def brute_force(seeds, candidates, follows, min_overlap, k):
-    fans = defaultdict(set)
-    for src, dst in follows:
-        fans[dst].add(src)
-    rows = []
-    for seed in seeds:
-        shared = sorted((-len(fans[seed] & fans[other]), other) for other in candidates if other != seed)
-        rows += [(seed, other, -n, rank) for rank, (n, other) in enumerate(shared[:k], 1) if -n > min_overlap]
-    return sorted(rows)
-
-
 def test_bounds_self_follows_and_ties(worked_example):
     assert rows_of(recommend(*worked_example, since_ms=1000)) == [
         ("a", "c1", 3, 2),
@@ -81,17 +70,17 @@ def test_tiles_and_giants_change_no_result(spark, tiny_limits, rng, bots, min_ov
     follows = [(fan, seed) for fan, chance in fans.items() for seed in seeds if rng.random() < chance]
     users = [(uid, 1, 4 if uid in seeds else None, int(uid in candidates)) for uid in fans]
     ranked = recommend(frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS), 1, 4, min_overlap, k)
-    assert rows_of(ranked) == brute_force(seeds, candidates, follows, min_overlap, k)
+    assert rows_of(ranked) == brute_force_lists(seeds, candidates, follows, min_overlap, k)
 
 
-def test_more_wide_fans_than_a_mask_has_bits(spark, monkeypatch):
+def test_more_wide_fans_than_a_word_has_bits(spark, monkeypatch):
     monkeypatch.setattr(overlap, "TILE", 3)
     monkeypatch.setattr(overlap, "FOLD_FROM_PATHS", 25)
     rng, seeds, bots = random.Random(4), [f"s{n}" for n in range(30)], [f"bot{n}" for n in range(70)]
     follows = [edge for edge in product(bots, seeds) if rng.random() < 0.6]
     users = frame(spark, [(uid, 1, 4, 1) for uid in seeds + bots], schemas.USERS)
     ranked = recommend(users, frame(spark, follows, schemas.FOLLOWS), since_ms=1, k=5)
-    assert rows_of(ranked) == brute_force(seeds, seeds, follows, min_overlap=2, k=5)
+    assert rows_of(ranked) == brute_force_lists(seeds, seeds, follows, min_overlap=2, k=5)
 
 
 @pytest.mark.parametrize(
@@ -117,13 +106,31 @@ def bots_following_everyone(spark, n_bots, n_streamers):
     return CoFollows.of(audience_edges(users, frame(spark, product(bots, streamers), schemas.FOLLOWS), 1))
 
 
-@pytest.mark.parametrize(("n_bots", "paths_per_seed"), [(2, 0), (3, 31)])
+@pytest.mark.parametrize(("n_bots", "paths_per_seed"), [(2, 0), (3, 31), (200, 31)])
 def test_bots_that_follow_everyone_cost_linear_work(spark, n_bots, paths_per_seed):
     co_follows = bots_following_everyone(spark, n_bots, 5000)
     assert co_follows.n_paths == n_bots * 5000 * 5000
     assert co_follows.narrowed(min_overlap=2, k=30).n_paths == paths_per_seed * 5000
 
 
+@pytest.mark.parametrize("n_skipped", [0, 2], ids=["identical", "nearly identical"])
+def test_hundreds_of_bots_stay_exact_and_linear(spark, n_skipped):
+    rng, streamers = random.Random(6), [f"s{n}" for n in range(800)]
+    follows = [(f"bot{n}", uid) for n in range(200) for uid in rng.sample(streamers, len(streamers) - n_skipped)]
+    follows += [(f"fan{n}", uid) for n in range(300) for uid in rng.sample(streamers, 4)]
+    users = [(uid, 1, 4, 1) for uid in {uid for edge in follows for uid in edge}]
+    recommender = Recommender(frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS), 1, k=5)
+    assert rows_of(recommender.ranked()) == brute_force_lists(streamers, streamers, follows, min_overlap=2, k=5)
+    assert recommender._co_follows.n_paths < 15 * len(follows)
+
+
+def test_a_pass_over_some_seeds_holds_only_the_edges_of_their_fans(spark):
+    roles = ("true AS is_seed", "true AS is_candidate")
+    edges = spark.range(3000).selectExpr("string(id DIV 3) AS fan", "string(id) AS uid", *roles)
+    one_pass = CoFollows.of(edges)._around(frame(spark, [("0",), ("4",)], "uid string"))
+    assert (one_pass.edges.count(), one_pass.n_paths) == (8, 6)
+
+
 @pytest.mark.parametrize("name", ["recommend_by_jaccard", "recommend_friends_of_friends"])
 def test_lists_that_pass_over_follows_stay_exact_and_linear_among_bots(spark, tmp_path, monkeypatch, name):
     streamers, bots = [f"s{n:04d}" for n in range(1200)], ["bot0", "bot1", "bot2"]

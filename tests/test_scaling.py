@@ -11,12 +11,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from cofollow.analytics import broadcasts
+from cofollow.learning import tastes
 from cofollow.queries.catalog import QUERIES, sql_of
-from cofollow.scaling import ordering, sieve
+from cofollow.scaling import ordering
 from cofollow.scaling.parallel import in_parallel
-from cofollow.scaling.scratch import materialize, scratch_space, shared_folder
+from cofollow.scaling.scratch import IterationState, materialize, scratch_space, shared_folder
 from cofollow.scaling.skew import attach, with_match
-from cofollow.storage.tables import KeyedTable
+from cofollow.streaming.follow_signals import FollowBacks
 from tests.archives import frame
 from tests.compare import assert_matches_sql, rows_of
 
@@ -72,7 +74,7 @@ def test_exact_median(spark, grouped_rows):
     assert rows_of(ordering.exact_median(rows, ["key"], "value", "median")) == expected
 
 
-def test_attach_lets_spark_split_a_hot_key(spark, configure, no_broadcast, plan_of):
+def test_attach_lets_spark_split_a_hot_key(spark, configure, plain_session, plan_of):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
@@ -85,20 +87,53 @@ def test_attach_lets_spark_split_a_hot_key(spark, configure, no_broadcast, plan_
     assert "skew=true" in plan_of(joined)
 
 
-@pytest.mark.parametrize(("words", "most_rows"), [(1, 100_000), (256, 4000), (sieve.WORDS, 1010)])
-def test_sieve_keeps_every_match_and_few_others(spark, monkeypatch, words, most_rows):
-    monkeypatch.setattr(sieve, "WORDS", words)
-    keys = spark.range(0, 100_000, 100).selectExpr("int(id) AS id")
-    kept = [number for (number,) in rows_of(sieve.sieved(spark.range(100_000), keys.union(keys)))]
-    assert set(kept) >= set(range(0, 100_000, 100)) and len(kept) == len(set(kept)) <= most_rows
+def busiest_share(rows):
+    """The share of all rows that the fullest task produces."""
+    counts = [count for _, count in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    return max(counts) / sum(counts)
 
 
-def test_lookup_sieves_the_stored_rows_before_it_shuffles_them(spark, no_broadcast, tmp_path, plan_of):
-    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
-    table.replace(spark.range(1000))
-    found = table.lookup(spark.range(998, 1002))
-    assert rows_of(found) == [(998,), (999,)]
-    assert re.search(r"Exchange \(\d+\)\W+BroadcastHashJoin LeftSemi", plan_of(found))
+@pytest.fixture
+def plain_session(configure, no_broadcast):
+    """A session that broadcasts nothing of its own accord and does not force skewed joins apart."""
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+
+
+def test_viewers_meet_the_chart_in_their_own_tasks(spark, plain_session):
+    depths = spark.range(40_000, numPartitions=8).selectExpr("string(id) AS uid", "IF(id = 0, 5000L, 11L) AS depth")
+    places = tastes._chart_down_to(depths, spark.range(1, 6000).selectExpr("id AS place", "string(id) AS rec_uid"))
+    assert places.count() == 39_999 * 11 + 5000
+    assert busiest_share(places) < 0.2
+
+
+def test_two_accounts_that_keep_following_each_other_are_spread_over_tasks(spark, plain_session, tmp_path):
+    ends = ("string(id % 2) AS src", "string(1 - id % 2) AS dst")
+    follows = spark.range(4000).selectExpr("0L AS day", *ends, "id AS event_s")
+    matches = FollowBacks(spark, str(tmp_path))._new_matches(follows, "batch")
+    assert matches.count() == 2000 * 2000
+    assert busiest_share(matches) < 0.4
+
+
+def test_reports_that_share_an_hour_are_sorted_in_slices(spark, plain_session, small_groups_only, monkeypatch):
+    sorted_rows = []
+
+    def with_previous(rows, *arguments):
+        sorted_rows.append(rows)
+        return ordering.with_previous(rows, *arguments)
+
+    monkeypatch.setattr(broadcasts, "with_previous", with_previous)
+    rating = "IF(id % 2 = 0, 'A', 'B') AS rating"
+    ratings = spark.range(3001).selectExpr("'u' AS uid", "id AS rated_s", "'v' AS video_id", rating)
+    assert rows_of(broadcasts.grade_transitions(ratings)) == [("A", "B", 1500, 1.0), ("B", "A", 1500, 1.0)]
+    assert max(count for _, count in rows_of(sorted_rows[0].groupBy("slice").count())) < 750
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    steps = IterationState()
+    first = steps.advance(spark.range(3))
+    earlier = Path(urlparse(first.inputFiles()[0]).path)
+    assert rows_of(steps.advance(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert not earlier.exists()
 
 
 def test_matches_never_multiply_rows(spark):

@@ -1,3 +1,5 @@
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from cofollow.sources import logs, shards
 from cofollow.sources.graph import read_graph, write_graph
 from cofollow.storage import tables
 from cofollow.storage.tables import KeyedTable, PartitionedTable, superseded_versions
-from cofollow.storage.versions import ConcurrentWriteError
+from cofollow.storage.versions import ConcurrentWriteError, Versions
 from tests.archives import frame, write_day
 from tests.compare import rows_of
 
@@ -51,12 +53,16 @@ def test_labelled_write_happens_once_and_can_be_read_from_before(table, rows):
     assert rows_of(table.read(before="second")) == [("a", 1)]
 
 
-def test_change_sets_are_merged_before_the_table_is_rewritten(spark, table, rows, monkeypatch):
+@pytest.mark.parametrize("bucket_bytes", [tables.BUCKET_BYTES, 1000])
+def test_change_sets_are_merged_before_the_table_is_rewritten(spark, table, rows, monkeypatch, bucket_bytes):
+    monkeypatch.setattr(tables, "BUCKET_BYTES", bucket_bytes)
     monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
     table.replace(rows(k0=9, untouched=9))
     for step in range(1, 6):
         table.upsert(rows(**{"a": step, f"k{step}": step, f"k{step - 1}": 0}), remove_if="value = 0")
         assert rows_of(table.read()) == [("a", step), (f"k{step}", step), ("untouched", 9)]
+        assert rows_of(table.lookup(rows(a=0, k0=0, untouched=0).select("key"))) == [("a", step), ("untouched", 9)]
+    assert table.lookup(rows().select("key")).isEmpty()
     kinds = [version.notes["kind"] for version in table.versions.newest_first()][::-1]
     assert kinds == ["full", *["changes", "changes", "merged"] * 2, "changes", "full"]
 
@@ -69,9 +75,9 @@ def test_change_sets_are_merged_before_the_table_is_rewritten(spark, table, rows
 def test_failed_write_leaves_the_table_readable(table, rows):
     table.replace(rows(a=1))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(failing(rows(a=2)), "again")
+        table.rewrite(lambda _: failing(rows(a=2)), "again")
     assert rows_of(table.read()) == [("a", 1)]
-    table.replace(rows(a=3), "again")
+    table.rewrite(lambda _: rows(a=3), "again")
     assert rows_of(table.read()) == [("a", 3)]
 
 
@@ -81,6 +87,27 @@ def test_overlapping_write_is_refused(table, rows):
     assert rows_of(table.read()) == [("a", 1)]
 
 
+def test_of_writers_that_pass_the_check_together_exactly_one_commits(spark, tmp_path, monkeypatch):
+    versions = Versions(spark, str(tmp_path))
+    begun = [versions.begin() for _ in range(8)]
+    with monkeypatch.context() as patch, ThreadPoolExecutor(8) as pool:
+        patch.setattr(Folder, "exists", lambda *arguments: False)
+        errors = [commit.exception() for commit in [pool.submit(versions.commit, version) for version in begun]]
+    assert Counter(map(type, errors)) == {type(None): 1, ConcurrentWriteError: 7}
+    assert versions.newest() == begun[errors.index(None)]
+
+
+def test_the_newest_of_many_versions_is_found_without_a_listing(spark, tmp_path, monkeypatch):
+    versions, probes, exists = Versions(spark, str(tmp_path)), [], Folder.exists
+    monkeypatch.setattr(Folder, "names", None)
+    for number in range(1, 41):
+        versions.commit(versions.begin())
+        assert Versions(spark, str(tmp_path)).newest().number == number
+    monkeypatch.setattr(Folder, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    Versions(spark, str(tmp_path)).newest()
+    assert len(probes) <= 12
+
+
 def test_rewrite_starts_over_instead_of_losing_another_jobs_write(table, rows):
     def doubled_while_another_job_writes(current):
         table.upsert(rows(b=5), "other job")
@@ -127,7 +154,7 @@ def test_newest_complete_snapshot_is_read(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         write_graph(users, failing(follows), str(tmp_path))
     assert list(map(rows_of, read_graph(spark, str(tmp_path)))) == [[("new", 1, 2, None)], [("new", "x")]]
-    assert len(list(tmp_path.iterdir())) == 3
+    assert len(list(tmp_path.glob("version=*"))) == 3
 
 
 def test_only_the_wanted_day_folders_are_read(spark, tmp_path):
@@ -148,6 +175,23 @@ def test_list_files_keep_their_order_and_a_rerun_replaces_them(spark, tmp_path):
     assert sorted(written.read_text().splitlines()) == ["42\t7,19,3", "43\t7"]
 
 
+def test_a_plain_reader_of_the_manifest_gets_only_current_lines(spark, tmp_path):
+    def begin(run, lines, emptied=()):
+        return shards.begin_list_run(frame(spark, lines, schemas.SHARD_LINES), str(tmp_path), emptied, run)
+
+    shards.finish_list_run(spark, str(tmp_path), begin("first", [(0, "a\told"), (1, "é\t"), (1, ""), (2, "gone\t1")]))
+    shards.finish_list_run(spark, str(tmp_path), begin("second", [(0, "a\tnew"), (0, "a\tb\tc")], emptied=[2]))
+    begin("stopped", [(1, "never\tfinished")])
+    entries = [line.split("\t") for line in max((tmp_path / "_manifests").glob("*.tsv")).read_text().splitlines()]
+    assert [[shard, *rest] for shard, _, *rest in entries] == [
+        ["0", "second", "2", "12", "1"],
+        ["1", "first", "2", "5", "1"],
+        ["2", "second", "0", "0", "0"],
+    ]
+    text = "".join(file.read_text() for _, folder, *_ in entries for file in Path(folder).glob("part-*"))
+    assert sorted(text.splitlines()) == ["", "a\tb\tc", "a\tnew", "é\t"]
+
+
 def test_seeds_are_spread_evenly_and_a_rerun_leaves_no_stale_shard(spark, tmp_path):
     seeds = spark.range(2000).selectExpr("string(id * 20) AS uid")
     shards.write_seed_shards(seeds, str(tmp_path))

@@ -1,6 +1,10 @@
 """Each continuous job must end with the batch answer, however its input is cut up, ordered and replayed."""
 
+import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,17 +12,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cofollow import schemas
+from cofollow.operators.overlap import CoFollows
+from cofollow.operators.serving import KEY_PREFIX
 from cofollow.queries.archive import Archive
 from cofollow.queries.catalog import sql_of
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import stream_daily
-from cofollow.sources.topic import read_follow_stream
+from cofollow.sources.topic import kafka_messages, read_follow_stream
+from cofollow.storage import tables
 from cofollow.streaming.follow_graph import FollowerCounts, FollowGraph, LiveRecommendations, maintain_follow_graph
 from cofollow.streaming.follow_signals import FollowBacks, FollowBursts, TrendingStreamers
 from cofollow.streaming.logs import ActivitySessions, RatingVerdicts, UserProperties, activity_and_levels
 from cofollow.streaming.messages import FollowSuggestions, TopicHealth
-from tests.archives import SINCE_MS, arrow_table, frame, messages, odd_tables, payload, write_day
-from tests.compare import assert_matches_sql, rows_of
+from tests.archives import (
+    SINCE_MS,
+    YESTERDAY,
+    activity_line,
+    arrow_table,
+    frame,
+    messages,
+    odd_tables,
+    payload,
+    rating_line,
+    write_day,
+)
+from tests.compare import assert_matches_sql, brute_force_lists, rows_of
 
 DELIVERIES = 3
 
@@ -29,6 +47,7 @@ JOBS = {
     "stream_recommendations": (lambda a, root: LiveRecommendations(root, *a.graph(), SINCE_MS), "lists"),
     "stream_trending_streamers": (lambda a, root: TrendingStreamers(a.spark, root), "ranking"),
     "stream_follow_backs": (lambda a, root: FollowBacks(a.spark, root), "matches"),
+    "stream_follow_bursts": (lambda a, root: FollowBursts(a.spark, root), "counts"),
     "stream_follow_suggestions": (
         lambda a, root: FollowSuggestions(root, a.table("served_lists"), a.table("graph_follows")),
         "answers",
@@ -77,8 +96,8 @@ def crash_during_next_batch(job, table: Path):
 
     def crashing(batch, label):
         merge(batch, label)
-        (marker,) = table.glob(f"*-{label}/_FINISHED")
-        marker.unlink()
+        (commit,) = (record.parent for record in table.glob("commit=*/*.json") if label in record.read_text())
+        shutil.rmtree(commit)
         raise OSError("made-up crash")
 
     job.merge = crashing
@@ -145,15 +164,113 @@ def test_emptied_list_is_removed_and_unaffected_ones_are_not_rewritten(spark, tm
     assert rows_of(spark.read.parquet(str(written)).select("uid")) == [("a",), ("b",)]
 
 
-def test_bursts_are_counted_across_batches_and_old_hours_are_released(spark, odd_archive, tmp_path):
-    in_order = sorted(odd_tables()["follow_messages"])
-    state, checkpoint = tmp_path / "state", str(tmp_path / "progress")
-    for delivery, rows in enumerate([in_order[:-14], in_order[-14:-7], in_order[-7:]]):
-        stream = land_messages(spark, tmp_path / "landing", rows, delivery)
-        if delivery == 1:
-            with pytest.raises(StreamingQueryException, match="made-up crash"):
-                crash_during_next_batch(FollowBursts(spark, str(state)), state / "bursts").catch_up(stream, checkpoint)
-        query = FollowBursts(spark, str(state)).start(stream, checkpoint)
-        query.awaitTermination()
-    assert_matches_sql(FollowBursts(spark, str(state)).result().toArrow(), odd_archive, sql_of("stream_follow_bursts"))
-    assert query.lastProgress.stateOperators[0].numRowsTotal < 20
+def test_live_lists_follow_giants_and_ordinary_fans_without_storing_all_pairs(spark, tiny_limits, tmp_path):
+    rng, seeds, bots = random.Random(2), [f"s{n}" for n in range(40)], [f"bot{n}" for n in range(4)]
+    fans, candidates = [f"fan{n}" for n in range(30)], seeds[3:]
+    users = [(uid, 1, 4 if uid in seeds else None, int(uid in candidates)) for uid in seeds + bots + fans]
+    follows = {*product(bots, seeds), *((fan, seed) for fan in fans for seed in rng.sample(seeds[:12], 2))}
+    stored = frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS)
+    job = LiveRecommendations(str(tmp_path), *stored, 1)
+    job.prepare()
+    assert job._overlaps.read().count() <= 60
+    for batch, movers in enumerate([fans, bots, bots[:1] + fans[:2]]):
+        flipped = set(rng.sample(list(product(movers, seeds[:12])), 8))
+        follows ^= flipped
+        events = messages([payload(*edge, follow=edge in follows) for edge in flipped], first_seq=100 * batch)
+        job.merge(frame(spark, events, schemas.MESSAGES), f"batch{batch}")
+        assert rows_of(job.result()) == brute_force_lists(seeds, candidates, follows, 2, 30)
+
+
+@pytest.fixture
+def large_graph(spark, monkeypatch):
+    """20,000 streamers who each follow a star and two others, in tables whose buckets hold a few hundred rows."""
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 2000)
+    monkeypatch.setattr(tables, "MAX_BUCKETS", 32)
+    ids = spark.range(20_000, numPartitions=1)
+    users = ids.selectExpr("string(id) AS uid", "1L AS last_active_ms", "4 AS user_level", "1 AS flag")
+    ends = "explode(array('0', string((id + 1) % 19999 + 1), string((id + 2) % 19999 + 1))) AS dst"
+    return users, ids.selectExpr("string(id) AS src", ends)
+
+
+@pytest.fixture
+def rows_scanned(monkeypatch):
+    """A function that merges a batch and tells the most stored rows that any one scan was given."""
+
+    def merge(job, batch):
+        job.prepare()
+        scans, scan = [], tables.KeyedTable._scan
+        monkeypatch.setattr(tables.KeyedTable, "_scan", lambda *asked: scans.append(scan(*asked)) or scan(*asked))
+        job.merge(batch, "small")
+        return max(rows.count() for rows in scans)
+
+    return merge
+
+
+@pytest.mark.parametrize("name", ["counts", "suggestions", "verdicts", "properties"])
+def test_a_small_batch_reads_little_state(spark, large_graph, rows_scanned, graph, quarantine, tmp_path, name):
+    (users, follows), root = large_graph, str(tmp_path / "state")
+    entry = ("array('0', '1') AS rec_uids", "timestamp(NULL) AS expires_at")
+    served = users.selectExpr(f"'{KEY_PREFIX}' || uid AS cache_key", *entry)
+    graph.users.replace(users)
+    follow = frame(spark, messages([payload("5", "9")]), schemas.MESSAGES)
+    lines = frame(spark, [(YESTERDAY, rating_line("5", "A", 7, UnixtimeStamp=7))], schemas.DAILY_LINES)
+    job, batch = {
+        "counts": (FollowerCounts(root, follows), follow),
+        "suggestions": (FollowSuggestions(root, served, follows), follow),
+        "verdicts": (RatingVerdicts(root, users), lines),
+        "properties": (UserProperties(root, graph, quarantine), activity_and_levels(lines, lines.limit(0))),
+    }[name]
+    assert 0 < rows_scanned(job, batch) < 2500
+
+
+def test_live_lists_walk_only_the_paths_through_a_changed_edge(spark, large_graph, rows_scanned, tmp_path, monkeypatch):
+    job, walked, paths = LiveRecommendations(str(tmp_path), *large_graph, 1), [], CoFollows.paths
+    job.prepare()
+    monkeypatch.setattr(CoFollows, "paths", lambda self, *seeds: walked.append(self.n_paths) or paths(self, *seeds))
+    assert rows_scanned(job, frame(spark, messages([payload("5", "9")]), schemas.MESSAGES)) < 40_000
+    assert 0 < sum(walked) <= 8
+
+
+def test_the_graph_stream_reads_no_user_and_thins_its_newcomers_later(spark, graph, quarantine, monkeypatch):
+    graph.load(frame(spark, [("a", 1, 2, 0)], schemas.USERS), frame(spark, [], schemas.FOLLOWS))
+    with monkeypatch.context() as patch:
+        patch.setattr(graph.users, "_scan", None)
+        FollowGraph(graph, quarantine).merge(frame(spark, messages([payload("a", "b")]), schemas.MESSAGES), "batch")
+    assert rows_of(graph.all_users()) == [("a", 1, 2, 0), ("b", None, None, None)]
+    graph.newcomers.compact()
+    assert rows_of(graph.newcomers.read()) == [("b",)]
+
+
+def test_a_late_line_joins_sessions_that_span_days(spark, tmp_path):
+    job, gap = ActivitySessions(spark, str(tmp_path)), 1_800_000
+    for batch, steps in enumerate([[*range(96), *range(97, 200)], [96], [200]]):
+        lines = [(YESTERDAY, activity_line("a", SINCE_MS + step * gap)) for step in steps]
+        job.merge(frame(spark, lines, schemas.DAILY_LINES), f"batch{batch}")
+    assert rows_of(job.result()) == [("a", SINCE_MS, SINCE_MS + 200 * gap, 201)]
+
+
+# account followed: its events as (partition, offset, epoch ms, is a follow), and whether the edge stands in the end
+KAFKA_CASES = {
+    "falling time": ([(0, 1, 9001, True), (0, 2, 9000, False)], False),
+    "large offsets": ([(1, 2**21 - 1, 9000, True), (1, 2**21, 9000, False)], False),
+    "tie of two partitions": ([(3, 7, 9000, True), (2, 7, 9000, False)], True),
+    "later time, lower offset": ([(4, 900, 9000, True), (5, 1, 9001, False)], False),
+    "delayed partition": ([(6, 1, 9001, True), (7, 900, 9000, False)], True),
+    "both at once": ([(8, 1, 9010, True), (9, 1, 9007, True), (8, 2, 9005, False)], False),
+}
+
+
+@pytest.mark.parametrize("batches", [[slice(None)], [slice(1), slice(1, None), slice(1)]], ids=["at once", "replayed"])
+def test_offsets_decide_within_a_partition_and_time_across_them(spark, graph, quarantine, tmp_path, batches):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    edges, health = FollowGraph(graph, quarantine), TopicHealth(spark, str(tmp_path / "health"))
+    for batch, part in enumerate(batches):
+        records = [
+            (None, payload("f", dst, follow=follow).encode(), partition, offset, datetime.fromtimestamp(ms / 1000, UTC))
+            for dst, (events, _) in KAFKA_CASES.items()
+            for partition, offset, ms, follow in events[part]
+        ]
+        for job in (edges, health):
+            job.merge(kafka_messages(frame(spark, records, schema)), f"batch{batch}")
+    assert {dst for _, dst in rows_of(edges.result())} == {dst for dst, (_, stands) in KAFKA_CASES.items() if stands}
+    assert rows_of(health.result().selectExpr("n_messages - n_repeats")) == [(12,)]
