@@ -7,6 +7,7 @@ from cofollow.operators.giants import Giants, by_bit, contenders
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, REC_KEY, filter_overlap, top_candidates
 from cofollow.scaling.ordering import with_rank
+from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.scaling.skew import attach
 
@@ -53,8 +54,10 @@ def _sample_of_seed_edges(edges: DataFrame, giants: Giants, k: int, sure_from: i
     chance ``miss_chance ** (1 / floor)`` loses such a pair with at most ``miss_chance``. The denser the giants, the
     higher the floor, so a seed meets each candidate only a few times however many giants there are.
     """
-    reach = dict(edges.where("is_candidate").groupBy("bit").count().take(len(giants.copies)))
-    n_others = giants.masks.where(f"is_candidate AND {giants.count('mask')} >= {sure_from:d}").count() - (k + 1)
+    reach, n_others = in_parallel(
+        lambda: dict(edges.where("is_candidate").groupBy("bit").count().take(len(giants.copies))),
+        lambda: giants.masks.where(f"is_candidate AND {giants.count('mask')} >= {sure_from:d}").count() - (k + 1),
+    )
     n_paths = giants.count("mask", weights=[reach.get(bit, 0) for bit in range(len(giants.copies))])
     floor = f"greatest({sure_from:d}, ({n_paths} - {k + 1:d} * n_giants) / {max(n_others, 1)})"
     rate = f"1 - pow({miss_chance}D, {by_bit(giants.copies)} / {floor})"
