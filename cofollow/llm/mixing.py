@@ -28,6 +28,8 @@ _MAX_NEWTON_STEPS = 60
 _STEP_LENGTHS = (0.0, 0.5, 1.0, 1.5, 2.5, 5.0)
 # The logistic density is at most 1/4, so a slice holds at most 1/1024 of a source's lots.
 _SLICES_PER_UNIT = 256
+# A document above this share of its source's target is rounded first, and the smaller ones make up for its error.
+_BULKY_SHARE = 0.02
 
 
 def word_count() -> Column:
@@ -50,7 +52,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mix:
-    """A solved mix: ``key, source_size, target, tilt, last_lot`` for each source.
+    """A solved mix: ``key, source_size, target, tilt, last_lots`` for each source.
 
     A document's copies follow from its id, its size and its source's row. So reruns agree, and rows that are equal in
     these get equally many. A document of size 0 gets none.
@@ -64,7 +66,7 @@ class Mix:
         """``doc_id, size, source_size, target, taken, source, rate, copies`` for each measured document."""
         rows = sizes.select("doc_id", "source", "size", _key().alias("key")).join(self.sources, "key")
         rated = rows.withColumn("rate", _rate(F.col("tilt"), F.col("size"), self.max_copies))
-        copies = _copies(F.col("rate"), _draw(F.col("size"), self.seed), F.col("last_lot"))
+        copies = self._copies(F.col("rate"), F.col("size"), F.col("target"), F.col("last_lots"))
         return rated.withColumn("copies", copies).selectExpr(
             "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
         )
@@ -75,13 +77,17 @@ class Mix:
         Where the documents have such a column already, the new one gets an underscore appended.
         """
         own, plan, copy = (unused_name(docs, name) for name in ("size", "plan", "copy"))
-        plans = self.sources.select(F.struct("key", "tilt", "last_lot").alias(plan))
+        plans = self.sources.select(F.struct("*").alias(plan))
         rows = docs.withColumn(own, _whole(size)).join(plans, _key() == F.col(plan)["key"])
         rate = _rate(F.col(plan)["tilt"], F.col(own), self.max_copies)
-        copies = _copies(rate, _draw(F.col(own), self.seed), F.col(plan)["last_lot"])
+        copies = self._copies(rate, F.col(own), F.col(plan)["target"], F.col(plan)["last_lots"])
         numbers = F.slice(F.sequence(F.lit(1), F.lit(self.max_copies)), 1, copies.cast("int"))
         return rows.withColumn(copy, F.explode(numbers)).drop(own, plan)
 
+    def _copies(self, rate: Column, size: Column, target: Column, last_lots: Column) -> Column:
+        last_lot = F.when(_is_bulky(size, target), last_lots["bulky"]).otherwise(last_lots["other"])
+        return F.floor(rate) + F.when((rate % 1 > 0) & (_lot(rate, size, self.seed) <= last_lot), 1).otherwise(0)
+
 
 def balance_sources(
     sizes: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = MAX_COPIES, seed: int = 0
@@ -101,7 +107,7 @@ def balance_sources(
     sources = (
         targets.select("key", "source_size", "target")
         .join(tilts.select("key", "tilt"), "key", "left")
-        .join(_last_lots(rows, histogram, tilts, max_copies, seed), "key", "left")
+        .join(_last_lots(_rounding_queue(rows, histogram, tilts, max_copies, seed)), "key", "left")
     )
     return Mix(materialize(sources), max_copies, seed)
 
@@ -187,20 +193,51 @@ def _newton_step(histogram: DataFrame, state: DataFrame, max_copies: int) -> Dat
     )
 
 
-def _last_lots(rows: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int, seed: int) -> DataFrame:
-    """``key, last_lot``: rounding up the rates of all documents up to this lot brings a source nearest its target."""
-    rate = _rate(F.col("tilt"), F.col("size"), max_copies)
-    rounded_down = F.sum(F.floor(rate) * F.col("size") * F.col("n_docs"))
-    sources = histogram.join(tilts, "key").groupBy(*tilts.columns).agg((F.col("target") - rounded_down).alias("short"))
+def _rounding_queue(rows: DataFrame, histogram: DataFrame, tilts: DataFrame, max_copies: int, seed: int) -> DataFrame:
+    """The lots of the documents with a fractional rate, with running sums of the ``bulky`` and ``other`` ones' sizes.
+
+    Each row also tells how ``short`` its source is if all rates are rounded down, and the size of ``all_other``.
+    """
+    size = F.col("size")
+    rate, other = _rate(F.col("tilt"), size, max_copies), F.when(_is_bulky(size, F.col("target")), 0).otherwise(size)
+    sources = (
+        histogram.join(tilts, "key")
+        .groupBy(*tilts.columns)
+        .agg(
+            (F.col("target") - F.sum(F.floor(rate) * size * F.col("n_docs"))).alias("short"),
+            F.sum(F.when(rate % 1 > 0, other * F.col("n_docs"))).alias("all_other"),
+        )
+    )
     lots = (
         rows.join(materialize(sources), "key")
         .where(rate % 1 > 0)
-        .groupBy("key", "short", _lot(rate, _draw(F.col("size"), seed)).alias("lot"))
-        .agg(F.sum("size").alias("size"))
+        .groupBy("key", "short", "all_other", _lot(rate, size, seed).alias("lot"))
+        .agg(F.sum(size - other).alias("bulky"), F.sum(other).alias("other"))
         .withColumn("slice", F.floor(F.col("lot") * _SLICES_PER_UNIT))
     )
-    drawn = with_running_sums(lots, ["key"], ["lot"], so_far=F.col("size"))
-    return drawn.where("so_far - size / 2 <= short").groupBy("key").agg(F.max("lot").alias("last_lot"))
+    return with_running_sums(lots, ["key"], ["lot"], bulky_so_far=F.col("bulky"), other_so_far=F.col("other"))
+
+
+def _last_lots(queue: DataFrame) -> DataFrame:
+    """``key, last_lots``: up to which lot the ``bulky`` and the ``other`` documents have their rates rounded up.
+
+    The queue is cut where it is nearest the target, among the places where the other documents can make up most for
+    the bulky ones. Then it is cut again for those others alone.
+    """
+
+    def cut(bulky: str, other: str, lot: str) -> str:
+        lasting_miss = f"greatest(0D, {bulky} - short, short - {bulky} - all_other)"
+        miss = f"abs({bulky} + {other} - short)"
+        return f"struct({lasting_miss} AS lasting_miss, {miss} AS miss, {lot} AS lot, {bulky} AS taken)"
+
+    best = f"min(least({cut('bulky_so_far', 'other_so_far', 'lot')}, {cut('0L', '0L', 'double(NULL)')})) AS first_cut"
+    second_cut = "max(IF(first_cut.taken + other_so_far - other / 2 <= short, lot, NULL))"
+    queue = materialize(queue)
+    return (
+        queue.join(materialize(queue.groupBy("key").agg(F.expr(best))), "key")
+        .groupBy("key")
+        .agg(F.expr(f"struct(max(first_cut.lot) AS bulky, {second_cut} AS other) AS last_lots"))
+    )
 
 
 def _key() -> Column:
@@ -222,16 +259,12 @@ def _rate(tilt: Column, size: Column, max_copies: int) -> Column:
     return F.when(size == 0, 0.0).when(capped, float(max_copies)).otherwise(F.exp(tilt * size))
 
 
-def _draw(size: Column, seed: int) -> Column:
-    """A number strictly between 0 and 1 that looks random and is fixed for a document."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 12) + 0.5) / float(2**52)
+def _is_bulky(size: Column, target: Column) -> Column:
+    return size > _BULKY_SHARE * target
 
 
-def _lot(rate: Column, draw: Column) -> Column:
-    """A document's place in the queue for rounding up. This is Pareto order sampling (Rosen, 1997)."""
+def _lot(rate: Column, size: Column, seed: int) -> Column:
+    """A document's fixed place in the queue for rounding up. This is Pareto order sampling (Rosen, 1997)."""
+    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", size), 12) + 0.5) / float(2**52)
     fraction = F.greatest(rate % 1, F.lit(1e-9))
     return F.log(draw / (1 - draw)) - F.log(fraction / (1 - fraction))
-
-
-def _copies(rate: Column, draw: Column, last_lot: Column) -> Column:
-    return F.floor(rate) + F.when((rate % 1 > 0) & (_lot(rate, draw) <= last_lot), 1).otherwise(0)

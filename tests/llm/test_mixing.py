@@ -66,6 +66,13 @@ def test_rounding_misses_a_target_by_half_a_document_at_most(mixed):
         assert abs(sum(row.taken for row in rows) - rows[0].target) <= undecided / 2 + 1e-6
 
 
+def test_small_documents_make_up_for_the_rounding_of_bulky_ones(spark):
+    rows = [(source, size) for source in "abc" for size in [10] * 200 + [900, 1000]]
+    sizes = spark.createDataFrame([(number, *row) for number, row in enumerate(rows)], SIZES)
+    mixed = balance_sources(sizes, cyclic_weights(sizes, (5, 4, 3))).count_copies(sizes).collect()
+    assert all(abs(sum(row.taken for row in rows) - rows[0].target) <= 5.01 for rows in by_source(mixed).values())
+
+
 def test_another_partitioning_gives_the_same_mix(sizes, mixed):
     dealt = sizes.repartition(3)
     again = balance_sources(dealt, cyclic_weights(dealt, (5, 2, 1))).count_copies(dealt)
