@@ -25,6 +25,7 @@ _MAX_NEWTON_STEPS = 50
 # Strengths are clipped and quantiles fall on multiples of the step, so their histogram has at most 16,385 bins.
 _MAX_STRENGTH = 64.0
 _STRENGTH_STEP = 1 / 128
+_SLOPES = np.geomspace(0.25, 8, 21)
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,12 @@ class QualityFilter:
     strengths: DataFrame
     threshold: float
     pass_mark: float
+    slope: float
 
     def scores(self) -> DataFrame:
-        """``doc_id, score, accepted``. Scores lie between 0 and 1, and the threshold scores the pass mark."""
-        odds = F.exp(F.col("strength") - self.threshold)
-        score = self.pass_mark / (self.pass_mark + (1 - self.pass_mark) / odds)
+        """``doc_id, score, accepted``. A score is the chance of being good; the threshold gets the pass mark."""
+        shortfall = F.exp(self.slope * (self.threshold - F.col("strength")))
+        score = self.pass_mark / (self.pass_mark + (1 - self.pass_mark) * shortfall)
         return self.strengths.select("doc_id", score.alias("score"), (score >= self.pass_mark).alias("accepted"))
 
     def keep_accepted(self, docs: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def learn_quality_filter(
     histogram = _Histogram.of(strengths, verdicts)
     if reject_share is None:
         reject_share = histogram.cheapest_share(pass_mark)
-    return QualityFilter(ranker, strengths, histogram.quantile(reject_share), pass_mark)
+    threshold = histogram.quantile(reject_share)
+    return QualityFilter(ranker, strengths, threshold, pass_mark, histogram.likeliest_slope(threshold, pass_mark))
 
 
 def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS, penalty: float = 4.0) -> Ranker:
@@ -176,6 +179,12 @@ class _Histogram:
         last_rejected = self.bins[first_kept - 1] if first_kept else self.bins[0] - 2 / _STRENGTH_STEP
         return float(last_rejected + 1 + self.bins[first_kept]) / 2 * _STRENGTH_STEP
 
+    def likeliest_slope(self, threshold: float, pass_mark: float) -> float:
+        """How fast the log-odds of a good label rise with strength, given that they pass the mark at the threshold."""
+        log_odds = np.outer(_SLOPES, (self.bins + 0.5) * _STRENGTH_STEP - threshold) - np.log(1 / pass_mark - 1)
+        losses = np.logaddexp(0, -log_odds) @ self.n_good + np.logaddexp(0, log_odds) @ self.n_bad
+        return float(_SLOPES[losses.argmin()])
+
     def _shares_below(self) -> np.ndarray:
         return _sum_below(self.n_docs) / self.n_docs.sum()
 
