@@ -30,7 +30,7 @@ _PRIORS = {
     **{f"<{name}>": 0.02 for name in "html head body menu masthead footer comments".split()},
 }
 # How many tokens a prior is worth, and how near to certainty a chance may come.
-_PRIOR_TOKENS = 20
+_PRIOR_TOKENS = 5
 _DOUBT = 1e-4
 
 # A page's clue, whether the token lies within the clue's range, and the kind of token.

@@ -27,7 +27,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), ("td", "th")),
     "tr": ("td", "th", "tr"),
 }
-_CONTAINERS = frozenset(("", "article", "body", "div", "html", "main", "td"))
+_PAGE = frozenset(("", "html", "body"))
+_CONTAINERS = _PAGE | {"article", "div", "main", "td"}
 _LINK_LISTS = frozenset("div ol section table ul".split())
 
 # Kinds of furniture, with the element names and then the words in a class, id or role that announce them.
@@ -59,6 +60,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 # Scripts that put no spaces between words are counted by characters.
 _MAX_CHARS_PER_WORD = 12
+# How many times its words an element counts for each sign that it holds the article.
+_FAVOUR = 3
 
 
 class Token(NamedTuple):
@@ -73,8 +76,8 @@ class Token(NamedTuple):
 class Page(NamedTuple):
     """The tokens, and the ranges of offsets that different clues take for the article, the most telling first.
 
-    The clues are an element ``marked`` as the article, the ``dense`` container with most paragraph text, and the
-    ``whole`` page.
+    The clues are what is ``marked`` as an ``article``, the ``dense`` part with the title or most paragraph text, and
+    the ``whole`` page.
     """
 
     tokens: list[Token]
@@ -91,14 +94,18 @@ class _Element:
     marked: bool = False
     in_link: bool = False
     in_article: bool = False
-    has_title: bool = False
     has_main: bool = False
     has_blocks: bool = False
     hidden: bool = False
     own_words: int = 0
     words: int = 0
+    title_words: int = 0
     link_words: int = 0
     visible_words: int = 0
+    links: int = 0
+
+    def inside(self) -> range:
+        return range(self.start + 1, self.end)
 
 
 def read_page(html: str) -> Page:
@@ -115,9 +122,8 @@ def read_page(html: str) -> Page:
         else:
             name = "text" if element.name == "div" and not element.has_blocks else element.name
             tokens.append(Token(f"<{name}>", 1, "" if name in INLINE else " ", offset))
-    holders = {"marked": _marked_article(elements), "dense": _densest_container(elements)}
-    clues = {clue: range(holder.start + 1, holder.end) for clue, holder in holders.items() if holder}
-    return Page(tokens, {**clues, "whole": range(len(html))})
+    clues = {"marked": _marked_part(elements), "dense": _dense_part(elements), "whole": range(len(html) + 1)}
+    return Page(tokens, {clue: offsets for clue, offsets in clues.items() if offsets})
 
 
 def _scan(html: str) -> Iterator[tuple[int, str | None, bool, str]]:
@@ -206,16 +212,21 @@ def _hide_furniture(elements: list[_Element]) -> None:
         parent = element.parent
         element.words += element.own_words
         element.link_words += element.own_words * element.in_link
+        element.links += element.name == "a"
+        if element.name == "h1":
+            element.title_words = element.words
+        parent.links += element.links
         parent.words += element.words
         parent.link_words += element.link_words
-        parent.has_title |= element.has_title or element.name == "h1"
-        parent.has_main |= element.has_main or element.name == "main" or element.name == "article" and element.has_title
+        parent.title_words += element.title_words
+        is_main = element.name == "main" or element.name == "article" and element.title_words > 0
+        parent.has_main |= element.has_main or is_main
     for element in descendants:
         if element.furniture == "masthead":
-            element.hidden = not (element.has_main or element.in_article and element.has_title)
+            element.hidden = not (element.has_main or element.in_article and element.title_words)
         elif element.furniture:
-            element.hidden = not (element.has_main or element.has_title and 2 * element.words > root.words)
-        elif element.name in _LINK_LISTS and element.link_words > 0.8 * element.words and not element.has_title:
+            element.hidden = not (element.has_main or element.title_words and 2 * element.words > root.words)
+        elif element.name in _LINK_LISTS and element.link_words > 0.8 * element.words and not element.title_words:
             element.furniture, element.hidden = "links", True
         element.hidden |= element.parent.hidden
     for element in reversed(descendants):
@@ -224,28 +235,57 @@ def _hide_furniture(elements: list[_Element]) -> None:
             element.parent.visible_words += element.visible_words
 
 
-def _marked_article(elements: list[_Element]) -> _Element | None:
-    """The page's only or titled ``article``, or else the innermost marked element with most of the marked text."""
-    marked = [element for element in elements if element.marked and element.visible_words]
-    articles = [element for element in marked if element.name == "article"]
-    if titled := [element for element in articles if element.has_title or len(articles) == 1]:
-        return max(titled, key=lambda element: element.visible_words)
-    most = max((element.visible_words for element in marked), default=0)
-    large = [element for element in marked if 3 * element.visible_words > 2 * most]
-    return max(large, key=lambda element: (element.has_title, element.start), default=None)
+def _marked_part(elements: list[_Element]) -> range | None:
+    """The ``article`` with a title, or else the longest. The first is favoured, since comments come later."""
+    articles = [element for element in elements if element.name == "article" and element.visible_words]
+    if not articles:
+        return None
+    best = max(articles, key=lambda one: (one.title_words > 0, one.visible_words * _FAVOUR ** (one is articles[0])))
+    are_teasers = len(articles) > 1 and not best.title_words and best.visible_words * 8 < elements[0].visible_words
+    return None if are_teasers else best.inside()
+
+
+def _dense_part(elements: list[_Element]) -> range | None:
+    """The container whose own paragraphs have most words, favouring one with a title or a name such as "content".
+
+    If that is the page itself, it is the stretch from its first to its last paragraph.
+    """
+    holders = _holders(elements)
+    words, titled = Counter(), set()
+    for element, holder in holders.items():
+        words[holder] += element.own_words * (not element.in_link)
+        if element.name == "h1":
+            titled.add(holder)
+
+    def claim(holder: _Element) -> int:
+        is_titled = holder in titled
+        return (words[holder] - holder.title_words * is_titled) * _FAVOUR ** (is_titled + holder.in_article)
+
+    densest = max(words, key=claim)
+    if densest.name in _PAGE:
+        own = [element for element, holder in holders.items() if holder is densest and element.name in ("h1", "p")]
+        is_prose = 2 * sum(element.visible_words for element in own) > words[densest]
+        return range(own[0].start, own[-1].end) if is_prose else None
+    if densest not in titled:
+        densest = _around_title(elements, words[densest] // 2) or densest
+    return densest.inside()
 
 
-def _densest_container(elements: list[_Element]) -> _Element | None:
-    """The container whose own paragraphs have most words, counted triple under a title. None if it is the page."""
-    root = elements[0]
-    holders, words, titled = {root: root}, Counter({root: root.own_words}), set()
+def _holders(elements: list[_Element]) -> dict[_Element, _Element]:
+    """For each visible element, the nearest container of several blocks or lines, which may be itself."""
+    holders = {elements[0]: elements[0]}
     with_lines = {element.parent for element in elements if element.name == "br"}
     for element in elements[1:]:
-        contains = element.name in _CONTAINERS and (element.has_blocks or element in with_lines)
-        holder = holders[element] = element if contains else holders[element.parent]
-        if not element.hidden and not element.in_link:
-            words[holder] += element.own_words
-            if element.name == "h1":
-                titled.add(holder)
-    densest = max(words, key=lambda holder: words[holder] * (3 if holder in titled else 1))
-    return None if densest.name in ("", "html", "body") else densest
+        if not element.hidden:
+            contains = element.name in _CONTAINERS and (element.has_blocks or element in with_lines)
+            holders[element] = element if contains else holders[element.parent]
+    return holders
+
+
+def _around_title(elements: list[_Element], min_words: int) -> _Element | None:
+    """The innermost element with a title and more than that many other words. One with most links wraps the page."""
+    large = [one for one in elements if one.title_words and one.visible_words - one.title_words > min_words]
+    outer = {element.parent for element in large}
+    innermost = [element for element in large if element not in outer and element.name not in _PAGE]
+    fitting = [element for element in innermost if 2 * element.links <= elements[0].links]
+    return max(fitting, key=lambda element: element.visible_words, default=None)

@@ -23,6 +23,11 @@ LAYOUTS = {
     "nameless": "<div class='x1'>{site}</div><div class='x2'>{menu}</div><div class='x3'><div class='x4'>"
     "<h1>{title}</h1>{first}<div><a href='/buy'>{advert}</a></div>{rest}</div><div class='x5'>{comments}</div></div>"
     "<div>{foot}</div>",
+    "comments in main": "<div>{menu}</div><main><div><h1>{title}</h1>{first}{rest}</div><div>{comments}</div></main>",
+    "in parts": "<div>{menu}</div><div><div><h1>{title}</h1></div><div>{first}</div><div>{rest}</div></div>"
+    "<div>{comments}</div>",
+    "site title": "<div><div><h1>{site}</h1>{menu}</div><div><h2>{title}</h2>{first}{rest}</div><p>{foot}</p></div>",
+    "flat": "{menu}<div>{advert}</div><h1>{title}</h1>{first}{rest}<hr><div>{comments}</div><div>{foot}</div>",
     "table": "<form><table><tr><td>{site}<tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<tr><td>{foot}</table></form>",
 }
 
