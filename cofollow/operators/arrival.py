@@ -19,6 +19,11 @@ def is_partitioned(messages: DataFrame) -> bool:
     return "partition" in messages.columns
 
 
+def position_of(messages: DataFrame) -> list[str]:
+    """The columns of ``POSITION`` that the rows have."""
+    return [name for name in POSITION if name in messages.columns]
+
+
 def with_position(messages: DataFrame) -> DataFrame:
     """The rows with all columns of ``POSITION``, null where they lack one."""
     types = {"partition": "int", "arrived_at": "timestamp"}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.operators.arrival import POSITION, arrived_after, is_partitioned, with_position
+from cofollow.operators.arrival import POSITION, arrived_after, is_partitioned, position_of, with_position
 from cofollow.scaling.skew import top_k
 
 PAIR = ["src", "dst"]
@@ -49,7 +49,7 @@ def edge_states(events: DataFrame) -> DataFrame:
     if is_partitioned(events):
         keys, aggregates = [*keys, "partition"], [*aggregates, F.max("arrived_at").alias("arrived_at")]
     latest = events.groupBy(keys).agg(*aggregates)
-    return latest.withColumn("is_following", F.expr("NOT seq <=> unfollow_seq")).drop("unfollow_seq")
+    return latest.selectExpr(*PAIR, "NOT seq <=> unfollow_seq AS is_following", *position_of(latest))
 
 
 def edge_changes(states: DataFrame, stored: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def current_manifest(table: PartitionedTable) -> str:
     lines = manifests.read_note(earlier).splitlines(keepends=True) if manifests.exists(earlier) else []
     known = {Entry(*line.split("\t")).folder: line for line in lines}
     folders = {int(shard): folder for shard, folder in table.partitions_of(version).items()}
-    totals = _totals(table, [folder for folder in folders.values() if folder not in known])
+    filled = (folder for shard, folder in folders.items() if str(shard) not in version.notes["empty"])
+    totals = _totals(table, [folder for folder in filled if folder not in known])
 
     def line_of(shard: int) -> str:
         entry = Entry(shard, folders[shard], label_of(version.notes["partitions"][str(shard)]), *totals.get(shard, ()))

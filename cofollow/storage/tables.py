@@ -240,7 +240,10 @@ class PartitionedTable:
 
     def folders(self) -> list[str]:
         """The folders that hold the table's current rows."""
-        return sorted(self.partitions().values())
+        newest = self.versions.newest()
+        if newest is None:
+            return sorted(self.partitions().values())
+        return sorted(path for value, path in self.partitions_of(newest).items() if value not in newest.notes["empty"])
 
     def read(self) -> DataFrame:
         """The rows of all finished partitions."""
@@ -263,8 +266,9 @@ class PartitionedTable:
         for value in emptied:
             folder.make(f"{self._column}={value}")
         before = self.versions.numbered(version.number - 1)
-        kept = before.notes["partitions"] if before else {}
-        version.notes["partitions"] = kept | dict.fromkeys(sorted(filled | emptied), version.name)
+        kept = before.notes if before else {"partitions": {}, "empty": []}
+        version.notes["partitions"] = kept["partitions"] | dict.fromkeys(sorted(filled | emptied), version.name)
+        version.notes["empty"] = sorted(set(kept["empty"]) - filled | emptied)
         return version
 
     def _subfolders(self, path: str) -> dict[str, str]:

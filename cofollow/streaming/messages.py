@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cofollow import schemas
 from cofollow.functions.times import HOUR_S, period_start
-from cofollow.operators.arrival import POSITION, arrived_after, first_arrivals
+from cofollow.operators.arrival import POSITION, arrived_after, first_arrivals, position_of
 from cofollow.operators.follows import PAIR
 from cofollow.operators.parsing import decode_messages, parse_follow_events
 from cofollow.operators.serving import is_live, owned_lists
@@ -29,10 +29,6 @@ def _earliest_copies(rows: DataFrame, seen: KeyedTable, label: str) -> DataFrame
     return materialize(earliest.where(displaced.isNull() | arrived_after(displaced, F.struct(*POSITION))))
 
 
-def _position_of(messages: DataFrame) -> list[str]:
-    return [name for name in POSITION if name in messages.columns]
-
-
 class FollowSuggestions(StreamJob):
     """Answers each follow with the followed streamer's served list, less what the fan follows in ``follows``.
 
@@ -57,7 +53,7 @@ class FollowSuggestions(StreamJob):
 
     def merge(self, batch: DataFrame, label: str) -> None:
         follows = parse_follow_events(batch.select("*", digest("payload"))).where("is_follow")
-        arrived = materialize(follows.select(day_of(F.col("event_s")), "digest", *_position_of(batch), *PAIR))
+        arrived = materialize(follows.select(day_of(F.col("event_s")), "digest", *position_of(batch), *PAIR))
         asked = _earliest_copies(arrived, self._answers, label).drop("displaced")
         lists = self._lists.lookup(asked.select("dst"))
         shown = attach(attach(asked, lists, "dst", "left"), self._followed_items(asked, lists), PAIR, "left")
@@ -90,14 +86,14 @@ class TopicHealth(StreamJob):
             decode_messages(batch).select(
                 day_of(F.col("event_s")),
                 digest("payload"),
-                *_position_of(batch),
+                *position_of(batch),
                 F.timestamp_seconds(period_start(arrived_s, HOUR_S)).alias("hour_start"),
                 "is_object",
                 F.expr("IF(is_object AND src != '' AND dst != '', is_follow, NULL) AS is_follow"),
                 (arrived_s - F.col("event_s")).alias("lag_s"),
             )
         )
-        events = messages.where("is_follow IS NOT NULL").select(*_PAYLOAD, *_position_of(batch), "hour_start")
+        events = messages.where("is_follow IS NOT NULL").select(*_PAYLOAD, *position_of(batch), "hour_start")
         originals = _earliest_copies(events, self._originals, label)
         in_parallel(
             lambda: self._originals.upsert(originals, label),
