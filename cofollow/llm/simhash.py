@@ -51,9 +51,9 @@ def simhash_groups(
     component; one that has no other ids is null.
     """
     prints = materialize(docs.select("doc_id", _fingerprint(shingle_words)))
-    return _with_smallest(prints, "doc_id", max_distance, max_subtree).selectExpr(
-        "doc_id", "fingerprint", "smallest AS component_id"
-    )
+    placed = _components(prints, "doc_id", max_distance, max_subtree)
+    named = attach(placed, placed.groupBy("component").agg(F.min("smallest").alias("component_id")), "component")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -67,22 +67,22 @@ def drop_near_duplicates(
     Rows that share an id are told apart by their texts. Of rows that share both, any one stays.
     """
     name = unused_name(docs, "identity")
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-    prints = materialize(docs.select(identity.alias(name), _fingerprint(shingle_words)))
-    keepers = _with_smallest(prints, name, max_distance, max_subtree).where(F.col(name) == F.col("smallest"))
-    once = docs.withColumn(name, identity).dropDuplicates([name])
-    return once.join(keepers.select(name).distinct(), name, "left_semi").drop(name)
+    identity = F.concat_ws(":", "doc_id", F.xxhash64("text"))
+    claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", identity.alias(name))
+    prints = materialize(docs.select(claim.alias("claim"), _fingerprint(shingle_words)))
+    groups = _components(prints, "claim", max_distance, max_subtree).groupBy("component")
+    keepers = groups.agg(F.min("smallest")[name].alias(name)).select(name)
+    # Dropping repeats and joining share one plain key, so the texts are shuffled once.
+    return docs.withColumn(name, identity).dropDuplicates([name]).join(keepers, name, "left_semi").drop(name)
 
 
 def _fingerprint(shingle_words: int) -> Column:
     return per_value(partial(simhash, shingle_words=shingle_words), whole_bytes(), "BIGINT").alias("fingerprint")
 
 
-def _with_smallest(prints: DataFrame, column: str, max_distance: int, max_subtree: int) -> DataFrame:
-    """Add the ``smallest`` value of the column in each row's component. Exact copies enter the trie only once."""
+def _components(prints: DataFrame, column: str, max_distance: int, max_subtree: int) -> DataFrame:
+    """``fingerprint, smallest, component``, with the column's least value for each. Copies enter the trie once."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(column).alias("smallest")))
     components = connected_components(hamming_links(distinct, max_distance, max_subtree))
     placed = distinct.join(components.selectExpr("uid AS fingerprint", "component"), "fingerprint", "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
-    minima = placed.groupBy("component").agg(F.min("smallest").alias("smallest"))
-    return prints.join(attach(placed.drop("smallest"), minima, "component").drop("component"), "fingerprint")
+    return materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
