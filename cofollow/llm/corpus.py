@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dealt round the sources in the order of their names.
+# Dealt in turn to the sources, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
 

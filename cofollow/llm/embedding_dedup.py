@@ -117,7 +117,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile
 def _tile_pairs(nodes: DataFrame, tile_rows: int) -> DataFrame:
     """``members, others`` for each pair of tiles of one label and length; ``others`` is null for a tile by itself.
 
-    The tiles stand in a ring and each meets those up to half-way round, so all have equally many partners.
+    The tiles stand in a ring and each meets the half that follows it, so all have equally many partners.
     """
     group = ["label", "dimensions"]
     vectors = nodes.withColumn("dimensions", F.size("embedding"))

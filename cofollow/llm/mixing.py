@@ -43,7 +43,7 @@ def measure(docs: DataFrame, size: Column) -> DataFrame:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source, weight``, with the weights dealt round the sources in code point order, null last."""
+    """``source, weight``, with the weights dealt in turn to the sources in code point order, null last."""
     sources = docs.select(_key().alias("key"), "source").distinct().withColumn("whole", F.lit(0))
     turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
     weight = F.get(F.array(*(F.lit(float(weight)) for weight in cycle)), turn)

@@ -42,7 +42,7 @@ def test_newton_recovers_the_strengths_behind_random_preferences():
     assert fitted == pytest.approx(truth, abs=0.06)
 
 
-def test_unlabelled_documents_are_judged_rightly(docs, labels):
+def test_unlabelled_documents_are_classified_rightly(docs, labels):
     learned = learn_quality_filter(docs, labels)
     scores = by_id(learned.scores())
     assert all(0 < row.score < 1 and row.accepted == (row.score >= 0.3) for row in scores.values())
