@@ -4,7 +4,7 @@ A fan of *s* seeds and *c* candidates lies on *s* x *c* paths seed <- fan -> can
 is set by the fans who follow very many accounts. No fan is ever left out. Instead:
 
 * A *wide* fan's paths are cut into tiles of bounded size, which different tasks work through.
-* The few *giant* fans are not expanded at all. Each account gets a bit mask of the giants that
+* The *giant* fans are not expanded at all. Each account gets a bit mask of the giants that
   follow it, and a pair's shared giants are read off the two masks.
 
 An account with very many fans needs nothing special: paths are grouped by pair, never by account.
@@ -110,7 +110,10 @@ class CoFollows:
         else:
             ranked_side = with_rank(candidate_side, ["bit", "later", *within], order)
             kept = _tiered(ordinary, seed_side, ranked_side, excluded, k + 1)
-        return self.folded(giants, kept)
+        narrow = self.folded(giants, kept)
+        # Paths that carry masks of several words cost up to double, which a ranking must win back.
+        is_in_vain = k is not None and len(giants.copies) > WORD_BITS and 2 * narrow.n_paths > self.n_paths
+        return self if is_in_vain else narrow
 
     def find_giants(self) -> Giants | None:
         """The giants, if any are worth folding. The widest get the last bits, and so are the first to lose paths."""

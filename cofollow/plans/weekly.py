@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,9 +88,9 @@ def run_shard_lists(
     output: str,
     run: WeeklyRun,
     shards: Iterable[int] | None = None,
-    shards_per_pass: int = SHARDS_PER_PASS,
+    shards_per_pass: int | None = None,
 ) -> None:
-    """Write the lists for the seeds named in the work files of ``shards``, by default all.
+    """Write the lists for the seeds named in the work files of ``shards``, by default all and in one pass.
 
     A failed pass is retried shard by shard, so a bad shard costs only itself; the failures are raised at the end.
     """
@@ -110,7 +111,7 @@ def run_shard_lists(
             return group if len(group) == 1 else [failed for shard in group for failed in failures_in([shard])]
         return []
 
-    passes = [wanted[start : start + shards_per_pass] for start in range(0, len(wanted), shards_per_pass)]
+    passes = map(list, batched(wanted, shards_per_pass or len(wanted) or 1))
     failures = [failed for group in passes for failed in failures_in(group)]
     if failures:
         raise ShardsFailedError(failures)

@@ -81,6 +81,9 @@ def test_more_wide_fans_than_a_word_has_bits(spark, monkeypatch):
     users = frame(spark, [(uid, 1, 4, 1) for uid in seeds + bots], schemas.USERS)
     ranked = recommend(users, frame(spark, follows, schemas.FOLLOWS), since_ms=1, k=5)
     assert rows_of(ranked) == brute_force_lists(seeds, seeds, follows, min_overlap=2, k=5)
+    folded = CoFollows.of(audience_edges(users, frame(spark, follows, schemas.FOLLOWS), 1)).narrowed(min_overlap=0)
+    assert len(folded.giants.copies) == 70
+    assert rows_of(folded.overlaps()) == [row[:3] for row in brute_force_lists(seeds, seeds, follows, 0, 30)]
 
 
 @pytest.mark.parametrize(
