@@ -1,18 +1,18 @@
 """Near-duplicate embeddings, found exactly by int8 tile products with error bounds.
 
-The distinct vectors of a label are dealt into tiles, and each pair of tiles is multiplied once in 8-bit codes. A
-unit vector ``u`` and its decoded code ``û`` differ by a known length ``e``, and Cauchy-Schwarz gives
-``|u·v - û·v̂| <= e_u + e_v + e_u e_v``. Only pairs that this bound lets reach the threshold are computed again in
-double precision, so no link is missed and none is false.
-
-The work is quadratic in a label's distinct vectors and is spread evenly over tasks. What leaves a task is linear:
-a count of links for each vector, and a spanning forest. Each vector is sent to half the tiles of its label, so
-large labels call for large tiles; a task needs memory for two tiles, not for their product.
+The distinct vectors of one label and length form a pool. A large pool is cut into cells, which rules out most of its
+pairs by geometry, and a large cell into tiles. A task holds one tile and streams that tile's visitors past it,
+multiplying their 8-bit codes and judging only the pairs that may reach the threshold in double precision.
+
+A tile with many visitors receives them in several shifts, so no task's work grows with a label or a crowd of near
+copies. What leaves a task is linear in what entered it: a count of links for each vector, and a spanning forest.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,61 +20,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.graph.groups import connected_components
+from cofollow.llm.cells import Cells
 from cofollow.llm.forest import Forest
+from cofollow.llm.quantised import QuantisedVectors
 from cofollow.llm.tasks import Batches, map_batches
-from cofollow.scaling.scratch import materialize
-from cofollow.scaling.skew import attach
+from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.scaling.skew import attach, task_count
 
 MIN_COSINE = 0.98
 TILE_ROWS = 4096
+# All pivots together have at most this many components, which is 32 MB on the way to the tasks.
+MAX_PIVOT_VALUES = 2**22
 
-_LARGEST_CODE = 127
-# Up to this many dimensions, every partial sum of a product of codes is an integer that float32 holds exactly.
-_EXACT_DIMENSIONS = 2**24 // _LARGEST_CODE**2
-# Covers the rounding of the few float32 operations that scale a product and add the bound.
-_ROUNDING = 1e-5
-_ROWS_AT_ONCE = 256
+_CELLS_PER_TILE = 2
+# In a pool of no more tiles than this, nearly every vector would visit every cell.
+_MAX_UNCUT_TILES = 4
+_TILES_PER_SHIFT = 32
 _VALUES_AT_ONCE = 2**20
-
-
-@dataclass(frozen=True)
-class QuantisedVectors:
-    """Vectors in double precision, with the int8 code, step and error length of each one's direction."""
-
-    vectors: np.ndarray
-    norms: np.ndarray
-    codes: np.ndarray
-    steps: np.ndarray
-    errors: np.ndarray
-
-    @classmethod
-    def of(cls, vectors: np.ndarray) -> "QuantisedVectors":
-        """Quantise the rows of a matrix, which must be finite and not zero."""
-        # Scaling by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
-        _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-        vectors = np.ldexp(vectors.astype(np.float64), -exponents)
-        norms = np.linalg.norm(vectors, axis=1)
-        units = vectors / norms[:, None]
-        steps = np.abs(units).max(axis=1) / _LARGEST_CODE
-        codes = np.rint(units / steps[:, None]).astype(np.int8)
-        errors = np.linalg.norm(units - codes * steps[:, None], axis=1)
-        return cls(vectors, norms, codes, steps.astype(np.float32), errors.astype(np.float32))
-
-    def cosine_bounds(self, other: "QuantisedVectors", rows: slice = slice(None)) -> np.ndarray:
-        """For every pair of one of the rows and another vector, a number that its cosine cannot exceed."""
-        # NumPy has no fast integer product, so the codes are multiplied as floats wide enough to stay exact.
-        wide = np.float32 if self.codes.shape[1] <= _EXACT_DIMENSIONS else np.float64
-        bounds = self.codes[rows].astype(wide) @ other.codes.astype(wide).T
-        bounds *= self.steps[rows, None]
-        bounds *= other.steps
-        bounds += self.errors[rows, None] * (1 + other.errors.max()) + _ROUNDING
-        bounds += other.errors
-        return bounds
-
-    def cosines(self, rows: np.ndarray, other: "QuantisedVectors", columns: np.ndarray) -> np.ndarray:
-        """The cosines of the given pairs in double precision."""
-        products = (self.vectors[rows] * other.vectors[columns]).sum(axis=1)
-        return products / (self.norms[rows] * other.norms[columns])
+# A tile and one shift of its visitors.
+_MEETING = ["pool", "cell", "tile", "shift"]
 
 
 def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -94,78 +58,184 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile
     nodes = materialize(
         distinct.toDF("label", "embedding", "copies", "smallest").withColumn("node", F.monotonically_increasing_id())
     )
-    compare = partial(_compare_tiles, min_cosine)
-    found = materialize(map_batches(_tile_pairs(nodes, tile_rows), compare, "node BIGINT, links BIGINT, root BIGINT"))
+    named = _name_components(nodes, materialize(_find_links(nodes, min_cosine, tile_rows)))
+    # Only repeated vectors have to be matched with their rows again.
+    repeats = materialize(nodes.where("copies > 1").select("label", "embedding", "node"))
+    repeated = rows.join(repeats, ["label", "embedding"]).join(named, "node")
+    return (
+        named.where("copies = 1")
+        .selectExpr("smallest AS vec_id", "n_links", "component_id")
+        .union(repeated.select("vec_id", "n_links", "component_id"))
+        .union(rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id"))
+        .withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
+    )
+
+
+def _name_components(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """``node, copies, smallest, n_links, component_id`` of each distinct vector."""
     components = connected_components(found.where("node != root").selectExpr("root AS a", "node AS b"))
     placed = materialize(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(components.selectExpr("uid AS node", "component"), "node", "left")
         .selectExpr(
-            "label",
-            "embedding",
+            "node",
+            "copies",
             "smallest",
             "copies - 1 + coalesce(links, 0) AS n_links",
             "coalesce(component, node) AS component",
         )
     )
-    named = attach(placed, placed.groupBy("component").agg(F.min("smallest").alias("component_id")), "component")
-    compared = rows.where(usable).join(named, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return compared.union(alone).withColumn("kept", F.expr("coalesce(vec_id = component_id, false)"))
+    return attach(placed, placed.groupBy("component").agg(F.min("smallest").alias("component_id")), "component")
+
+
+def _find_links(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    """``node, links, root``: parts of each vector's count of links, each with another vector of its component."""
+    sized = nodes.withColumn("dimensions", F.size("embedding"))
+    large = f"n_vectors > {_MAX_UNCUT_TILES * tile_rows:d}"
+    pools, seen = materialize_with(
+        sized.groupBy("label", "dimensions")
+        .agg(F.min("node").alias("pool"), F.count("*").alias("n_vectors"))
+        .where("n_vectors > 1"),
+        n_rows="coalesce(sum(n_vectors), 0)",
+        n_large=f"count_if({large})",
+    )
+    vectors = sized.join(pools, ["label", "dimensions"])
+    if not seen["n_large"]:
+        cells = {}
+        placed = vectors.selectExpr("pool", "node", "copies", "embedding", "0L AS home", "array(0L) AS cells")
+    else:
+        cells = _draw_cells(vectors.where(large), pools.where(large), min_cosine, tile_rows)
+        kind = nodes.schema["embedding"].dataType.simpleString()
+        columns = f"pool BIGINT, node BIGINT, copies BIGINT, embedding {kind}, home BIGINT, cells ARRAY<BIGINT>"
+        placed, seen = materialize_with(
+            map_batches(
+                vectors.select("pool", "node", "copies", "embedding").sortWithinPartitions("pool"),
+                partial(_place, cells),
+                columns,
+            ),
+            n_rows="sum(size(cells))",
+        )
+    tasks = task_count(nodes.sparkSession, seen["n_rows"], TILE_ROWS, 8 * _TILES_PER_SHIFT * TILE_ROWS)
+    meetings = _meetings(placed, tile_rows).repartition(tasks, *_MEETING).sortWithinPartitions(*_MEETING, "visiting")
+    return map_batches(meetings, partial(_compare, min_cosine, cells), "node BIGINT, links BIGINT, root BIGINT")
+
 
+def _draw_cells(vectors: DataFrame, pools: DataFrame, min_cosine: float, tile_rows: int) -> dict[int, Cells]:
+    """The cells of each pool, around a bounded sample of its vectors. A pool that gets no pivot stays one cell."""
+    n_vectors, longest = pools.agg(F.sum("n_vectors"), F.max("dimensions")).first()
+    max_pivots = max(1, MAX_PIVOT_VALUES // longest)
+    stride = max(tile_rows // _CELLS_PER_TILE, math.ceil(n_vectors / max_pivots))
+    drawn = vectors.where(f"pmod(xxhash64('pivot', node), {stride:d}) = 0").select("pool", "embedding")
+    pivots = drawn.limit(max_pivots).toArrow().sort_by("pool").combine_chunks()
+    return {pool: Cells.around(_matrix(run), min_cosine) for (pool,), run in _runs(pivots.to_batches(), ["pool"])}
 
-def _tile_pairs(nodes: DataFrame, tile_rows: int) -> DataFrame:
-    """``members, others`` for each pair of tiles of one label and length; ``others`` is null for a tile by itself.
 
-    The tiles stand in a ring and each meets the half that follows it, so all have equally many partners.
+def _meetings(placed: DataFrame, tile_rows: int) -> DataFrame:
+    """Each vector once for every meeting that it attends, as a member of the tile or else ``visiting``.
+
+    A visitor from another cell meets all tiles of the cell. Of two tiles of one cell exactly one visits the other,
+    by a rule that gives all equally many visitors.
     """
-    group = ["label", "dimensions"]
-    vectors = nodes.withColumn("dimensions", F.size("embedding"))
-    counts = materialize(vectors.groupBy(*group).agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles")))
-    tiles = (
-        vectors.join(counts, group)
-        .groupBy(*group, "n_tiles", F.expr("pmod(xxhash64(node), n_tiles) AS tile"))
-        .agg(F.collect_list(F.struct("node", "copies", "embedding")).alias("members"))
+    arrivals = placed.withColumn("cell", F.explode("cells")).drop("cells")
+    crowded = arrivals.groupBy("pool", "cell").agg(
+        F.expr(f"ceil(count_if(home = cell) / {tile_rows:d}) AS n_tiles"),
+        F.expr(f"ceil(count(*) / {_TILES_PER_SHIFT * tile_rows:d}) AS n_shifts"),
+    )
+    as_member = """transform(IF(home = cell, sequence(0L, n_shifts - 1), array()),
+        shift -> named_struct('tile', own_tile, 'shift', shift, 'visiting', 0))"""
+    as_visitor = """transform(
+        filter(sequence(0L, n_tiles - 1),
+            tile -> home != cell OR tile != own_tile AND (tile < own_tile) = ((tile + own_tile) % 2 = 0)),
+        tile -> named_struct('tile', tile, 'shift', own_shift, 'visiting', 1))"""
+    return (
+        arrivals.join(materialize(crowded.where("n_tiles > 1 OR n_shifts > 1")), ["pool", "cell"], "left")
+        .withColumn("n_tiles", F.expr("greatest(n_tiles, 1L)"))
+        .withColumn("n_shifts", F.expr("greatest(n_shifts, 1L)"))
+        .withColumn("own_tile", F.expr("pmod(xxhash64('tile', node), n_tiles)"))
+        .withColumn("own_shift", F.expr("pmod(xxhash64('shift', node), n_shifts)"))
+        .selectExpr("pool", "cell", f"inline(concat({as_member}, {as_visitor}))", "node", "copies", "home", "embedding")
     )
-    partners = """transform(filter(sequence(0L, n_tiles DIV 2), gap -> 2 * gap < n_tiles OR tile < gap),
-        gap -> (tile + gap) % n_tiles)"""
-    visiting = tiles.selectExpr(*group, "tile AS home", "members", f"explode({partners}) AS tile")
-    visiting = visiting.selectExpr(*group, "tile", "IF(home = tile, NULL, members) AS others")
-    # A merge join streams its left side, so a task holds one tile and one visitor at a time.
-    return visiting.join(tiles.hint("merge"), [*group, "tile"]).select("members", "others")
-
-
-def _unpack(members: pa.StructArray) -> tuple[np.ndarray, np.ndarray, QuantisedVectors]:
-    nodes, copies, embeddings = members.flatten()
-    vectors = embeddings.flatten().to_numpy().reshape(len(members), -1)
-    return nodes.to_numpy(), copies.to_numpy(), QuantisedVectors.of(vectors)
-
-
-def _compare_tiles(min_cosine: float, batches: Batches):
-    for pair in (pair for batch in batches for pair in batch.to_struct_array()):
-        nodes, copies, left = _unpack(pair["members"].values)
-        offset, right = 0, left
-        if pair["others"].is_valid:
-            other_nodes, other_copies, right = _unpack(pair["others"].values)
-            offset, nodes, copies = len(nodes), np.append(nodes, other_nodes), np.append(copies, other_copies)
-        forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-        for rows, columns in _close_pairs(left, right, min_cosine):
-            columns += offset
-            np.add.at(links, rows, copies[columns])
-            np.add.at(links, columns, copies[rows])
-            forest.link(rows, columns)
-        linked = np.flatnonzero(links)
-        yield {"node": nodes[linked], "links": links[linked], "root": nodes[forest.roots[linked]]}
-
-
-def _close_pairs(left: QuantisedVectors, right: QuantisedVectors, min_cosine: float) -> Iterator[np.ndarray]:
-    """Rows and columns of the pairs that reach the threshold. A tile by itself gives each pair once."""
-    pairs_at_once = max(1, _VALUES_AT_ONCE // left.codes.shape[1])
-    for first in range(0, len(left.codes), _ROWS_AT_ONCE):
-        possible = np.flatnonzero(left.cosine_bounds(right, slice(first, first + _ROWS_AT_ONCE)) >= min_cosine)
-        candidates = np.stack(np.divmod(possible + first * len(right.codes), len(right.codes)))
-        if left is right:
-            candidates = candidates[:, candidates[0] < candidates[1]]
-        for start in range(0, candidates.shape[1], pairs_at_once):
-            some = candidates[:, start : start + pairs_at_once]
-            yield some[:, left.cosines(some[0], right, some[1]) >= min_cosine]
+
+
+def _runs(batches: Batches, keys: list[str]) -> Iterator[tuple[tuple[int, ...], pa.RecordBatch]]:
+    """The stretches of each batch in which the integer keys stay the same, with those keys."""
+    for batch in filter(len, batches):
+        values = np.stack([batch[key].to_numpy() for key in keys], axis=1)
+        changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes, len(batch)]):
+            yield tuple(values[start].tolist()), batch[start:end]
+
+
+def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["embedding"].flatten().to_numpy().reshape(len(rows), -1)
+
+
+def _place(cells: dict[int, Cells], batches: Batches):
+    for (pool,), run in _runs(batches, ["pool"]):
+        at_once = max(1, _VALUES_AT_ONCE // len(cells[pool].pivots)) if pool in cells else len(run)
+        for rows in (run.slice(start, at_once) for start in range(0, len(run), at_once)):
+            homes, goes = np.zeros(len(rows), np.int64), np.ones((len(rows), 1), bool)
+            if pool in cells:
+                homes, goes = cells[pool].place(_matrix(rows))
+            offsets = np.cumulative_sum(goes.sum(axis=1), dtype=np.int32, include_initial=True)
+            places = {"home": homes, "cells": pa.ListArray.from_arrays(offsets, goes.nonzero()[1])}
+            yield {name: rows[name] for name in rows.column_names} | places
+
+
+@dataclass(frozen=True)
+class _Tile:
+    nodes: np.ndarray
+    copies: np.ndarray
+    homes: np.ndarray
+    quantised: QuantisedVectors
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_Tile":
+        return cls(*(rows[name].to_numpy() for name in ("node", "copies", "home")), QuantisedVectors.of(_matrix(rows)))
+
+
+def _compare(min_cosine: float, cells: dict[int, Cells], batches: Batches):
+    held, hosts = None, None
+    for (*meeting, visiting), runs in groupby(_runs(batches, [*_MEETING, "visiting"]), key=lambda run: run[0]):
+        pool, _, _, shift = meeting
+        if not visiting:
+            held, hosts = meeting, _Tile.of(pa.concat_batches([rows for _, rows in runs]))
+            if shift == 0:
+                yield _tally(hosts, hosts, hosts.quantised.close_pairs(hosts.quantised, min_cosine))
+        elif meeting == held:
+            for visitors in (_Tile.of(rows) for _, rows in runs):
+                pairs = visitors.quantised.close_pairs(hosts.quantised, min_cosine)
+                if pool in cells:
+                    pairs = (_counted_here(cells[pool], visitors, hosts, *some) for some in pairs)
+                yield _tally(visitors, hosts, pairs)
+
+
+def _counted_here(
+    cells: Cells, visitors: _Tile, hosts: _Tile, rows: np.ndarray, columns: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two vectors that visit each other's home meet twice. Their link counts in the lower of the two cells."""
+    here, counted = hosts.homes[0], np.ones(len(rows), bool)
+    doubtful = np.flatnonzero(visitors.homes[rows] < here)
+    if len(doubtful):
+        members, member_of = _distinct(columns[doubtful])
+        homes, home_of = _distinct(visitors.homes[rows[doubtful]])
+        counted[doubtful] = ~cells.visits(hosts.quantised.vectors[members], here, homes)[member_of, home_of]
+    return rows[counted], columns[counted]
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of many small numbers, and each number's position among them, without sorting."""
+    present = np.bincount(numbers) > 0
+    return np.flatnonzero(present), (present.cumsum() - 1)[numbers]
+
+
+def _tally(visitors: _Tile, hosts: _Tile, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> dict[str, np.ndarray]:
+    offset = 0 if visitors is hosts else len(visitors.nodes)
+    nodes = np.append(visitors.nodes[:offset], hosts.nodes)
+    forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
+    for rows, columns in pairs:
+        np.add.at(links, rows, hosts.copies[columns])
+        np.add.at(links, columns + offset, visitors.copies[rows])
+        forest.link(rows, columns + offset)
+    linked = np.flatnonzero(links)
+    return {"node": nodes[linked], "links": links[linked], "root": nodes[forest.roots[linked]]}

@@ -3,7 +3,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cofollow.llm.embedding_dedup import QuantisedVectors, embedding_groups
+from cofollow.llm import embedding_dedup
+from cofollow.llm.cells import Cells
+from cofollow.llm.embedding_dedup import embedding_groups
+from cofollow.llm.quantised import QuantisedVectors
 from tests.llm.rows import TABLES, smallest_reachable
 
 
@@ -12,6 +15,14 @@ def cosines(vectors):
     return units @ units.T
 
 
+def assert_equals_brute_force(spark, vectors, labels, tile_rows):
+    linked = (cosines(vectors) >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
+    smallest = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
+    found = embedding_groups(spark.createDataFrame(rows, TABLES["embeddings"]), tile_rows=tile_rows).collect()
+    assert sorted(found) == [(key, linked[key].sum(), smallest[key], smallest[key] == key) for key in range(len(rows))]
+
+
 @pytest.mark.parametrize("dimensions", [2, 64, 1500])
 def test_no_cosine_exceeds_its_bound(dimensions):
     chance = np.random.default_rng(dimensions)
@@ -22,18 +33,43 @@ def test_no_cosine_exceeds_its_bound(dimensions):
     assert slack.min() >= 0 and slack[:150, :150].max() < 0.03
 
 
-@pytest.mark.parametrize("tile_rows", [2048, 30, 37])
+@pytest.mark.parametrize("tile_rows", [2048, 30, 37, 8])
 def test_links_near_the_threshold_equal_brute_force(spark, tile_rows):
     chance = np.random.default_rng(10)
     centres = chance.normal(size=(12, 16))[chance.integers(0, 12, 240) * (np.arange(240) % 3 > 0)]
     vectors = (centres + chance.normal(scale=0.17, size=centres.shape)).astype(np.float32).astype(np.float64)
     vectors = np.vstack([vectors, vectors[[0] * 20 + [1, 2]], 2 * vectors[:6]])
-    labels = np.arange(len(vectors)) % 2
-    linked = (cosines(vectors) >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(vectors), dtype=bool)
-    smallest = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
-    rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
-    found = embedding_groups(spark.createDataFrame(rows, TABLES["embeddings"]), tile_rows=tile_rows).collect()
-    assert sorted(found) == [(key, linked[key].sum(), smallest[key], smallest[key] == key) for key in range(len(rows))]
+    assert_equals_brute_force(spark, vectors, np.arange(len(vectors)) % 2, tile_rows)
+
+
+@pytest.mark.parametrize("max_pivots", [1, 5, 1000])
+def test_a_crowd_in_a_hot_label_is_counted_once_however_it_is_cut(spark, configure, monkeypatch, max_pivots):
+    monkeypatch.setattr(embedding_dedup, "MAX_PIVOT_VALUES", 4 * max_pivots)
+    monkeypatch.setattr(embedding_dedup, "_TILES_PER_SHIFT", 3)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = np.random.default_rng(max_pivots)
+    vectors = chance.normal(size=(900, 4))
+    vectors[:300] = vectors[0] * (1 + chance.normal(scale=0.01, size=(300, 4)))
+    vectors = np.vstack([vectors, vectors[::9]]).astype(np.float32).astype(np.float64)
+    assert_equals_brute_force(spark, vectors, np.minimum(np.arange(len(vectors)) % 10, 1), tile_rows=40)
+
+
+@pytest.mark.parametrize(("dimensions", "min_cosine"), [(1, 0.98), (2, 0.999), (3, 0.98), (8, 0.7), (64, -1)])
+def test_every_close_pair_meets_in_the_home_of_one_of_the_two(dimensions, min_cosine):
+    vectors = np.random.default_rng(dimensions).normal(size=(800, dimensions))
+    cells = Cells.around(np.vstack([vectors[:40], vectors[:2]]), min_cosine)
+    homes, goes = cells.place(vectors)
+    meets = goes[:, homes] | goes[:, homes].T
+    assert meets[cosines(vectors) >= min_cosine].all()
+    for home in np.unique(homes):
+        scaled = QuantisedVectors.of(vectors[homes == home]).vectors
+        assert np.array_equal(cells.visits(scaled, home, np.arange(42)), goes[homes == home])
+
+
+def test_cells_rule_out_most_pairs_of_scattered_vectors():
+    vectors = np.random.default_rng(0).normal(size=(3000, 64))
+    _, goes = Cells.around(vectors[:1000], 0.98).place(vectors[1000:])
+    assert goes.mean() < 0.03
 
 
 def test_unusable_vectors_link_with_nothing(spark):
