@@ -8,10 +8,15 @@ from typing import NamedTuple
 
 # What a licence asks of its users, from the least to the most.
 CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restricted", "proprietary")
+# Sentences that grant nothing.
+ASIDES = ("as-is", "bsd-endorsement", "copyright", "denial", "mention", "or-later", "unknown")
 
 
 class Rule(NamedTuple):
-    """A licence's SPDX name and category, and the sentences that state it, in order. ``?`` marks an optional one."""
+    """A licence's SPDX name and category, and the sentences that state it, in order.
+
+    ``?`` marks an optional sentence, ``...`` stands for any number of ``ASIDES``, and ``$`` is the end of the text.
+    """
 
     license: str
     category: str
@@ -22,7 +27,7 @@ _GRANT = (
     r"(?:(?:licensed|released|distributed|available|published|provided|offered|covered)(?: to you)? under"
     r"|governed by|spdx license identifier|^license) (?:the terms of )?(?:the |an? )?"
 )
-_GNU_GRANT = rf"(?:{_GRANT}|modify it under the terms of the )"
+_GNU_GRANT = rf"(?:{_GRANT}|modify (?:it|this document) under the terms of the )"
 _GNU_PUBLISHER = r"(?: license)?(?: as published by the free software foundation)?(?: either)?"
 
 # Licences that one sentence may grant by name: SPDX name, category, and how the name is written.
@@ -34,6 +39,9 @@ _NAMED = (
     ("ISC", "permissive", r"isc"),
     ("Zlib", "permissive", r"zlib"),
     ("BSL-1.0", "permissive", r"(?:boost software license|bsl) 1"),
+    ("Artistic-2.0", "permissive", r"artistic(?: license)? 2"),
+    ("PSF-2.0", "permissive", r"(?:python software foundation|psf)(?: license)? 2"),
+    ("MPL-1.1", "weak-copyleft", r"(?:mozilla public license|mpl) 1\.1"),
     ("MPL-2.0", "weak-copyleft", r"(?:mozilla public license|mpl) 2"),
     ("EPL-1.0", "weak-copyleft", r"(?:eclipse public license|epl) 1"),
     ("EPL-2.0", "weak-copyleft", r"(?:eclipse public license|epl) 2"),
@@ -43,9 +51,10 @@ _NAMED = (
 
 # The GNU families: SPDX prefix, category, how the name is written, and the versions.
 _GNU = (
-    ("GPL", "copyleft", r"(?:gnu )?(?:general public license(?: gpl)?|gpl)", ("2.0", "3.0")),
+    ("GPL", "copyleft", r"(?:gnu )?(?:general public license(?: gpl)?|gpl)", ("1.0", "2.0", "3.0")),
     ("LGPL", "weak-copyleft", r"(?:gnu )?(?:(?:lesser|library) general public license|lgpl)", ("2.0", "2.1", "3.0")),
     ("AGPL", "copyleft", r"(?:gnu )?(?:affero general public license|agpl)", ("3.0",)),
+    ("GFDL", "copyleft", r"(?:gnu )?(?:free documentation license|gfdl)", ("1.1", "1.2", "1.3")),
 )
 
 # The Creative Commons conditions, the licences made of them, and their versions.
@@ -68,6 +77,7 @@ _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 # The sentences of full licence texts and notices.
 _CLAUSES = {
     "denial": r"(?:not|never|no longer|isn t) (?:\w+ )?(?:licensed|released|distributed|available|covered) under",
+    "mention": r"(?:other \w+ (?:that|which) \w+|previously|formerly) (?:licensed|released|distributed) under",
     "copyright": r"copyright (?:c )?\d{4}",
     "all-rights": r"all rights reserved",
     "public-domain": r"(?:dedicated to|released into|placed in|work is in) the public domain",
@@ -75,6 +85,7 @@ _CLAUSES = {
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": r"this permission notice (?:including the next paragraph )?shall be included in all copies",
     "isc-permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or",
+    "isc-notice": r"this permission notice appear in all copies",
     "bsd-permission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain the (?:above )?copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the (?:above )?copyright notice",
@@ -86,8 +97,11 @@ _CLAUSES = {
     "apache-terms": r"terms and conditions for use reproduction and distribution",
     "apache-compliance": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
+    "mpl-contents": r"the contents of this file are subject to the mozilla public license 1\.1",
     "mpl-subject": r"this source code form is subject to the terms of the mozilla public license 2",
     "mpl-copy": r"if a copy of the mpl was not distributed with this file",
+    "psf-parties": r"this license agreement is between the python software foundation",
+    "psf-grant": r"psf hereby grants licensee a nonexclusive royalty free world wide license",
     "gnu-hope": r"is distributed in the hope that it will be useful but without any warranty",
     "gnu-verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
     "unlicense-release": r"this is free and unencumbered software released into the public domain",
@@ -97,16 +111,21 @@ _CLAUSES = {
 
 _TEXT_RULES = (
     Rule("MIT", "permissive", "mit-permission mit-notice as-is?"),
-    Rule("ISC", "permissive", "isc-permission as-is"),
+    Rule("ISC", "permissive", "isc-permission isc-notice as-is"),
+    Rule("0BSD", "permissive", "isc-permission as-is"),
     Rule("BSD-4-Clause", "permissive", "bsd-permission bsd-source bsd-binary bsd-advertising bsd-endorsement as-is"),
     Rule("BSD-3-Clause", "permissive", "bsd-permission bsd-source bsd-binary bsd-endorsement as-is"),
     Rule("BSD-2-Clause", "permissive", "bsd-permission bsd-source bsd-binary as-is"),
     Rule("Zlib", "permissive", "zlib-permission zlib-origin"),
     Rule("Apache-2.0", "permissive", "Apache-2.0 apache-compliance apache-copy?"),
     Rule("Apache-2.0", "permissive", "apache-title apache-terms"),
+    Rule("PSF-2.0", "permissive", "psf-parties psf-grant copyright? all-rights?"),
+    Rule("MPL-1.1", "weak-copyleft", "mpl-contents apache-compliance apache-copy? ... all-rights?"),
     Rule("MPL-2.0", "weak-copyleft", "mpl-subject mpl-copy?"),
     Rule("Unlicense", "public-domain", "unlicense-release unlicense-freedom?"),
     Rule("LicenseRef-Public-Domain", "public-domain", "public-domain"),
+    # Reserving all rights is the customary opening of an open licence, and is a licence itself only if none follows.
+    Rule("LicenseRef-All-Rights-Reserved", "proprietary", "all-rights ... $"),
 )
 
 
@@ -127,16 +146,16 @@ def _knowledge() -> tuple[dict[str, str], list[Rule]]:
             sentences[f"{name}-title"] = rf"^{written} {_number(version)} (?:\d+ )?[a-z]+ \d{{4}}"
             rules.append(Rule(f"{name}-or-later", category, f"{name} or-later gnu-hope?"))
             rules.append(Rule(f"{name}-only", category, f"{name} gnu-hope?"))
-            rules.append(Rule(f"{name}-only", category, f"{name}-title copyright? gnu-verbatim"))
+            # A full text may end with a model notice, which grants nothing.
+            for ending in (f"... {name} or-later gnu-hope?", ""):
+                rules.append(Rule(f"{name}-only", category, f"{name}-title copyright? gnu-verbatim {ending}"))
         grant_by_name(family, category, _GNU_GRANT + written)
     for terms, category in _CC.items():
         written = f"{_GRANT}(?:cc|creative commons) {' '.join(_CC_TERMS[term] for term in terms.split('-'))}"
         for version in _CC_VERSIONS:
             grant_by_name(f"CC-{terms}-{version}", category, f"{written}(?: license)? {_number(version)}")
         grant_by_name(f"CC-{terms}", category, written)
-    # Reserving all rights is the customary opening of an open licence, and is a licence of its own only otherwise.
-    opened = [rule._replace(sentences=f"all-rights? {rule.sentences}") for rule in rules]
-    return sentences, [*opened, Rule("LicenseRef-All-Rights-Reserved", "proprietary", "all-rights")]
+    return sentences, rules
 
 
 def _number(version: str) -> str:

@@ -11,7 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from cofollow.llm.license_rules import CATEGORIES, RULES, SENTENCES
+from cofollow.llm.license_rules import ASIDES, CATEGORIES, RULES, SENTENCES
 from cofollow.llm.tasks import per_value, whole_text
 
 UNKNOWN = "unknown"
@@ -100,7 +100,9 @@ def _any_sentence() -> re.Pattern:
 
 @cache
 def _any_rule() -> re.Pattern:
+    marks = {"...": f"(?:<(?:{'|'.join(ASIDES)})>)*+", "$": "$"}
+
     def step(name: str) -> str:
-        return f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}"
+        return marks.get(name) or f"(?:<{re.escape(name.rstrip('?'))}>){'?' * name.endswith('?')}"
 
     return re.compile("|".join(f"({''.join(map(step, rule.sentences.split()))})" for rule in RULES))

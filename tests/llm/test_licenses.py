@@ -20,6 +20,17 @@ GPL = """# This program is free software; you can redistribute it and/or modify
 MPL = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software, to deal in it.
 The above copyright notice and this permission notice shall be included in all copies."""
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted"
+PSF = """This LICENSE AGREEMENT is between the Python Software Foundation and the Licensee. PSF hereby grants Licensee
+a nonexclusive, royalty-free, world-wide license, provided that "Copyright (c) 2001 PSF; All Rights Reserved" stays."""
+OLD_MPL = """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may
+not use this file except in compliance with the License. See the License for details. All Rights Reserved."""
+GPL_TITLE = """GNU GENERAL PUBLIC LICENSE Version 2, June 1991
+
+Everyone is permitted to copy and distribute verbatim copies of this license document."""
+GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free
+Documentation License, Version 1.3 or any later version."""
+RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 @pytest.mark.parametrize(
@@ -35,7 +46,17 @@ The above copyright notice and this permission notice shall be included in all c
         ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
         ("Available under a Creative Commons Attribution-ShareAlike License", ["CC-BY-SA"], "copyleft"),
         (MPL, ["MPL-2.0"], "weak-copyleft"),
-        ("© 2021 Example. All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "proprietary"),
+        ("© 2021 Example. All rights reserved.", [RESERVED], "proprietary"),
+        (f"{BSD[0]} {BSD[0]} No copying without permission. {BSD[5]}", [RESERVED], "proprietary"),
+        ("Code is released under the MIT License. Pictures: all rights reserved.", [RESERVED, "MIT"], "proprietary"),
+        ("\n".join([BSD[0], "Copyright 2021 Other Ltd.", *BSD]), ["BSD-3-Clause"], "permissive"),
+        ("\n".join([*BSD[:4], "The software must not be sold.", BSD[5]]), [], "unknown"),
+        (f"{ISC}, provided that this permission notice appear in all copies. {BSD[5]}", ["ISC"], "permissive"),
+        (f"{ISC}. {BSD[5]}", ["0BSD"], "permissive"),
+        (f"It combines with other software that is released under the GPL. {PSF}", ["PSF-2.0"], "permissive"),
+        (OLD_MPL, ["MPL-1.1"], "weak-copyleft"),
+        (GFDL, ["GFDL-1.3-or-later"], "copyleft"),
+        (f"{GPL_TITLE} There is no warranty.\n\n{GPL}", ["GPL-2.0-only"], "copyleft"),
         (GPL, ["GPL-2.0-or-later"], "copyleft"),
         (MIT, ["MIT"], "permissive"),
         (f"{MIT}\n\n{GPL}\n\n{MIT}", ["GPL-2.0-or-later", "MIT"], "copyleft"),
