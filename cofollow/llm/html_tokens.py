@@ -46,8 +46,12 @@ _FURNITURE = {
 _FURNITURE_ELEMENTS = {name: kind for kind, (names, _) in _FURNITURE.items() for name in names.split()}
 _FURNITURE_WORDS = {word: kind for kind, (_, words) in _FURNITURE.items() for word in words.split()}
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
-# A class that begins like this describes its element's surroundings or topic, not the element.
-_INCIDENTAL = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_].*")
+# A class that begins or ends like this describes its element's surroundings, topic or settings, not the element.
+_INCIDENTAL = re.compile(
+    r"(?:^|[-_])(?:(?:has|with|no|tag|category)[-_].*|(?:comments|ads?)[-_](?:open|closed|enabled|disabled|free)$)"
+)
+# The furniture that frames a page, after which its layout is often named.
+_FRAME = frozenset(("menu", "masthead", "footer", "sidebar"))
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|[!?/][^>]*+>?)""",
@@ -95,6 +99,7 @@ class _Element:
     in_link: bool = False
     in_article: bool = False
     has_main: bool = False
+    has_frame: bool = False
     has_blocks: bool = False
     hidden: bool = False
     own_words: int = 0
@@ -221,8 +226,11 @@ def _hide_furniture(elements: list[_Element]) -> None:
         parent.title_words += element.title_words
         is_main = element.name == "main" or element.name == "article" and element.title_words > 0
         parent.has_main |= element.has_main or is_main
+        parent.has_frame |= element.has_frame or element.furniture in _FRAME
     for element in descendants:
-        if element.furniture == "masthead":
+        if _wraps_page(element, root):
+            element.hidden = False
+        elif element.furniture == "masthead":
             element.hidden = not (element.has_main or element.in_article and element.title_words)
         elif element.furniture:
             element.hidden = not (element.has_main or element.title_words and 2 * element.words > root.words)
@@ -235,6 +243,14 @@ def _hide_furniture(elements: list[_Element]) -> None:
             element.parent.visible_words += element.visible_words
 
 
+def _wraps_page(element: _Element, root: _Element) -> bool:
+    """Whether a form, or a block with a name such as "sidebar-right", holds nearly all words and part of the frame."""
+    may_wrap = (element.name, element.furniture) == ("form", "form") or (
+        element.name == "div" and element.furniture in _FRAME
+    )
+    return may_wrap and element.has_frame and element.words > 0.8 * root.words
+
+
 def _marked_part(elements: list[_Element]) -> range | None:
     """The ``article`` with a title, or else the longest. The first is favoured, since comments come later."""
     articles = [element for element in elements if element.name == "article" and element.visible_words]

@@ -107,3 +107,22 @@ def test_odd_markup(html, text):
 @given(st.lists(st.sampled_from("< > / = ' <p> </p> <li> <div> </div> <nav> <a> </a> <article> <h1> <!-- x &".split())))
 def test_no_markup_fails(pieces):
     assert "  " not in main_text("".join(pieces), TokenWeights())
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><div class=menu><a>Home</a></div><div>{}</div><div class=footer>Imprint</div></form>",
+        "<div class='layout sidebar-right'><div>{}</div><div class=sidebar>Popular posts</div></div>",
+        "<article class='post comments-open'>{}</article><div class=comments><p>Nice one</p></div>",
+    ],
+)
+def test_an_untitled_article_survives_a_wrapper_that_is_named_like_furniture(layout):
+    paragraphs = [prose(1, 40), prose(2, 30)]
+    html = layout.format("".join(f"<p>{paragraph}</p>" for paragraph in paragraphs))
+    assert main_text(html, TokenWeights()) == " ".join(paragraphs)
+
+
+@pytest.mark.parametrize("name", ["comments", "sidebar", "footer"])
+def test_a_page_of_nothing_but_furniture_has_no_text(name):
+    assert main_text(f"<nav><a>Home</a></nav><div class={name}><p>{prose(1, 80)}</p></div>", TokenWeights()) == ""
