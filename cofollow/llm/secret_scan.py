@@ -40,6 +40,7 @@ _DIGEST_LABEL = re.compile(r"""(?:\b(?:md5|sha-?\d+|h1|checksum|digest|etag|inte
 _LABEL_REACH = 16
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 _ULID = re.compile(r"0[0-9A-HJKMNP-TV-Z]{25}")
+_NUMBER = re.compile(r"[+-]?[\d_]++[eE][+-]?\d{1,3}")
 _NAME_SEPARATOR = re.compile(r"[+/_-]")
 # A part of a name or path: a word in one case or in camel case with a short number after it, or a number.
 _NAME_PART = re.compile(r"(?:[a-z]{1,24}|[A-Z]{1,40}|[a-z]{0,24}+(?:[A-Z]{1,5}+[a-z]{3,24}+)++[A-Z]{0,4})\d{0,4}|\d*")
@@ -109,9 +110,10 @@ def _findings(encode: Encode, max_ratio: float, text: str) -> list[Finding]:
 
 
 def _is_known_shape(run: re.Match) -> bool:
-    """Whether the run is a name, a path, a generated id or a digest."""
+    """Whether the run is a name, a path, a number, a generated id or a digest."""
     return bool(
         all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(_UUID.sub("", run[0].rstrip("=")))))
+        or _NUMBER.fullmatch(run[0])
         or _ULID.fullmatch(run[0])
         or _DIGEST.fullmatch(run[0])
         or _DIGEST_LABEL.search(run.string, max(0, run.start() - _LABEL_REACH), run.start())

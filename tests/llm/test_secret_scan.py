@@ -77,3 +77,8 @@ def test_redaction_removes_values_and_keeps_the_rest(spark, vocabulary):
     redacted = by_id(redact_secrets(docs, vocabulary))
     assert redacted[0].text == '😀 token = "[SECRET]" and [SECRET].'
     assert [redacted[key].text for key in (1, 2, 3)] == ["password: short", None, ""]
+
+
+def test_a_number_with_grouped_digits_and_an_exponent_is_left_alone(spark, vocabulary):
+    text = "weights = [2.50908_09287_30122_6727e+3, 1.42151_17583_16445_88870E-7]"
+    assert redact_secrets(documents(spark, [text]), vocabulary).first().text == text
