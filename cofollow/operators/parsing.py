@@ -43,11 +43,34 @@ def parse_activity(lines: DataFrame, quarantine: Quarantine | None = None, detai
     return _accepted(_check_activity(lines, details), "activity_lines", quarantine)
 
 
+def parse_latest_activity(lines: DataFrame, quarantine: Quarantine | None = None) -> DataFrame:
+    """``uid, active_ms``: each user's largest valid time. Lines are reduced before the rejects are split off."""
+    # Equal rejects are counted in each input partition apart, so that no one task has to restore them all.
+    origin = F.when(F.col("reason").isNotNull(), F.spark_partition_id())
+    checked = _check_activity(lines.select("raw_line"))
+    latest = F.max("active_ms").alias("active_ms")
+    if quarantine is None:
+        return checked.where("reason IS NULL").groupBy("uid").agg(latest)
+    groups = checked.withColumn("origin", origin).groupBy("uid", "reason", "raw_text", "origin")
+    reduced = materialize(groups.agg(latest, F.count("*").alias("copies")))
+    rejects = reduced.where("reason IS NOT NULL").withColumn("copy", F.expr("explode(array_repeat(true, int(copies)))"))
+    quarantine.set_aside(rejects, "activity_lines")
+    return reduced.where("reason IS NULL").select("uid", "active_ms")
+
+
 def parse_levels(lines: DataFrame, tz: str = "UTC", quarantine: Quarantine | None = None) -> DataFrame:
     """``uid, user_level, created_ms, updated_ms`` of each valid line of a dump whose clocks are in ``tz``."""
     return _accepted(_check_levels(lines, tz), "level_lines", quarantine)
 
 
+def parse_changed_levels(
+    lines: DataFrame, since_ms: int, tz: str = "UTC", quarantine: Quarantine | None = None
+) -> DataFrame:
+    """The rows of ``parse_levels`` updated at or after ``since_ms``. The rest of the dump is checked, never stored."""
+    checked = _check_levels(lines.select("raw_line"), tz)
+    return _accepted(checked.where(f"reason IS NOT NULL OR updated_ms >= {since_ms:d}"), "level_lines", quarantine)
+
+
 def parse_ratings(lines: DataFrame, quarantine: Quarantine | None = None, details: bool = False) -> DataFrame:
     """``video_id, uid, rating, rated_s`` of each valid report, except those rated "0".
 

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from cofollow.functions.calendar import day_key, day_range, midnight_ms
-from cofollow.operators.parsing import parse_activity, parse_levels
-from cofollow.operators.users import changed_levels, upsert_activity, upsert_levels
+from cofollow.operators.parsing import parse_changed_levels, parse_latest_activity
+from cofollow.operators.users import upsert_activity, upsert_levels
 from cofollow.scaling.parallel import in_parallel
 from cofollow.sources.graph import GraphStore
 from cofollow.sources.logs import missing_days, read_daily, read_days
@@ -23,14 +23,14 @@ def refresh_activity(
     users: DataFrame, lines: DataFrame, quarantine: Quarantine | None = None, monotonic: bool = False
 ) -> DataFrame:
     """The users after merging raw activity lines."""
-    return upsert_activity(users, parse_activity(lines.select("raw_line"), quarantine), monotonic)
+    return upsert_activity(users, parse_latest_activity(lines, quarantine), monotonic)
 
 
 def refresh_levels(
     users: DataFrame, lines: DataFrame, since_ms: int, tz: str = "UTC", quarantine: Quarantine | None = None
 ) -> DataFrame:
     """The users after merging those lines of a raw level dump that changed since ``since_ms``."""
-    return upsert_levels(users, changed_levels(parse_levels(lines.select("raw_line"), tz, quarantine), since_ms))
+    return upsert_levels(users, parse_changed_levels(lines, since_ms, tz, quarantine))
 
 
 def run_activity_refresh(graph: GraphStore, logs: str, quarantine: Quarantine, day: date) -> None:
@@ -69,10 +69,10 @@ def run_catch_up(
     def merge_day(users: DataFrame, day: date) -> DataFrame:
         rejects = _for_day(quarantine, day)
         activity, levels = in_parallel(
-            lambda: parse_activity(read_daily(graph.spark, logs, day).select("raw_line"), rejects),
-            lambda: parse_levels(read_daily(graph.spark, dumps, day).select("raw_line"), tz, rejects),
+            lambda: parse_latest_activity(read_daily(graph.spark, logs, day), rejects),
+            lambda: parse_changed_levels(read_daily(graph.spark, dumps, day), midnight_ms(day, tz), tz, rejects),
         )
-        return upsert_levels(upsert_activity(users, activity), changed_levels(levels, midnight_ms(day, tz)))
+        return upsert_levels(upsert_activity(users, activity), levels)
 
     for day in day_range(first_day, last_day):
         graph.users.rewrite(partial(merge_day, day=day), label=f"{_DONE}{day_key(day)}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cofollow import schemas
 from cofollow.functions.calendar import day_before, day_key
-from cofollow.operators.parsing import distinct_ratings, parse_activity, parse_follow_events, parse_levels
+from cofollow.operators.parsing import distinct_ratings, parse_follow_events, parse_latest_activity, parse_levels
 from cofollow.operators.ratings import LOOKBACK_DAYS, latest_ratings, rule_verdicts
 from cofollow.operators.users import ensure_users, set_flags, upsert_activity, upsert_levels
 from cofollow.scaling.parallel import in_parallel
@@ -32,7 +32,7 @@ def run_user_rebuild(
     rejects = quarantine.for_run(f"rebuild-{day_key(run_date)}")
     events, activity, levels, ratings = in_parallel(
         lambda: parse_follow_events(messages.select("payload"), rejects),
-        lambda: parse_activity(read_all_days(spark, logs.activity).select("raw_line"), rejects),
+        lambda: parse_latest_activity(read_all_days(spark, logs.activity), rejects),
         lambda: parse_levels(read_daily(spark, logs.levels, yesterday).select("raw_line"), tz, rejects),
         lambda: distinct_ratings(read_daily(spark, logs.ratings, yesterday, LOOKBACK_DAYS), rejects),
     )

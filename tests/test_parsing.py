@@ -82,3 +82,27 @@ def test_lists_keep_empty_fields_and_items(spark):
     lines = lines_of(spark, ["a\tb,,b, c,", "\t", "a", "a\tb\t"])
     assert rows_of(parsing.parse_lists(lines)) == [("", [""]), ("a", ["b", "", "b", " c", ""])]
     assert reasons(lines, "list_lines") == {"a": "malformed", "a\tb\t": "malformed"}
+
+
+def n_stored(spark, rows):
+    return spark.read.parquet(*rows.inputFiles()).count()
+
+
+def test_latest_activity_stores_one_row_per_user_and_rejects_every_bad_line(spark, quarantine):
+    good = [activity_line(uid, time) for uid in "ab" for time in range(100)]
+    lines = lines_of(spark, [*good, *["[]"] * 30, activity_line("a", "soon")]).repartition(2)
+    latest = parsing.parse_latest_activity(lines, quarantine)
+    assert rows_of(latest) == rows_of(parsing.parse_latest_activity(lines)) == [("a", 99), ("b", 99)]
+    assert rows_of(quarantine.read().groupBy("reason").count()) == [("bad_time", 1), ("malformed", 30)]
+    assert n_stored(spark, latest) <= 5
+
+
+def test_unchanged_levels_are_not_stored(spark, quarantine):
+    def line(uid, year):
+        return "\t".join(["1", uid, "0", "7", "1970-01-01 00:00:00", f"{year}-01-01 00:00:00", "0", "0"])
+
+    lines = lines_of(spark, [line("new", 1971), *[line("old", 1970)] * 20, "broken"])
+    changed = parsing.parse_changed_levels(lines, 365 * 86_400_000, quarantine=quarantine)
+    assert rows_of(changed.select("uid", "user_level")) == [("new", 7)]
+    assert rows_of(quarantine.read().select("raw_text", "reason")) == [("broken", "malformed")]
+    assert n_stored(spark, changed) == 2
