@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -27,8 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cofollow-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """This process's own temporary folder, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="cofollow-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -153,6 +153,12 @@ def test_scratch_space_removes_only_its_own_tables(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_is_not_changed():
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    folder = shared_folder(session)
+    assert Path(urlparse(folder).path).is_dir() and shared_folder(session) == folder and not session.conf
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
