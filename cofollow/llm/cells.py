@@ -5,6 +5,10 @@ half-way between the two pivots, so at least one of them is within half their di
 therefore also visits the cells whose plane is that near, and every close pair meets in the home of one of the two.
 The pivots decide only how much work is saved, never which pairs meet.
 
+Pivots drawn from one crowd of near copies are merged into their centre, so that the crowd is one cell. Its core is
+what lies within half the threshold's angle of that centre. By the triangle inequality all of a core's pairs are close,
+and none of them has to be compared.
+
 Directions are rounded to whole numbers, whose products are exact in any order. So every task on every machine
 reaches the same verdict on a visit, and can tell whether a pair meets elsewhere too.
 """
@@ -16,20 +20,30 @@ import numpy as np
 
 _GRID = 2**16
 _ROUNDING = 1e-12
+# So many pivots look for their like. A crowd of 1% of all vectors escapes them once in 30,000 times.
+_SCOUTS = 1024
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The rounded pivots, one for each cell, and how near a cell's plane a visitor has to be."""
+    """The rounded pivots, the cosine with each from which a vector is in its core, and how near a plane to visit."""
 
     pivots: np.ndarray
+    core_cosines: np.ndarray
     reach: float
 
     @classmethod
     def around(cls, pivots: np.ndarray, min_cosine: float) -> "Cells":
         """Cells in which all pairs of at least that cosine meet. The pivots must be finite and not zero."""
         grid_error = math.sqrt(pivots.shape[1]) / _GRID
-        return cls(_on_grid(pivots), math.sqrt(2 - 2 * min_cosine) / 2 + 2 * grid_error)
+        centres, is_crowd = _merge_crowds(_on_grid(pivots), min_cosine)
+        core_angle = math.acos(max(min_cosine, -1)) / 2 - 2 * grid_error
+        core_cosines = np.where(is_crowd & (core_angle > 0), math.cos(core_angle), np.inf)
+        return cls(centres, core_cosines, math.sqrt(2 - 2 * min_cosine) / 2 + 2 * grid_error)
+
+    def in_core(self, vectors: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """Whether each vector is in the core of its home, and so is close to all others that are."""
+        return np.vecdot(_units(_on_grid(vectors)), _units(self.pivots[homes])) >= self.core_cosines[homes]
 
     def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's home, and for each vector and cell whether it goes there, as it does to its home."""
@@ -48,6 +62,25 @@ class Cells:
         return leads <= self.reach * np.sqrt(2 + _ROUNDING - 2 * between_pivots) + _ROUNDING
 
 
+def _merge_crowds(pivots: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pivots with each scout and those close to it replaced by their centre, and which of them are such centres."""
+    units, centres = _units(pivots), pivots.copy()
+    remains, is_crowd = np.ones(len(pivots), bool), np.zeros(len(pivots), bool)
+    for scout in np.random.default_rng(0).permutation(len(pivots))[:_SCOUTS]:
+        if remains[scout]:
+            # Directions on one side of a plane cannot cancel out.
+            crowd = remains & ~is_crowd & (units @ units[scout] >= max(min_cosine, 0))
+            if crowd.sum() > 1:
+                centres[scout] = _on_grid(units[crowd].sum(axis=0, keepdims=True))[0]
+                remains[crowd] = False
+                remains[scout] = is_crowd[scout] = True
+    return centres[remains], is_crowd[remains]
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _on_grid(vectors: np.ndarray) -> np.ndarray:
     return np.rint(vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True) * _GRID)
 

@@ -1,54 +1,29 @@
 """Finding and removing passages of benchmark items, with a suffix automaton of the items.
 
-Every document streams through the automaton once, in the task that reads it; the corpus is never shuffled. A
-benchmark of up to ``shard_bytes`` is sent along with the tasks. A larger one is written to the shared folder in
-shards of about that size, which a task indexes one after the other. The results are the same either way.
+Every document streams through the automaton in the task that reads it; the corpus is never shuffled. A benchmark of up
+to ``shard_bytes`` is one automaton. Of a larger one, a task indexes just the items that may occur in its batch of
+documents, at most about ``shard_bytes`` at a time.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
 """
 
-import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import lru_cache, partial
-from urllib.parse import unquote
 
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.llm.benchmark_items import WORD, CarriedItems, Item, Limits, StoredItems, distribute, words_of
 from cofollow.llm.columns import unused_name, with_edited_text
 from cofollow.llm.spans import Span, merged, replaced
 from cofollow.llm.suffix_automaton import SuffixAutomaton
-from cofollow.llm.tasks import open_store, per_batch, whole_bytes
-from cofollow.scaling.scratch import materialize, materialize_with
+from cofollow.llm.tasks import per_batch, whole_bytes
 
 # An automaton takes about a hundred times the memory of its items.
 SHARD_BYTES = 2**21
 MAX_HIT_SHARE = 0.5
 
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(bytes([byte])) else ord(" ") for byte in range(256)).lower()
-
-# The ids and texts of some items, or the location of a Parquet file of them.
-Shard = tuple[tuple[str | None, bytes], ...] | str
-
-
-@dataclass(frozen=True)
-class Limits:
-    """A run of words shared with an item is a leak once it has ``length`` words or is ``coverage`` of the item."""
-
-    length: int = 10
-    coverage: float = 1.0
-
-    def __post_init__(self):
-        if self.length < 1 or not 0 < self.coverage <= 1:
-            raise ValueError("length must be at least 1, and coverage above 0 and at most 1")
-
-    def window(self, item_words: int) -> int:
-        """The fewest consecutive words of such an item that are a leak."""
-        return max(1, min(self.length, math.ceil(round(self.coverage * item_words, 9))))
+Items = CarriedItems | StoredItems
 
 
 def find_contamination(
@@ -61,7 +36,7 @@ def find_contamination(
     a null id matches but is not listed.
     """
     report = per_batch(
-        partial(_report, _shards(benchmark, shard_bytes), limits),
+        partial(_report, distribute(benchmark, limits, shard_bytes), limits),
         whole_bytes(),
         "n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>",
     )
@@ -80,69 +55,52 @@ def remove_contamination(
     Cutting is repeated until the words that it brings together form no new leak. A document that loses more than
     ``max_hit_share`` of its words goes entirely. Clean texts, null ones included, stay exactly as they are.
     """
-    cut = per_batch(partial(_cut, _shards(benchmark, shard_bytes), limits), whole_bytes(), "text STRING, lost DOUBLE")
+    items = distribute(benchmark, limits, shard_bytes)
+    cut = per_batch(partial(_cut, items, limits), whole_bytes(), "text STRING, lost DOUBLE")
     name = unused_name(docs, "cut")
     # Exploding a single value keeps the planner from running the scan once for the filter and again for the text.
     scanned = docs.withColumn(name, F.explode(F.array(cut))).where(F.col(name)["lost"] <= max_hit_share)
     return with_edited_text(scanned, F.col(name)["text"]).drop(name)
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> list[Shard]:
-    items, seen = materialize_with(
-        benchmark.select(F.col("item_id").cast("string"), whole_bytes().alias("text")).where("length(text) > 0"),
-        n_bytes="coalesce(sum(length(text) + coalesce(octet_length(item_id), 0)), 0)",
-    )
-    if seen["n_bytes"] <= shard_bytes:
-        return [tuple((item_id, bytes(text)) for item_id, text in items.collect())]
-    shards = materialize(items.distinct().repartition(math.ceil(seen["n_bytes"] / shard_bytes)))
-    return [unquote(location) for location in shards.inputFiles()]
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
 @lru_cache(maxsize=1)
-def _automaton(shard: Shard, limits: Limits) -> SuffixAutomaton:
-    if isinstance(shard, str):
-        system, path = open_store(shard)
-        shard = tuple((item["item_id"], item["text"]) for item in pq.read_table(path, filesystem=system).to_pylist())
-    items = ((item_id, _words(text)) for item_id, text in shard)
+def _automaton(shard: tuple[Item, ...], limits: Limits) -> SuffixAutomaton:
+    items = ((item_id, words_of(text)) for item_id, text in shard)
     return SuffixAutomaton((item_id, words, limits.window(len(words))) for item_id, words in items)
 
 
-def _scan(shards: list[Shard], limits: Limits, texts: list[bytes]) -> list[tuple[int, list[Span], set]]:
-    """Each text's number of words, leaked stretches and leaked items."""
+def _scan(items: Items, limits: Limits, texts: list[bytes]) -> list[tuple[int, list[Span], set]]:
+    """Each text's number of words, leaked stretches and the ids of its leaked items."""
     results = [(0, [], set())] * len(texts)
-    for shard in shards:
+    for shard in items.shards_for(texts):
         automaton = _automaton(shard, limits)
         for position, text in enumerate(texts):
-            words = _words(text)
-            spans, items = automaton.find(words)
-            _, earlier_spans, earlier_items = results[position]
-            results[position] = (len(words), merged(spans + earlier_spans), items | earlier_items)
+            words = words_of(text)
+            spans, ids = automaton.find(words)
+            _, earlier_spans, earlier_ids = results[position]
+            results[position] = (len(words), merged(spans + earlier_spans), ids | earlier_ids)
     return results
 
 
-def _report(shards: list[Shard], limits: Limits, texts: list[bytes]) -> Iterator[tuple]:
-    for n_words, spans, items in _scan(shards, limits, texts):
-        yield n_words, sum(end - start for start, end in spans), sorted(items - {None}), spans
+def _report(items: Items, limits: Limits, texts: list[bytes]) -> Iterator[tuple]:
+    for n_words, spans, ids in _scan(items, limits, texts):
+        yield n_words, sum(end - start for start, end in spans), sorted(ids - {None}), spans
 
 
-def _cut(shards: list[Shard], limits: Limits, texts: list[bytes]) -> Iterator[tuple[str | None, float]]:
+def _cut(items: Items, limits: Limits, texts: list[bytes]) -> Iterator[tuple[str | None, float]]:
     """What remains of each text, or None if it is clean, and the share of its words that it lost."""
     remains, suspects = {}, dict(enumerate(texts))
     while suspects:
-        scans = zip(suspects.items(), _scan(shards, limits, list(suspects.values())), strict=True)
+        scans = zip(suspects.items(), _scan(items, limits, list(suspects.values())), strict=True)
         suspects = {position: _without(text, spans) for (position, text), (_, spans, _) in scans if spans}
         remains |= suspects
     for position, text in enumerate(texts):
         if position in remains:
-            yield remains[position].decode(), 1 - len(_words(remains[position])) / len(_words(text))
+            yield remains[position].decode(), 1 - len(words_of(remains[position])) / len(words_of(text))
         else:
             yield None, 0.0
 
 
 def _without(text: bytes, word_spans: list[Span]) -> bytes:
-    places = [word.span() for word in _WORD.finditer(text)]
+    places = [word.span() for word in WORD.finditer(text)]
     return replaced(text, [(places[start][0], places[end - 1][1]) for start, end in word_spans], b" ")

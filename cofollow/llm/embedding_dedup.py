@@ -4,8 +4,9 @@ The distinct vectors of one label and length form a pool. A large pool is cut in
 pairs by geometry, and a large cell into tiles. A task holds one tile and streams that tile's visitors past it,
 multiplying their 8-bit codes and judging only the pairs that may reach the threshold in double precision.
 
-A tile with many visitors receives them in several shifts, so no task's work grows with a label or a crowd of near
-copies. What leaves a task is linear in what entered it: a count of links for each vector, and a spanning forest.
+The links within the core of a crowd of near copies are certain, so one aggregation counts them. A tile with many
+visitors receives them in several shifts, so no task's work grows with a label or a crowd. What leaves a task is linear
+in what entered it: a count of links for each vector, and a spanning forest.
 """
 
 import math
@@ -100,26 +101,35 @@ def _find_links(nodes: DataFrame, min_cosine: float, tile_rows: int) -> DataFram
         n_large=f"count_if({large})",
     )
     vectors = sized.join(pools, ["label", "dimensions"])
+    members = vectors.select("pool", "node", "copies", "embedding")
     if not seen["n_large"]:
-        cells = {}
-        placed = vectors.selectExpr("pool", "node", "copies", "embedding", "0L AS home", "array(0L) AS cells")
-    else:
-        cells = _draw_cells(vectors.where(large), pools.where(large), min_cosine, tile_rows)
-        kind = nodes.schema["embedding"].dataType.simpleString()
-        columns = f"pool BIGINT, node BIGINT, copies BIGINT, embedding {kind}, home BIGINT, cells ARRAY<BIGINT>"
-        placed, seen = materialize_with(
-            map_batches(
-                vectors.select("pool", "node", "copies", "embedding").sortWithinPartitions("pool"),
-                partial(_place, cells),
-                columns,
-            ),
-            n_rows="sum(size(cells))",
-        )
-    tasks = task_count(nodes.sparkSession, seen["n_rows"], TILE_ROWS, 8 * _TILES_PER_SHIFT * TILE_ROWS)
+        placed = members.selectExpr("*", "0L AS home", "false AS in_core", "array(0L) AS cells")
+        return _compared_links(placed, seen["n_rows"], {}, min_cosine, tile_rows)
+
+    cells = _draw_cells(vectors.where(large), pools.where(large), min_cosine, tile_rows)
+    own_columns = ", ".join(f"{name} {kind}" for name, kind in members.dtypes)
+    columns = f"{own_columns}, home BIGINT, in_core BOOLEAN, cells ARRAY<BIGINT>"
+    placed, seen = materialize_with(
+        map_batches(members.sortWithinPartitions("pool"), partial(_place, cells), columns), n_rows="sum(size(cells))"
+    )
+    return _compared_links(placed, seen["n_rows"], cells, min_cosine, tile_rows).union(_core_links(placed))
+
+
+def _compared_links(
+    placed: DataFrame, n_arrivals: int, cells: dict[int, Cells], min_cosine: float, tile_rows: int
+) -> DataFrame:
+    tasks = task_count(placed.sparkSession, n_arrivals, TILE_ROWS, 8 * _TILES_PER_SHIFT * TILE_ROWS)
     meetings = _meetings(placed, tile_rows).repartition(tasks, *_MEETING).sortWithinPartitions(*_MEETING, "visiting")
     return map_batches(meetings, partial(_compare, min_cosine, cells), "node BIGINT, links BIGINT, root BIGINT")
 
 
+def _core_links(placed: DataFrame) -> DataFrame:
+    """Each member of a core links with all the others."""
+    members = placed.where("in_core").select("pool", "home", "node", "copies")
+    cores = members.groupBy("pool", "home").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return attach(members, cores, ["pool", "home"]).selectExpr("node", "total - copies AS links", "root")
+
+
 def _draw_cells(vectors: DataFrame, pools: DataFrame, min_cosine: float, tile_rows: int) -> dict[int, Cells]:
     """The cells of each pool, around a bounded sample of its vectors. A pool that gets no pivot stays one cell."""
     n_vectors, longest = pools.agg(F.sum("n_vectors"), F.max("dimensions")).first()
@@ -134,24 +144,29 @@ def _meetings(placed: DataFrame, tile_rows: int) -> DataFrame:
     """Each vector once for every meeting that it attends, as a member of the tile or else ``visiting``.
 
     A visitor from another cell meets all tiles of the cell. Of two tiles of one cell exactly one visits the other,
-    by a rule that gives all equally many visitors.
+    by a rule that gives all equally many visitors. A core has tiles of its own, with negative numbers. All other
+    vectors visit those, and their members visit nobody at home.
     """
-    arrivals = placed.withColumn("cell", F.explode("cells")).drop("cells")
-    crowded = arrivals.groupBy("pool", "cell").agg(
-        F.expr(f"ceil(count_if(home = cell) / {tile_rows:d}) AS n_tiles"),
-        F.expr(f"ceil(count(*) / {_TILES_PER_SHIFT * tile_rows:d}) AS n_shifts"),
+    arrivals = placed.withColumn("cell", F.explode("cells")).withColumn("in_core", F.expr("in_core AND home = cell"))
+    counts = arrivals.groupBy("pool", "cell").agg(
+        F.expr(f"ceil(count_if(home = cell AND NOT in_core) / {tile_rows:d}) AS n_tiles"),
+        F.expr(f"ceil(count_if(in_core) / {tile_rows:d}) AS n_core_tiles"),
+        F.expr(f"ceil(count_if(NOT in_core) / {_TILES_PER_SHIFT * tile_rows:d}) AS n_shifts"),
     )
+    crowded = materialize(counts.where("n_tiles > 1 OR n_core_tiles > 0 OR n_shifts > 1"))
+    draw = "xxhash64('tile', node)"
     as_member = """transform(IF(home = cell, sequence(0L, n_shifts - 1), array()),
         shift -> named_struct('tile', own_tile, 'shift', shift, 'visiting', 0))"""
     as_visitor = """transform(
-        filter(sequence(0L, n_tiles - 1),
-            tile -> home != cell OR tile != own_tile AND (tile < own_tile) = ((tile + own_tile) % 2 = 0)),
+        filter(IF(in_core, array(), sequence(-n_core_tiles, n_tiles - 1)),
+            tile -> home != cell OR tile < 0 OR tile != own_tile AND (tile < own_tile) = ((tile + own_tile) % 2 = 0)),
         tile -> named_struct('tile', tile, 'shift', own_shift, 'visiting', 1))"""
     return (
-        arrivals.join(materialize(crowded.where("n_tiles > 1 OR n_shifts > 1")), ["pool", "cell"], "left")
+        arrivals.join(crowded, ["pool", "cell"], "left")
         .withColumn("n_tiles", F.expr("greatest(n_tiles, 1L)"))
+        .withColumn("n_core_tiles", F.expr("coalesce(n_core_tiles, 0L)"))
         .withColumn("n_shifts", F.expr("greatest(n_shifts, 1L)"))
-        .withColumn("own_tile", F.expr("pmod(xxhash64('tile', node), n_tiles)"))
+        .withColumn("own_tile", F.expr(f"IF(in_core, -1 - pmod({draw}, n_core_tiles), pmod({draw}, n_tiles))"))
         .withColumn("own_shift", F.expr("pmod(xxhash64('shift', node), n_shifts)"))
         .selectExpr("pool", "cell", f"inline(concat({as_member}, {as_visitor}))", "node", "copies", "home", "embedding")
     )
@@ -175,10 +190,12 @@ def _place(cells: dict[int, Cells], batches: Batches):
         at_once = max(1, _VALUES_AT_ONCE // len(cells[pool].pivots)) if pool in cells else len(run)
         for rows in (run.slice(start, at_once) for start in range(0, len(run), at_once)):
             homes, goes = np.zeros(len(rows), np.int64), np.ones((len(rows), 1), bool)
+            in_core = np.zeros(len(rows), bool)
             if pool in cells:
                 homes, goes = cells[pool].place(_matrix(rows))
+                in_core = cells[pool].in_core(_matrix(rows), homes)
             offsets = np.cumulative_sum(goes.sum(axis=1), dtype=np.int32, include_initial=True)
-            places = {"home": homes, "cells": pa.ListArray.from_arrays(offsets, goes.nonzero()[1])}
+            places = {"home": homes, "in_core": in_core, "cells": pa.ListArray.from_arrays(offsets, goes.nonzero()[1])}
             yield {name: rows[name] for name in rows.column_names} | places
 
 
@@ -197,10 +214,10 @@ class _Tile:
 def _compare(min_cosine: float, cells: dict[int, Cells], batches: Batches):
     held, hosts = None, None
     for (*meeting, visiting), runs in groupby(_runs(batches, [*_MEETING, "visiting"]), key=lambda run: run[0]):
-        pool, _, _, shift = meeting
+        pool, _, tile, shift = meeting
         if not visiting:
             held, hosts = meeting, _Tile.of(pa.concat_batches([rows for _, rows in runs]))
-            if shift == 0:
+            if shift == 0 and tile >= 0:
                 yield _tally(hosts, hosts, hosts.quantised.close_pairs(hosts.quantised, min_cosine))
         elif meeting == held:
             for visitors in (_Tile.of(rows) for _, rows in runs):

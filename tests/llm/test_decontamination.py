@@ -2,7 +2,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cofollow.llm.decontamination import Limits, find_contamination, remove_contamination
+from cofollow.llm.benchmark_items import Limits, distribute
+from cofollow.llm.decontamination import find_contamination, remove_contamination
 from cofollow.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.rows import TABLES, by_id, documents, prose
 
@@ -47,6 +48,24 @@ def test_hits_are_counted_whether_or_not_the_benchmark_is_sharded(spark, shard_b
     ]
 
 
+def test_a_task_indexes_only_the_items_that_may_occur_in_its_texts(spark):
+    unrelated = [(number, prose(number, 3 + number % 30)) for number in range(100, 400)]
+    items = distribute(spark.createDataFrame(ITEMS + unrelated, TABLES["benchmark"]), Limits(), shard_bytes=60)
+    shards = list(items.shards_for([b"", LONG.upper().encode(), b"with no id"]))
+    assert len(shards) > 1 and {item_id for shard in shards for item_id, _ in shard} == {"10", "9", None}
+    assert list(items.shards_for([b"nothing known"])) == list(items.shards_for([b""])) == [()]
+
+
+@pytest.mark.parametrize("limits", [Limits(), Limits(6, 0.5)])
+def test_a_stored_benchmark_gives_the_same_reports_as_a_carried_one(spark, limits):
+    items = [(number, prose(number, number % 25)) for number in range(200)]
+    quotes = (" ".join(text.split()[number % 3 : 14]) for number, text in items)
+    docs = documents(spark, [f"{prose(-number, 20)} {quote}" for number, quote in enumerate(quotes, 1000)])
+    benchmark = spark.createDataFrame(items, TABLES["benchmark"])
+    carried, stored = (by_id(find_contamination(docs, benchmark, limits, size)) for size in (10**6, 500))
+    assert stored == carried and sum(row.n_hit > 0 for row in stored.values()) > 100
+
+
 @pytest.mark.parametrize("shard_bytes", [10_000, 60])
 def test_removal_leaves_no_leak_and_touches_nothing_else(spark, shard_bytes):
     filler = prose(2, 30)

@@ -63,7 +63,41 @@ def test_every_close_pair_meets_in_the_home_of_one_of_the_two(dimensions, min_co
     assert meets[cosines(vectors) >= min_cosine].all()
     for home in np.unique(homes):
         scaled = QuantisedVectors.of(vectors[homes == home]).vectors
-        assert np.array_equal(cells.visits(scaled, home, np.arange(42)), goes[homes == home])
+        assert np.array_equal(cells.visits(scaled, home, np.arange(len(cells.pivots))), goes[homes == home])
+
+
+@pytest.mark.parametrize(("dimensions", "min_cosine"), [(2, 0.98), (3, 0.999), (64, 0.98), (4, -0.5)])
+def test_all_pairs_of_a_core_are_close(dimensions, min_cosine):
+    chance = np.random.default_rng(dimensions)
+    spreads = chance.uniform(0, np.arccos(min_cosine), (1000, 1))
+    vectors = 1 + spreads * chance.normal(size=(1000, dimensions))
+    cells = Cells.around(vectors[:30], min_cosine)
+    homes, _ = cells.place(vectors)
+    in_core = cells.in_core(vectors, homes)
+    assert len(cells.pivots) < 30 and 100 < in_core.sum() < 1000
+    assert cosines(vectors)[np.outer(in_core, in_core) & (homes[:, None] == homes)].min() >= min_cosine
+
+
+def test_crowds_that_overlap_and_fray_equal_brute_force(spark):
+    chance = np.random.default_rng(7)
+    centres = (1 + 0.12 * chance.normal(size=(3, 12)))[np.arange(700) % 3]
+    vectors = centres + chance.exponential(0.06, (700, 1)) * chance.normal(size=centres.shape)
+    vectors = np.vstack([vectors, vectors[::11]]).astype(np.float32).astype(np.float64)
+    assert_equals_brute_force(spark, vectors, np.zeros(len(vectors), int), tile_rows=40)
+
+
+def test_a_tight_crowd_is_shuffled_about_once(spark, monkeypatch):
+    meetings, attendances = embedding_dedup._meetings, []
+
+    def counted(placed, tile_rows):
+        rows = meetings(placed, tile_rows)
+        attendances.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(embedding_dedup, "_meetings", counted)
+    vectors = (1 + np.random.default_rng(3).normal(scale=0.04, size=(600, 32))).astype(np.float32).astype(np.float64)
+    assert_equals_brute_force(spark, vectors, np.zeros(600, int), tile_rows=20)
+    assert attendances[0] < 2 * 600
 
 
 def test_cells_rule_out_most_pairs_of_scattered_vectors():
