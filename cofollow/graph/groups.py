@@ -17,14 +17,15 @@ def connected_components(pairs: DataFrame, name: str = "component") -> DataFrame
 
     Each step merges every node into the neighbour with the smallest hash (Boegeholz et al., "In-database
     connected component analysis", 2020). The graph shrinks by a constant factor each time, so even
-    a long chain takes only logarithmically many steps.
+    a long chain takes only logarithmically many steps. In every other step a node may not choose
+    itself, so that all leaves of a hub merge at once and a star of any size takes two steps.
     """
     steps, merges = IterationState(), []
     pairs, left = steps.advance_with(pairs.select("a", "b"), size="count(*)")
     while left["size"]:
-        drawn = both_ways(pairs).selectExpr(
-            "a AS uid", f"least({_lot('a', len(merges))}, {_lot('b', len(merges))}) AS lot"
-        )
+        own, neighbour = (_lot(end, len(merges)) for end in ("a", "b"))
+        lot = f"least({own}, {neighbour})" if len(merges) % 2 else neighbour
+        drawn = both_ways(pairs).selectExpr("a AS uid", f"{lot} AS lot")
         leaders = materialize(drawn.groupBy("uid").agg(F.expr("min(lot).node AS leader")))
         merges.append(leaders)
         moved = pairs.join(leaders.toDF("a", "x"), "a").join(leaders.toDF("b", "y"), "b").where("x != y")

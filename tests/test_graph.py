@@ -86,6 +86,15 @@ def test_long_chain_is_one_component(spark):
     assert rows_of(components) == sorted([(uid, "0000", 2000) for uid in chain] + [("10", "10", 2), ("9", "10", 2)])
 
 
+def test_a_star_of_any_size_merges_in_two_steps(spark, monkeypatch):
+    steps, both_ways = [], groups.both_ways
+    monkeypatch.setattr(groups, "both_ways", lambda pairs: steps.append(pairs) or both_ways(pairs))
+    pairs = [*(("hub", f"leaf{number}") for number in range(5000)), ("x", "y"), ("z", "z")]
+    sizes = groups.connected_components(frame(spark, pairs, PAIRS)).groupBy("component", "component_size").count()
+    assert rows_of(sizes) == [("hub", 5001, 5001), ("x", 2, 2), ("z", 1, 1)]
+    assert len(steps) == 2
+
+
 def test_cores_equal_peeling(spark, mixed_pairs):
     assert rows_of(cores.core_numbers(frame(spark, mixed_pairs, PAIRS))) == peeled_cores(mixed_pairs)
 
