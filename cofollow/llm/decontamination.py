@@ -33,7 +33,8 @@ def find_contamination(
 
     ``spans`` are the leaked stretches as word positions, end exclusive, and ``n_hit`` is their length. ``item_ids``
     are the distinct ids of the leaked items, as sorted strings. An item without words matches nothing, and one with
-    a null id matches but is not listed.
+    a null id matches but is not listed. An empty benchmark hits nothing. A null text has no words, and a long one is
+    scanned whole. Every row gets one result, null and repeated ids included, and other columns are ignored.
     """
     report = per_batch(
         partial(_report, distribute(benchmark, limits, shard_bytes), limits),

@@ -48,7 +48,8 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = MIN_COSINE, tile
     Two rows link if their labels are equal and their cosine is at least ``min_cosine``. ``n_links`` counts the other
     rows linked directly, repeats included, and ``component_id`` is the smallest id that links lead to. Nothing links
     with a null label, a vector of another length, or one that is null, empty, zero or has a null or non-finite
-    component. A row with a null id links like any other, but never names a component and is not kept.
+    component. A row with a null id links like any other, but never names a component and is not kept. An empty table
+    gives no rows, and other columns are ignored.
     """
     if min_cosine > 1:
         raise ValueError("min_cosine must not exceed 1")

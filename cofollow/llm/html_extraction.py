@@ -71,7 +71,11 @@ def learn_token_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
-    """``page_id, url, text`` for each page. The text is empty if the ``html`` is null or holds no article."""
+    """``page_id, url, text`` for each page. The text is empty if the ``html`` is null or holds no article.
+
+    Pages of any length are read whole, and of two equally good stretches the earlier wins. Every row gets one result,
+    with its id and URL as they came, null or repeated. Other columns are ignored.
+    """
     text = per_value(lambda html: main_text(html, weights), whole_text("html"), "STRING")
     return pages.select("page_id", "url", text.alias("text"))
 

@@ -70,7 +70,8 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """``doc_id, lang_pred, score``: the nearest language and its cosine, raised to 0 if negative.
 
     A tie goes to the first language. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if no language was learned.
+    if no language was learned. Texts of any length are profiled whole. Every row gets one result, null and repeated
+    ids included, and other columns are ignored.
     """
     guess = per_batch(partial(_classify, prototypes), whole_text(), "lang_pred STRING, score DOUBLE")
     return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")

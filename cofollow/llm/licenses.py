@@ -56,6 +56,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     ``licenses`` are the sorted, distinct SPDX names; a family without a version stands for a notice that gives none.
     ``category`` is the most demanding of theirs. Without a licence it is ``unknown`` if legal sentences fit no rule,
     and otherwise ``none``, as for a null or empty text. ``sentences`` are the identifiers found, in order.
+    Texts of any length are read whole, and of two rules that fit at one place the first wins. Every row gets one
+    result, null and repeated ids included, and other columns are ignored.
     """
     scan = per_value(recognise, whole_text(), "licenses ARRAY<STRING>, category STRING, sentences ARRAY<STRING>")
     return docs.select("doc_id", scan.alias("scan")).select("doc_id", "scan.*")

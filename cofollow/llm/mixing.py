@@ -97,6 +97,7 @@ def balance_sources(
     The sources share ``budget`` times all tokens by weight. A target stops at ``max_copies`` times its source's size,
     and the excess is shared again. Null is a source like any other, and one without a positive weight gets nothing.
     After rounding, a source misses its target by at most half a document, counting equal rows as one document.
+    A source that is weighted twice has the larger weight. Without documents the mix has no sources.
     """
     if max_copies < 1 or budget < 0:
         raise ValueError("max_copies must be at least 1, and budget must not be negative")

@@ -75,7 +75,8 @@ def learn_quality_filter(
     keeping a bad one costs ``pass_mark`` and losing a good one the rest of 1. Ties are never split: where the
     quantile falls among equal strengths, all of them stay. A document with several labels has that of their
     majority, or none. Null labels and those of absent documents are ignored. Without both good and bad labels
-    nothing is learned, and every document is accepted.
+    nothing is learned, and every document is accepted. A null text scores like an empty one, and a long one is read
+    whole. Every row gets one score, null and repeated ids included, and other columns are ignored.
     """
     verdicts = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("mean"))
     verdicts = verdicts.where("mean != 0.5").selectExpr("doc_id", "mean > 0.5 AS good")

@@ -69,7 +69,8 @@ def find_secrets(docs: DataFrame, vocabulary: Vocabulary, max_ratio: float = MAX
     - ``random``: any other run of 16 or more key characters that is no known digest or identifier and has at most
       ``max_ratio`` characters per token.
 
-    Findings of one kind never overlap. Those of different kinds may.
+    Findings of one kind never overlap. Those of different kinds may. Texts of any length are scanned whole. Every row
+    gets one result, null and repeated ids included, and other columns are ignored.
     """
 
     def scan(texts: list[str]) -> Iterator[list[Finding]]:

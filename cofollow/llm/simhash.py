@@ -48,7 +48,8 @@ def simhash_groups(
     """``doc_id, fingerprint, component_id``: the smallest id that a chain of close fingerprints leads to.
 
     Null and empty texts share fingerprint 0, which links like any other. Null ids link too, but never name a
-    component; one that has no other ids is null.
+    component; one that has no other ids is null. Texts of any length are hashed whole, and a tied vote gives a 0 bit.
+    Every row gets one result, repeats included, and other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", _fingerprint(shingle_words)))
     placed = _components(prints, "doc_id", max_distance, max_subtree)

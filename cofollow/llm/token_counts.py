@@ -100,7 +100,8 @@ def export_and_count_tokens(
 ) -> DataFrame:
     """Export the documents as token files, and return ``doc_id, n_tokens, path, first_token`` as read from those.
 
-    A null or empty text has 0 tokens. The name of a special token inside a text is ordinary text.
+    A null or empty text has 0 tokens. The name of a special token inside a text is ordinary text. Texts of any length
+    are encoded whole. Every row gets one result, null and repeated ids included, and other columns are ignored.
     """
     manifest = write_token_files(docs, folder, vocabulary)
     counts = scan_token_files(manifest, TokenFormat.of(vocabulary), block_tokens)

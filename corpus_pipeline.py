@@ -18,27 +18,39 @@ from cofollow.scaling.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality ranker rejects. Without both good and bad labels, all stay."""
+    """Drop the documents that the quality ranker rejects. Without both good and bad labels, all stay.
+
+    Only the whole text is judged, null like empty, so repeated rows and tied scores share one verdict.
+    """
     return learn_quality_filter(docs, training_labels(spark, sf_dir)).keep_accepted(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the one row with the smallest id of each group of near duplicates. Texts without words are one group."""
+    """Keep the one row with the smallest id of each group of near duplicates. Texts without words are one group.
+
+    A null id loses to any other, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop the documents that consist mostly of them."""
+    """Cut out passages of the benchmark, and drop the documents that consist mostly of them.
+
+    Null, empty and clean texts stay as they are, and repeated rows fare alike.
+    """
     return remove_contamination(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder. No document is dropped."""
+    """Replace every secret by a placeholder. No document is dropped, and null and empty texts stay as they are."""
     return redact_secrets(docs, Vocabulary.read())
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of the words, and number the copies."""
+    """Repeat or leave out documents so that each source has its share of the words, and number the copies.
+
+    Null is a source of its own. A text without words gets no copy, and repeated rows get equally many.
+    """
     sizes = measure(docs, word_count())
     return balance_sources(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS)).repeat_documents(docs, word_count())
 

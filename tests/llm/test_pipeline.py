@@ -1,11 +1,58 @@
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from cofollow.llm.corpus import read_table
 from cofollow.scaling.scratch import materialize
-from tests.llm.rows import prose, write_corpus
+from tests.llm.rows import CLASHING, ODD, prose, write_corpus
 
 ITEM = prose("item", 25)
 # A made-up credential.
 SECRET = "0f1e2d3c4b5a69788796a5b4c3d2e1f0"
+ODD_ROWS = Counter(row[:2] for row in ODD["documents"])
+
+
+@pytest.fixture
+def on_odd_rows(spark, odd_corpus):
+    """A function that gives one stage the odd documents, and counts the ids and texts that come out."""
+
+    def apply(stage):
+        rows = stage(spark, read_table(spark, odd_corpus, "documents"), odd_corpus).collect()
+        assert {row[name] for row in rows for name in CLASHING} == {"theirs"}
+        return Counter((row.doc_id, row.text) for row in rows)
+
+    return apply
+
+
+def test_the_quality_stage_gives_equal_texts_one_verdict(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.filter_quality)
+    accepted = {text or "" for _, text in kept}
+    assert prose(2, 50) in accepted and "$ $ $ $ $" not in accepted
+    assert kept == {row: copies for row, copies in ODD_ROWS.items() if (row[1] or "") in accepted}
+
+
+def test_the_duplicate_stage_keeps_one_of_repeated_rows_and_of_wordless_texts(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.deduplicate)
+    assert Counter(key for key, _ in kept.elements()) == Counter([0, 1, 4, 5, 6, 8, 20, None])
+    assert kept <= ODD_ROWS and (None, prose(4, 30)) in kept
+
+
+def test_the_decontamination_stage_edits_only_leaking_rows(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.decontaminate)
+    edited = sorted((key, len(text.replace(".", "").split())) for key, text in (kept - ODD_ROWS).elements())
+    assert kept.total() == ODD_ROWS.total() and edited == [(6, 38), (7, 38), (20, 26), (20, 26)]
+
+
+def test_the_secret_stage_edits_only_rows_with_a_secret(on_odd_rows):
+    kept = on_odd_rows(corpus_pipeline.redact)
+    assert kept.total() == ODD_ROWS.total() and kept - ODD_ROWS == {(0, "password=[SECRET]"): 1}
+
+
+def test_the_mixing_stage_repeats_a_small_null_source_and_no_wordless_text(on_odd_rows):
+    mixed = on_odd_rows(corpus_pipeline.mix)
+    assert mixed[20, prose(3, 30)] == 6
+    assert all(text.strip() and copies <= 3 * ODD_ROWS[key, text] for (key, text), copies in mixed.items())
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):

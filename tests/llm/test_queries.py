@@ -9,26 +9,9 @@ from cofollow.llm import __main__ as command_line
 from cofollow.llm import queries, statements
 from cofollow.llm.corpus import read_table
 from cofollow.llm.queries import QUERIES
-from tests.llm.rows import TABLES, by_id, prose, write_corpus
-
-# The password is made up.
-TEXTS = ["password=0123456789abcdef", None, "", " \n", "\0😀", prose(1, 40_000), prose(2, 50), prose(2, 50), "$ $ $ $ $"]
-ODD = {
-    "documents": [
-        *((number, text, "en", "web", None) for number, text in enumerate(TEXTS)),
-        *[(20, prose(3, 30), None, None, 1), (None, prose(4, 30), "de", "web", 1), (None,) * 5] * 2,
-    ],
-    "labels": [(6, 1), (6, 1), (8, 0), (1, None), (None, 0), (20, 1)],
-    "benchmark": [(1, prose(2, 12)), (1, prose(2, 12)), (2, None), (None, prose(3, 4)), (3, "")],
-    "pages": [(1, None, None), (None, "u", ""), *[(2, "u", "<article>é😀</article>")] * 2],
-    "embeddings": [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (None, [1.0, 0.1], 1), (2, None, None), (3, [None, 1.0], 1)],
-}
-INPUT_OF = {"html_extraction": "pages", "embedding_dedup": "embeddings"}
-
+from tests.llm.rows import ODD, TABLES, by_id, write_corpus
 
-@pytest.fixture(scope="module")
-def odd_corpus(spark, tmp_path_factory):
-    return write_corpus(spark, tmp_path_factory.mktemp("odd-corpus"), **ODD)
+INPUT_OF = {"html_extraction": "pages", "embedding_dedup": "embeddings"}
 
 
 @pytest.fixture(scope="module")
