@@ -1,20 +1,18 @@
 """Running Python over Arrow batches on the executors."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-Batches = Iterator[pa.RecordBatch]
+from cofollow.scaling.workers import make_importable
 
-_IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
+Batches = Iterator[pa.RecordBatch]
 
 
 def whole_text(name: str = "text") -> Column:
@@ -29,7 +27,7 @@ def whole_bytes(name: str = "text") -> Column:
 
 def per_batch(function: Callable[[list], Iterable], values: Column, result_type: str) -> Column:
     """Apply a function that turns a list of the column's values into as many results."""
-    _make_importable()
+    make_importable()
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -46,7 +44,7 @@ def per_value(function: Callable[[Any], Any], values: Column, result_type: str)
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[dict]], columns: str) -> DataFrame:
     """Apply to each partition a function that yields tables as dictionaries of equally long columns."""
-    _make_importable()
+    make_importable()
     schema = pa.schema(to_arrow_type(DataType.fromDDL(columns)))
     return rows.mapInArrow(lambda batches: (pa.record_batch(table, schema) for table in function(batches)), columns)
 
@@ -59,11 +57,3 @@ def open_store(location: str) -> tuple[FileSystem, str]:
         authority, _, path = path[2:].partition("/")
     system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return system, f"{root.rstrip('/')}/{path.lstrip('/')}"
-
-
-def _make_importable() -> None:
-    """Let workers that share this machine's files import the package without ``--py-files``."""
-    environment = SparkSession.active().sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _IMPORT_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])
