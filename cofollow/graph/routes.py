@@ -1,17 +1,12 @@
 """Sending values along the same edges many times."""
 
-import math
-from collections import defaultdict
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.scaling.skew import task_count
+from cofollow.scaling.skew import piece_counts, task_count
 
 # The fewest and the most edges that are worth a task.
 EDGES_PER_TASK = (20_000, 5_000_000)
-# A sender is a hub if its edges alone would fill this share of a task.
-HUB_SHARE = 0.25
 # Steps of an iteration that run as one plan before their result is stored.
 STEPS_PER_PLAN = 4
 
@@ -21,15 +16,15 @@ _PIECE = ["sender", "piece"]
 class Routes:
     """Edges partitioned and sorted by sender once and cached, so that each step of an iteration moves only values.
 
-    A hub's edges are cut into pieces for different tasks, and its value is copied to each. There can be no more
-    than 1 / ``HUB_SHARE`` hubs per task, which bounds their list. Use it in a ``with`` block, which frees the cache.
+    A hub's edges are cut into pieces for different tasks, and its value is copied to each.
+    Use it in a ``with`` block, which frees the cache.
     """
 
     def __init__(self, edges: DataFrame, sender: str, receiver: str):
         named = edges.withColumnRenamed(sender, "sender").withColumnRenamed(receiver, "uid")
         self.n_edges = named.count()
         tasks = task_count(edges.sparkSession, self.n_edges, *EDGES_PER_TASK)
-        self._pieces = _piece_counts(named, HUB_SHARE * self.n_edges / tasks)
+        self._pieces = piece_counts(named, "sender", self.n_edges / tasks)
         pieces = named.withColumn("piece", F.pmod(F.hash("uid"), self._pieces))
         self._edges = pieces.repartition(tasks, *_PIECE).sortWithinPartitions(_PIECE).persist()
         # The planner knows the layout of a cache only once it is filled, and would otherwise shuffle it again.
@@ -46,11 +41,3 @@ class Routes:
         senders = values.withColumnRenamed("uid", "sender")
         copies = senders.withColumn("piece", F.explode(F.sequence(F.lit(0), self._pieces - 1)))
         return self._edges.join(copies, _PIECE).drop(*_PIECE)
-
-
-def _piece_counts(edges: DataFrame, piece_size: float) -> Column:
-    """Into how many pieces a sender's edges are cut. Powers of two keep the expression short for any number of hubs."""
-    hubs = defaultdict(list)
-    for sender, n_edges in edges.groupBy("sender").count().where(F.col("count") > piece_size).collect():
-        hubs[2 ** math.ceil(math.log2(n_edges / piece_size))].append(sender)
-    return F.coalesce(*(F.when(F.col("sender").isin(senders), pieces) for pieces, senders in hubs.items()), F.lit(1))

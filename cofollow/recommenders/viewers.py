@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.operators.follows import not_yet_followed
+from cofollow.operators.offers import summed_offers
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, Recommender, filter_overlap, top_candidates
 from cofollow.operators.roles import active_fans, candidate_follows, is_active, is_seed, made_by
@@ -12,9 +13,7 @@ from cofollow.scaling.scratch import materialize
 
 def merged_lists(edges: DataFrame, ranked: DataFrame) -> DataFrame:
     """``uid, rec_uid, score, n_sources``: all that the lists of a fan's seeds hold and the fan does not follow."""
-    offered = edges.join(ranked, "uid").groupBy(F.col("fan").alias("uid"), "rec_uid")
-    scored = offered.agg(F.sum("overlap").alias("score"), F.count("*").alias("n_sources"))
-    return not_yet_followed(scored, candidate_follows(edges))
+    return summed_offers(edges, ranked, "overlap", LIST_LENGTH, known=candidate_follows(edges))
 
 
 def recommend_for_viewers(users: DataFrame, follows: DataFrame, since_ms: int, k: int = LIST_LENGTH) -> DataFrame:
