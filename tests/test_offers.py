@@ -27,6 +27,11 @@ def test_the_offers_of_a_star_are_merged_in_bounded_tasks(spark, small_tasks):
     assert counts.total() == 60_000 and max(counts.values()) < 4500
 
 
-@pytest.mark.parametrize("name", ["candidate_exposure"])
+def test_the_offers_to_a_viewer_who_follows_everyone_are_merged_in_bounded_tasks(spark, small_tasks):
+    counts = offers_by_task(spark, "'bot'", "'s' || id")
+    assert counts.total() == 60_000 and max(counts.values()) < 4500
+
+
+@pytest.mark.parametrize("name", ["candidate_exposure", "recommend_for_viewers"])
 def test_small_tasks_change_no_result(spark, odd_archive, small_tasks, name):
     assert_matches_sql(QUERIES[name](spark, odd_archive).toArrow(), odd_archive, sql_of(name))
