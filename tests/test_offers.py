@@ -32,6 +32,6 @@ def test_the_offers_to_a_viewer_who_follows_everyone_are_merged_in_bounded_tasks
     assert counts.total() == 60_000 and max(counts.values()) < 4500
 
 
-@pytest.mark.parametrize("name", ["candidate_exposure", "recommend_for_viewers"])
+@pytest.mark.parametrize("name", ["candidate_exposure", "recommend_for_viewers", "evaluate_recommendations"])
 def test_small_tasks_change_no_result(spark, odd_archive, small_tasks, name):
     assert_matches_sql(QUERIES[name](spark, odd_archive).toArrow(), odd_archive, sql_of(name))
