@@ -1,17 +1,26 @@
 """The full table of overlaps, stored and then kept current from follows and unfollows."""
 
+from typing import ClassVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow import schemas
-from cofollow.operators.overlap import CoFollows
+from cofollow.operators.arrival import position_of
+from cofollow.operators.follows import PAIR
+from cofollow.operators.overlap import CoFollows, overlap_counts
 from cofollow.operators.parsing import parse_follow_events
 from cofollow.operators.recommend import REC_KEY
-from cofollow.operators.roles import MIN_LEVEL, audience_edges, is_active, streamer_roles
+from cofollow.operators.roles import MIN_LEVEL, audience_edges, is_active, made_by, select_seeds, streamer_roles
 from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
 from cofollow.sources.graph import EdgeTable
-from cofollow.storage.tables import KeyedTable
+from cofollow.storage.tables import KeyedTable, bucket_count
+
+# About what a pair takes in the table's files.
+PAIR_BYTES = 8
+# The pairs of more changed paths are too many to broadcast, so looking them up costs more than reading all pairs.
+MAX_PATHS_LOOKED_UP = 250_000
 
 
 def all_overlaps(users: DataFrame, follows: DataFrame, since_ms: int, min_level: int = MIN_LEVEL) -> DataFrame:
@@ -19,11 +28,12 @@ def all_overlaps(users: DataFrame, follows: DataFrame, since_ms: int, min_level:
     return CoFollows.of(audience_edges(users, follows, since_ms, min_level)).overlaps()
 
 
-def overlap_changes(old_edges: DataFrame, changed_edges: DataFrame) -> DataFrame:
-    """``uid, rec_uid, change`` of the pairs whose overlap moves when audience edges come (1) and go (-1).
+def overlap_changes(old_edges: DataFrame, changed_edges: DataFrame, table: KeyedTable, before: str) -> DataFrame:
+    """``uid, rec_uid, old_overlap, new_overlap`` of the pairs that move when audience edges come (1) and go (-1).
 
     A fan's paths change by (changed seeds x new candidates) + (old seeds x changed candidates), so
     only paths through a changed edge are walked. The two products are kept apart by a prefix on the fan.
+    The paths meet the overlaps that ``table`` held ``before`` the labelled write in one shuffle.
     """
     old = old_edges.withColumn("change", F.lit(1))
 
@@ -38,8 +48,16 @@ def overlap_changes(old_edges: DataFrame, changed_edges: DataFrame) -> DataFrame
         .unionByName(product(old.where("is_seed"), "c", "true", "false"))
         .unionByName(product(changed_edges.where("is_candidate"), "c", "false", "true"))
     )
-    moved = CoFollows.of(terms).paths().groupBy(REC_KEY).agg(F.expr("sum(change * rec_change) AS change"))
-    return moved.where("change != 0")
+    walk = CoFollows.of(terms)
+    paths = walk.paths().selectExpr(*REC_KEY, "0L AS overlap", "change * rec_change AS change")
+    if walk.n_paths <= MAX_PATHS_LOOKED_UP:
+        paths = materialize(paths)
+        stored, tasks = table.lookup(paths.select(REC_KEY), before), walk.n_tasks()
+    else:
+        stored, tasks = table.read(before), walk.n_tasks(table.n_stored_rows(before))
+    pairs = walk.by_seed(paths.unionByName(stored.withColumn("change", F.lit(0))), tasks).groupBy("task", *REC_KEY)
+    sums = pairs.agg(F.expr("sum(overlap) AS old_overlap"), F.expr("sum(overlap + change) AS new_overlap"))
+    return sums.where("old_overlap != new_overlap").drop("task")
 
 
 class LiveAudiences:
@@ -51,16 +69,18 @@ class LiveAudiences:
         self._since_ms = since_ms
         self._min_level = min_level
 
-    def load(self, users: DataFrame, follows: DataFrame) -> None:
-        """Start from a graph that is older than every event."""
-        active = users.where(is_active(self._since_ms))
+    def load(self, users: DataFrame, edges: DataFrame) -> None:
+        """Start from the users and their ``audience_edges`` in a graph that is older than every event."""
+        active, follows = users.where(is_active(self._since_ms)), edges.selectExpr("fan AS src", "uid AS dst")
         in_parallel(lambda: self._users.replace(active), lambda: self._edges.load(follows))
         in_parallel(self._users.prepare_lookups, self._edges.prepare_lookups)
 
     def apply(self, events: DataFrame, label: str) -> DataFrame:
         """Store the events' effect and return the audience edges that came or went, with their ``change``."""
-        changed = self._edges.apply(events, label).where("change != 0")
-        users = self._users.lookup(changed.selectExpr("explode(array(src, dst)) AS uid"))
+        events = materialize(events.select(*PAIR, "is_follow", *position_of(events)))
+        users = materialize(self._users.lookup(events.selectExpr("explode(array(src, dst)) AS uid")))
+        seeds = select_seeds(users, self._since_ms, self._min_level).toDF("dst")
+        changed = self._edges.apply(made_by(events, users).join(seeds, "dst", "left_semi"), label).where("change != 0")
         return materialize(audience_edges(users, changed, self._since_ms, self._min_level))
 
     def edges_of(self, fans: DataFrame, before: str = "") -> DataFrame:
@@ -74,25 +94,25 @@ class LiveAudiences:
 class OverlapTable(KeyedTable):
     """``uid, rec_uid, overlap`` of the pairs that share a fan."""
 
+    # The same ids come again and again, but a file holds more of them than fit Parquet's usual dictionary.
+    file_options: ClassVar[dict[str, str]] = {"compression": "zstd", "parquet.dictionary.page.size": str(2**24)}
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, schemas.OVERLAPS, REC_KEY)
 
-    def load(self, overlaps: DataFrame) -> None:
-        """Start from overlaps that were counted from scratch."""
-        self.replace(overlaps)
-        self.prepare_lookups()
+    def load(self, co_follows: CoFollows) -> None:
+        """Count all overlaps from scratch, in the tasks that file them for lookups."""
+        n_buckets = bucket_count(co_follows.n_paths * PAIR_BYTES)
+        tasks = n_buckets * max(1, co_follows.n_tasks() // n_buckets)
+        self.replace(overlap_counts(co_follows.by_seed(co_follows.paths(), tasks), "task"), n_buckets)
 
     def add(self, old_edges: DataFrame, changed_edges: DataFrame, label: str) -> DataFrame:
         """Apply the ``overlap_changes`` and return ``uid, rec_uid, old_overlap, new_overlap`` of their pairs.
 
         Only those pairs are written, and the ones that fall to zero are removed.
         """
-        changes = materialize(overlap_changes(old_edges, changed_edges))
-        moved = materialize(
-            changes.join(self.lookup(changes.select(REC_KEY), before=label), REC_KEY, "left").selectExpr(
-                *REC_KEY, "coalesce(overlap, 0) AS old_overlap", "coalesce(overlap, 0) + change AS new_overlap"
-            )
-        )
+        changes = overlap_changes(old_edges, changed_edges, self, before=label)
+        moved = materialize(changes.sortWithinPartitions("uid"), **self.file_options)
         self.upsert(moved.withColumnRenamed("new_overlap", "overlap"), label, remove_if="overlap = 0")
         return moved
 
@@ -109,10 +129,8 @@ class OverlapStore:
 
     def build(self, follows: DataFrame) -> None:
         """Count all overlaps from scratch."""
-        in_parallel(
-            lambda: self._audiences.load(self._users, follows),
-            lambda: self.overlaps.load(all_overlaps(self._users, follows, self._since_ms, self._min_level)),
-        )
+        counted = CoFollows.of(audience_edges(self._users, follows, self._since_ms, self._min_level))
+        in_parallel(lambda: self._audiences.load(self._users, counted.edges), lambda: self.overlaps.load(counted))
 
     def update(self, messages: DataFrame, label: str) -> DataFrame:
         """Apply messages and return ``uid, rec_uid, old_overlap, new_overlap`` of the pairs that changed.

@@ -97,7 +97,9 @@ class LiveRecommendations(StreamJob):
 
     def prepare(self) -> None:
         if not self._lists.exists():
-            in_parallel(lambda: self._audiences.load(*self._graph), self._count_overlaps)
+            users, follows = self._graph
+            counted = CoFollows.of(audience_edges(users, follows, self._since_ms))
+            in_parallel(lambda: self._audiences.load(users, counted.edges), lambda: self._count_overlaps(counted))
             self._lists.replace(self._ranked(self._overlaps.read(), self._giant_edges()))
 
     def merge(self, batch: DataFrame, label: str) -> None:
@@ -119,12 +121,11 @@ class LiveRecommendations(StreamJob):
     def result(self) -> DataFrame:
         return self._lists.read().selectExpr("uid", "inline(entries)").select("uid", "rec_uid", "overlap", "rank")
 
-    def _count_overlaps(self) -> None:
-        counted = CoFollows.of(audience_edges(*self._graph, self._since_ms))
+    def _count_overlaps(self, counted: CoFollows) -> None:
         if giants := counted.find_giants():
             self._giants.replace(giants.members)
             counted = CoFollows.of(counted.edges.join(giants.members, "fan", "left_anti"))
-        self._overlaps.load(counted.overlaps())
+        self._overlaps.load(counted)
 
     def _giant_edges(self) -> DataFrame | None:
         return materialize(self._audiences.edges_of(self._giants.read())) if self._giants.exists() else None
