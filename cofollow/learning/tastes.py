@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from cofollow.learning.fitting import Learned, store_report
 from cofollow.operators.follows import not_yet_followed
+from cofollow.operators.offers import summed_offers
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.recommend import top_candidates
-from cofollow.operators.roles import active_fans, eligible_candidates, made_by, streamer_roles
+from cofollow.operators.roles import active_fans, candidate_follows, made_by, streamer_roles
 from cofollow.recommenders.rescoring import FAN_WEIGHT
 from cofollow.scaling.ordering import with_rank
 from cofollow.scaling.parallel import in_parallel
@@ -29,7 +30,7 @@ def fit_tastes(users: DataFrame, follows: DataFrame, since_ms: int, folder: str,
     less the more seeds they follow, and one fan's weight is added to every audience to damp the tiny ones.
     """
     roles = streamer_roles(users, since_ms)
-    edges = follows.selectExpr("src AS fan", "dst AS uid").join(roles, "uid")
+    edges = materialize(follows.selectExpr("src AS fan", "dst AS uid").join(roles, "uid"))
     weights = edges.groupBy("fan").agg(F.expr(f"{FAN_WEIGHT} DIV count(*) AS weight"))
     co_follows = CoFollows.of(attach(edges, weights, "fan"))
     audiences = co_follows.edges.groupBy("uid", "is_candidate").agg(
@@ -78,15 +79,15 @@ def learn_viewer_recommendations(
         lambda: materialize(events.where("is_follow").selectExpr("src AS uid", "dst AS rec_uid").distinct()),
     )
     closest, chart = load_tastes(users.sparkSession, folder)
-    followed = made_by(follows, active_fans(users, since_ms))
-    popular = materialize(_most_popular(followed, eligible_candidates(users, since_ms), chart, k))
-
-    by_taste = followed.join(closest.withColumnRenamed("uid", "dst"), "dst").selectExpr(
-        "src AS uid", "rec_uid", "affinity"
-    )
-    offers = by_taste.unionByName(popular.drop("rank"), allowMissingColumns=True).groupBy("uid", "rec_uid")
-    scored = offers.agg(F.expr("coalesce(sum(affinity) / 1e6, max(score)) AS score"))
-    ranked = top_candidates(not_yet_followed(scored, followed), k, by="score")
+    followed = made_by(follows, active_fans(users, since_ms)).selectExpr("src AS fan", "dst AS uid")
+    edges = materialize(followed.join(streamer_roles(users, since_ms), "uid", "left"))
+    popular = materialize(_most_popular(edges, chart, k))
+
+    affinities = summed_offers(edges.where("is_seed"), closest, "affinity", neighbours, known=candidate_follows(edges))
+    by_taste = top_candidates(affinities.selectExpr("uid", "rec_uid", "score / 1e6 AS score"), k, by="score")
+    # Any taste outranks popularity, so the first k of each are enough, and one shuffle serves both next steps.
+    offers = by_taste.unionByName(popular).repartition("uid").groupBy("uid", "rec_uid")
+    ranked = top_candidates(offers.agg(F.max("score").alias("score")), k, by="score")
     suggested = with_match(ranked.select("uid", "rank", "rec_uid", "score"), later, "followed_later")
     predictions = store_table(suggested, f"{folder}/scores")
 
@@ -97,12 +98,11 @@ def learn_viewer_recommendations(
     return Learned(predictions, store_report(report, folder))
 
 
-def _most_popular(followed: DataFrame, candidates: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+def _most_popular(edges: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     # A viewer passes over themselves and the candidates they follow, which bounds how far down they look.
-    marked = followed.join(candidates.selectExpr("uid AS dst", "true AS is_candidate"), "dst", "left")
-    depths = marked.groupBy(F.col("src").alias("uid")).agg((F.count("is_candidate") + k + 1).alias("depth"))
+    depths = edges.groupBy(F.col("fan").alias("uid")).agg((F.count_if("is_candidate") + k + 1).alias("depth"))
     offers = _chart_down_to(depths, chart).selectExpr("uid", "rec_uid", "double(-place) AS score")
-    return top_candidates(not_yet_followed(offers, followed), k, by="score")
+    return top_candidates(not_yet_followed(offers, candidate_follows(edges)), k, by="score")
 
 
 def _chart_down_to(depths: DataFrame, chart: DataFrame) -> DataFrame:

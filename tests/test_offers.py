@@ -1,13 +1,18 @@
 """Merging lists for viewers must stay exact, in tasks that do not grow with the graph."""
 
+import random
 from collections import Counter
 
 import pytest
 
+from cofollow import schemas
+from cofollow.learning.tastes import learn_viewer_recommendations
 from cofollow.operators import offers
 from cofollow.queries.catalog import QUERIES, sql_of
 from cofollow.recommenders.viewers import merged_lists
+from tests.archives import frame
 from tests.compare import assert_matches_sql, rows_of
+from tests.costs import measured
 
 
 @pytest.fixture
@@ -35,3 +40,15 @@ def test_the_offers_to_a_viewer_who_follows_everyone_are_merged_in_bounded_tasks
 @pytest.mark.parametrize("name", ["candidate_exposure", "recommend_for_viewers", "evaluate_recommendations"])
 def test_small_tasks_change_no_result(spark, odd_archive, small_tasks, name):
     assert_matches_sql(QUERIES[name](spark, odd_archive).toArrow(), odd_archive, sql_of(name))
+
+
+def test_learned_neighbours_are_not_shuffled_one_by_one(spark, no_broadcast, tmp_path):
+    rng, seeds, neighbours = random.Random(8), [f"s{n}" for n in range(1000)], 100
+    follows = [(f"f{n}", uid) for n in range(1500) for uid in rng.sample(seeds, 10)]
+    users = [(uid, 1, 4, int(uid in seeds)) for uid in {uid for edge in follows for uid in edge}]
+    graph = frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS)
+    events = frame(spark, [], "src string, dst string, is_follow boolean")
+    with measured(spark) as costs:
+        learned = learn_viewer_recommendations(*graph, events, 1, str(tmp_path), neighbours=neighbours)
+    assert learned.predictions.count() == 1500 * 10
+    assert 0 < costs.shuffled_rows < len(follows) * neighbours / 2
