@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cofollow.operators.overlap import CoFollows
 from cofollow.operators.parsing import parse_follow_events
-from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, REC_KEY, filter_overlap, top_candidates
+from cofollow.operators.recommend import LIST_LENGTH, MIN_OVERLAP, filter_overlap, top_candidates
 from cofollow.operators.roles import audience_edges
 from cofollow.operators.users import follow_ends
 from cofollow.plans.overlaps import LiveAudiences, OverlapTable
@@ -132,9 +132,7 @@ class LiveRecommendations(StreamJob):
 
     def _ranked(self, pairs: DataFrame, of_giants: DataFrame | None, seeds: DataFrame | None = None) -> DataFrame:
         if of_giants is not None:
-            narrow = CoFollows.of(of_giants).narrowed(MIN_OVERLAP, LIST_LENGTH)
-            both = pairs.join(narrow.overlaps(seeds).withColumnRenamed("overlap", "found"), REC_KEY, "full")
-            both = narrow.giants.with_shared(both) if narrow.giants else both.withColumn("n_shared", F.lit(0))
-            pairs = both.selectExpr(*REC_KEY, "coalesce(overlap, 0) + coalesce(found, n_shared) AS overlap")
+            narrow = CoFollows.of(of_giants).narrowed(MIN_OVERLAP, LIST_LENGTH, always=True)
+            pairs = narrow.added_to(pairs, MIN_OVERLAP, seeds)
         ranked = top_candidates(filter_overlap(pairs))
         return ranked.groupBy("uid").agg(F.expr("sort_array(collect_list(struct(rank, rec_uid, overlap))) AS entries"))

@@ -1,12 +1,15 @@
 """What it costs to keep overlaps, and the lists made from them, current."""
 
+import random
 from itertools import product
 
 from cofollow import schemas
+from cofollow.operators import overlap
 from cofollow.plans.overlaps import OverlapStore
 from cofollow.storage import tables
+from cofollow.streaming.follow_graph import LiveRecommendations
 from tests.archives import frame, messages, payload
-from tests.compare import rows_of
+from tests.compare import brute_force_lists, rows_of
 from tests.costs import measured
 
 
@@ -26,3 +29,17 @@ def test_a_large_update_shuffles_each_path_and_each_stored_pair_once(spark, no_b
     assert rows_of(store.overlaps.read()) == [(a, b, 1) for a, b, _, new in pairs if new]
     n_old_paths, n_changed_paths = 400 * 400, 3 * 400 * 400
     assert 0 < costs.shuffled_rows < 1.1 * (2 * n_old_paths + n_changed_paths)
+
+
+def test_live_lists_do_not_shuffle_the_pairs_that_too_few_bots_share(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(overlap, "FOLD_FROM_PATHS", 25)
+    rng, seeds, bots = random.Random(9), [f"s{n}" for n in range(1500)], [f"bot{n}" for n in range(70)]
+    follows = [(bot, uid) for bot in bots for uid in rng.sample(seeds, 140)]
+    follows += [(fan, uid) for fan in seeds[:300] for uid in rng.sample(seeds[:100], 3)]
+    users = frame(spark, [(uid, 1, 4, 1) for uid in seeds + bots], schemas.USERS)
+    job = LiveRecommendations(str(tmp_path), users, frame(spark, follows, schemas.FOLLOWS), 1)
+    with measured(spark) as costs:
+        job.prepare()
+    assert rows_of(job.result()) == brute_force_lists(seeds, seeds, follows, 2, 30)
+    # About a tenth of the bots' paths lie between accounts that share three of them, and must be shuffled.
+    assert 0 < costs.shuffled_rows < len(bots) * 140 * 140 / 5
