@@ -83,8 +83,8 @@ def learn_viewer_recommendations(
     edges = materialize(followed.join(streamer_roles(users, since_ms), "uid", "left"))
     popular = materialize(_most_popular(edges, chart, k))
 
-    affinities = summed_offers(edges.where("is_seed"), closest, "affinity", neighbours, known=candidate_follows(edges))
-    by_taste = top_candidates(affinities.selectExpr("uid", "rec_uid", "score / 1e6 AS score"), k, by="score")
+    best = summed_offers(edges.where("is_seed"), closest, "affinity", neighbours, known=candidate_follows(edges), k=k)
+    by_taste = best.selectExpr("uid", "rec_uid", "score / 1e6 AS score", "rank")
     # Any taste outranks popularity, so the first k of each are enough, and one shuffle serves both next steps.
     offers = by_taste.unionByName(popular).repartition("uid").groupBy("uid", "rec_uid")
     ranked = top_candidates(offers.agg(F.max("score").alias("score")), k, by="score")

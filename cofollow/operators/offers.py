@@ -1,40 +1,55 @@
-"""Merging the lists of the seeds that each viewer follows, in tasks of bounded size."""
+"""Merging and ranking the lists of the seeds that each viewer follows, in tasks of bounded size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.operators.recommend import REC_KEY, top_candidates
 from cofollow.scaling.parallel import in_parallel
-from cofollow.scaling.skew import dealt, piece_counts, task_count
+from cofollow.scaling.scratch import materialize
+from cofollow.scaling.skew import HUB_SHARE, piece_counts, task_count
 
 # The fewest list entries that are worth a task, and the most that it should hold in memory.
 OFFERS_PER_TASK = (100_000, 1_000_000)
 
 
-def summed_offers(edges: DataFrame, lists: DataFrame, amount: str, length: int, known: DataFrame) -> DataFrame:
+def summed_offers(
+    edges: DataFrame, lists: DataFrame, amount: str, length: int, known: DataFrame, k: int | None = None
+) -> DataFrame:
     """``uid, rec_uid, score, n_sources``: the summed ``amount`` of each candidate in the lists of a fan's seeds.
 
     The stored ``edges`` have ``fan, uid``, and lists have up to about ``length`` rows, whose amounts are not null.
-    The fan and the accounts that it is ``known`` to follow are left out.
+    The fan and the accounts that it is ``known`` to follow are left out. With ``k``, each fan keeps its first ``k``
+    candidates by score and id, with their ``rank``.
 
     Every edge turns into a whole list, so the number of tasks is set from that and not from the size of the edges.
-    Lists travel as arrays. A star's edges are spread by fan, and the offers to a fan of very many seeds by candidate.
+    Lists travel as arrays, and a star's edges are spread by fan. An ordinary fan's offers are summed and ranked in one
+    task. Those to a fan of very many seeds are spread by candidate, and only each task's first ``k`` meet again.
     """
     edges, n_edges = edges.select("fan", "uid"), edges.count()
-    tasks = task_count(edges.sparkSession, n_edges * length, *OFFERS_PER_TASK)
-    seed_pieces, fan_pieces = in_parallel(
-        lambda: piece_counts(edges, "uid", n_edges / tasks), lambda: piece_counts(edges, "fan", n_edges / tasks)
+    tasks, piece = task_count(edges.sparkSession, n_edges * length, *OFFERS_PER_TASK), ["uid", "piece"]
+    is_wide = F.col("count") > HUB_SHARE * n_edges / tasks
+    seed_pieces, wide_fans = in_parallel(
+        lambda: piece_counts(edges, "uid", n_edges / tasks),
+        lambda: materialize(edges.groupBy("fan").count().where(is_wide).select("fan")),
     )
     packed = lists.groupBy("uid").agg(F.expr(f"collect_list(struct(rec_uid, {amount} AS amount)) AS entries"))
-    copies = packed.withColumn("piece", F.explode(F.sequence(F.lit(0), seed_pieces - 1)))
-    pieces, piece = edges.withColumn("piece", F.pmod(F.hash("fan"), seed_pieces)), ["uid", "piece"]
-    offers = pieces.repartition(tasks, *piece).join(copies.repartition(tasks, *piece), piece)
-
-    parts = F.when(fan_pieces > 1, F.expr("transform(entries, entry -> array(entry))")).otherwise(F.array("entries"))
+    copies = packed.withColumn("piece", F.explode(F.sequence(F.lit(0), seed_pieces - 1))).repartition(tasks, *piece)
+    pieces = edges.withColumn("piece", F.pmod(F.hash("fan"), seed_pieces))
     vetoes = known.selectExpr("src AS fan", "array(struct(dst AS rec_uid, bigint(NULL) AS amount)) AS entries")
-    both = offers.select("fan", F.explode(parts).alias("entries")).unionByName(vetoes)
-    entries = dealt(both, "fan", fan_pieces, F.expr("entries[0].rec_uid"), tasks)
-    pairs = entries.selectExpr("task", "fan AS uid", "inline(entries)").groupBy("task", "uid", "rec_uid")
-    summed = pairs.agg(
+
+    def offered(how: str) -> DataFrame:
+        offers = pieces.join(wide_fans, "fan", how).repartition(tasks, *piece).join(copies, piece)
+        return offers.select("fan", "entries").unionByName(vetoes.join(wide_fans, "fan", how)).toDF("uid", "entries")
+
+    whole = offered("left_anti").repartition(tasks, "uid").selectExpr("uid", "inline(entries)")
+    spread = offered("left_semi").selectExpr("uid", "inline(entries)").repartition(tasks, *REC_KEY)
+    return _summed(whole, k).unionByName(_summed(spread, k))
+
+
+def _summed(entries: DataFrame, k: int | None) -> DataFrame:
+    """Sum the entries of each pair, of which one without an amount vetoes it, and rank the pairs if ``k`` is given."""
+    sums = entries.groupBy(REC_KEY).agg(
         F.sum("amount").alias("score"), F.count("*").alias("n_sources"), F.expr("any(amount IS NULL) AS is_known")
     )
-    return summed.where("NOT is_known AND uid != rec_uid").drop("task", "is_known")
+    new = sums.where("NOT is_known AND uid != rec_uid").drop("is_known")
+    return new if k is None else top_candidates(new, k, by="score")

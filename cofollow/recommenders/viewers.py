@@ -11,15 +11,18 @@ from cofollow.operators.roles import active_fans, candidate_follows, is_active,
 from cofollow.scaling.scratch import materialize
 
 
-def merged_lists(edges: DataFrame, ranked: DataFrame) -> DataFrame:
-    """``uid, rec_uid, score, n_sources``: all that the lists of a fan's seeds hold and the fan does not follow."""
-    return summed_offers(edges, ranked, "overlap", LIST_LENGTH, known=candidate_follows(edges))
+def merged_lists(edges: DataFrame, ranked: DataFrame, k: int | None = None) -> DataFrame:
+    """``uid, rec_uid, score, n_sources``: all that the lists of a fan's seeds hold and the fan does not follow.
+
+    With ``k``, each fan's first ``k`` of those, with their ``rank``.
+    """
+    return summed_offers(edges, ranked, "overlap", LIST_LENGTH, known=candidate_follows(edges), k=k)
 
 
 def recommend_for_viewers(users: DataFrame, follows: DataFrame, since_ms: int, k: int = LIST_LENGTH) -> DataFrame:
     """Each active user's first ``k`` candidates by their summed overlap in the lists of the seeds followed."""
     recommender = Recommender(users, follows, since_ms)
-    return top_candidates(merged_lists(recommender.edges, materialize(recommender.ranked())), k, by="score")
+    return merged_lists(recommender.edges, materialize(recommender.ranked()), k)
 
 
 def recommend_friends_of_friends(

@@ -9,7 +9,7 @@ from cofollow import schemas
 from cofollow.learning.tastes import learn_viewer_recommendations
 from cofollow.operators import offers
 from cofollow.queries.catalog import QUERIES, sql_of
-from cofollow.recommenders.viewers import merged_lists
+from cofollow.recommenders.viewers import merged_lists, recommend_for_viewers
 from tests.archives import frame
 from tests.compare import assert_matches_sql, rows_of
 from tests.costs import measured
@@ -37,6 +37,31 @@ def test_the_offers_to_a_viewer_who_follows_everyone_are_merged_in_bounded_tasks
     assert counts.total() == 60_000 and max(counts.values()) < 4500
 
 
+def test_personal_lists_are_ranked_in_bounded_tasks(spark, small_tasks):
+    streamers, viewers = [f"s{n:02d}" for n in range(31)], [f"f{n}" for n in range(2000)]
+    follows = [(f"bot{n}", uid) for n in range(3) for uid in streamers] + [(uid, "s00") for uid in viewers]
+    users = [(uid, 1, 4, 1) for uid in {uid for edge in follows for uid in edge}]
+    lists = recommend_for_viewers(frame(spark, users, schemas.USERS), frame(spark, follows, schemas.FOLLOWS), 1)
+    rows = rows_of(lists.selectExpr("*", "spark_partition_id()"))
+    expected = [(uid, streamers[rank], 3, 1, rank) for uid in viewers for rank in range(1, 31)]
+    assert sorted(row[:-1] for row in rows) == sorted(expected)
+    assert max(Counter(row[-1] for row in rows).values()) < 4500
+
+
+def test_a_viewer_who_is_spread_over_tasks_gets_one_exact_list(spark, small_tasks):
+    follows = [("c1999", f"s{n}", False) for n in range(2000)] + [("c1999", "c1997", True), ("fan", "s7", False)]
+    edges = frame(spark, follows, "fan string, uid string, is_candidate boolean")
+    entries = "stack(2, 'c' || id, id, 'all', 3L) AS (rec_uid, overlap)"
+    ranked = spark.range(2000).selectExpr("'s' || id AS uid", entries)
+    assert sorted(rows_of(merged_lists(edges, ranked, 3))) == [
+        ("c1999", "all", 6000, 2000, 1),
+        ("c1999", "c1996", 1996, 1, 3),
+        ("c1999", "c1998", 1998, 1, 2),
+        ("fan", "all", 3, 1, 2),
+        ("fan", "c7", 7, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize("name", ["candidate_exposure", "recommend_for_viewers", "evaluate_recommendations"])
 def test_small_tasks_change_no_result(spark, odd_archive, small_tasks, name):
     assert_matches_sql(QUERIES[name](spark, odd_archive).toArrow(), odd_archive, sql_of(name))
