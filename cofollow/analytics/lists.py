@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from cofollow.functions.grids import grid
 from cofollow.functions.times import HOUR_S
 from cofollow.operators.follows import PAIR, first_follows, not_yet_followed
+from cofollow.operators.recommend import REC_KEY
 from cofollow.operators.roles import active_fans, eligible_candidates, made_by
 from cofollow.operators.serving import last_usable_lists, list_items, owned_lists
+from cofollow.scaling.parallel import in_parallel
 from cofollow.scaling.scratch import materialize
+from cofollow.scaling.skew import partitioned_alike
 
 
 def list_turnover(lists: DataFrame, old_week: date, new_week: date) -> DataFrame:
@@ -61,12 +64,15 @@ def later_follows(users: DataFrame, follows: DataFrame, events: DataFrame, since
     """``uid, rec_uid`` of the follows that a list could have suggested: new ones, from active users to candidates."""
     by_active = made_by(events.where("is_follow").select(PAIR), active_fans(users, since_ms))
     to_candidates = by_active.join(eligible_candidates(users, since_ms).toDF("dst"), "dst", "left_semi")
-    return not_yet_followed(to_candidates.selectExpr("src AS uid", "dst AS rec_uid").distinct(), follows)
+    made, stored = partitioned_alike(PAIR, materialize(to_candidates.distinct()), follows)
+    return not_yet_followed(made.selectExpr("src AS uid", "dst AS rec_uid"), stored)
 
 
 def evaluate_lists(ranked: DataFrame, targets: DataFrame, cutoffs: Sequence[int] = (1, 5, 10, 30)) -> DataFrame:
     """Hits and mean precision, recall and reciprocal rank at each ``k``, over all users who have targets."""
-    placed = targets.join(ranked, ["uid", "rec_uid"], "left").withColumn("k", F.explode(F.lit(list(cutoffs))))
+    stored = in_parallel(lambda: materialize(targets), lambda: materialize(ranked.select(*REC_KEY, "rank")))
+    wanted, listed = partitioned_alike(REC_KEY, *stored)
+    placed = wanted.join(listed, REC_KEY, "left").withColumn("k", F.explode(F.lit(list(cutoffs))))
     per_user = placed.groupBy("k", "uid").agg(
         F.count("*").alias("n_targets"), F.expr("count_if(rank <= k) AS hits"), F.min("rank").alias("best")
     )

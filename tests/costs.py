@@ -13,6 +13,7 @@ class Costs:
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
     written_rows: int = 0
+    most_rows_shuffled_to_a_task: int = 0
 
 
 @contextmanager
@@ -26,9 +27,14 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    maximum = context._gateway.new_array(context._jvm.double, 1)
+    maximum[0] = 1.0
     for number in {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             stage = store.lastStageAttempt(number)
             costs.shuffled_bytes += stage.shuffleWriteBytes()
             costs.shuffled_rows += stage.shuffleWriteRecords()
             costs.written_rows += stage.outputRecords()
+            if stage.shuffleReadRecords():
+                read = store.taskSummary(number, stage.attemptId(), maximum).get().shuffleReadMetrics().readRecords()
+                costs.most_rows_shuffled_to_a_task = max(costs.most_rows_shuffled_to_a_task, int(read.apply(0)))
